@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from replygate.functions.text import or_empty, tokens
 from replygate.operators.gate import GateRules
 from replygate.sources.workspace import materialize
 
-# Words are hashed into a fixed number of slots, so the learned matrix takes 4 MiB for any amount of text.
-WORD_SLOTS = 1 << 14
+# The most widespread words get a vector, so the learned matrix takes at most 8 MiB for any amount of text.
+VOCABULARY = 1 << 15
 DIMENSIONS = 64
-_SLOTS_PER_BLOCK = 256
+_BLOCKS = 64
 
 
 @dataclass(frozen=True)
@@ -35,24 +36,30 @@ class Encoder:
     prepare: Callable[[str], Column] = or_empty
 
 
-def _word_slots(text: Column | str) -> Column:
-    return F.array_distinct(F.transform(tokens(text), lambda token: F.pmod(F.hash(token), WORD_SLOTS)))
+def _word_hashes(text: Column | str) -> Column:
+    return F.array_distinct(F.transform(tokens(text), lambda token: F.xxhash64(token)))
 
 
-def _summed_words(word_vectors: Broadcast, texts: pa.Array) -> np.ndarray:
-    vectors = word_vectors.value
-    return np.array([vectors[slots].sum(axis=0) for slots in texts.to_numpy(zero_copy_only=False)])
+def _known_words(vocabulary: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the places of its word hashes in the vocabulary."""
+    places = pc.index_in(texts.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    return [text[text >= 0] for text in np.split(places, np.cumsum(pc.list_value_length(texts))[:-1])]
 
 
-def _context_sums(word_vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed_words(lexicon: Broadcast, texts: pa.Array) -> np.ndarray:
+    vocabulary, vectors = lexicon.value
+    return np.array([vectors[words].sum(axis=0) for words in _known_words(vocabulary, texts)])
+
+
+def _context_sums(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word, the sum of the vectors of this task's texts that hold it, in blocks of words."""
-    vectors = word_vectors.value
+    vocabulary, vectors = lexicon.value
     sums = np.zeros(vectors.shape)
     for batch in batches:
-        for slots in batch["slots"].to_numpy(zero_copy_only=False):
-            sums[slots] += vectors[slots].sum(axis=0) / max(len(slots), 1)
-    blocks = sums.reshape(-1, _SLOTS_PER_BLOCK * DIMENSIONS)
-    yield pa.record_batch({"block": np.arange(len(blocks)), "sums": [block.tobytes() for block in blocks]})
+        for words in _known_words(vocabulary, batch["words"]):
+            sums[words] += vectors[words].sum(axis=0) / max(len(words), 1)
+    blocks = [block.tobytes() for block in np.array_split(sums, _BLOCKS)]
+    yield pa.record_batch({"block": np.arange(_BLOCKS), "sums": blocks})
 
 
 def _add_blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,20 +74,21 @@ def learn_encoder(texts: DataFrame, column: str, passes: int = 2, seed: int = 0)
 
     Each pass is one scan. A text's vector is the sum of its words' vectors.
     """
-    share = texts.sparkSession.sparkContext.broadcast
-    documents = materialize(texts.select(_word_slots(column).alias("slots")), "word-slots")
-    frequency = np.zeros((WORD_SLOTS, 1))
-    counts = documents.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
-    frequency[counts["slot"].to_numpy(), 0] = counts["count"].to_numpy()
-    rarity = np.log((documents.count() + 1) / (frequency + 1))
-
-    basis = np.random.default_rng(seed).standard_normal((WORD_SLOTS, DIMENSIONS))
-    for _ in range(passes):
-        parts = documents.mapInArrow(partial(_context_sums, share(np.float32(rarity * basis))), "block long, sums binary")
+    documents = materialize(texts.select(_word_hashes(column).alias("words")), "words")
+    frequencies = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    known = frequencies.orderBy(F.desc("count"), "word").limit(VOCABULARY).toArrow().sort_by("word")
+    rarity = np.log((documents.count() + 1) / known["count"].to_numpy())[:, None]
+
+    def lexicon(basis: np.ndarray) -> Broadcast:
+        return texts.sparkSession.sparkContext.broadcast((known["word"].to_numpy(), np.float32(rarity * basis)))
+
+    basis = np.random.default_rng(seed).standard_normal((len(known), min(len(known), DIMENSIONS)))
+    for _ in range(passes if len(known) else 0):
+        parts = documents.mapInArrow(partial(_context_sums, lexicon(basis)), "block long, sums binary")
         blocks = parts.groupBy("block").applyInArrow(_add_blocks, parts.schema).toArrow().sort_by("block")
         basis, _ = np.linalg.qr(rarity * np.frombuffer(b"".join(blocks["sums"].to_pylist())).reshape(basis.shape))
-    word_vectors = share(np.float32(rarity * basis))
-    return Encoder(lambda: partial(_summed_words, word_vectors), _word_slots)
+    learned = lexicon(basis)
+    return Encoder(lambda: partial(_summed_words, learned), _word_hashes)
 
 
 def with_semantic_score(

@@ -124,12 +124,12 @@ GATE_SETTINGS_SWEEP_SQL = f"""
         SELECT threshold_pct::INT AS threshold_pct, unnest([0, 1, 2, 3]) AS retry_limit
         FROM range(5, 100, 5) t(threshold_pct)),
     replies AS (
-        SELECT trace_id, retry_count, lcs, m, n, retry_count >= 0 AND retry_count + 1 =
+        SELECT trace_id, retry_count, lcs, m, n, retry_count >= 0 AND retry_count::BIGINT + 1 =
             count(*) FILTER (retry_count >= 0) OVER (PARTITION BY trace_id ORDER BY retry_count) AS unbroken
         FROM {sql.scored(sql.DRAW_REPLIES)}),
     walks AS (
         SELECT threshold_pct, retry_limit, trace_id, count(*) FILTER (reached) AS present,
-            min(retry_count + 1) FILTER (reached AND lcs > 0 AND 200 * lcs >= threshold_pct * (m + n)) AS passed
+            min(retry_count) FILTER (reached AND lcs > 0 AND 200 * lcs >= threshold_pct * (m + n)) + 1 AS passed
         FROM (SELECT *, unbroken AND retry_count <= retry_limit AS reached
             FROM (SELECT *, unnest((SELECT list(settings) FROM settings), recursive := true) FROM replies))
         GROUP BY ALL)

@@ -9,6 +9,8 @@ from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable, LogTable, oldest
 from replygate.sources.topics import FolderTopic, KafkaTopic, Topic
 
+TABLE_NAMES = ("corpus", "answers", "call_metrics", "retry_scores")
+
 
 class Deployment:
     """Everything the jobs write, below one shared folder. Topics go to Kafka if its servers are given."""
@@ -29,15 +31,14 @@ class Deployment:
         )
         self.retry_scores = LogTable(home / "retry_scores", schemas.RETRY_SCORES)
 
+    def table(self, name: str) -> LogTable | KeyedTable:
+        """One of TABLE_NAMES."""
+        return getattr(self, name)
+
     def import_table(self, name: str, rows: DataFrame) -> None:
-        """Start corpus, answers, call_metrics or retry_scores from existing rows. Only the first import counts."""
-        logs = {
-            "corpus": self.corpus,
-            "answers": self.answers.log,
-            "call_metrics": self.call_metrics.log,
-            "retry_scores": self.retry_scores,
-        }
-        logs[name].append(rows, "import", at_version=0)
+        """Start an empty table from existing rows. Importing again does nothing."""
+        table = self.table(name)
+        (table.log if isinstance(table, KeyedTable) else table).append(rows, "import", at_version=0)
 
     def topic(self, name: str) -> Topic:
         if name not in self._topics:

@@ -157,6 +157,9 @@ class KeyedTable:
         """Every key at least once, without a shuffle: enough for semi and anti joins."""
         return self.log.read_segments(*self._live()).select(self.key)
 
+    def holds(self, label: str) -> bool:
+        return self.log.find(label) is not None
+
     def upsert(self, changes: DataFrame, label: str, at_version: int | None = None) -> None:
         """Apply changes that hold each key at most once."""
         self.log.append(changes, label, at_version)

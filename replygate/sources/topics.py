@@ -53,6 +53,10 @@ class Topic(Source):
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append the messages in msg_offset order."""
 
+    def holds(self, label: str) -> bool:
+        """Whether the label is known to have been published."""
+        return False
+
 
 class RecordedTopic(Source):
     """A topic's messages in a plain Parquet table, read where they lie."""
@@ -93,9 +97,12 @@ class FolderTopic(Topic):
         segments = self.log.segments()
         return segments[-1].facts["last_offset"] if segments else None
 
+    def holds(self, label: str) -> bool:
+        return self.log.find(label) is not None
+
     def publish(self, messages: DataFrame, label: str) -> None:
         """Offsets keep their order and gaps and are only shifted past the topic's end, which needs no shuffle."""
-        if self.log.find(label):
+        if self.holds(label):
             return
         lowest, highest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
         while lowest is not None:

@@ -8,15 +8,14 @@ from replygate.operators.calls import is_quota_error, succeeded
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable, LogTable
-from replygate.streaming.job import BatchWriter, cached
+from replygate.streaming.job import BatchWriter, StatefulWriter, cached
 from replygate.streaming.sightings import first_sightings, with_totals
 
 
-class ErrorRates(BatchWriter):
+class ErrorRates(StatefulWriter):
     """Each model's failures in sliding windows, with an alert when most calls of a window fail."""
 
     name = "error-rates"
-    output_mode = "update"
 
     def __init__(
         self, calls: DataFrame, folder: Location, length: str = "1 hour", slide: str = "15 minutes", min_errors: int = 3
@@ -24,7 +23,7 @@ class ErrorRates(BatchWriter):
         super().__init__(folder)
         self.calls = calls
         self.length, self.slide, self.min_errors = length, slide, min_errors
-        self.table = KeyedTable(
+        self.target = KeyedTable(
             folder / "windows",
             "model_name string, window_start timestamp_ntz, calls bigint, errors bigint, quota_errors bigint",
             ["model_name", "window_start"],
@@ -45,12 +44,12 @@ class ErrorRates(BatchWriter):
                 F.count_if("out_of_quota").alias("quota_errors"),
             )
         )
-        self.table.upsert(additions.withColumn("window_start", F.col("window.start")), label)
+        self.target.upsert(additions.withColumn("window_start", F.col("window.start")), label)
 
     def read(self) -> DataFrame:
         errors, calls = F.col("errors"), F.col("calls")
         alert = (errors >= self.min_errors) & (2 * errors > calls)
-        return self.table.read().withColumns({"error_rate": errors / calls, "alert": alert})
+        return self.target.read().withColumns({"error_rate": errors / calls, "alert": alert})
 
 
 class QuotaOutages(BatchWriter):

@@ -8,7 +8,7 @@ from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable
 from replygate.sources.topics import Source, Topic
-from replygate.streaming.job import BatchWriter, Consumer, cached
+from replygate.streaming.job import Consumer, StatefulWriter, cached
 from replygate.streaming.sightings import first_sightings, with_totals
 
 _FORWARDED = ("msg_offset", "sent_at", "payload", "origin_offset", "question_id")
@@ -30,14 +30,13 @@ class SkipAnswered(Consumer):
         self.target.publish(unanswered, label)
 
 
-class DropRedelivered(BatchWriter):
+class DropRedelivered(StatefulWriter):
     """Forwards only the first delivery of each generation, so that a resent reply cannot fork its draw.
 
     A generation is a trace_id and a retry_count. Messages without a trace_id cannot be told apart and all pass.
     """
 
     name = "drop-redelivered"
-    output_mode = "update"
     _generation = ("trace_id", "retry_count")
 
     def __init__(self, source: Source, target: Topic, folder: Location):

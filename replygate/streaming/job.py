@@ -15,8 +15,8 @@ from replygate.operators import messages
 from replygate.operators.skew import spread
 from replygate.session import run_together
 from replygate.sources.files import Location
-from replygate.sources.tables import LogTable
-from replygate.sources.topics import Source
+from replygate.sources.tables import KeyedTable, LogTable
+from replygate.sources.topics import Source, Topic
 
 # Late rows count however late they are, so state is never expired and has to live on disk, not in the heap.
 STATE_SETTINGS = {
@@ -84,8 +84,6 @@ class BatchWriter(StreamJob):
     that it had not committed.
     """
 
-    output_mode = "append"
-
     @abstractmethod
     def rows(self) -> DataFrame:
         """The streaming DataFrame."""
@@ -99,11 +97,27 @@ class BatchWriter(StreamJob):
         # Batch numbers start over with a new checkpoint; its id keeps their labels apart.
         return (self.folder / "checkpoint" / "metadata").read_json()["id"]
 
+    def _label(self, batch_id: int) -> str:
+        return f"{self.name}-{self._stream_id}-{batch_id}"
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows().writeStream.foreachBatch(lambda batch, number: self.write_batch(batch, self._label(number)))
+
+
+class StatefulWriter(BatchWriter):
+    """A stream with an aggregation in Spark's state store, whose changed rows go to one table or topic."""
+
+    target: KeyedTable | Topic
+
     def writer(self) -> DataStreamWriter:
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.write_batch(batch, f"{self.name}-{self._stream_id}-{batch_id}")
+            if self.target.holds(label := self._label(batch_id)):
+                # The output is there, but only evaluating the batch moves the state on.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.write_batch(batch, label)
 
-        return self.rows().writeStream.outputMode(self.output_mode).foreachBatch(write)
+        return self.rows().writeStream.outputMode("update").foreachBatch(write)
 
 
 class Consumer(BatchWriter):

@@ -8,21 +8,20 @@ from replygate.operators.gate import GateRules, retry_count
 from replygate.operators.scoring import with_score
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable, oldest
-from replygate.streaming.job import BatchWriter
+from replygate.streaming.job import StatefulWriter
 from replygate.streaming.sightings import first_sightings, with_totals
 
 
-class AcceptanceWindows(BatchWriter):
+class AcceptanceWindows(StatefulWriter):
     """Each model's acceptance rate and mean score per UTC hour."""
 
     name = "acceptance-windows"
-    output_mode = "update"
 
     def __init__(self, generations: DataFrame, folder: Location, rules: GateRules = GateRules()):
         super().__init__(folder)
         self.generations = generations
         self.rules = rules
-        self.table = KeyedTable(
+        self.target = KeyedTable(
             folder / "windows",
             "model_name string, window_start timestamp_ntz, generations bigint, accepted bigint, zero_scores bigint, "
             "acceptance_rate double, mean_score double",
@@ -44,28 +43,26 @@ class AcceptanceWindows(BatchWriter):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        # Not skipped on a rerun: reading the batch is what brings the stream's state up to date.
-        self.table.upsert(batch, label)
+        self.target.upsert(batch, label)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.target.read()
 
 
-class DrawTracker(BatchWriter):
+class DrawTracker(StatefulWriter):
     """The state of every draw: accepted, rejected or open. Only the first reply at each count is counted.
 
     A batch adds what its new replies contribute to their draws, and the table merges the contributions.
     """
 
     name = "draw-tracker"
-    output_mode = "update"
     _generation = ("trace_id", "retry_count")
 
     def __init__(self, generations: DataFrame, folder: Location, rules: GateRules = GateRules()):
         super().__init__(folder)
         self.generations = generations
         self.rules = rules
-        self.table = KeyedTable(
+        self.target = KeyedTable(
             folder / "draws",
             "trace_id string, question_id string, replies bigint, best_score double, accepted_retry_count int, "
             "last_retry_count int",
@@ -93,7 +90,7 @@ class DrawTracker(BatchWriter):
             F.min(F.when(self.rules.passes(), F.col("retry_count"))).alias("accepted_retry_count"),
             F.max("retry_count").alias("last_retry_count"),
         )
-        self.table.upsert(contributions, label)
+        self.target.upsert(contributions, label)
 
     def read(self) -> DataFrame:
         status = (
@@ -101,7 +98,7 @@ class DrawTracker(BatchWriter):
             .when(F.col("last_retry_count") >= self.rules.retry_limit, "rejected")
             .otherwise("open")
         )
-        return self.table.read().select(
+        return self.target.read().select(
             "trace_id",
             "question_id",
             status.alias("status"),

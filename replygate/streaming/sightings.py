@@ -14,7 +14,7 @@ _TOTAL = "_copies_so_far"
 
 
 def with_totals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stream's rows plus one row with the all-time count of each key in the batch. Needs update mode."""
+    """The stream's rows plus one row with the all-time count of each key in the batch. For a StatefulWriter."""
     totals = stream.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias(_TOTAL))
     return stream.unionByName(totals, allowMissingColumns=True)
 
