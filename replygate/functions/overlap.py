@@ -1,89 +1,110 @@
 """The longest common subsequence (LCS) of two texts' tokens, which no built-in function computes.
 
-Spark lower-cases and tokenizes the texts. Arrow batches then pass through the bit-vector method of Crochemore,
-Iliopoulos, Pinzon and Reid (2001): one integer stands for a whole row of the LCS table, with a zero bit wherever
-the row's value steps up.
+Arrow batches pass through the bit-vector method of Crochemore, Iliopoulos, Pinzon and Reid (2001): an integer
+stands for a whole row of the LCS table, with a zero bit wherever the row's value steps up.
 """
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from replygate.functions.text import spaced_tokens
+from replygate.functions.text import tokenize_batch
 
 # What became of a token of the human answer in a reply.
 MATCHED, OUT_OF_ORDER, ABSENT = 0, 1, 2
 
 
-def _position_masks(words: list) -> dict:
-    masks = {}
-    bit = 1
-    for word in words:
-        masks[word] = masks.get(word, 0) | bit
-        bit <<= 1
-    return masks
+def _next_row(row: int, equal: int, ones: int) -> int:
+    hits = row & equal
+    return ((row + hits) | (row ^ hits)) & ones
+
+
+def _as_integer(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
 
+def _lcs_lengths(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """LCS lengths of pairs given as two rows of starts and sizes in ``codes``.
 
-def _lcs_length(left: list, right: list) -> int:
-    short, long = (left, right) if len(left) <= len(right) else (right, left)
-    row = ones = (1 << len(short)) - 1
-    for mask in filter(None, map(_position_masks(short).get, long)):
-        hits = row & mask
-        row = ((row + hits) | (row - hits)) & ones
-    return len(short) - row.bit_count()
+    Pairs of similar width lie side by side in one integer, a spare bit apart, and advance together by one token of
+    their shorter text per step.
+    """
+    shorter_first = sizes.argsort(axis=0)
+    (short_at, long_at), (short, long) = (np.take_along_axis(side, shorter_first, 0) for side in (starts, sizes))
+    lengths, widths = np.zeros(len(short), np.int32), np.ceil(2 * np.log2(long // 8 + 1))
+    by_steps = np.argsort(-short)
+    for width in np.unique(widths):
+        pairs = by_steps[widths[by_steps] == width]
+        columns = np.arange(long[pairs].max() + 1)
+        inside = columns < long[pairs, None]
+        words, firsts = codes.take(long_at[pairs, None] + columns, mode="clip"), short_at[pairs, None]
+        row = ones = _as_integer(inside)
+        for step, unfinished in enumerate(np.searchsorted(-short[pairs], -np.arange(short[pairs[0]]))):
+            row = _next_row(row, _as_integer(words[:unfinished] == codes[firsts[:unfinished] + step]), ones)
+        rises = np.frombuffer((row ^ ones).to_bytes(inside.size // 8 + 1, "little"), np.uint8)
+        lengths[pairs] = np.unpackbits(rises, count=inside.size, bitorder="little").reshape(inside.shape).sum(axis=1)
+    return lengths
 
 
 def _fates(human: list, reply: list) -> list[int]:
     """Walk back from both ends: take a match, else drop the human token only if that keeps a longer LCS."""
-    positions = _position_masks(reply)
-    masks = [positions.get(word, 0) for word in human]
+    places = {}
+    for at, word in enumerate(reply):
+        places[word] = places.get(word, 0) | 1 << at
+    masks = [places.get(word, 0) for word in human]
     row = ones = (1 << len(reply)) - 1
-    stops = []
-    for mask in masks:
-        hits = row & mask
-        row = ((row + hits) | (row - hits)) & ones
-        stops.append(mask | ~row)
+    rows = [row := _next_row(row, mask, ones) if mask else row for mask in masks]
 
     fates = [OUT_OF_ORDER if mask else ABSENT for mask in masks]
     remaining = len(reply)
-    for index in reversed(range(len(human))):
-        remaining = (stops[index] & ((1 << remaining) - 1)).bit_length()
+    for at in reversed(range(len(human))):
+        remaining = ((masks[at] | ~rows[at]) & ((1 << remaining) - 1)).bit_length()
         if not remaining:
             break
-        if masks[index] >> (remaining - 1) & 1:
-            fates[index] = MATCHED
+        if masks[at] >> (remaining - 1) & 1:
+            fates[at] = MATCHED
             remaining -= 1
     return fates
 
 
-def _word_lists(texts: pa.Array) -> Iterator[list]:
-    return map(bytes.split, texts.to_numpy(zero_copy_only=False))
+def _count_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
+    _, codes, starts, sizes = tokenize_batch(human, reply)
+    counts = [*sizes, _lcs_lengths(codes, starts, sizes)]
+    return pa.StructArray.from_arrays(counts, ["ref_tokens", "llm_tokens", "lcs_length"])
 
 
-def _count_batch(left: pa.Array, right: pa.Array) -> pa.Array:
-    counts = [(len(a), len(b), _lcs_length(a, b)) for a, b in zip(_word_lists(left), _word_lists(right))]
-    return pa.array(counts, pa.struct({name: pa.int32() for name in ("ref_tokens", "llm_tokens", "lcs_length")}))
+def _align_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
+    vocabulary, codes, starts, sizes = tokenize_batch(human, reply)
+    words, fates = [], []
+    for begins, ends in zip(starts.T.tolist(), (starts + sizes).T.tolist()):
+        left, right = (codes[begin:end].tolist() for begin, end in zip(begins, ends))
+        words += left
+        fates += _fates(left, right)
+    columns = [vocabulary.take(np.array(words, np.int32)), np.array(fates, np.int8)]
+    return pa.ListArray.from_arrays(np.r_[0, sizes[0].cumsum()], pa.StructArray.from_arrays(columns, ["token", "fate"]))
 
 
-def _fate_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
-    return pa.array(list(map(_fates, _word_lists(human), _word_lists(reply))), pa.list_(pa.int8()))
-
-
-def _encoded(text: Column | str) -> Column:
-    return spaced_tokens(text).cast("binary")
+def _common_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
+    aligned = _align_batch(human, reply)
+    matched = aligned.values.field("fate").to_numpy() == MATCHED
+    offsets = np.r_[0, matched.cumsum()][aligned.offsets]
+    return pa.ListArray.from_arrays(offsets, aligned.values.field("token").filter(matched))
 
 
 def overlap_counts(human: Column | str, reply: Column | str) -> Column:
     """A struct of both token counts and the LCS length: ref_tokens, llm_tokens, lcs_length."""
-    count = F.arrow_udf(_count_batch, "ref_tokens int, llm_tokens int, lcs_length int")
-    return count(_encoded(human), _encoded(reply))
+    return F.arrow_udf(_count_batch, "ref_tokens int, llm_tokens int, lcs_length int")(human, reply)
+
+
+def aligned_tokens(human: Column | str, reply: Column | str) -> Column:
+    """The human answer as an array of token and fate: MATCHED, OUT_OF_ORDER or ABSENT."""
+    return F.arrow_udf(_align_batch, "array<struct<token: string, fate: tinyint>>")(human, reply)
 
 
-def token_fates(human: Column | str, reply: Column | str) -> Column:
-    """MATCHED, OUT_OF_ORDER or ABSENT for each token of the human answer. The matched ones form an LCS."""
-    return F.arrow_udf(_fate_batch, "array<tinyint>")(_encoded(human), _encoded(reply))
+def common_tokens(human: Column | str, reply: Column | str) -> Column:
+    """One LCS: the words of the human answer that the reply has in the same order."""
+    return F.arrow_udf(_common_batch, "array<string>")(human, reply)
 
 
 def f1(ref_tokens: Column, llm_tokens: Column, lcs_length: Column) -> Column:

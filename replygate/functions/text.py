@@ -1,10 +1,16 @@
 """Trimming and word tokens."""
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a longest run of these characters: Unicode letters, numbers and the underscore.
 TOKEN_CHARACTERS = r"\p{L}\p{N}_"
+_SEPARATORS = f"[^ {TOKEN_CHARACTERS}]+"
 
 # The characters with the Unicode White_Space property.
 _SPACE_CODES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -27,4 +33,29 @@ def tokens(text: Column | str) -> Column:
 
 def spaced_tokens(text: Column | str) -> Column:
     """The same tokens in one string, with one or more spaces between them: cheaper to pass on than an array."""
-    return F.regexp_replace(F.lower(or_empty(text)), f"[^ {TOKEN_CHARACTERS}]+", " ")
+    return F.regexp_replace(F.lower(or_empty(text)), _SEPARATORS, " ")
+
+
+class TokenBatch(NamedTuple):
+    """Text ``[column, row]`` is ``sizes[column, row]`` codes from ``starts[column, row]``; codes index the words."""
+
+    words: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+def tokenize_batch(*columns: pa.Array) -> TokenBatch:
+    """The same tokens for Arrow columns inside a task. Equal texts, such as a draw's human answer, are split once."""
+    texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+    # Arrow lower-cases letter by letter, which falls short of the full Unicode rules for just these two.
+    special = pc.match_substring_regex(texts.dictionary, "[İΣ]")
+    fully_lowered = pa.array([text.lower() for text in texts.dictionary.filter(special).to_pylist()], columns[0].type)
+    lowered = pc.replace_with_mask(pc.utf8_lower(texts.dictionary), special, fully_lowered)
+
+    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(lowered, _SEPARATORS, " "))
+    lists = pc.ascii_split_whitespace(spaced)
+    words, offsets = lists.values.dictionary_encode(), lists.offsets.to_numpy()
+    sizes = np.diff(offsets) * (pc.binary_length(spaced).to_numpy() > 0)
+    text_at = texts.indices.to_numpy().reshape(len(columns), -1)
+    return TokenBatch(words.dictionary, words.indices.to_numpy(), offsets[text_at], sizes[text_at])

@@ -1,10 +1,9 @@
-"""ROUGE-L scores and alignments for tables of text pairs. None of these steps shuffles."""
+"""ROUGE-L scores for tables of text pairs. Scoring needs no shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replygate.functions import overlap
-from replygate.functions.text import tokens
 
 
 def with_score(pairs: DataFrame, human: str = "answer_ref", reply: str = "answer_llm") -> DataFrame:
@@ -22,13 +21,3 @@ def recall() -> Column:
 def score_steps(steps: int) -> Column:
     """``steps`` times the score of a scored row, rounded down in exact arithmetic."""
     return F.expr(f"int({2 * steps}L * lcs_length DIV greatest(ref_tokens + llm_tokens, 1))")
-
-
-def aligned_tokens(human: str = "answer_ref", reply: str = "answer_llm") -> Column:
-    """The human answer as an array of (token, fate); see ``overlap.token_fates``."""
-    return F.arrays_zip(tokens(human).alias("token"), overlap.token_fates(human, reply).alias("fate"))
-
-
-def common_tokens(human: str = "answer_ref", reply: str = "answer_llm") -> Column:
-    """The words of the human answer that the reply has in the same order."""
-    return F.filter(aligned_tokens(human, reply), lambda word: word["fate"] == overlap.MATCHED)["token"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replygate.functions.overlap import common_tokens
 from replygate.operators import scoring
 from replygate.operators.gate import GateRules, route
 from replygate.operators.skew import spread
@@ -41,7 +42,7 @@ ROUGE_L_RECALL_SQL = f"SELECT gen_id, lcs / nullif(m, 0) AS recall, m > 0 AND 2
 def pair_lcs_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the human answer that each reply got right, in order."""
     generations = spread(table(spark, data_dir, "generations"))
-    return generations.select("gen_id", scoring.common_tokens().alias("common_tokens"))
+    return generations.select("gen_id", common_tokens("answer_ref", "answer_llm").alias("common_tokens"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from replygate.functions import overlap
 from replygate.functions.text import tokens
 from replygate.operators.gate import GateRules
 from replygate.operators.questions import askable
-from replygate.operators.scoring import aligned_tokens
 
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -15,7 +14,7 @@ SKETCH_BITS = 14
 
 def missed_tokens(generations: DataFrame) -> DataFrame:
     """How often each word of the human answers is ``missed`` by the alignment, or ``absent`` from the reply."""
-    words = generations.select("question_id", F.inline(aligned_tokens()))
+    words = generations.select("question_id", F.inline(overlap.aligned_tokens("answer_ref", "answer_llm")))
     return words.groupBy("token").agg(
         F.count("*").alias("occurrences"),
         F.count_if(F.col("fate") != overlap.MATCHED).alias("missed"),

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from replygate.functions import text
+from replygate.functions import overlap, text
 from replygate.operators import scoring
 from replygate.operators.gate import GateRules, route
 from replygate.plans.sorting import gate_archive
@@ -22,7 +22,7 @@ PAIRS = "answer_ref string, answer_llm string"
 
 def measures(spark, pairs):
     scored = scoring.with_score(frame(spark, PAIRS, pairs))
-    return scored.select("*", scoring.recall().alias("recall"), F.array_join(scoring.common_tokens(), " "))
+    return scored.select("*", scoring.recall().alias("recall"), F.array_join(overlap.common_tokens("answer_ref", "answer_llm"), " "))
 
 
 def naive_measures(human, reply):
@@ -74,6 +74,8 @@ TEXTS = st.text("aAbΣσİß²Ⅷ_ケ𐐀 .'\t\0\x1c\N{COMBINING ACUTE ACCENT}\N
 @given(st.lists(st.tuples(TEXTS, TEXTS), min_size=30, max_size=60))
 def test_any_script_matches_brute_force_both_ways_round(spark, pairs):
     pairs += [pair[::-1] for pair in pairs]
+    in_spark = frame(spark, PAIRS, pairs).select(text.tokens("answer_ref"))
+    assert_rows(in_spark, [(list(naive.words(human)),) for human, _ in pairs])
     assert_rows(measures(spark, pairs), [naive_measures(*pair) for pair in pairs])
 
 
