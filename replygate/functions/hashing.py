@@ -28,7 +28,8 @@ def minhash_buckets(wording: Column | str, bands: int, rows: int) -> Column:
         items, starts = [], []
         for text in texts.to_numpy(zero_copy_only=False):
             starts.append(len(items))
-            items += [zlib.crc32(word) + (repeat << 32) for word, n in Counter(text.split()).items() for repeat in range(n)]
+            for word, count in Counter(text.split()).items():
+                items += [zlib.crc32(word) + (repeat << 32) for repeat in range(count)]
         hashes, starts = scramble(np.array(items, np.uint64)), np.array(starts, np.intp)
         orders = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows) | np.uint64(1)
         buckets = [sum(np.minimum.reduceat(hashes * order, starts) for order in band) for band in orders]

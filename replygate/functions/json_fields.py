@@ -28,6 +28,11 @@ def _kind(path: str) -> str:
     return f"schema_of_variant({_value(path, 'variant')})"
 
 
+def _string(path: str) -> str:
+    """Every JSON value can be cast to a string, but only a string can be cast to binary."""
+    return f"string({_value(path, 'binary')})"
+
+
 def is_readable() -> Column:
     return F.col(DOCUMENT).isNotNull()
 
@@ -38,7 +43,7 @@ def is_present(path: str) -> Column:
 
 
 def string_at(path: str) -> Column:
-    return F.expr(f"if({_kind(path)} = 'STRING', {_value(path, 'string')}, NULL)")
+    return F.expr(_string(path))
 
 
 def int_at(path: str) -> Column:
@@ -55,10 +60,7 @@ def id_at(path: str, text: str) -> Column:
 
     The variant does not tell an integer beyond 64 bits from a fraction, so those few are read from the text.
     """
-    return F.expr(
-        f"""CASE {_kind(path)}
-            WHEN 'STRING' THEN nullif({_value(path, "string")}, '')
-            WHEN 'BIGINT' THEN nullif({_value(path, "string")}, '0')
-            ELSE if({DOCUMENT} IS NULL, NULL, regexp_substr(get_json_object({text}, '$.{path}'), '^-?[0-9]+$'))
-        END"""
-    )
+    huge = f"regexp_substr(get_json_object({text}, '$.{path}'), '^-?[0-9]+$')"
+    integer = f"""CASE WHEN {_kind(path)} = 'BIGINT' THEN nullif({_value(path, "string")}, '0')
+        WHEN {_value(path, "double")} IS NOT NULL THEN {huge} END"""
+    return F.expr(f"nullif(coalesce({_string(path)}, {integer}), '')")

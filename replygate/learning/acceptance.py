@@ -83,7 +83,8 @@ class AcceptanceModel:
 
     @classmethod
     def load(cls, folder: Location) -> "AcceptanceModel":
-        return cls(PipelineModel.load((folder / "regression").path), folder.spark.read.parquet((folder / "records").path))
+        records = folder.spark.read.parquet((folder / "records").path)
+        return cls(PipelineModel.load((folder / "regression").path), records)
 
     def with_probability(self, requests: DataFrame, corpus: DataFrame, row_id: str) -> DataFrame:
         """Add ``probability`` to rows with question_id, answer_ref, model_name and retry_count."""

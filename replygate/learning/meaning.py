@@ -108,7 +108,9 @@ def with_semantic_score(
     return pairs.withColumn("semantic_score", cosine(encoder.prepare(human), encoder.prepare(reply)))
 
 
-def second_opinions(scored: DataFrame, encoder: Encoder, close: float = 0.9, rules: GateRules = GateRules()) -> DataFrame:
+def second_opinions(
+    scored: DataFrame, encoder: Encoder, close: float = 0.9, rules: GateRules = GateRules()
+) -> DataFrame:
     """Both scores of each reply. ``reworded`` marks those that the gate fails although their meaning is close."""
     reworded = ~rules.passes() & (F.col("semantic_score") >= close) & (F.least("ref_tokens", "llm_tokens") > 0)
     return with_semantic_score(scored, encoder).select("gen_id", "score", "semantic_score", reworded.alias("reworded"))

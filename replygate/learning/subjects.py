@@ -15,7 +15,9 @@ SMOOTHING = 0.3
 
 
 def _with_words(corpus: DataFrame) -> DataFrame:
-    return corpus.withColumn("words", tokens(F.concat_ws(" ", "question_title", "question_content", "best_answer")))
+    # Going through upper case makes ß and SS the same word too.
+    text = F.upper(F.concat_ws(" ", "question_title", "question_content", "best_answer"))
+    return corpus.withColumn("words", tokens(text))
 
 
 def train(labelled: DataFrame, folder: Location) -> PipelineModel:

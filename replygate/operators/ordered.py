@@ -1,18 +1,18 @@
 """Running aggregates over ordered groups of any size.
 
-A plain window hands each group to one task. Here a group is cut into slices that follow its order. Each slice
-gets its own window, and what the other slices contribute comes from a summary with one row per slice.
+A plain window hands each group to one task. Here all rows are sorted into slices of equal size, wherever they
+crowd. Each slice gets its own window, and what a group's other slices contribute is carried in from their totals.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from replygate.session import shuffle_partitions
 from replygate.sources.workspace import materialize
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 Aggregates = Mapping[str, tuple[Callable[[Column], Column], Column]]
 
@@ -24,17 +24,8 @@ _COMBINE = {
 }
 
 
-def slice_evenly(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut the rows into slices of about equal size along the given order, wherever the rows happen to crowd.
-
-    The bounds come from a sample, so the result is saved to fix them.
-    """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
-
-
 def with_running(
-    sliced: DataFrame,
+    rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     before: Aggregates | None = None,
@@ -42,35 +33,41 @@ def with_running(
 ) -> DataFrame:
     """Add aggregates over the rows of the same group that come strictly before or after each row.
 
-    ``sliced`` has a SLICE column that never decreases along the order within a group. An aggregate is given as
-    ``name: (F.sum | F.min | F.max, value)``. Over no rows a sum is 0, and a minimum or maximum is null.
+    ``order`` must be unique within a group. An aggregate is given as ``name: (F.sum | F.min | F.max, value)``. Over
+    no rows a sum is 0, and a minimum or maximum is null.
     """
     wanted = [(name, *spec, F.asc) for name, spec in (before or {}).items()]
     wanted += [(name, *spec, F.desc) for name, spec in (after or {}).items()]
 
-    def earlier(partition: Sequence[str], columns: Sequence[str], direction: Callable):
+    def earlier(partition: Sequence[str], columns: Sequence[str], direction: Callable) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(*map(direction, columns))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    # As a struct, the key also matches groups that are null, and the join and the window share one shuffle.
-    part = F.struct(*by, SLICE).alias("_part")
-    summary = sliced.groupBy(*by, SLICE).agg(*[total(value).alias(name) for name, total, value, _ in wanted])
-    carried = summary.select(
-        part,
-        *[total(name).over(earlier(by, [SLICE], way)).alias(f"_far_{name}") for name, total, _, way in wanted],
-    ).dropna(how="all", subset=[f"_far_{name}" for name, *_ in wanted])
+    # Range bounds come from a sample, so the slices are saved to make both of their uses see the same ones.
+    slices = shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, *by, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = materialize(ranged, "slices")
+    group = [*by, _SLICE]
+
+    # As a struct, the join key also matches groups that are null.
+    part = F.struct(*group).alias("_part")
+    summary = sliced.groupBy(group).agg(*[total(value).alias(name) for name, total, value, _ in wanted])
+    far = {f"_far_{name}": total(name).over(earlier(by, [_SLICE], way)) for name, total, _, way in wanted}
+    # Only a group that crosses a bound has anything to carry, so at most two rows per slice are left to broadcast.
+    carried = summary.withColumns(far).select(part, *far).dropna(how="all", subset=list(far))
 
     running = [
-        _COMBINE[total](total(value).over(earlier(["_part"], order, way)), F.col(f"_far_{name}")).alias(name)
+        _COMBINE[total](total(value).over(earlier(group, order, way)), F.col(f"_far_{name}")).alias(name)
         for name, total, value, way in wanted
     ]
-    return sliced.select("*", part).join(carried, "_part", "left").select(*sliced.columns, *running)
+    one_per_task = sliced.repartitionById(slices, _SLICE).select("*", part)
+    return one_per_task.join(F.broadcast(carried), "_part", "left").select(*rows.columns, *running)
 
 
 def with_ranks(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add ``below`` and ``above`` to a table of distinct values and their ``count``, for exact quantiles."""
     weight = (F.sum, F.col("count"))
-    return with_running(slice_evenly(counts, *by, value), by, [value], {"below": weight}, {"above": weight})
+    return with_running(counts, by, [value], {"below": weight}, {"above": weight})
 
 
 def ranked_total() -> Column:

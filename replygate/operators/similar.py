@@ -4,21 +4,23 @@ Similarity is the ROUGE-L F1 of the two texts. Copies of a wording are searched
 
 1. Equal wordings meet in a plain join.
 2. The others meet in MinHash buckets, where each question is compared with a bucket's first few members.
-3. A question that is still unmatched, and whose bucket had more members, goes to an exact prefix-filter join.
+3. A question that is still unmatched, and whose bucket had more members, meets those in an exact prefix-filter join.
 
 So a large family of near copies is settled by a few comparisons each, and no bucket's pairs are listed. Every
 reported similarity is exact. A match is missed only if it shares no bucket, at most MISS_RATE of the time.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygate.functions.hashing import minhash_buckets
-from replygate.functions.text import tokens
+from replygate.functions.text import TOKEN_CHARACTERS, tokens
 from replygate.operators.scoring import with_score
-from replygate.operators.skew import lookup, spread
+from replygate.operators.skew import lookup
+from replygate.session import run_together
 from replygate.sources.workspace import materialize
 
 MISS_RATE = 0.003
@@ -30,27 +32,32 @@ _SLACK = 1e-9
 
 
 def _with_wording(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("wording", F.array_join(tokens("question_text"), " ")).where(F.col("wording") != "")
+    worded = rows.where(F.col("question_text").rlike(f"[{TOKEN_CHARACTERS}]"))
+    return worded.withColumn("wording", F.array_join(tokens("question_text"), " "))
 
 
-def _buckets(wordings: DataFrame, key: str, threshold: float) -> DataFrame:
+def _buckets(threshold: float) -> Column:
     # A pair at the threshold shares at least this part of its token bags.
     jaccard = min(threshold / (2 - threshold), 1 - _SLACK)
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(jaccard**HASHES_PER_BAND)))
-    return spread(wordings).select(key, F.explode(minhash_buckets("wording", bands, HASHES_PER_BAND)).alias("bucket"))
+    return minhash_buckets("wording", bands, HASHES_PER_BAND)
+
+
+def _by_bucket(wordings: DataFrame, key: str) -> DataFrame:
+    return wordings.select(key, F.explode("buckets").alias("bucket"))
 
 
 def _verified(pairs: DataFrame, asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
-    """The best of each question's candidate pairs, if it reaches the threshold."""
-    with_question = lookup(pairs, asked.withColumnRenamed("wording", "asked"), ["asked_id"], "inner", "stored_id")
-    with_both = lookup(with_question, stored, ["stored_id"], "inner", "asked_id")
-    return (
-        with_score(with_both, "asked", "wording")
+    """The wording of each question whose candidate pairs hold a match, with the best of those."""
+    with_question = lookup(pairs, asked.select("asked_id", "wording"), ["asked_id"], "inner", "stored_id")
+    candidates = stored.select("stored_id", F.col("wording").alias("stored_wording"))
+    best = (
+        with_score(lookup(with_question, candidates, ["stored_id"], "inner", "asked_id"), "wording", "stored_wording")
         .where(F.col("score") >= threshold)
-        .groupBy("asked_id")
+        .groupBy("asked_id", "wording")
         .agg(F.max(F.struct(F.col("score").alias("similarity"), "stored_id")).alias("best"))
-        .select("asked_id", "best.*")
     )
+    return materialize(best.select("asked_id", "wording", "best.*"), "matches")
 
 
 def prefix_candidates(asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
@@ -60,7 +67,7 @@ def prefix_candidates(asked: DataFrame, stored: DataFrame, threshold: float) ->
     that they share. That test is made per group of equal token, length and place before any member is looked at, so
     texts that share only a template are never paired.
     """
-    texts = asked.select("asked_id", "wording").unionByName(stored, allowMissingColumns=True)
+    texts = asked.select("asked_id", "wording").unionByName(stored.select("stored_id", "wording"), True)
     words = F.split("wording", " ")
     text = ["asked_id", "stored_id"]
     items = (
@@ -81,7 +88,7 @@ def prefix_candidates(asked: DataFrame, stored: DataFrame, threshold: float) ->
     )
 
     group = ["item", "stored_size", "stored_left"]
-    members = prefixes.dropna(subset=["stored_id"]).select("stored_id", "item", "size", "left").toDF("stored_id", *group)
+    members = prefixes.select("stored_id", "item", "size", "left").dropna().toDF("stored_id", *group)
     probes = prefixes.dropna(subset=["asked_id"]).drop("stored_id")
     enough_left = 2 * F.least("left", "stored_left") >= threshold * (F.col("size") + F.col("stored_size")) - _SLACK
     promising = lookup(probes, members.select(group).distinct(), ["item"], "inner", "asked_id").where(enough_left)
@@ -89,46 +96,40 @@ def prefix_candidates(asked: DataFrame, stored: DataFrame, threshold: float) ->
 
 
 def _near_matches(asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
+    members = _by_bucket(stored, "stored_id")
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("stored_id"))
-    probed = _buckets(stored, "stored_id", threshold).withColumn("place", place).where(F.col("place") <= BUCKET_PROBES)
-    probes = materialize(_buckets(asked, "asked_id", threshold), "buckets")
-    pairs = materialize(
-        lookup(probes, probed, ["bucket"], "inner", "asked_id")
-        .groupBy("asked_id", "stored_id")
-        .agg((F.max("place") == BUCKET_PROBES).alias("crowded")),
-        "candidates",
-    )
-    found = _verified(pairs, asked, stored, threshold)
-    crowded = pairs.where("crowded")
-    if crowded.isEmpty():
-        return found
+    first_members = members.withColumn("place", place).where(F.col("place") <= BUCKET_PROBES)
+    probes = _by_bucket(asked, "asked_id")
+    met = materialize(lookup(probes, first_members, ["bucket"], "inner", "asked_id"), "candidates")
+    found = _verified(met.select("asked_id", "stored_id").distinct(), asked, stored, threshold)
 
-    found = materialize(found, "matches")
-    unsettled = asked.join(crowded, "asked_id", "left_semi").join(found, "asked_id", "left_anti")
-    if unsettled.isEmpty():
+    crowded = met.where(F.col("place") == BUCKET_PROBES).join(found, "asked_id", "left_anti")
+    if crowded.isEmpty():
         return found
-    remaining = materialize(prefix_candidates(unsettled, stored, threshold), "candidates")
+    neighbours = lookup(members, crowded.select("bucket").distinct(), ["bucket"], "left_semi", "stored_id")
+    unsettled, nearby = asked.join(crowded, "asked_id", "left_semi"), stored.join(neighbours, "stored_id", "left_semi")
+    remaining = materialize(prefix_candidates(unsettled, nearby, threshold), "candidates")
     return found.unionByName(_verified(remaining, asked, stored, threshold))
 
 
-def _first_id(name: str) -> Column:
-    return F.min("question_id").alias(name)
-
-
 def similar_stored(open_questions: DataFrame, answers: DataFrame, threshold: float = 0.8) -> DataFrame:
     """At most one row per open question: stored_id, similarity and answer_llm of a stored question that matches."""
-    stored = materialize(
+    stored = (
         _with_wording(answers)
         .groupBy("wording")
-        .agg(_first_id("stored_id"), F.min_by("answer_llm", "question_id").alias("answer_llm")),
-        "stored-wordings",
+        .agg(F.min("question_id").alias("stored_id"), F.min_by("answer_llm", "question_id").alias("answer_llm"))
+    )
+    stored, questions = run_together(
+        answers.sparkSession,
+        partial(materialize, stored.withColumn("buckets", _buckets(threshold)), "stored-wordings"),
+        partial(materialize, _with_wording(open_questions).select("question_id", "wording"), "open-wordings"),
     )
-    questions = materialize(_with_wording(open_questions).select("question_id", "wording"), "open-wordings")
-    asked = questions.groupBy("wording").agg(_first_id("asked_id")).join(stored, "wording", "left_anti")
-    asked = materialize(asked, "asked-wordings")
+    wordings = questions.groupBy("wording").agg(F.min("question_id").alias("asked_id"))
+    asked = wordings.join(stored, "wording", "left_anti")
+    asked = materialize(asked.withColumn("buckets", _buckets(threshold)), "asked-wordings")
 
-    equal = stored.withColumn("similarity", F.lit(1.0))
-    near = materialize(_near_matches(asked, stored.select("stored_id", "wording"), threshold), "matches")
-    near = lookup(near.join(asked, "asked_id"), stored.drop("wording"), ["stored_id"], "inner", "asked_id")
+    equal = stored.drop("buckets").withColumn("similarity", F.lit(1.0))
+    replies = stored.select("stored_id", "answer_llm")
+    near = lookup(_near_matches(asked, stored, threshold), replies, ["stored_id"], "inner", "asked_id")
     matched = lookup(questions, equal.unionByName(near.drop("asked_id")), ["wording"], "inner", "question_id")
     return matched.select("question_id", "stored_id", "similarity", "answer_llm")

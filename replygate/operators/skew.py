@@ -1,51 +1,34 @@
-"""Keeping every core busy: joins that withstand hot keys, and spreading of small inputs."""
+"""A join that withstands hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replygate.operators.sizing import fits_broadcast
 from replygate.session import shuffle_partitions
+from replygate.sources.workspace import materialize
 
 # At most this many keys are treated as hot, and each is split into at most this many parts.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
 
-# Below this size per task, starting a task costs more than it saves.
-MIN_TASK_BYTES = 128 * 1024
 
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over the cores ahead of costly per-row work, if their files are too few to do so.
-
-    An input that gives every core a full split is returned as it is, so large inputs are never shuffled.
-    """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(tasks)
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str, costly: bool = False
+) -> DataFrame:
     """Join rows in which a few keys may dominate to a table that holds each key about once.
 
     A table under the session's broadcast limit is left to Spark, which then shuffles nothing. Otherwise one pass
     with a fixed-size frequent-items sketch finds the hot keys. Their rows are salted by ``row_id``, and only their
-    entries in the table are copied to each salt. ``how`` is inner, left, left_semi or left_anti.
+    entries in the table are copied to each salt. ``how`` is inner, left, left_semi or left_anti. Rows that are
+    ``costly`` to compute, such as a few fields parsed from long messages, are saved for the two passes.
     """
     on = list(on)
-    if _estimated_bytes(table) <= _sql_settings(rows).autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(table, on, how)
 
+    rows = materialize(rows, "lookup") if costly else rows
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(on)})"
     sketch = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / min(4 * partitions, MAX_HOT_KEYS))

@@ -11,7 +11,7 @@ from replygate.inference.model import OUTCOME, Model, answered
 from replygate.operators import messages, questions
 from replygate.operators.gate import GateRules, retry_count, route
 from replygate.operators.scoring import with_score
-from replygate.operators.skew import spread
+from replygate.operators.sizing import spread
 from replygate.operators.upserts import answer_changes, metric_changes, score_log_rows
 from replygate.plans.loading import load_deliveries
 from replygate.session import run_together
@@ -34,7 +34,8 @@ def answer_once(prepared: DataFrame, model: Model, folder: Location) -> DataFram
     table = LogTable(folder, f"question_id string, model_name string, {OUTCOME}")
     open_questions = prepared.join(answered(table.read()).select("question_id"), "question_id", "left_anti")
     requests = questions.as_first_requests(open_questions, folder.path, "question_id")
-    model.generate_saved(requests.withColumn("model_name", F.lit(model.name)), "question_id", table, unique_label("ask"))
+    requests = requests.withColumn("model_name", F.lit(model.name))
+    model.generate_saved(requests, "question_id", table, unique_label("ask"))
     return table.read()
 
 

@@ -30,7 +30,8 @@ def dispatch(corpus: DataFrame, answers: DataFrame, topic: Topic, seed: int, dra
     drawn = draw_with_replacement(questions.prepare(corpus), "question_id", seed, draws)
     status = F.when(questions.is_blank(), "blank").when(F.col("answered"), "answered").otherwise("sent")
     requests = questions.as_first_requests(questions.with_answered_flag(drawn, answers), f"draw-{seed}", "draw_no")
-    envelope = [F.when(status == "sent", F.col(name)).alias(name) for name in ("attempt", "retry_count", "trace_id", "ts")]
+    request_fields = ("attempt", "retry_count", "trace_id", "ts")
+    envelope = [F.when(status == "sent", F.col(name)).alias(name) for name in request_fields]
     log = materialize(
         requests.select("draw_no", "question_id", "question_text", "answer_ref", status.alias("status"), *envelope),
         "draws",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygate import schemas
-from replygate.operators.ordered import slice_evenly, with_running
+from replygate.operators.ordered import with_running
 from replygate.operators.skew import lookup
 from replygate.sources import csv_files
 from replygate.sources.files import Location
@@ -24,9 +24,8 @@ def _highest_id(corpus: LogTable, ledger: LogTable) -> int:
 
 def _with_id_offsets(files: DataFrame, highest_id: int) -> DataFrame:
     """Add ``id_offset``: a record's id is its file's offset plus its position in the file."""
-    order = ["file_no", "file"]
-    sliced = slice_evenly(files.withColumn("file_no", csv_files.file_number()), *order)
-    counted = with_running(sliced, [], order, before={"earlier": (F.sum, F.col("records"))})
+    numbered = files.withColumn("file_no", csv_files.file_number())
+    counted = with_running(numbered, [], ["file_no", "file"], before={"earlier": (F.sum, F.col("records"))})
     return counted.withColumn("id_offset", F.when(F.col("problem").isNull(), F.col("earlier") + highest_id))
 
 
@@ -45,8 +44,8 @@ def load_deliveries(folder: Location, corpus: LogTable) -> DataFrame:
     """Append the CSV files below a folder that have not been loaded yet, and return the ledger of all files.
 
     A file is loaded whole or refused whole. Records get consecutive ids after the highest in the corpus, ordered by
-    the file's ``file_no=N`` folder if it has one, its path, and the position in the file. The ids are reserved in
-    the ledger before the rows are written, so a load that stopped in between is completed with the same ids.
+    any ``file_no=N`` in the file's path, then the path, then the position in the file. The ids are reserved in the
+    ledger before the rows are written, so a load that stopped in between is completed with the same ids.
     """
     ledger = file_ledger(corpus)
     version = ledger.version()

@@ -10,7 +10,8 @@ from replygate.inference.replay import replay_timings
 from replygate.operators import messages, questions
 from replygate.operators.gate import GateRules
 from replygate.operators.scoring import with_score
-from replygate.operators.skew import lookup, spread
+from replygate.operators.sizing import spread
+from replygate.operators.skew import lookup
 from replygate.operators.upserts import answer_changes, metric_changes, with_violation
 from replygate.session import run_together
 from replygate.sources.deployment import Deployment
@@ -53,7 +54,8 @@ def insert_answers(accepted: DataFrame, site: Deployment, run: str) -> DataFrame
         "msg_offset", "question_id", "question_text", "answer_llm", F.col("score").alias("quality_score")
     )
     judged = with_violation(materialize(inserts, "inserts"), site.answers.keys())
-    refusals = LogTable(site.job_folder("insert") / "refusals", REFUSALS).save(judged.dropna(subset=["violation"]), label)
+    refusal_log = LogTable(site.job_folder("insert") / "refusals", REFUSALS)
+    refusals = refusal_log.save(judged.dropna(subset=["violation"]), label)
     site.answers.upsert(judged.where(F.col("violation").isNull()).withColumn("created_at", utc_now()), label, version)
     return refusals
 
@@ -74,7 +76,8 @@ def rescore_store(corpus: DataFrame, site: Deployment, rules: GateRules = GateRu
     site.answers.upsert(outdated.withColumn("quality_score", F.col("new_score")), unique_label("rescore"), version)
 
     status = F.when(F.col("new_score").isNull(), "orphan").when(rules.passes("new_score"), "passes").otherwise("fails")
-    return rescored.select("question_id", F.col("quality_score").alias("old_score"), "new_score", status.alias("status"))
+    old_score = F.col("quality_score").alias("old_score")
+    return rescored.select("question_id", old_score, "new_score", status.alias("status"))
 
 
 def restore_human_answers(replies: DataFrame, corpus: DataFrame, rules: GateRules = GateRules()) -> DataFrame:
@@ -85,6 +88,6 @@ def restore_human_answers(replies: DataFrame, corpus: DataFrame, rules: GateRule
         .select("msg_offset", "question_id", "answer_llm")
     )
     known = questions.prepare(corpus).select("question_id", "question_text", "answer_ref")
-    restored = with_score(lookup(stripped, known, ["question_id"], "left", "msg_offset"))
+    restored = with_score(lookup(stripped, known, ["question_id"], "left", "msg_offset", costly=True))
     score = F.when(F.col("answer_ref").isNotNull(), F.col("score"))
     return restored.select("msg_offset", *known.columns, score.alias("score"), rules.passes(score).alias("passes"))

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from replygate.operators.scoring import with_score
-from replygate.operators.skew import spread
+from replygate.operators.sizing import spread
 from replygate.session import run_together
 from replygate.sources import csv_files
 from replygate.sources.dataset import Dataset

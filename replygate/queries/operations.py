@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from replygate import schemas
-from replygate.operators.skew import spread
+from replygate.operators.sizing import spread
 from replygate.queries import sql
 from replygate.queries.inputs import recorded, table
 from replygate.reports import calls, traffic

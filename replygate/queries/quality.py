@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replygate.operators.skew import spread
+from replygate.operators.sizing import spread
 from replygate.queries import sql
 from replygate.queries.inputs import SEED, scored_generations, table
 from replygate.reports import acceptance, models, questions, regeneration

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replygate import schemas
 from replygate.operators import messages
-from replygate.operators.skew import spread
+from replygate.operators.sizing import spread
 from replygate.operators.upserts import score_log_rows
 from replygate.plans import upkeep
 from replygate.queries import sql

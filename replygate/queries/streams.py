@@ -188,7 +188,8 @@ STREAM_DROP_REDELIVERED_SQL = f"""
 
 def stream_acceptance_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hourly acceptance rate and mean score."""
-    monitor = AcceptanceWindows(Dataset(spark, data_dir).stream("generations"), scratch(spark, AcceptanceWindows.name))
+    replies = Dataset(spark, data_dir).stream("generations", in_order=False)
+    monitor = AcceptanceWindows(replies, scratch(spark, AcceptanceWindows.name))
     monitor.catch_up()
     return monitor.read()
 
@@ -218,7 +219,8 @@ STREAM_DRAW_TRACKER_SQL = f"""
 
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's failed calls in one-hour windows that start every quarter hour, with alerts."""
-    monitor = ErrorRates(Dataset(spark, data_dir).stream("model_calls"), scratch(spark, ErrorRates.name))
+    calls = Dataset(spark, data_dir).stream("model_calls", in_order=False)
+    monitor = ErrorRates(calls, scratch(spark, ErrorRates.name))
     monitor.catch_up()
     return monitor.read()
 
@@ -233,7 +235,8 @@ STREAM_ERROR_RATES_SQL = f"""
 
 def stream_quota_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's quota outages: runs of quota errors at most half an hour apart."""
-    monitor = QuotaOutages(Dataset(spark, data_dir).stream("model_calls"), scratch(spark, QuotaOutages.name))
+    calls = Dataset(spark, data_dir).stream("model_calls", in_order=False)
+    monitor = QuotaOutages(calls, scratch(spark, QuotaOutages.name))
     monitor.catch_up()
     return monitor.read()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from replygate import schemas
 from replygate.operators import messages, questions
 from replygate.operators.gate import ROUTE_TOPICS, route
-from replygate.operators.skew import spread
+from replygate.operators.sizing import fills_cluster, reusable, spread
 from replygate.plans.dispatch import publish_new_requests
 from replygate.plans.sorting import screen_topics
 from replygate.queries import sql
@@ -38,7 +38,9 @@ DECODE_MESSAGES_SQL = """
         SELECT *, round(epoch * CASE topic WHEN 'questions.pending' THEN 1000000 WHEN 'answers.validated' THEN 1000 END)
             AS micros
         FROM ({}))""".format(
-    " UNION ALL ".join(f"SELECT '{topic}' AS topic, * FROM {sql.decoded(name)}" for topic, name in sql.TOPIC_TABLES.items())
+    " UNION ALL ".join(
+        f"SELECT '{topic}' AS topic, * FROM {sql.decoded(name)}" for topic, name in sql.TOPIC_TABLES.items()
+    )
 )
 
 
@@ -116,7 +118,8 @@ TOPIC_PUBLISH_SQL = f"""
 def topic_demux(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated archive split over the four outgoing topics, as their consumers then read it."""
     site = new_site(spark, data_dir)
-    publish_routes(route(scored_generations(spark, data_dir)), site, "gen_id", "archive")
+    with reusable(scored_generations(spark, data_dir), fills_cluster(table(spark, data_dir, "generations"))) as scored:
+        publish_routes(route(scored), site, "gen_id", "archive")
     decoded = messages.decode(published(site, *ROUTE_TOPICS.values()))
     return decoded.select("topic", "msg_offset", "question_id", "retry_count", "score")
 

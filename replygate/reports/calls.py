@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replygate.functions.times import HOUR, MILLISECOND, MINUTE, epoch_micros, from_epoch_micros
+from replygate.functions.times import HOUR, MILLISECOND, epoch_micros, from_epoch_micros
 from replygate.operators.calls import distinct_calls, succeeded, with_completion
 from replygate.operators.gate import GateRules
-from replygate.operators.ordered import SLICE, at_rank, nearest_rank, with_ranks, with_running
+from replygate.operators.ordered import at_rank, nearest_rank, with_ranks, with_running
 from replygate.operators.questions import question_id
 from replygate.operators.scoring import with_score
 from replygate.operators.skew import lookup
@@ -52,8 +52,9 @@ def duration_quantiles(calls: DataFrame, percents: tuple[int, ...] = (50, 90, 99
 def token_usage(calls: DataFrame) -> DataFrame:
     """Each model's daily calls and tokens, with cut-off and empty replies and a running token total."""
     flags = [(F.col("finish_reason") == "length").alias("cut"), (F.col("answer_llm") == "").alias("empty")]
+    figures = ["replied", "prompt_tokens", "completion_tokens", *flags]
     daily = (
-        distinct_calls(_with_reply(calls), "model_name", _call_date(), "replied", "prompt_tokens", "completion_tokens", *flags)
+        distinct_calls(_with_reply(calls), "model_name", _call_date(), *figures)
         .groupBy("model_name", "call_date")
         .agg(
             F.count("*").alias("calls"),
@@ -88,7 +89,7 @@ def cost_per_accepted(calls: DataFrame, corpus: DataFrame, rules: GateRules = Ga
 
 
 def concurrency(calls: DataFrame) -> DataFrame:
-    """Each model's daily peak of simultaneous calls: a running sum of starts and ends, sliced by the minute."""
+    """Each model's daily peak of simultaneous calls: a running sum of starts and ends."""
     start = epoch_micros("started_at").alias("start")
     timed = distinct_calls(calls.where(F.col("duration_ms") > 0), "model_name", start, "duration_ms")
     # A duration too long to add up never ends.
@@ -98,7 +99,6 @@ def concurrency(calls: DataFrame) -> DataFrame:
         .dropna(subset=["at"])
         .groupBy("model_name", "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-        .withColumn(SLICE, F.expr(f"at DIV {MINUTE}"))
     )
     load = F.col("running") + F.col("change")
     return (

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygate.operators import messages, questions
-from replygate.operators.ordered import at_rank, ranked_total, slice_evenly, with_ranks, with_running
+from replygate.operators.ordered import at_rank, ranked_total, with_ranks, with_running
 from replygate.operators.skew import lookup
+from replygate.sources.workspace import materialize
 
 
 def already_answered(pending: DataFrame, answers: DataFrame) -> DataFrame:
     """The valid requests that the store can answer, with the stored answer."""
     requests = messages.valid(pending, messages.request_guard).select("msg_offset", "question_id", "trace_id")
-    served = lookup(requests, answers.drop("question_text"), ["question_id"], "inner", "msg_offset")
+    served = lookup(requests, answers.drop("question_text"), ["question_id"], "inner", "msg_offset", costly=True)
     return served.select(*requests.columns, "answer_llm", "quality_score", "created_at")
 
 
@@ -76,37 +77,38 @@ def reconciliation(accepted: DataFrame, answers: DataFrame) -> DataFrame:
 
 def answer_history(accepted: DataFrame) -> DataFrame:
     """The versions of each answer that upserts overwrote, with the offsets between which each was current."""
-    offset, question = F.col("msg_offset"), ["question_id"]
-    # Neighbours are compared by SHA-256 digest, so that only one row's text is carried at a time.
+    offset = F.col("msg_offset")
+    # Neighbours are compared by SHA-256 digest, and the texts join in only at the end.
     digest = F.unhex(F.sha2("answer_llm", 256)).alias("digest")
-    stored = messages.valid(accepted, messages.storable_guard).select(*question, offset, digest, "answer_llm", "score")
+    stored = messages.valid(accepted, messages.storable_guard)
+    stored = materialize(stored.select("question_id", offset, digest, "answer_llm", "score"), "accepted")
 
     # A version ends at a message whose successor has another text, and starts where the version before it ended.
     ends = with_running(
-        slice_evenly(stored, *question, "msg_offset"),
-        question,
+        stored.select("question_id", offset, "digest"),
+        ["question_id"],
         ["msg_offset"],
         before={"earlier": (F.sum, F.lit(1)), "first_offset": (F.min, offset)},
         after={"next": (F.min, F.struct(offset, "digest"))},
     ).where(~F.col("next.digest").eqNullSafe(F.col("digest")))
     versions = with_running(
-        ends,
-        question,
+        ends.withColumn("to_offset", F.col("next.msg_offset")).drop("digest", "next"),
+        ["question_id"],
         ["msg_offset"],
         before={
             "versions": (F.sum, F.lit(1)),
             "used": (F.max, F.col("earlier") + 1),
-            "handed_over_at": (F.max, F.col("next.msg_offset")),
+            "handed_over_at": (F.max, F.col("to_offset")),
         },
     )
-    return versions.select(
+    return versions.join(stored.select(offset, "answer_llm", "score"), "msg_offset").select(
         "question_id",
         (F.col("versions") + 1).cast("int").alias("version_no"),
         "answer_llm",
         F.col("score").alias("quality_score"),
         (F.col("earlier") + 1 - F.coalesce("used", F.lit(0))).alias("messages"),
         F.coalesce("handed_over_at", "first_offset", offset).alias("from_offset"),
-        F.col("next.msg_offset").alias("to_offset"),
+        "to_offset",
     )
 
 
@@ -114,12 +116,15 @@ def hit_rate(pending: DataFrame, accepted: DataFrame, answers: DataFrame) -> Dat
     """Per day, the requests that were sent although their question had a stored or accepted answer by then."""
     stored = answers.select("question_id", "created_at", F.lit(True).alias("stored"))
     first_accepted = (
-        messages.valid(accepted, messages.accepted_guard).groupBy("question_id").agg(F.min("sent_at").alias("accepted_at"))
+        messages.valid(accepted, messages.accepted_guard)
+        .groupBy("question_id")
+        .agg(F.min("sent_at").alias("accepted_at"))
     )
     requests = messages.valid(pending, messages.request_guard).select("msg_offset", "question_id", "sent_at")
-    stored_hit = F.col("stored").isNotNull() & (F.col("created_at").isNull() | (F.col("created_at") <= F.col("sent_at")))
+    stored_hit = F.col("stored").isNotNull() & (F.coalesce("created_at", "sent_at") <= F.col("sent_at"))
+    known = stored.join(first_accepted, "question_id", "full")
     return (
-        lookup(requests, stored.join(first_accepted, "question_id", "full"), ["question_id"], "left", "msg_offset")
+        lookup(requests, known, ["question_id"], "left", "msg_offset", costly=True)
         .groupBy(F.col("sent_at").cast("date").alias("sent_date"))
         .agg(
             F.count("*").alias("requests"),

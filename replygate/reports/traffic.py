@@ -7,7 +7,7 @@ from replygate import schemas
 from replygate.functions.times import HOUR, MILLISECOND, MINUTE, epoch_micros, floor_time
 from replygate.operators import messages
 from replygate.operators.gate import GateRules, retry_count
-from replygate.operators.ordered import slice_evenly, with_running
+from replygate.operators.ordered import with_running
 from replygate.operators.scoring import with_score
 
 
@@ -66,7 +66,7 @@ def in_flight_overlaps(traffic: DataFrame) -> DataFrame:
     events = draws.select("*", F.posexplode(F.array("started_at", "ended_at")).alias("is_end", "at"))
     change = {"earlier_in_flight": (F.sum, 1 - 2 * F.col("is_end"))}
     return (
-        with_running(slice_evenly(events, "question_id", *order), ["question_id"], order, before=change)
+        with_running(events, ["question_id"], order, before=change)
         .where((F.col("is_end") == 0) & (F.col("earlier_in_flight") > 0))
         .select(*draws.columns, "earlier_in_flight")
     )
@@ -97,10 +97,9 @@ def queue_backlog(traffic: DataFrame) -> DataFrame:
 def lateness(raw_messages: DataFrame) -> DataFrame:
     """Per topic and day, how far messages lag behind the newest time that their topic had already seen."""
     times = raw_messages.select("topic", "msg_offset", "sent_at", epoch_micros("sent_at").alias("at"))
-    sliced = slice_evenly(times, "topic", "msg_offset")
     lag = F.expr(f"(greatest(newest, at) - at) DIV {MILLISECOND}")
     return (
-        with_running(sliced, ["topic"], ["msg_offset"], before={"newest": (F.max, F.col("at"))})
+        with_running(times, ["topic"], ["msg_offset"], before={"newest": (F.max, F.col("at"))})
         .groupBy("topic", F.col("sent_at").cast("date").alias("sent_date"))
         .agg(
             F.count("*").alias("messages"),

@@ -5,6 +5,12 @@ must be refused for those, and one file may be most of the load. So files are re
 of quotes before a line tells whether it continues a quoted field, which places every line in its record.
 """
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +29,42 @@ def _before_last_line_feed(text: str) -> Column:
     return F.when(F.col(text).endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(F.concat(text, F.lit("\r")))
 
 
+def _write_files(folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            # A repeated task replaces a file in one step, and readers skip the hidden draft.
+            draft = folder / f".{uuid.uuid4().hex}"
+            draft.write_bytes(f"{file['text']}\n".encode())
+            draft.replace(folder / f"file_no={file['file_no']}.csv")
+        yield batch.select(["file_no"])
+
+
 def land(deliveries: DataFrame, folder: Location) -> None:
-    """Write each (file_no, csv_text) row as a file below ``folder/file_no=N``."""
-    files = deliveries.select("file_no", _before_last_line_feed("csv_text"))
-    files.write.partitionBy("file_no").text(folder.path, lineSep="\n")
+    """Write each (file_no, csv_text) row as a file in a new folder, with ``file_no=N`` in its path.
+
+    Spark's writer works on any file system but makes a folder per file, which is slow to commit and to list. Where
+    the shared folder is mounted on every machine, the tasks write the files directly.
+    """
+    files = deliveries.select("file_no", _before_last_line_feed("csv_text").alias("text"))
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    if mounted := folder.mounted_path():
+        folder.make_folder()
+        files.mapInArrow(partial(_write_files, mounted), "file_no bigint").write.format("noop").mode("append").save()
+    else:
+        files.write.partitionBy("file_no").text(folder.path, lineSep="\n")
 
 
 def file_number(path: str = "file") -> Column:
-    """The N of a path with a ``file_no=N`` folder, else null."""
-    return F.regexp_extract(path, "/file_no=(-?[0-9]+)/", 1).try_cast("bigint")
+    """The N of a path that holds ``/file_no=N``, else null."""
+    return F.regexp_extract(path, "/file_no=(-?[0-9]+)", 1).try_cast("bigint")
 
 
 def lines_of_folder(folder: Location) -> DataFrame:
-    """The lines of every file below a folder: file, block, line_no (the order within the block) and text."""
+    """The lines of every file below a folder: file, split, line_no (the order within the split) and text."""
     return folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("text"),
     )
@@ -47,33 +73,37 @@ def lines_of_folder(folder: Location) -> DataFrame:
 def lines_of_table(deliveries: DataFrame) -> DataFrame:
     """The same for (file_no, csv_text) rows, with the file number as ``file``."""
     lines = F.posexplode(F.split(_before_last_line_feed("csv_text"), "\n")).alias("line_no", "text")
-    block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
-    return deliveries.select(F.col("file_no").alias("file"), lines).withColumn("block", block)
+    return deliveries.select(F.col("file_no").alias("file"), F.lit(0).alias("split"), lines)
 
 
 def place_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``record_no`` (0 for the header), and whether it starts and ends inside quotes."""
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_header = (F.col("block") == 0) & (F.col("lines") == 1)
+    block = ["file", "split", "block"]
+    in_block = Window.partitionBy(block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     counted = (
-        lines.withColumn("lines", F.row_number().over(in_block))
-        .withColumn("quotes", F.when(is_header, 0).otherwise(quotes))
-        .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-        .withColumn("odd_lines", F.sum("parity").over(so_far))
+        lines.withColumns({"block": F.expr(f"line_no DIV {LINES_PER_BLOCK}"), "quotes": quotes})
+        .withColumn("lines", F.count("*").over(in_block))
+        .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
+        .withColumn("odd_lines", F.sum("parity").over(in_block))
+    )
+    totals = counted.groupBy(block).agg(
+        F.sum("quotes").alias("quotes"),
+        F.min_by("quotes", "line_no").alias("first_quotes"),
+        F.max("lines").alias("lines"),
+        F.max("odd_lines").alias("odd_lines"),
     )
 
     # In a block that opens inside quotes, records start on the lines of odd parity; otherwise on the others.
     records = F.when(F.col("block_parity") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines"))
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = (
-        counted.groupBy("file", "block")
-        .agg(F.sum("quotes").alias("quotes"), F.max("lines").alias("lines"), F.max("odd_lines").alias("odd_lines"))
-        .withColumn("block_parity", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
-        .select("file", "block", "block_parity", (F.sum(records).over(in_file) - records).alias("earlier_records"))
+    in_file = Window.partitionBy("file").orderBy("split", "block")
+    # The header is one line whatever it holds: with an odd number of quotes, it counts as opening inside them.
+    odd_header = F.first("first_quotes").over(in_file) % 2
+    earlier_quotes = odd_header + F.sum("quotes").over(in_file) - F.col("quotes")
+    blocks = totals.withColumn("block_parity", earlier_quotes % 2).select(
+        *block, "block_parity", (odd_header + F.sum(records).over(in_file) - records).alias("earlier_records")
     )
-    return counted.join(blocks, ["file", "block"]).select(
+    return counted.join(blocks, block).select(
         *lines.columns,
         (F.col("earlier_records") + records - 1).alias("record_no"),
         ((F.col("block_parity") + F.col("parity")) % 2 == 1).alias("starts_quoted"),
@@ -93,6 +123,7 @@ def check_files(placed: DataFrame) -> DataFrame:
     Each line is judged alone, with its open quotes closed. Records are not put together, because after a stray
     quote the whole rest of a file can look like one.
     """
+
     def quote_if(flag: str) -> Column:
         return F.when(F.col(flag), '"').otherwise("")
 
@@ -131,10 +162,10 @@ def parse_records(placed: DataFrame, *key: str) -> DataFrame:
     """The typed records in the lines of loadable files, each beside the columns that identify it."""
     lines = placed.where(F.col("record_no") > 0).withColumn("text", _content())
     is_part = F.col("starts_quoted") | F.col("ends_quoted")
-    parts_in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))["text"]
+    parts_in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))["text"]
     joined = lines.where(is_part).groupBy(*key).agg(F.array_join(parts_in_order, "\n").alias("text"))
     records = lines.where(~is_part).select(*key, "text").unionByName(joined)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_FIELD})"), 1).alias("fields")
-    typed = [_unquoted(F.get("fields", at)).try_cast(kind).alias(name) for at, (name, kind) in enumerate(FIELDS.items())]
+    typed = [_unquoted(F.get("fields", at)).try_cast(FIELDS[name]).alias(name) for at, name in enumerate(FIELDS)]
     return records.select(*key, fields).select(*key, *typed)

@@ -37,8 +37,8 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet((self.folder / f"{table}.parquet").path)
 
-    def stream(self, table: str) -> DataFrame:
-        return stream_parquet(self.folder / f"{table}.parquet", TABLES[table])
+    def stream(self, table: str, in_order: bool = True) -> DataFrame:
+        return stream_parquet(self.folder / f"{table}.parquet", TABLES[table], in_order)
 
     def topic(self, name: str) -> RecordedTopic:
         return RecordedTopic(name, self.folder / f"{MESSAGE_TABLES[name]}.parquet")

@@ -15,11 +15,11 @@ TABLE_NAMES = ("corpus", "answers", "call_metrics", "retry_scores")
 class Deployment:
     """Everything the jobs write, below one shared folder. Topics go to Kafka if its servers are given."""
 
-    def __init__(self, home: Location, kafka_servers: str | None = None, topic_options: Mapping | None = None):
+    def __init__(self, home: Location, kafka_servers: str | None = None, kafka_options: Mapping | None = None):
         self.spark = home.spark
         self.home = home
         self.kafka_servers = kafka_servers
-        self.topic_options = topic_options
+        self.kafka_options = kafka_options
         self._topics: dict[str, Topic] = {}
 
         self.corpus = LogTable(home / "corpus", schemas.CORPUS)
@@ -43,9 +43,9 @@ class Deployment:
     def topic(self, name: str) -> Topic:
         if name not in self._topics:
             if self.kafka_servers:
-                topic = KafkaTopic(self.spark, name, self.kafka_servers, self.topic_options)
+                topic = KafkaTopic(self.spark, name, self.kafka_servers, self.kafka_options)
             else:
-                topic = FolderTopic(name, self.home / "topics" / name, self.topic_options)
+                topic = FolderTopic(name, self.home / "topics" / name)
             self._topics.setdefault(name, topic)
         return self._topics[name]
 

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from contextlib import closing
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -28,6 +30,12 @@ class Location:
         path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def mounted_path(self) -> Path | None:
+        """The operating system's path to this location, if it has one."""
+        system, path = self.resolve()
+        uri = system.makeQualified(path).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         system, path = self.resolve()
         return system.exists(path)
@@ -40,6 +48,15 @@ class Location:
         system, path = self.resolve()
         return system.getContentSummary(path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of parts in which this file can be read: its row groups if it is Parquet, else 1."""
+        if not self.path.endswith(".parquet"):
+            return 1
+        system, path = self.resolve()
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(system.getConf(), path)
+        with closing(reader):
+            return reader.getRowGroups().size()
+
     def rename(self, target: "Location") -> bool:
         """Give this file or folder its final name. False, with nothing changed, if that name is taken."""
         system, path = self.resolve()
@@ -55,19 +72,13 @@ class Location:
 
     def read_json(self) -> dict:
         system, path = self.resolve()
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, value: dict) -> None:
         system, path = self.resolve()
-        stream = system.create(path, False)
-        try:
+        with closing(system.create(path, False)) as stream:
             stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
 
     def settle_json(self, value: dict) -> dict:
         """Save a small record atomically unless one is saved already, and return the saved one."""

@@ -15,11 +15,19 @@ from replygate.functions.times import epoch_micros, from_epoch_micros
 from replygate.sources.files import Location
 from replygate.sources.tables import ConcurrentWrite, LogTable
 
+BATCH_BYTES_PER_CORE = 1 << 30
 
-def stream_parquet(table: Location, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Stream a Parquet file, or the files that appear anywhere below a folder."""
+
+def stream_parquet(table: Location, schema: str, in_order: bool = True) -> DataFrame:
+    """Stream a Parquet file, or the files that appear anywhere below a folder.
+
+    Files that appear together can hold their rows in any order, so a reader that needs its batches ``in_order``
+    takes all that has arrived at once. Other readers work a backlog off in batches of a bounded size.
+    """
     parent, _, name = table.path.rpartition("/")
-    reader = table.spark.readStream.schema(schema).options(recursiveFileLookup="true", **(options or {}))
+    reader = table.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if not in_order:
+        reader = reader.option("maxBytesPerTrigger", table.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
     # The file source takes a single file only as a pattern.
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
@@ -34,8 +42,8 @@ class Source(ABC):
         """Every message so far."""
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """Every message, from the start of the topic."""
+    def stream(self, in_order: bool = True) -> DataFrame:
+        """Every message from the start of the topic; if ``in_order``, no batch runs ahead of an earlier message."""
 
     def last_offset(self) -> int | None:
         return self.read().agg(F.max("msg_offset")).first()[0]
@@ -50,8 +58,8 @@ class Topic(Source):
     """Messages that can be read and added to."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, label: str) -> None:
-        """Append the messages in msg_offset order."""
+    def publish(self, messages: DataFrame, label: str, span: tuple[int, int] | None = None) -> None:
+        """Append the messages in msg_offset order. Knowing the ``span`` of their offsets saves a pass over them."""
 
     def holds(self, label: str) -> bool:
         """Whether the label is known to have been published."""
@@ -69,28 +77,23 @@ class RecordedTopic(Source):
         messages = self.table.spark.read.schema(schemas.MESSAGES).parquet(self.table.path)
         return messages.withColumn("topic", F.lit(self.name))
 
-    def stream(self) -> DataFrame:
-        return stream_parquet(self.table, schemas.MESSAGES).withColumn("topic", F.lit(self.name))
+    def stream(self, in_order: bool = True) -> DataFrame:
+        return stream_parquet(self.table, schemas.MESSAGES, in_order).withColumn("topic", F.lit(self.name))
 
 
 class FolderTopic(Topic):
-    """A topic in a shared folder. A label is published once and as a whole, so delivery is exactly once.
-
-    A micro-batch takes whole publications, which keeps consecutive batches in offset order. ``stream_options``
-    such as ``maxBytesPerTrigger`` give that up for batches of a bounded size.
-    """
+    """A topic in a shared folder. A label is published once and as a whole, so delivery is exactly once."""
 
-    def __init__(self, name: str, folder: Location, stream_options: Mapping[str, str] | None = None):
+    def __init__(self, name: str, folder: Location):
         self.name = name
         self.log = LogTable(folder, schemas.MESSAGES)
-        self.stream_options = stream_options
 
     def read(self) -> DataFrame:
         return self.log.read().withColumn("topic", F.lit(self.name))
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_order: bool = True) -> DataFrame:
         self.log.folder.make_folder()
-        messages = stream_parquet(self.log.folder, schemas.MESSAGES, self.stream_options)
+        messages = stream_parquet(self.log.folder, schemas.MESSAGES, in_order)
         return messages.withColumn("topic", F.lit(self.name))
 
     def last_offset(self) -> int | None:
@@ -100,11 +103,11 @@ class FolderTopic(Topic):
     def holds(self, label: str) -> bool:
         return self.log.find(label) is not None
 
-    def publish(self, messages: DataFrame, label: str) -> None:
+    def publish(self, messages: DataFrame, label: str, span: tuple[int, int] | None = None) -> None:
         """Offsets keep their order and gaps and are only shifted past the topic's end, which needs no shuffle."""
         if self.holds(label):
             return
-        lowest, highest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        lowest, highest = span or messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
         while lowest is not None:
             version, end = self.log.version(), self.last_offset()
             shift = 0 if end is None else max(0, end + 1 - lowest)
@@ -159,11 +162,11 @@ class KafkaTopic(Topic):
     def read(self) -> DataFrame:
         return self._load(self.spark.read, "earliest")
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_order: bool = True) -> DataFrame:
         return self._load(self.spark.readStream, "earliest")
 
     def tail(self, subscription: Location) -> DataFrame:
         return self._load(self.spark.readStream, "latest")
 
-    def publish(self, messages: DataFrame, label: str) -> None:
+    def publish(self, messages: DataFrame, label: str, span: tuple[int, int] | None = None) -> None:
         self.to_records(messages).write.format("kafka").options(**self.options, topic=self.name).save()

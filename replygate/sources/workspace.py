@@ -1,25 +1,29 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from replygate.sources.files import Location
 
 _PROCESS_FOLDER = f"replygate-{uuid.uuid4().hex}"
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
+    with _choosing_folder:
+        if path := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+            return Location(spark, path)
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="replygate-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+        return Location(spark, context.getCheckpointDir())
 
 
 def scratch(spark: SparkSession, purpose: str) -> Location:
@@ -27,17 +31,34 @@ def scratch(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / _PROCESS_FOLDER / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _saved(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _remove_own(folder: Location) -> None:
+    system, path = folder.resolve()
+    system.delete(path, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and read them back.
 
     Unlike an RDD checkpoint, a Parquet table lets later steps prune columns and tells the planner its true size.
     """
-    path = scratch(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _saved(rows, scratch(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of a block, after which the copy made for it is removed."""
+    copy = scratch(rows.sparkSession, "batch")
+    try:
+        yield _saved(rows, copy)
+    finally:
+        _remove_own(copy)
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for its intermediate results, and nothing else."""
-    system, path = (shared_folder(spark) / _PROCESS_FOLDER).resolve()
-    system.delete(path, True)
+    _remove_own(shared_folder(spark) / _PROCESS_FOLDER)

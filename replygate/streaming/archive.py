@@ -30,7 +30,7 @@ class Archive(StreamJob):
     def subscribe(self) -> DataFrame:
         """The messages to keep. The first call fixes the point at which each topic is joined."""
         streams = [
-            source.stream() if self.from_start else source.tail(self.folder / f"subscription-{source.name}.json")
+            source.stream(in_order=False) if self.from_start else source.tail(self.folder / f"{source.name}.json")
             for source in self.sources
         ]
         return reduce(DataFrame.unionByName, streams)

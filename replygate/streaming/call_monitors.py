@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from replygate.functions.times import MINUTE, epoch_micros, from_epoch_micros
 from replygate.operators.calls import is_quota_error, succeeded
+from replygate.operators.sizing import reusable
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable, LogTable
-from replygate.streaming.job import BatchWriter, StatefulWriter, cached
+from replygate.streaming.job import BatchWriter, StatefulWriter
 from replygate.streaming.sightings import first_sightings, with_totals
 
 
@@ -124,7 +125,7 @@ class QuotaOutages(BatchWriter):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(self._spans(self.table.read(), self.errors.save(batch, label))) as spans:
+        with reusable(self._spans(self.table.read(), self.errors.save(batch, label))) as spans:
             changed = spans.where("changed")
             since = changed.agg(F.min("first")).first()[0]
             if since is None:

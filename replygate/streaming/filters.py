@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from replygate.operators import messages
 from replygate.operators.gate import retry_count
+from replygate.operators.sizing import fills_cluster, reusable
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable
 from replygate.sources.topics import Source, Topic
-from replygate.streaming.job import Consumer, StatefulWriter, cached
+from replygate.streaming.job import Consumer, StatefulWriter
 from replygate.streaming.sightings import first_sightings, with_totals
 
 _FORWARDED = ("msg_offset", "sent_at", "payload", "origin_offset", "question_id")
@@ -45,9 +46,9 @@ class DropRedelivered(StatefulWriter):
         self.target = target
 
     def rows(self) -> DataFrame:
-        replies = messages.decode(self.source.stream())
-        return with_totals(replies.select(*_FORWARDED, "trace_id", retry_count().alias("retry_count")), self._generation)
+        replies = messages.decode(self.source.stream()).withColumn("retry_count", retry_count())
+        return with_totals(replies.select(*_FORWARDED, *self._generation), self._generation)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(first_sightings(batch, self._generation, "msg_offset")) as kept:
+        with reusable(first_sightings(batch, self._generation, "msg_offset"), fills_cluster(batch)) as kept:
             self.target.publish(kept, label)

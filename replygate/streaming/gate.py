@@ -12,17 +12,19 @@ from replygate.operators.scoring import with_score
 from replygate.session import run_together
 from replygate.sources.deployment import Deployment
 from replygate.sources.topics import Source
-from replygate.streaming.job import Consumer, cached
+from replygate.streaming.job import Consumer
 
 
 def publish_routes(routed: DataFrame, site: Deployment, order: str, label: str) -> None:
-    """Send each routed record to its route's topic. The records are scored once for all four."""
-    with cached(routed) as records:
+    """Send each routed record to its route's topic. The records are read once per topic, so keep their scores."""
 
-        def publish(route_name: str, topic: str) -> None:
-            site.topic(topic).publish(messages.encode(records.where(F.col("route") == route_name), topic, order), label)
+    def publish(route_name: str, lowest: int, highest: int) -> None:
+        topic = ROUTE_TOPICS[route_name]
+        encoded = messages.encode(routed.where(F.col("route") == route_name), topic, order)
+        site.topic(topic).publish(encoded, label, (lowest, highest))
 
-        run_together(site.spark, *[partial(publish, *destination) for destination in ROUTE_TOPICS.items()])
+    routes_in_use = routed.groupBy("route").agg(F.min(order), F.max(order)).collect()
+    run_together(site.spark, *[partial(publish, *in_use) for in_use in routes_in_use])
 
 
 class Gate(Consumer):
@@ -36,6 +38,8 @@ class Gate(Consumer):
         self.site = site
         self.rules = rules
 
+    def enrich(self, checked: DataFrame) -> DataFrame:
+        return with_score(checked.fillna("", ["question_text", "answer_ref", "answer_llm"]))
+
     def handle(self, valid: DataFrame, label: str) -> None:
-        replies = valid.drop("payload", "score").fillna("", ["question_text", "answer_ref", "answer_llm"])
-        publish_routes(route(with_score(replies), self.rules), self.site, "msg_offset", label)
+        publish_routes(route(valid, self.rules), self.site, "msg_offset", label)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from replygate import schemas
 from replygate.operators import messages
-from replygate.operators.skew import spread
+from replygate.operators.sizing import fills_cluster, reusable, spread
 from replygate.session import run_together
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable, LogTable
@@ -43,16 +43,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for several writes. It keeps its lineage, so what a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """A stream with its own folder. Started again on the same folder, it goes on where it stopped."""
 
@@ -70,7 +60,7 @@ class StreamJob(ABC):
         """Start in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self.writer().option("checkpointLocation", (self.folder / "checkpoint").path)
         with _state_on_disk(self.spark):
-            return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+            return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -127,23 +117,30 @@ class Consumer(BatchWriter):
     """
 
     guard: messages.Guard
+    in_order = True
 
     def __init__(self, source: Source, folder: Location, from_start: bool = True):
         super().__init__(folder)
         self.source = source
         self.from_start = from_start
         self.quarantine = LogTable(folder / "quarantine", schemas.QUARANTINE)
+        self.batches_written = 0
+
+    def enrich(self, checked: DataFrame) -> DataFrame:
+        """Add costly columns before the batch is kept for ``handle``."""
+        return checked
 
     @abstractmethod
     def handle(self, valid: DataFrame, label: str) -> int | None:
         """Act on a batch's decoded, valid messages. May return how many of them failed."""
 
     def rows(self) -> DataFrame:
-        stream = self.source.stream() if self.from_start else self.source.tail(self.folder / "subscription.json")
+        subscription = self.folder / "subscription.json"
+        stream = self.source.stream(self.in_order) if self.from_start else self.source.tail(subscription)
         return stream.withColumn("origin_offset", F.coalesce("origin_offset", "msg_offset"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(messages.check(spread(batch), self.guard)) as checked:
+        with reusable(self.enrich(messages.check(spread(batch), self.guard)), fills_cluster(batch)) as checked:
             total, invalid = checked.agg(F.count("*"), F.count("reason")).first()
             refused = F.col("reason").isNotNull()
             failed, _ = run_together(
@@ -153,6 +150,7 @@ class Consumer(BatchWriter):
             )
         counts = {"messages": total, "failed": failed or 0, "invalid": invalid}
         (self.folder / "tally" / f"{label}.json").settle_json(counts)
+        self.batches_written += 1
 
     def tally(self) -> DataFrame:
         """One row: how many messages the consumer has read, and how many were handled, failed or invalid."""

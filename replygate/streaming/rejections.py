@@ -23,7 +23,8 @@ _ALERTS = "question_id string, first_offset bigint, alert_offset bigint, alert_a
 def _earliest_draws(limit: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Only a question's first ``limit`` draws in a chunk can be among its first overall."""
     for chunk in chunks:
-        yield chunk.sort_values("msg_offset").drop_duplicates(["question_id", "draw"]).groupby("question_id").head(limit)
+        draws = chunk.sort_values("msg_offset").drop_duplicates(["question_id", "draw"])
+        yield draws.groupby("question_id").head(limit)
 
 
 def _count_draws(limit: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygate.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros
+from replygate.functions.times import HOUR, MILLISECOND, epoch_micros
 from replygate.operators import messages
 from replygate.operators.gate import retry_count
-from replygate.operators.ordered import SLICE, with_running
+from replygate.operators.ordered import with_running
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable, LogTable
@@ -41,7 +41,7 @@ class Turnaround(BatchWriter):
         )
 
     def rows(self) -> DataFrame:
-        both = messages.decode(self.requests.stream().unionByName(self.replies.stream()))
+        both = messages.decode(self.requests.stream(in_order=False).unionByName(self.replies.stream(in_order=False)))
         return both.dropna(subset=["trace_id"]).select(
             "trace_id",
             retry_count().alias("retry_count"),
@@ -58,8 +58,7 @@ class Turnaround(BatchWriter):
 
     def _matches(self, events: DataFrame) -> DataFrame:
         reply = F.when(F.col("is_reply"), F.struct("at", "msg_offset"))
-        sliced = events.withColumn(SLICE, F.expr(f"at DIV {10 * SECOND}"))
-        followed = with_running(sliced, _GENERATION, ["at", "is_reply"], after={"next": (F.min, reply)})
+        followed = with_running(events, _GENERATION, ["at", "is_reply", "msg_offset"], after={"next": (F.min, reply)})
         wait = F.col("next.at") - F.col("at")
         in_time = F.when(wait <= self.limit, F.struct(wait.alias("wait"), F.col("next.msg_offset").alias("msg_offset")))
         return followed.where(~F.col("is_reply")).withColumn("reply", in_time)

@@ -55,7 +55,8 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Nothing counts as small enough to broadcast, and the session's zone has a daylight-saving gap in the data."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}):
+    unfriendly = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
+    with settings(spark, unfriendly):
         yield
 
 

@@ -17,7 +17,8 @@ MODELS = ["alpha", "Beta", "ärger", "o'clock"]
 WORDS = ["a", "B", "c", "dé", "x_1", "3.14", "ДОМ", "ケボ", "e\N{COMBINING ACUTE ACCENT}", "²", 'q"', "b\\s", "🙂"]
 BLANKS = [None, "", " \t", "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}", "?!"]
 ERRORS = ["", "503 busy", "QUOTA spent", "PlanQuota"]
-BROKEN = [None, "", "null", "[1]", '{"question_id": "7"', '{"question_id": "7"} x', '{"trace_id": "a", "trace_id": "b"}']
+BROKEN = [None, "", "null", "[1]", '{"question_id": "7"', '{"question_id": "7"} x', '{"trace_id":"a","trace_id":"b"}']
+TOPICS = ["pending", "generated", "accepted", "retry", "rejected"]
 MISTYPED = [None, "", 0, 7, 1.5, 1.0, False, "1", ["x"], {"question_id": "3"}, 2**40]
 CSV_FILES = [
     "",
@@ -39,7 +40,8 @@ class _Maker:
         return usual if self.random.random() < share else self.pick(others)
 
     def text(self) -> str | None:
-        return self.mostly(" ".join(self.random.choices(WORDS[: self.pick([3, 5, 13])], k=self.pick(range(1, 9)))), BLANKS)
+        words = self.random.choices(WORDS[: self.pick([3, 5, 13])], k=self.pick(range(1, 9)))
+        return self.mostly(" ".join(words), BLANKS)
 
     def time(self) -> datetime:
         offset = timedelta(days=self.pick([0, 0, 0, 1, 5]), minutes=15 * self.pick(range(12)))
@@ -70,12 +72,16 @@ class _Maker:
             "answer_llm": self.mostly("a B c", [self.text()], 0.4),
             **{name: self.pick(range(11)) / 10 for name in ("score", "quality_score")},
         }
-        kept = {name: self.mostly(value, MISTYPED, 0.94) for name, value in fields.items() if self.random.random() < 0.95}
+        kept = {name: self.mostly(fields[name], MISTYPED, 0.94) for name in fields if self.random.random() < 0.95}
         return self.mostly(f" {json.dumps(kept, ensure_ascii=self.pick([True, False]))}\n", BROKEN, 0.92)
 
     def body(self) -> str | None:
-        choice = {"message": {"content": self.mostly(self.text(), [5, " a B\n"])}, "finish_reason": self.pick(["stop", "length", 1])}
-        usage = {name: self.mostly(self.pick(range(9)), ["3", 2.5, 2**31, 2**31 - 1]) for name in ("prompt_tokens", "completion_tokens")}
+        content = self.mostly(self.text(), [5, " a B\n"])
+        choice = {"message": {"content": content}, "finish_reason": self.pick(["stop", "length", 1])}
+        usage = {
+            name: self.mostly(self.pick(range(9)), ["3", 2.5, 2**31, 2**31 - 1])
+            for name in ("prompt_tokens", "completion_tokens")
+        }
         return self.mostly(json.dumps({"choices": self.mostly([choice, {}], [[], choice]), "usage": usage}), BROKEN)
 
     def messages(self) -> list[dict]:
@@ -140,7 +146,7 @@ class _Maker:
         return {
             "corpus_files": [{"file_no": 10 - 3 * at, "csv_text": text} for at, text in enumerate(CSV_FILES)],
             "corpus": self.corpus(),
-            **{f"{name}_messages": self.messages() for name in ("pending", "generated", "accepted", "retry", "rejected")},
+            **{f"{name}_messages": self.messages() for name in TOPICS},
             "model_calls": self.model_calls(),
             "generations": self.generations(),
             "answers": [

@@ -50,7 +50,8 @@ def test_draws_are_uniform_and_independent(spark, large_dir):
 
 def test_samples_depend_on_the_seed_and_not_on_the_layout(spark):
     def samples(rows, seed):
-        return set(tuples(in_random_order(rows, "id", seed, size=100))), set(tuples(draw_with_replacement(rows, "id", seed)))
+        distinct, repeating = in_random_order(rows, "id", seed, size=100), draw_with_replacement(rows, "id", seed)
+        return set(tuples(distinct)), set(tuples(repeating))
 
     rows = spark.range(1_000)
     first = samples(rows, 1)
@@ -110,7 +111,8 @@ def test_rejected_questions_are_redriven_once_per_campaign(spark, odd_dir, site)
     assert_rows(draws.drop("trace_id"), expected)
     assert_own_uuids(records(draws))
 
-    inputs = recorded(spark, odd_dir, schemas.REJECTED), table(spark, odd_dir, "corpus"), table(spark, odd_dir, "answers")
+    inputs = [recorded(spark, odd_dir, schemas.REJECTED)]
+    inputs += [table(spark, odd_dir, "corpus"), table(spark, odd_dir, "answers")]
     topic = site.topic(schemas.PENDING)
     for campaign, campaigns in (("spring", 1), ("spring", 1), ("autumn", 2)):
         redrive(*inputs, topic, campaign)

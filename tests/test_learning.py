@@ -24,14 +24,16 @@ def test_subjects_beat_the_most_frequent_class_on_held_out_questions(spark, medi
     rows = records(predictions.class_prediction(spark, medium_dir))
     [(commonest, _)] = Counter(row["class_index"] for row in rows if not row["held_out"]).most_common(1)
     held_out = [row for row in rows if row["held_out"]]
-    assert {row["id"] for row in held_out} == {row["id"] for row in stored_rows(medium_dir, "corpus") if row["id"] % 5 == 0}
+    ids = [row["id"] for row in stored_rows(medium_dir, "corpus")]
+    assert {row["id"]: row["held_out"] for row in rows} == {number: number % 5 == 0 for number in ids}
     accuracy = np.mean([row["predicted_class"] == row["class_index"] for row in held_out])
     assert accuracy >= np.mean([row["class_index"] == commonest for row in held_out]) + 0.15
 
 
 def test_a_saved_subject_model_labels_new_questions_whatever_their_case(spark, odd_dir, folder):
     corpus = table(spark, odd_dir, "corpus")
-    labels = subjects.with_predicted_class(corpus, subjects.train(corpus, folder / "model")).select("id", "predicted_class")
+    model = subjects.train(corpus, folder / "model")
+    labels = subjects.with_predicted_class(corpus, model).select("id", "predicted_class")
     shouted = corpus.drop("class_index").withColumn("question_title", F.upper("question_title"))
     assert_rows(subjects.with_predicted_class(shouted, subjects.load(folder / "model")).select(labels.columns), labels)
     assert {label for _, label in tuples(labels)} <= {row["class_index"] for row in stored_rows(odd_dir, "corpus")}
@@ -50,7 +52,8 @@ def test_a_saved_acceptance_model_scores_requests_that_have_no_reply_yet(spark,
     generations, corpus = table(spark, odd_dir, "generations"), table(spark, odd_dir, "corpus")
     trained = AcceptanceModel.train(with_score(generations), corpus, folder / "model")
     chances = tuples(trained.with_probability(generations, corpus, "gen_id").select("gen_id", "probability"))
-    reloaded = AcceptanceModel.load(folder / "model").with_probability(generations.drop("answer_llm", "ts"), corpus, "gen_id")
+    requests = generations.drop("answer_llm", "ts")
+    reloaded = AcceptanceModel.load(folder / "model").with_probability(requests, corpus, "gen_id")
     assert_rows(reloaded.select("gen_id", "probability"), chances)
     assert len(chances) == generations.count()
     assert all(0 <= chance <= 1 for _, chance in chances)

@@ -6,6 +6,7 @@ from replygate import schemas
 from replygate.plans.loading import file_ledger, load_deliveries
 from replygate.queries import corpus as queries
 from replygate.sources import csv_files
+from replygate.sources.files import Location
 from tests import naive
 from tests.compare import assert_rows, records
 from tests.helpers import frame, settings, stored_rows
@@ -49,11 +50,13 @@ def test_file_check_matches_a_sequential_reader_wherever_blocks_end(spark, monke
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_files_split_among_tasks_load_like_whole_ones(spark, site, folder):
+def test_files_split_among_tasks_load_like_whole_ones(spark, site, folder, monkeypatch):
+    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
     files = made_up_files(30)
     csv_files.land(frame(spark, schemas.CORPUS_FILES, values(files)), folder / "in")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
-        assert csv_files.lines_of_folder(folder / "in").where("block > 0").count() > 50
+        assert csv_files.lines_of_folder(folder / "in").where("split > 0").count() > 50
         load_deliveries(folder / "in", site.corpus)
     assert_rows(site.corpus.read(), values(naive.loaded_corpus([], files)))
 
@@ -63,15 +66,15 @@ def test_loading_queries_match_a_sequential_reader(spark, request, data):
     data_dir = request.getfixturevalue(data)
     files = stored_rows(data_dir, "corpus_files")
     assert_rows(queries.csv_file_check(spark, data_dir), naive_check(files))
-    assert_rows(queries.corpus_load(spark, data_dir), values(naive.loaded_corpus(stored_rows(data_dir, "corpus"), files)))
+    expected = naive.loaded_corpus(stored_rows(data_dir, "corpus"), files)
+    assert_rows(queries.corpus_load(spark, data_dir), values(expected))
 
 
 def test_records_keep_their_file_and_position_and_a_first_load_counts_from_one(spark, odd_dir):
     files = stored_rows(odd_dir, "corpus_files")
     parsed = {file["file_no"]: naive.read_csv(file["csv_text"]) for file in files}
-    expected = [
-        (number, at, *row) for number, (rows, problem) in parsed.items() if not problem for at, row in enumerate(rows, 1)
-    ]
+    loadable = {number: rows for number, (rows, problem) in parsed.items() if not problem}
+    expected = [(number, at, *row) for number, rows in loadable.items() for at, row in enumerate(rows, 1)]
     assert_rows(queries.corpus_csv_ingest(spark, odd_dir), expected)
     assert_rows(queries.corpus_serial_ids(spark, odd_dir), values(naive.loaded_corpus([], files)))
 

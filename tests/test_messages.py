@@ -22,7 +22,8 @@ def decoded(spark, payloads, column, topic=schemas.PENDING):
 
 def test_only_one_whole_object_without_repeated_keys_is_readable(spark):
     # Deliberately corrupted payloads, made up for the test.
-    payloads = [None, "", " ", "{}", ' \r\n{"a": 1}\t', "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", "{},1] x"]
+    payloads = [None, "", " ", "{}", ' \r\n{"a": 1}\t', "null", "[{}]", '"{}"']
+    payloads += ["{} x", "{}{}", "{},{}", "{}]", "{},1] x"]
     payloads += ['{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": 1} // note', "\f{}", "{}\0"]
     payloads += ['{"a": 1, "a": 1}', '{"a": [{"b": 1, "b": 2}]}', '{"a": 1, "A": {"a": 2}}']
     assert decoded(spark, payloads, "readable") == [naive.document(payload) is not None for payload in payloads]
@@ -32,7 +33,8 @@ def test_only_one_whole_object_without_repeated_keys_is_readable(spark):
     ("field", "values"),
     [
         ("question_id", {'"0"': "0", '" "': " ", '""': None, "7": "7", "-7": "-7", "0": None, "-0": None}),
-        ("question_id", {"7.0": None, "7e0": None, "true": None, '["7"]': None, "9" * 25: "9" * 25, "9" * 45: "9" * 45}),
+        ("question_id", {"7.0": None, "7e0": None, "true": None, '["7"]': None}),
+        ("question_id", {"9" * 25: "9" * 25, "9" * 45: "9" * 45}),
         ("retry_count", {"0": 0, "-1": -1, '"1"': None, "1.0": None, "1e0": None, "true": None, "2147483648": None}),
         ("answer_llm", {'""': "", '" a\\n"': " a\n", "5": None, "null": None, "{}": None}),
         ("trace_id", {'""': None, '" "': " ", "5": None}),

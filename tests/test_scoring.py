@@ -22,7 +22,8 @@ PAIRS = "answer_ref string, answer_llm string"
 
 def measures(spark, pairs):
     scored = scoring.with_score(frame(spark, PAIRS, pairs))
-    return scored.select("*", scoring.recall().alias("recall"), F.array_join(overlap.common_tokens("answer_ref", "answer_llm"), " "))
+    common = F.array_join(overlap.common_tokens("answer_ref", "answer_llm"), " ")
+    return scored.select("*", scoring.recall().alias("recall"), common)
 
 
 def naive_measures(human, reply):

@@ -50,7 +50,7 @@ def edited(random: Random, words: tuple, edits: int) -> tuple:
 
 
 def as_frames(spark, asked: dict, stored: dict):
-    return [frame(spark, STORED, [(key, " ".join(words), key) for key, words in side.items()]) for side in (asked, stored)]
+    return [frame(spark, STORED, [(key, " ".join(side[key]), key) for key in side]) for side in (asked, stored)]
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
@@ -58,7 +58,8 @@ def test_lookup_matches_comparing_all_pairs(spark, request, data):
     data_dir = request.getfixturevalue(data)
     answers = stored_rows(data_dir, "answers")
     keys = {row["question_id"] for row in answers}
-    asked = {key: naive.words(text) for key, text, _ in map(naive.asked, stored_rows(data_dir, "corpus")) if key not in keys}
+    corpus = map(naive.asked, stored_rows(data_dir, "corpus"))
+    asked = {key: naive.words(text) for key, text, _ in corpus if key not in keys}
     assert_found(similar_question_lookup(spark, data_dir), asked, answers)
 
 

@@ -76,8 +76,8 @@ def test_kafka_records_carry_every_column_there_and_back(spark):
     sent = message_frame(spark, schemas.PENDING, ["é🙂", None]).withColumns(
         {"question_id": F.lit("7"), "origin_offset": F.when(F.col("msg_offset") == 1, 99)}
     )
-    as_read = {"topic": F.lit(schemas.PENDING), "partition": F.lit(3), "offset": F.lit(5), "value": F.encode("value", "utf-8")}
-    records = KafkaTopic.to_records(sent).withColumns(as_read)
+    place = {"topic": F.lit(schemas.PENDING), "partition": F.lit(3), "offset": F.lit(5)}
+    records = KafkaTopic.to_records(sent).withColumns({**place, "value": F.encode("value", "utf-8")})
     columns = ["topic", "sent_at", "payload", "origin_offset"]
     assert_rows(KafkaTopic.from_records(records).select(columns), sent.select(columns))
     assert set(tuples(records.select("key"))) == {("7",)}

@@ -65,7 +65,8 @@ def test_worker(spark, odd_dir, site):
     served = sorted(records(worker.report()), key=lambda row: row["msg_offset"])
     replied = [row for row in served if row["status"] == "answered"]
     replies = messages.decode(site.topic(schemas.GENERATED).read()).orderBy("msg_offset")
-    assert tuples(replies.select("origin_offset", "answer_llm")) == [(r["msg_offset"], r["answer_llm"]) for r in replied]
+    in_order = [(row["msg_offset"], row["answer_llm"]) for row in replied]
+    assert tuples(replies.select("origin_offset", "answer_llm")) == in_order
     latest = {row["question_id"]: (row["question_id"], row["llm_latency_ms"], row["llm_retries"]) for row in replied}
     assert_rows(site.call_metrics.read().drop("created_at"), list(latest.values()))
     for status, kept in (("failed", worker.failures), ("invalid", worker.quarantine)):
@@ -106,7 +107,8 @@ def test_gate(spark, odd_dir, site):
 def test_gate_messages_have_the_keys_of_their_topic_and_follow_the_rules_given(spark, site):
     common = {"question_id": "7", "trace_id": "t"}
     texts = {"question_text": "why", "answer_ref": "a b"}
-    replies = [{**common, **texts, "answer_llm": reply, "retry_count": n} for reply, n in (("a b", 0), ("a x", 0), ("a x", 1))]
+    tries = [("a b", 0), ("a x", 0), ("a x", 1)]
+    replies = [{**common, **texts, "answer_llm": reply, "retry_count": count} for reply, count in tries]
     site.topic(schemas.GENERATED).publish(message_frame(spark, schemas.GENERATED, replies), "replies")
     Gate(site, GateRules(threshold=0.6, retry_limit=1)).catch_up()
 
@@ -149,7 +151,7 @@ def test_the_feedback_loop_fills_the_tables_across_a_crash(spark, small_dir, sit
     assert_matches_sql(trail, streams.STREAM_FEEDBACK_LOOP_SQL, small_dir)
     retried = trail.where("verdict = 'retried'").select("question_id", F.col("retry_count") + 1, "score")
     assert_rows(site.retry_scores.read().drop("created_at"), retried)
-    assert_rows(site.answers.read().select("question_id"), trail.where("verdict = 'accepted'").select("question_id").distinct())
+    assert_rows(site.answers.keys().distinct(), trail.where("verdict = 'accepted'").select("question_id").distinct())
     assert_rows(site.call_metrics.read().select("question_id"), trail.select("question_id").distinct())
     assert not spark.streams.active
 
@@ -183,7 +185,10 @@ def test_rejections_are_counted_across_restarts(spark, odd_dir, site, folder):
 
 
 def test_the_archive_neither_loses_nor_repeats_a_message(spark, odd_dir, site, folder):
-    job = run_on_topic(spark, odd_dir, site, schemas.RETRIED, lambda site: Archive([site.topic(schemas.RETRIED)], folder / "job"))
+    def make_job(site):
+        return Archive([site.topic(schemas.RETRIED)], folder / "job")
+
+    job = run_on_topic(spark, odd_dir, site, schemas.RETRIED, make_job)
     assert_matches_sql(job.inventory(), f"FROM ({topics.TOPIC_REPLAY_SQL}) WHERE topic = '{schemas.RETRIED}'", odd_dir)
 
 
@@ -200,8 +205,11 @@ def test_monitors_count_late_and_repeated_rows_right(spark, odd_dir, folder, mon
     def deliver(part: DataFrame, name: str) -> None:
         part.write.parquet((folder / "feed" / name).path)
 
+    def make_job():
+        return monitor(stream_parquet(folder / "feed", TABLES[table]), folder / "job")
+
     parts = thirds(Dataset(spark, odd_dir).read(table).withColumn("luck", F.rand(1)), order)
-    job = run_with_crashes(lambda: monitor(stream_parquet(folder / "feed", TABLES[table]), folder / "job"), deliver, parts)
+    job = run_with_crashes(make_job, deliver, parts)
     assert_matches_sql(job.read(), expected, odd_dir)
 
 
