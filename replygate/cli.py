@@ -22,6 +22,7 @@ from replygate.sources.files import Location
 from replygate.sources.workspace import discard_scratch
 from replygate.streaming.gate import Gate
 from replygate.streaming.service import AnswerService, FeedbackLoop, Service
+from replygate.streaming.worker import resend_failures
 
 
 def _site_options(parser: ArgumentParser) -> None:
@@ -109,6 +110,11 @@ def redrive_questions(spark: SparkSession, args: Namespace) -> DataFrame:
     return dispatch.redrive(rejections, site.corpus.read(), site.answers.keys(), pending, args.campaign)
 
 
+def resend_requests(spark: SparkSession, args: Namespace) -> None:
+    """Publish the requests that the worker could not get answered once more."""
+    resend_failures(_site(spark, args))
+
+
 def ask_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Get one ungated reply for every open question; a rerun asks only for those still missing."""
     site = _site(spark, args)
@@ -173,6 +179,7 @@ def parser() -> ArgumentParser:
     sub.add_argument("--draws", type=int, help="by default, as many as the corpus has questions")
     sub.add_argument("--topic", default=schemas.PENDING)
     command("redrive", redrive_questions, _site_options).add_argument("--campaign", default="first")
+    command("resend", resend_requests, _site_options)
 
     command("ask", ask_model, _site_options, _model_options).add_argument("--run", required=True)
     sub = command("answer", answer_questions, _site_options, _model_options, _gate_options)

@@ -1,0 +1,63 @@
+"""Choices that depend on how large an input is."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from replygate.sources.files import Location
+from replygate.sources.workspace import materialized
+
+# Below this size per task, starting a task costs more than it saves.
+MIN_TASK_BYTES = 128 * 1024
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast these rows in a join of its own accord."""
+    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether there is a full input split for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores ahead of costly per-row work, if its files cannot be split that far.
+
+    An input that fills the cluster is never shuffled.
+    """
+    spark = rows.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // MIN_TASK_BYTES)
+    if tasks < 2 or fills_cluster(rows):
+        return rows
+    files = [Location(spark, unquote(uri)) for uri in rows.inputFiles()]
+    splits_well = len(files) >= tasks or sum(file.row_groups() for file in files) >= tasks
+    return rows if splits_well else rows.repartition(tasks)
+
+
+@contextmanager
+def reusable(rows: DataFrame, large: bool = False) -> Iterator[DataFrame]:
+    """Compute rows once for several actions.
+
+    They are cached with their lineage, so what a lost executor held is computed again. If they are ``large``, as a
+    stream's first backlog can be, they go to the shared folder instead of the executors' memory and disks.
+    """
+    if large:
+        with materialized(rows) as saved:
+            yield saved
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from replygate import schemas
 from replygate.inference.model import Model
+from replygate.inference.policy import RetryPolicy
+from replygate.inference.stand_in import StandInClient
 from replygate.operators import messages
 from replygate.operators.gate import ROUTE_TOPICS, GateRules, retry_count
 from replygate.queries import streams, topics
@@ -29,7 +31,7 @@ from replygate.streaming.rejections import RepeatRejections
 from replygate.streaming.reply_monitors import AcceptanceWindows, DrawTracker
 from replygate.streaming.service import FeedbackLoop, Service
 from replygate.streaming.turnaround import Turnaround
-from replygate.streaming.worker import Worker
+from replygate.streaming.worker import Worker, resend_failures
 from tests.compare import assert_matches_sql, assert_rows, records, run_sql, tuples
 from tests.helpers import CountedStandIn, frame, lose_last_commit, message_frame
 
@@ -92,6 +94,18 @@ def test_a_worker_that_dies_before_publishing_does_not_call_again(spark, site, t
     assert (client.calls(), site.topic(schemas.GENERATED).read().count()) == (5, 5)
 
 
+def test_failed_requests_are_resent_once(spark, site):
+    pending = site.topic(schemas.PENDING)
+    pending.publish(message_frame(spark, schemas.PENDING, [{"question_id": "5", "question_text": "why"}]), "request")
+    Worker(site, Model(StandInClient(), policy=RetryPolicy(max_calls=0))).catch_up()
+    resend_failures(site)
+    resend_failures(site)
+
+    worker = Worker(site, Model(StandInClient()))
+    worker.catch_up()
+    assert_rows(worker.report().select("question_id", "status"), [("5", "failed"), ("5", "answered")])
+
+
 def test_gate(spark, odd_dir, site):
     gate = run_on_topic(spark, odd_dir, site, schemas.GENERATED, Gate)
 
