@@ -1,5 +1,6 @@
 """The command line: ``python -m replygate COMMAND``, or ``spark-submit`` with ``replygate/__main__.py``."""
 
+import os
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -14,15 +15,17 @@ from replygate.inference.replay import replay_model
 from replygate.inference.stand_in import StandInClient
 from replygate.operators.gate import GateRules
 from replygate.operators.questions import unanswered
-from replygate.plans import answering, dispatch, loading
+from replygate.plans import answering, dispatch, loading, upkeep
 from replygate.queries.catalog import all_queries
 from replygate.session import build_session
+from replygate.sources import jdbc
 from replygate.sources.deployment import TABLE_NAMES, Deployment
 from replygate.sources.files import Location
 from replygate.sources.workspace import discard_scratch
 from replygate.streaming.gate import Gate
+from replygate.streaming.monitors import MONITORS, build_monitor
 from replygate.streaming.service import AnswerService, FeedbackLoop, Service
-from replygate.streaming.worker import resend_failures
+from replygate.streaming.worker import reply_archive, resend_failures
 
 
 def _site_options(parser: ArgumentParser) -> None:
@@ -75,19 +78,40 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--forever", action="store_true", help="keep running instead of stopping when caught up")
 
 
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc", metavar="URL", help="use this database; its JDBC jar must be on the class path")
+    parser.add_argument("--user")
+    parser.add_argument("--password-variable", help="the environment variable that holds the password")
+    parser.add_argument("--connections", type=int, default=8)
+
+
+def _login(args: Namespace) -> dict[str, str]:
+    login = {"user": args.user, "password": args.password_variable and os.environ[args.password_variable]}
+    return {name: value for name, value in login.items() if value}
+
+
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     return all_queries()[args.name](spark, args.data_dir)
 
 
 def import_table(spark: SparkSession, args: Namespace) -> None:
-    """Start a table of a new installation from existing Parquet data."""
-    _site(spark, args).import_table(args.table, spark.read.parquet(args.path))
+    """Start a table of a new installation from Parquet data or from a database table."""
+    if args.jdbc:
+        rows = jdbc.read_table(spark, args.jdbc, args.source, args.split_column, args.connections, _login(args))
+    else:
+        rows = spark.read.parquet(args.source)
+    _site(spark, args).import_table(args.table, rows)
 
 
-def read_table(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show a table as it is now, or export it with --output."""
-    return _site(spark, args).table(args.table).read()
+def read_table(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Show a table as it is now, export it with --output, or append it to the database table of its name."""
+    site = _site(spark, args)
+    rows = reply_archive(site) if args.table == "generations" else site.table(args.table).read()
+    if not args.jdbc:
+        return rows
+    jdbc.append_table(rows, args.jdbc, args.table, args.connections, _login(args))
+    return None
 
 
 def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -147,10 +171,33 @@ def run_service(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_loop(spark: SparkSession, args: Namespace) -> None:
     """Run worker, gate and persisters as linked streams until nothing is pending."""
-    loop = FeedbackLoop(_site(spark, args), _model(spark, args), _rules(args))
+    filters = (args.skip_answered, args.drop_redelivered)
+    loop = FeedbackLoop(_site(spark, args), _model(spark, args), _rules(args), *filters)
     (loop.serve if args.forever else loop.settle)()
 
 
+def run_monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a monitor's table up to date and show it."""
+    monitor = build_monitor(args.name, _site(spark, args), args.feed and Location(spark, args.feed), _rules(args))
+    (Service([monitor]).serve if args.forever else monitor.catch_up)()
+    return monitor.read()
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Merge archived replies into the answer store, or a call log into the call metrics."""
+    site = _site(spark, args)
+    if args.generations:
+        upkeep.backfill_answers(spark.read.schema(schemas.GENERATIONS).parquet(args.generations), site, _rules(args))
+    if args.calls:
+        upkeep.backfill_call_metrics(spark.read.schema(schemas.MODEL_CALLS).parquet(args.calls), site)
+
+
+def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Correct the stored scores against the current corpus, and list the answers that no longer pass."""
+    site = _site(spark, args)
+    return upkeep.rescore_store(site.corpus.read(), site, _rules(args)).where("status != 'passes'")
+
+
 def parser() -> ArgumentParser:
     root = ArgumentParser(prog="replygate", description="Generate, score, gate and store language-model answers.")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
@@ -168,10 +215,12 @@ def parser() -> ArgumentParser:
     sub.add_argument("name", metavar="NAME", choices=sorted(all_queries()), help="one of: %(choices)s")
     sub.add_argument("data_dir", help="the folder that holds corpus.parquet and the other tables")
 
-    sub = command("import", import_table, _site_options)
+    sub = command("import", import_table, _site_options, _database_options)
     sub.add_argument("table", choices=TABLE_NAMES)
-    sub.add_argument("path")
-    command("read", read_table, _site_options).add_argument("table", choices=TABLE_NAMES)
+    sub.add_argument("source", help="a Parquet path or, with --jdbc, a table or an aliased subquery")
+    sub.add_argument("--split-column", default="id", help="the number or time by which connections share the table")
+    sub = command("read", read_table, _site_options, _database_options)
+    sub.add_argument("table", choices=[*TABLE_NAMES, "generations"])
     command("load", load_files, _site_options).add_argument("folder")
 
     sub = command("dispatch", dispatch_questions, _site_options)
@@ -189,7 +238,17 @@ def parser() -> ArgumentParser:
     command("gate", run_gate, _site_options, _gate_options, _stream_options)
     sub = command("service", run_service, _site_options, _model_options, _stream_options)
     sub.add_argument("--skip-backlog", action="store_true", help="new persisters start at their topic's end")
-    command("loop", run_loop, _site_options, _model_options, _gate_options, _stream_options)
+    sub = command("loop", run_loop, _site_options, _model_options, _gate_options, _stream_options)
+    sub.add_argument("--skip-answered", action="store_true", help="check the store again just before the worker")
+    sub.add_argument("--drop-redelivered", action="store_true", help="let each generation reach the gate only once")
+    sub = command("monitor", run_monitor, _site_options, _gate_options, _stream_options)
+    sub.add_argument("name", choices=MONITORS)
+    sub.add_argument("--feed", metavar="FOLDER", help="where new Parquet files of replies or of calls appear")
+
+    sub = command("backfill", backfill, _site_options, _gate_options)
+    sub.add_argument("--generations", metavar="PATH")
+    sub.add_argument("--calls", metavar="PATH")
+    command("rescore", rescore, _site_options, _gate_options)
     return root
 
 

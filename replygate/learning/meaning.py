@@ -22,7 +22,7 @@ from replygate.sources.workspace import materialize
 # The most widespread words get a vector, so the learned matrix takes at most 8 MiB for any amount of text.
 VOCABULARY = 1 << 15
 DIMENSIONS = 64
-_BLOCKS = 64
+_BLOCKS = 256
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,8 @@ def learn_encoder(texts: DataFrame, column: str, passes: int = 2, seed: int = 0)
     def lexicon(basis: np.ndarray) -> Broadcast:
         return texts.sparkSession.sparkContext.broadcast((known["word"].to_numpy(), np.float32(rarity * basis)))
 
+    # Each task sends a whole matrix of sums, so there is one task per core and not one per split.
+    documents = documents.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     basis = np.random.default_rng(seed).standard_normal((len(known), min(len(known), DIMENSIONS)))
     for _ in range(passes if len(known) else 0):
         parts = documents.mapInArrow(partial(_context_sums, lexicon(basis)), "block long, sums binary")

@@ -9,7 +9,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from replygate.session import shuffle_partitions
 from replygate.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -44,23 +43,21 @@ def with_running(
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     # Range bounds come from a sample, so the slices are saved to make both of their uses see the same ones.
-    slices = shuffle_partitions(rows.sparkSession)
-    ranged = rows.repartitionByRange(slices, *by, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
     group = [*by, _SLICE]
 
     # As a struct, the join key also matches groups that are null.
     part = F.struct(*group).alias("_part")
     summary = sliced.groupBy(group).agg(*[total(value).alias(name) for name, total, value, _ in wanted])
     far = {f"_far_{name}": total(name).over(earlier(by, [_SLICE], way)) for name, total, _, way in wanted}
-    # Only a group that crosses a bound has anything to carry, so at most two rows per slice are left to broadcast.
+    # Only a group that crosses a bound has anything to carry, so at most two rows per shuffle partition remain.
     carried = summary.withColumns(far).select(part, *far).dropna(how="all", subset=list(far))
 
     running = [
         _COMBINE[total](total(value).over(earlier(group, order, way)), F.col(f"_far_{name}")).alias(name)
         for name, total, value, way in wanted
     ]
-    one_per_task = sliced.repartitionById(slices, _SLICE).select("*", part)
+    one_per_task = sliced.repartitionById(len(sliced.inputFiles()), _SLICE).select("*", part)
     return one_per_task.join(F.broadcast(carried), "_part", "left").select(*rows.columns, *running)
 
 

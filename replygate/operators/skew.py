@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygate.operators.sizing import fits_broadcast
 from replygate.session import shuffle_partitions
+from replygate.sources.sizing import fits_broadcast
 from replygate.sources.workspace import materialize
 
 # At most this many keys are treated as hot, and each is split into at most this many parts.

@@ -11,12 +11,12 @@ from replygate.inference.model import OUTCOME, Model, answered
 from replygate.operators import messages, questions
 from replygate.operators.gate import GateRules, retry_count, route
 from replygate.operators.scoring import with_score
-from replygate.operators.sizing import spread
 from replygate.operators.upserts import answer_changes, metric_changes, score_log_rows
 from replygate.plans.loading import load_deliveries
 from replygate.session import run_together
 from replygate.sources.deployment import Deployment
 from replygate.sources.files import Location
+from replygate.sources.sizing import spread
 from replygate.sources.tables import LogTable, unique_label
 
 DRAW = "trace_id string, question_id string, question_text string, answer_ref string, retry_count int"

@@ -30,7 +30,7 @@ def _with_id_offsets(files: DataFrame, highest_id: int) -> DataFrame:
 
 
 def _loadable(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup(lines, files.where(F.col("problem").isNull()), ["file"], "inner", "record_no")
+    return lookup(lines, files.where(F.col("problem").isNull()), ["file"], "inner", "line_no")
 
 
 def read_deliveries(folder: Location) -> DataFrame:

@@ -10,11 +10,11 @@ from replygate.inference.replay import replay_timings
 from replygate.operators import messages, questions
 from replygate.operators.gate import GateRules
 from replygate.operators.scoring import with_score
-from replygate.operators.sizing import spread
 from replygate.operators.skew import lookup
 from replygate.operators.upserts import answer_changes, metric_changes, with_violation
 from replygate.session import run_together
 from replygate.sources.deployment import Deployment
+from replygate.sources.sizing import spread
 from replygate.sources.tables import LogTable, unique_label
 from replygate.sources.workspace import materialize
 

@@ -7,12 +7,12 @@ from replygate import schemas
 from replygate.functions.text import tokens
 from replygate.operators import questions, sampling
 from replygate.operators.similar import similar_stored
-from replygate.operators.sizing import spread
 from replygate.plans import dispatch, loading
 from replygate.queries import sql
 from replygate.queries.inputs import SEED, landed_deliveries, new_site, recorded, table
 from replygate.session import run_together
 from replygate.sources import csv_files
+from replygate.sources.sizing import spread
 
 _QUESTION = ("question_id", "question_text", "answer_ref")
 

@@ -5,12 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from replygate.operators.scoring import with_score
-from replygate.operators.sizing import spread
 from replygate.session import run_together
 from replygate.sources import csv_files
 from replygate.sources.dataset import Dataset
 from replygate.sources.deployment import Deployment
 from replygate.sources.files import Location
+from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch
 
 SEED = 42

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from replygate import schemas
-from replygate.operators.sizing import spread
 from replygate.queries import sql
 from replygate.queries.inputs import recorded, table
 from replygate.reports import calls, traffic
 from replygate.sources.dataset import Dataset
+from replygate.sources.sizing import spread
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from replygate.learning import meaning, subjects
 from replygate.learning.acceptance import AcceptanceModel
 from replygate.operators.gate import GateRules
 from replygate.operators.scoring import with_score
-from replygate.operators.sizing import spread
 from replygate.queries.inputs import SEED, table
+from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch
 
 TRAINED_UNTIL = datetime(2025, 3, 13)

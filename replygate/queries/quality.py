@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replygate.operators.sizing import spread
 from replygate.queries import sql
 from replygate.queries.inputs import SEED, scored_generations, table
 from replygate.reports import acceptance, models, questions, regeneration
+from replygate.sources.sizing import spread
 
 _CLASSED = f"(FROM {sql.SCORED} JOIN corpus ON question_id = id::VARCHAR)"
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from replygate.functions.overlap import common_tokens
 from replygate.operators import scoring
 from replygate.operators.gate import GateRules, route
-from replygate.operators.sizing import spread
 from replygate.plans.sorting import gate_archive
 from replygate.queries import sql
 from replygate.queries.inputs import scored_generations, table
+from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replygate import schemas
 from replygate.operators import messages
-from replygate.operators.sizing import spread
 from replygate.operators.upserts import score_log_rows
 from replygate.plans import upkeep
 from replygate.queries import sql
 from replygate.queries.inputs import new_site, recorded, table
 from replygate.reports import store
+from replygate.sources.sizing import spread
 
 
 def merged_answers_sql(changes: str, order: str, score: str, time: str) -> str:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from replygate import schemas
 from replygate.operators import messages, questions
 from replygate.operators.gate import ROUTE_TOPICS, route
-from replygate.operators.sizing import fills_cluster, reusable, spread
 from replygate.plans.dispatch import publish_new_requests
 from replygate.plans.sorting import screen_topics
 from replygate.queries import sql
 from replygate.queries.inputs import SEED, new_site, published, recorded, scored_generations, table
 from replygate.queries.scoring import ROUTED
 from replygate.sources.dataset import Dataset
+from replygate.sources.sizing import fills_cluster, reusable, spread
 from replygate.sources.workspace import scratch
 from replygate.streaming.archive import Archive
 from replygate.streaming.gate import publish_routes

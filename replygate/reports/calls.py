@@ -72,16 +72,15 @@ def token_usage(calls: DataFrame) -> DataFrame:
 def cost_per_accepted(calls: DataFrame, corpus: DataFrame, rules: GateRules = GateRules()) -> DataFrame:
     """The calls and tokens that each model spends per reply that passes against the corpus's human answer."""
     spent = (F.col("prompt_tokens").cast("bigint") + F.col("completion_tokens")).alias("spent")
-    # The hot keys are found from the plain columns; bodies are parsed after the join, and only once.
-    known = lookup(calls, corpus.select(question_id(), "best_answer"), ["question_id"], "inner", "call_id")
-    scored = with_score(_with_reply(known), "best_answer")
+    each_once = distinct_calls(_with_reply(calls), "model_name", "question_id", "replied", "answer_llm", spent)
+    human = corpus.select(question_id(), "best_answer")
     return (
-        distinct_calls(scored, "model_name", "replied", (succeeded() & rules.passes()).alias("passed"), spent)
+        with_score(lookup(each_once, human, ["question_id"], "inner", "call_id", costly=True), "best_answer")
         .groupBy("model_name")
         .agg(
             F.count("*").alias("calls"),
             F.count_if("replied").alias("replies"),
-            F.count_if("passed").alias("accepted"),
+            F.count_if(F.col("replied") & rules.passes()).alias("accepted"),
             F.sum("spent").alias("tokens"),
         )
         .withColumns({f"{name}_per_accepted": F.try_divide(name, "accepted") for name in ("calls", "tokens")})

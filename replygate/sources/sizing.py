@@ -11,6 +11,8 @@ from replygate.sources.workspace import materialized
 
 # Below this size per task, starting a task costs more than it saves.
 MIN_TASK_BYTES = 128 * 1024
+# A micro-batch's task also leaves a file in every table that it writes to.
+MIN_BATCH_TASK_BYTES = 1024 * 1024
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -46,6 +48,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if splits_well else rows.repartition(tasks)
 
 
+def right_sized(batch: DataFrame) -> DataFrame:
+    """Give a micro-batch as many even partitions as it is worth, so that a trickle does not multiply small files."""
+    if fills_cluster(batch):
+        return batch
+    tasks = min(batch.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(batch) // MIN_BATCH_TASK_BYTES + 1)
+    return batch.repartition(tasks) if tasks > 1 else batch.coalesce(1)
+
+
 @contextmanager
 def reusable(rows: DataFrame, large: bool = False) -> Iterator[DataFrame]:
     """Compute rows once for several actions.

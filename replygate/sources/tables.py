@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from replygate.sources.files import Location
+from replygate.sources.sizing import fits_broadcast
 
 SEGMENT = "segment"
 
@@ -142,13 +143,21 @@ class KeyedTable:
             live = [earlier for earlier in live if earlier.number < absorbs_from] + [segment]
         return live
 
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        # A segment holds a key once, so combining before the shuffle would sort the rows for nothing.
+        groups = rows.repartition(*self.key).groupBy(self.key)
+        return groups.agg(*[rule(name).alias(name) for name, rule in self.merge.items()]).select(self.log.schema.names)
+
     def _merged(self, segments: list[Segment]) -> DataFrame:
         if len(segments) <= 1:
             return self.log.read_segments(*segments)
-        # A segment holds a key once, so combining before the shuffle would sort the rows for nothing.
-        rows = self.log.read_segments(*segments, numbered=True).repartition(*self.key)
-        merged = rows.groupBy(self.key).agg(*[rule(name).alias(name) for name, rule in self.merge.items()])
-        return merged.select(self.log.schema.names)
+        base, updates = (self.log.read_segments(*part, numbered=True) for part in (segments[:1], segments[1:]))
+        changed = updates.select(self.key)
+        if fits_broadcast(base) or not fits_broadcast(changed):
+            return self._one_per_key(base.union(updates))
+        # A few changes to a large table: the rows that they leave alone are not shuffled.
+        touched, untouched = (base.join(changed, self.key, how) for how in ("left_semi", "left_anti"))
+        return self._one_per_key(updates.unionByName(touched)).unionByName(untouched.drop(SEGMENT))
 
     def read(self) -> DataFrame:
         return self._merged(self._live())

@@ -5,7 +5,7 @@ topic, and a question_id for Kafka's message key; their msg_offset only has to p
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +58,8 @@ class Topic(Source):
     """Messages that can be read and added to."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, label: str, span: tuple[int, int] | None = None) -> None:
-        """Append the messages in msg_offset order. Knowing the ``span`` of their offsets saves a pass over them."""
+    def publish(self, messages: DataFrame, label: str, span: Sequence[int] | None = None) -> None:
+        """Append the messages in msg_offset order. Bounds on their offsets, as ``span``, save a pass over them."""
 
     def holds(self, label: str) -> bool:
         """Whether the label is known to have been published."""
@@ -103,7 +103,7 @@ class FolderTopic(Topic):
     def holds(self, label: str) -> bool:
         return self.log.find(label) is not None
 
-    def publish(self, messages: DataFrame, label: str, span: tuple[int, int] | None = None) -> None:
+    def publish(self, messages: DataFrame, label: str, span: Sequence[int] | None = None) -> None:
         """Offsets keep their order and gaps and are only shifted past the topic's end, which needs no shuffle."""
         if self.holds(label):
             return
@@ -168,5 +168,5 @@ class KafkaTopic(Topic):
     def tail(self, subscription: Location) -> DataFrame:
         return self._load(self.spark.readStream, "latest")
 
-    def publish(self, messages: DataFrame, label: str, span: tuple[int, int] | None = None) -> None:
+    def publish(self, messages: DataFrame, label: str, span: Sequence[int] | None = None) -> None:
         self.to_records(messages).write.format("kafka").options(**self.options, topic=self.name).save()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from replygate.functions.times import MINUTE, epoch_micros, from_epoch_micros
 from replygate.operators.calls import is_quota_error, succeeded
-from replygate.operators.sizing import reusable
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
+from replygate.sources.sizing import reusable
 from replygate.sources.tables import KeyedTable, LogTable
 from replygate.streaming.job import BatchWriter, StatefulWriter
 from replygate.streaming.sightings import first_sightings, with_totals

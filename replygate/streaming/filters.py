@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from replygate.operators import messages
 from replygate.operators.gate import retry_count
-from replygate.operators.sizing import fills_cluster, reusable
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
+from replygate.sources.sizing import fills_cluster, reusable
 from replygate.sources.tables import KeyedTable
 from replygate.sources.topics import Source, Topic
 from replygate.streaming.job import Consumer, StatefulWriter

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from replygate import schemas
 from replygate.operators import messages
-from replygate.operators.sizing import fills_cluster, reusable, spread
 from replygate.session import run_together
 from replygate.sources.files import Location
+from replygate.sources.sizing import fills_cluster, reusable, right_sized
 from replygate.sources.tables import KeyedTable, LogTable
 from replygate.sources.topics import Source, Topic
 
@@ -74,6 +74,8 @@ class BatchWriter(StreamJob):
     that it had not committed.
     """
 
+    batches_written = 0
+
     @abstractmethod
     def rows(self) -> DataFrame:
         """The streaming DataFrame."""
@@ -87,11 +89,15 @@ class BatchWriter(StreamJob):
         # Batch numbers start over with a new checkpoint; its id keeps their labels apart.
         return (self.folder / "checkpoint" / "metadata").read_json()["id"]
 
-    def _label(self, batch_id: int) -> str:
-        return f"{self.name}-{self._stream_id}-{batch_id}"
+    def _on_batch(self, batch: DataFrame, label: str) -> None:
+        self.write_batch(batch, label)
+        self.batches_written += 1
 
     def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.foreachBatch(lambda batch, number: self.write_batch(batch, self._label(number)))
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self._on_batch(batch, f"{self.name}-{self._stream_id}-{batch_id}")
+
+        return self.rows().writeStream.foreachBatch(write)
 
 
 class StatefulWriter(BatchWriter):
@@ -99,15 +105,15 @@ class StatefulWriter(BatchWriter):
 
     target: KeyedTable | Topic
 
-    def writer(self) -> DataStreamWriter:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if self.target.holds(label := self._label(batch_id)):
-                # The output is there, but only evaluating the batch moves the state on.
-                batch.write.format("noop").mode("append").save()
-            else:
-                self.write_batch(batch, label)
+    def _on_batch(self, batch: DataFrame, label: str) -> None:
+        if self.target.holds(label):
+            # The output is there, but only evaluating the batch moves the state on.
+            batch.write.format("noop").mode("append").save()
+        else:
+            super()._on_batch(batch, label)
 
-        return self.rows().writeStream.outputMode("update").foreachBatch(write)
+    def writer(self) -> DataStreamWriter:
+        return super().writer().outputMode("update")
 
 
 class Consumer(BatchWriter):
@@ -124,7 +130,6 @@ class Consumer(BatchWriter):
         self.source = source
         self.from_start = from_start
         self.quarantine = LogTable(folder / "quarantine", schemas.QUARANTINE)
-        self.batches_written = 0
 
     def enrich(self, checked: DataFrame) -> DataFrame:
         """Add costly columns before the batch is kept for ``handle``."""
@@ -140,7 +145,8 @@ class Consumer(BatchWriter):
         return stream.withColumn("origin_offset", F.coalesce("origin_offset", "msg_offset"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with reusable(self.enrich(messages.check(spread(batch), self.guard)), fills_cluster(batch)) as checked:
+        decoded = self.enrich(messages.check(right_sized(batch), self.guard))
+        with reusable(decoded, fills_cluster(batch)) as checked:
             total, invalid = checked.agg(F.count("*"), F.count("reason")).first()
             refused = F.col("reason").isNotNull()
             failed, _ = run_together(
@@ -150,7 +156,6 @@ class Consumer(BatchWriter):
             )
         counts = {"messages": total, "failed": failed or 0, "invalid": invalid}
         (self.folder / "tally" / f"{label}.json").settle_json(counts)
-        self.batches_written += 1
 
     def tally(self) -> DataFrame:
         """One row: how many messages the consumer has read, and how many were handled, failed or invalid."""

@@ -54,8 +54,12 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Nothing counts as small enough to broadcast, and the session's zone has a daylight-saving gap in the data."""
-    unfriendly = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
+    """Nothing is small enough to broadcast or for one task, and the zone has a daylight-saving gap in the data."""
+    unfriendly = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     with settings(spark, unfriendly):
         yield
 

@@ -2,6 +2,7 @@ import pytest
 
 from replygate import cli, schemas
 from tests.compare import assert_rows, tuples
+from tests.helpers import frame
 
 # Made up for the test: question 6 has no human answer, so it can never pass.
 DELIVERY = "class,title,content,answer\n" + "1,why,,a b c d e f g h i j\n" * 5 + "2,how,,\n"
@@ -28,6 +29,30 @@ def test_the_streaming_commands_take_a_file_to_stored_answers(run, site, capsys)
     assert set(tuples(site.answers.keys())) == {("3",), ("4",), ("5",)}
 
 
+def test_a_filtered_loop_feeds_the_monitors_and_a_backfill(spark, run, site, tmp_path):
+    run("load {tmp}/site {tmp}/in")
+    run("dispatch {tmp}/site --seed 1 --draws 40")
+    pending = site.topic(schemas.PENDING)
+    pending.publish(pending.read(), "every request once more")
+    site.answers.upsert(frame(spark, schemas.ANSWERS, [("5", "why", "old", 1.0)]), "answered meanwhile")
+    run("loop {tmp}/site --stand-in --retry-limit 1 --skip-answered --drop-redelivered")
+
+    run("read {tmp}/site generations --output {tmp}/replies")
+    run("monitor {tmp}/site draw-tracker --retry-limit 1 --feed {tmp}/replies --output {tmp}/draws")
+    draws = spark.read.parquet(f"{tmp_path}/draws")
+    ends = {"1": "rejected", "2": "rejected", "3": "accepted", "4": "accepted", "6": "rejected"}
+    assert set(tuples(draws.select("question_id", "status"))) == set(ends.items())
+    assert site.topic(schemas.ACCEPTED).read().count() == draws.where("status = 'accepted'").count()
+
+    run("monitor {tmp}/site repeat-rejections --output {tmp}/alerts")
+    assert_rows(spark.read.parquet(f"{tmp_path}/alerts").select("question_id"), [("1",), ("2",), ("6",)])
+    run("rescore {tmp}/site --output {tmp}/failing")
+    assert_rows(spark.read.parquet(f"{tmp_path}/failing"), [("5", 1.0, 0.0, "fails")])
+    run("backfill {tmp}/copy --generations {tmp}/replies")
+    run("read {tmp}/copy answers --output {tmp}/copied")
+    assert_rows(spark.read.parquet(f"{tmp_path}/copied").select("question_id"), [("3",), ("4",)])
+
+
 def test_the_batch_commands_answer_export_and_import(spark, run, tmp_path, site):
     run("answer {tmp}/batch --deliveries {tmp}/in --stand-in --run first --threshold 0.6")
     run("read {tmp}/batch answers --output {tmp}/export")

@@ -12,13 +12,13 @@ from replygate.operators import messages
 from replygate.operators.gate import route
 from replygate.operators.ordered import with_running
 from replygate.operators.scoring import with_score
-from replygate.operators.sizing import reusable, spread
 from replygate.operators.skew import lookup
 from replygate.queries import inference, operations, quality, streams
 from replygate.queries.inputs import new_site, table
 from replygate.sources import topics
 from replygate.sources.dataset import Dataset
 from replygate.sources.files import Location
+from replygate.sources.sizing import reusable, spread
 from replygate.streaming.persisters import AnswerPersister, ScorePersister
 from tests.compare import assert_matches_sql, assert_rows
 from tests.helpers import frame, plan_of, settings
@@ -44,6 +44,7 @@ def test_a_lookup_equals_the_plain_join_and_spreads_hot_keys(spark, how):
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_running_aggregates_equal_plain_windows(spark):
     pick = Random(8).choice
     data = [(pick(["hot", "hot", None, f"k{at % 40}"]), at, pick([None, -3, at])) for at in range(600)]
@@ -58,6 +59,7 @@ def test_running_aggregates_equal_plain_windows(spark):
     assert_rows(with_running(rows, ["key"], ["at"], before, after), expected)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_running_aggregates_split_a_hot_group(spark):
     numbered = with_running(skewed_rows(spark), ["key"], ["id"], before={"earlier": (F.sum, F.lit(1))})
     assert largest_task_share(numbered) < 0.2

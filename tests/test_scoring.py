@@ -73,7 +73,7 @@ TEXTS = st.text("aAbΣσİß²Ⅷ_ケ𐐀 .'\t\0\x1c\N{COMBINING ACUTE ACCENT}\N
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(TEXTS, TEXTS), min_size=30, max_size=60))
-def test_any_script_matches_brute_force_both_ways_round(spark, pairs):
+def test_any_script_matches_brute_force_in_both_directions(spark, pairs):
     pairs += [pair[::-1] for pair in pairs]
     in_spark = frame(spark, PAIRS, pairs).select(text.tokens("answer_ref"))
     assert_rows(in_spark, [(list(naive.words(human)),) for human, _ in pairs])

@@ -1,5 +1,6 @@
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from replygate import schemas
 from replygate.session import run_together
-from replygate.sources import workspace
+from replygate.sources import jdbc, workspace
 from replygate.sources.tables import ConcurrentWrite, KeyedTable, LogTable, oldest
 from replygate.sources.topics import FolderTopic, KafkaTopic
 from tests.compare import assert_rows, tuples
-from tests.helpers import frame, message_frame
+from tests.helpers import frame, message_frame, plan_of, settings
 
 ROWS = "key string, latest double, first string, total bigint"
 
@@ -60,6 +61,26 @@ def test_upserts_merge_by_column_rule_however_often_they_are_folded(spark, folde
     assert_rows(spark.read.parquet(table.log.segments()[-1].folder.path), expected)
 
 
+def test_a_few_changes_do_not_shuffle_a_large_table(spark, folder):
+    table = KeyedTable(folder, ROWS, ["key"], {"first": oldest})
+    base = [(f"key-{number}", number / 7, f"text {number}", 1) for number in range(2_000)]
+    table.upsert(frame(spark, ROWS, base), "base")
+    table.upsert(frame(spark, ROWS, [("key-0", None, "changed", 2), ("new", 1.0, "new", 3)]), "changes")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert "LeftAnti, BuildRight" in plan_of(table.read())
+        assert_rows(table.read(), [*base[1:], ("key-0", None, "text 0", 2), ("new", 1.0, "new", 3)])
+
+
+def test_a_database_table_is_read_in_ranges_of_the_split_column():
+    spark = MagicMock()
+    reader = spark.read.format.return_value
+    reader.options.return_value = reader
+    reader.load.return_value.first.return_value = (3, 90)
+    jdbc.read_table(spark, "jdbc:made-up", "questions", "id", 4, {})
+    ranges = {"partitionColumn": "id", "lowerBound": "3", "upperBound": "90", "numPartitions": "4"}
+    reader.options.assert_called_with(dbtable="questions", **ranges)
+
+
 def test_competing_publishers_get_distinct_offsets_and_keep_their_order(spark, folder):
     def publish(name: str) -> None:
         batch = message_frame(spark, "topic", [f"{name}{number}" for number in range(5)])
