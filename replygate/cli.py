@@ -101,13 +101,14 @@ def import_table(spark: SparkSession, args: Namespace) -> None:
         rows = jdbc.read_table(spark, args.jdbc, args.source, args.split_column, args.connections, _login(args))
     else:
         rows = spark.read.parquet(args.source)
-    _site(spark, args).import_table(args.table, rows)
+    upkeep.import_checked(rows, _site(spark, args), args.table)
 
 
 def read_table(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Show a table as it is now, export it with --output, or append it to the database table of its name."""
     site = _site(spark, args)
     rows = reply_archive(site) if args.table == "generations" else site.table(args.table).read()
+    rows = rows.where(args.where)
     if not args.jdbc:
         return rows
     jdbc.append_table(rows, args.jdbc, args.table, args.connections, _login(args))
@@ -221,6 +222,7 @@ def parser() -> ArgumentParser:
     sub.add_argument("--split-column", default="id", help="the number or time by which connections share the table")
     sub = command("read", read_table, _site_options, _database_options)
     sub.add_argument("table", choices=[*TABLE_NAMES, "generations"])
+    sub.add_argument("--where", default="true", metavar="CONDITION", help="such as \"question_id = '42'\"")
     command("load", load_files, _site_options).add_argument("folder")
 
     sub = command("dispatch", dispatch_questions, _site_options)

@@ -4,12 +4,14 @@ Arrow batches pass through the bit-vector method of Crochemore, Iliopoulos, Pinz
 stands for a whole row of the LCS table, with a zero bit wherever the row's value steps up.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from replygate.functions.text import tokenize_batch
+from replygate.functions.text import TOKEN_CHARACTERS, tokenize_batch
 
 # What became of a token of the human answer in a reply.
 MATCHED, OUT_OF_ORDER, ABSENT = 0, 1, 2
@@ -68,14 +70,14 @@ def _fates(human: list, reply: list) -> list[int]:
     return fates
 
 
-def _count_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
-    _, codes, starts, sizes = tokenize_batch(human, reply)
+def _count_batch(human: pa.Array, reply: pa.Array, characters: str) -> pa.Array:
+    _, codes, starts, sizes = tokenize_batch(human, reply, characters=characters)
     counts = [*sizes, _lcs_lengths(codes, starts, sizes)]
     return pa.StructArray.from_arrays(counts, ["ref_tokens", "llm_tokens", "lcs_length"])
 
 
-def _align_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
-    vocabulary, codes, starts, sizes = tokenize_batch(human, reply)
+def _align_batch(human: pa.Array, reply: pa.Array, characters: str) -> pa.Array:
+    vocabulary, codes, starts, sizes = tokenize_batch(human, reply, characters=characters)
     words, fates = [], []
     for begins, ends in zip(starts.T.tolist(), (starts + sizes).T.tolist()):
         left, right = (codes[begin:end].tolist() for begin, end in zip(begins, ends))
@@ -85,26 +87,33 @@ def _align_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.r_[0, sizes[0].cumsum()], pa.StructArray.from_arrays(columns, ["token", "fate"]))
 
 
-def _common_batch(human: pa.Array, reply: pa.Array) -> pa.Array:
-    aligned = _align_batch(human, reply)
+def _common_batch(human: pa.Array, reply: pa.Array, characters: str) -> pa.Array:
+    aligned = _align_batch(human, reply, characters)
     matched = aligned.values.field("fate").to_numpy() == MATCHED
     offsets = np.r_[0, matched.cumsum()][aligned.offsets]
     return pa.ListArray.from_arrays(offsets, aligned.values.field("token").filter(matched))
 
 
-def overlap_counts(human: Column | str, reply: Column | str) -> Column:
+def _udf(kernel: Callable, characters: str, result_type: str) -> Callable[..., Column]:
+    def word_overlap(human: pa.Array, reply: pa.Array) -> pa.Array:
+        return kernel(human, reply, characters)
+
+    return F.arrow_udf(word_overlap, result_type)
+
+
+def overlap_counts(human: Column | str, reply: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
     """A struct of both token counts and the LCS length: ref_tokens, llm_tokens, lcs_length."""
-    return F.arrow_udf(_count_batch, "ref_tokens int, llm_tokens int, lcs_length int")(human, reply)
+    return _udf(_count_batch, characters, "ref_tokens int, llm_tokens int, lcs_length int")(human, reply)
 
 
-def aligned_tokens(human: Column | str, reply: Column | str) -> Column:
+def aligned_tokens(human: Column | str, reply: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
     """The human answer as an array of token and fate: MATCHED, OUT_OF_ORDER or ABSENT."""
-    return F.arrow_udf(_align_batch, "array<struct<token: string, fate: tinyint>>")(human, reply)
+    return _udf(_align_batch, characters, "array<struct<token: string, fate: tinyint>>")(human, reply)
 
 
-def common_tokens(human: Column | str, reply: Column | str) -> Column:
+def common_tokens(human: Column | str, reply: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
     """One LCS: the words of the human answer that the reply has in the same order."""
-    return F.arrow_udf(_common_batch, "array<string>")(human, reply)
+    return _udf(_common_batch, characters, "array<string>")(human, reply)
 
 
 def f1(ref_tokens: Column, llm_tokens: Column, lcs_length: Column) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 # A token is a longest run of these characters: Unicode letters, numbers and the underscore.
 TOKEN_CHARACTERS = r"\p{L}\p{N}_"
-_SEPARATORS = f"[^ {TOKEN_CHARACTERS}]+"
 
 # The characters with the Unicode White_Space property.
 _SPACE_CODES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -26,14 +25,14 @@ def strip(text: Column | str) -> Column:
     return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
 
 
-def tokens(text: Column | str) -> Column:
+def tokens(text: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
     """The lower-cased tokens of a text, in order. No stemming, stop words or accent folding; null has none."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{TOKEN_CHARACTERS}]+"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{characters}]+"), 0)
 
 
 def spaced_tokens(text: Column | str) -> Column:
     """The same tokens in one string, with one or more spaces between them: cheaper to pass on than an array."""
-    return F.regexp_replace(F.lower(or_empty(text)), _SEPARATORS, " ")
+    return F.regexp_replace(F.lower(or_empty(text)), f"[^ {TOKEN_CHARACTERS}]+", " ")
 
 
 class TokenBatch(NamedTuple):
@@ -45,7 +44,7 @@ class TokenBatch(NamedTuple):
     sizes: np.ndarray
 
 
-def tokenize_batch(*columns: pa.Array) -> TokenBatch:
+def tokenize_batch(*columns: pa.Array, characters: str = TOKEN_CHARACTERS) -> TokenBatch:
     """The same tokens for Arrow columns inside a task. Equal texts, such as a draw's human answer, are split once."""
     texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
     # Arrow lower-cases letter by letter, which falls short of the full Unicode rules for just these two.
@@ -53,7 +52,7 @@ def tokenize_batch(*columns: pa.Array) -> TokenBatch:
     fully_lowered = pa.array([text.lower() for text in texts.dictionary.filter(special).to_pylist()], columns[0].type)
     lowered = pc.replace_with_mask(pc.utf8_lower(texts.dictionary), special, fully_lowered)
 
-    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(lowered, _SEPARATORS, " "))
+    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(lowered, f"[^ {characters}]+", " "))
     lists = pc.ascii_split_whitespace(spaced)
     words, offsets = lists.values.dictionary_encode(), lists.offsets.to_numpy()
     sizes = np.diff(offsets) * (pc.binary_length(spaced).to_numpy() > 0)

@@ -16,7 +16,7 @@ def succeeded() -> Column:
 
 
 def is_quota_error(message: str = "error_message") -> Column:
-    return F.coalesce(F.lower(message).contains(QUOTA_WORD), F.lit(False))
+    return F.coalesce(F.col(message).rlike(f"(?i){QUOTA_WORD}"), F.lit(False))
 
 
 def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:

@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replygate.functions import overlap
+from replygate.functions.text import TOKEN_CHARACTERS
 
 
-def with_score(pairs: DataFrame, human: str = "answer_ref", reply: str = "answer_llm") -> DataFrame:
-    """Add ref_tokens, llm_tokens, lcs_length and ``score``, the ROUGE-L F1 that the gate judges by."""
+def with_score(
+    pairs: DataFrame, human: str = "answer_ref", reply: str = "answer_llm", characters: str = TOKEN_CHARACTERS
+) -> DataFrame:
+    """Add ref_tokens, llm_tokens, lcs_length and ``score``, the ROUGE-L F1 that the gate judges by.
+
+    ``characters`` is the inside of the regular-expression class that tokens are made of.
+    """
     # Coming out of a generator, the counts are computed once however many filters use them.
-    counted = pairs.select("*", F.inline(F.array(overlap.overlap_counts(human, reply))))
+    counted = pairs.select("*", F.inline(F.array(overlap.overlap_counts(human, reply, characters))))
     return counted.withColumn("score", overlap.f1(F.col("ref_tokens"), F.col("llm_tokens"), F.col("lcs_length")))
 
 

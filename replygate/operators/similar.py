@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from replygate.functions.hashing import minhash_buckets
 from replygate.functions.text import TOKEN_CHARACTERS, tokens
 from replygate.operators.scoring import with_score
-from replygate.operators.skew import lookup
+from replygate.operators.skew import lookup, salted_join
 from replygate.session import run_together
 from replygate.sources.workspace import materialize
 
@@ -100,7 +100,7 @@ def _near_matches(asked: DataFrame, stored: DataFrame, threshold: float) -> Data
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("stored_id"))
     first_members = members.withColumn("place", place).where(F.col("place") <= BUCKET_PROBES)
     probes = _by_bucket(asked, "asked_id")
-    met = materialize(lookup(probes, first_members, ["bucket"], "inner", "asked_id"), "candidates")
+    met = materialize(salted_join(probes, first_members, ["bucket"], "inner", "asked_id"), "candidates")
     found = _verified(met.select("asked_id", "stored_id").distinct(), asked, stored, threshold)
 
     crowded = met.where(F.col("place") == BUCKET_PROBES).join(found, "asked_id", "left_anti")

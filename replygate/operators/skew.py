@@ -1,4 +1,4 @@
-"""A join that withstands hot keys."""
+"""Joins that withstand hot keys. ``how`` is inner, left, left_semi or left_anti."""
 
 from collections.abc import Sequence
 
@@ -14,21 +14,12 @@ MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str, costly: bool = False
-) -> DataFrame:
-    """Join rows in which a few keys may dominate to a table that holds each key about once.
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str) -> DataFrame:
+    """Join rows in which a few keys may dominate to a table with few rows per key, both of any size.
 
-    A table under the session's broadcast limit is left to Spark, which then shuffles nothing. Otherwise one pass
-    with a fixed-size frequent-items sketch finds the hot keys. Their rows are salted by ``row_id``, and only their
-    entries in the table are copied to each salt. ``how`` is inner, left, left_semi or left_anti. Rows that are
-    ``costly`` to compute, such as a few fields parsed from long messages, are saved for the two passes.
+    One pass with a fixed-size frequent-items sketch finds the hot keys. Their rows are salted by ``row_id``, and
+    only their entries in the table are copied to each salt.
     """
-    on = list(on)
-    if fits_broadcast(table):
-        return rows.join(table, on, how)
-
-    rows = materialize(rows, "lookup") if costly else rows
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(on)})"
     sketch = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / min(4 * partitions, MAX_HOT_KEYS))
@@ -38,4 +29,17 @@ def lookup(
 
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    # Spark's size estimates ignore what a generator multiplies, so they must not talk it into a broadcast here.
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str, costly: bool = False
+) -> DataFrame:
+    """``salted_join``, unless the table is under the session's broadcast limit and nothing needs shuffling.
+
+    Rows that are ``costly`` to compute, such as a few fields parsed from long messages, are saved for its two passes.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, list(on), how)
+    return salted_join(materialize(rows, "lookup") if costly else rows, table, on, how, row_id)

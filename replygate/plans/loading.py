@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from replygate import schemas
 from replygate.operators.ordered import with_running
 from replygate.operators.skew import lookup
+from replygate.session import run_together
 from replygate.sources import csv_files
 from replygate.sources.files import Location
 from replygate.sources.tables import LogTable, unique_label
@@ -29,35 +30,46 @@ def _with_id_offsets(files: DataFrame, highest_id: int) -> DataFrame:
     return counted.withColumn("id_offset", F.when(F.col("problem").isNull(), F.col("earlier") + highest_id))
 
 
-def _loadable(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup(lines, files.where(F.col("problem").isNull()), ["file"], "inner", "line_no")
+def _loadable(files: DataFrame) -> DataFrame:
+    return files.where(F.col("problem").isNull())
+
+
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return lookup(lines, files, ["file"], "inner", "line_no")
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    # How files are split depends on the executors present, so the lines are saved before they are read twice.
+    return materialize(csv_files.place_lines(materialize(lines, "csv-lines")), "csv-records")
 
 
 def read_deliveries(folder: Location) -> DataFrame:
     """The records of the loadable CSV files below a folder, with ``file`` and ``record_no``, without loading them."""
-    lines = materialize(csv_files.place_lines(csv_files.lines_of_folder(folder)), "csv-lines")
+    lines = _placed(csv_files.lines_of_folder(folder))
     files = materialize(csv_files.check_files(lines), "csv-files")
-    return csv_files.parse_records(_loadable(lines, files), "file", "record_no")
+    return csv_files.parse_records(_lines_of(_loadable(files), lines), "file", "record_no")
 
 
 def load_deliveries(folder: Location, corpus: LogTable) -> DataFrame:
-    """Append the CSV files below a folder that have not been loaded yet, and return the ledger of all files.
+    """Append the CSV files below a folder that have not been loaded yet, and return the ledger rows of those files.
 
-    A file is loaded whole or refused whole. Records get consecutive ids after the highest in the corpus, ordered by
-    any ``file_no=N`` in the file's path, then the path, then the position in the file. The ids are reserved in the
-    ledger before the rows are written, so a load that stopped in between is completed with the same ids.
+    A file is loaded whole or refused whole; a refused one is judged again by the next load. Records get consecutive
+    ids after the highest in the corpus, ordered by any ``file_no=N`` in the file's path, then the path, then the
+    position in the file. The ids are reserved in the ledger before the rows are written, so a load that stopped in
+    between is completed with the same ids.
     """
     ledger = file_ledger(corpus)
     version = ledger.version()
-    finished = ledger.read_segments(*[load for load in ledger.segments() if corpus.find(load.label)])
-    unread = lookup(csv_files.lines_of_folder(folder), finished.select("file"), ["file"], "left_anti", "line_no")
-    lines = materialize(csv_files.place_lines(unread), "csv-lines")
+    loaded = _loadable(ledger.read_segments(*[load for load in ledger.segments() if corpus.find(load.label)]))
+    unread = lookup(csv_files.lines_of_folder(folder), loaded.select("file"), ["file"], "left_anti", "line_no")
+    lines, highest_id = run_together(folder.spark, lambda: _placed(unread), lambda: _highest_id(corpus, ledger))
 
-    new_files = csv_files.check_files(lines).join(ledger.read().select("file"), "file", "left_anti")
-    planned = _with_id_offsets(new_files, _highest_id(corpus, ledger))
-    ledger.append(planned, unique_label("load"), version, source=folder.path)
+    without_ids = csv_files.check_files(lines).join(_loadable(ledger.read()).select("file"), "file", "left_anti")
+    with_ids = _with_id_offsets(without_ids, highest_id)
+    planned = ledger.append(with_ids, unique_label("load"), version, source=folder.path)
     for load in ledger.segments():
-        if load.facts["source"] == folder.path and not corpus.find(load.label):
-            numbered = _loadable(lines, ledger.read_segments(load)).withColumn("id", F.expr("id_offset + record_no"))
+        if load.facts["source"] == folder.path and load.number <= planned.number and not corpus.find(load.label):
+            own_lines = _lines_of(_loadable(ledger.read_segments(load)), lines)
+            numbered = own_lines.withColumn("id", F.col("id_offset") + F.col("record_no"))
             corpus.append(csv_files.parse_records(numbered, "id"), load.label)
-    return ledger.read()
+    return ledger.read_segments(planned)

@@ -1,4 +1,9 @@
-"""Sorting archived replies and messages into folders, in one pass each."""
+"""Sorting archived replies and messages into folders, in one pass each.
+
+A folder holds one run: a job that is started again on it returns what it wrote the first time.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +31,12 @@ TOPIC_GUARDS = {
 
 def gate_archive(generations: DataFrame, folder: Location, rules: GateRules = GateRules()) -> DataFrame:
     """Judge every archived reply on its own and write the records to one folder per route."""
-    return LogTable(folder, ROUTED, partition_by=["route"]).save(route(with_score(generations), rules), str(rules))
+    return LogTable(folder, ROUTED, partition_by=["route"]).save(route(with_score(generations), rules), "routing")
 
 
 def screen_topics(sources: list[Source], folder: Location) -> DataFrame:
     """Apply each topic's guard and write refused and passing messages apart, by topic. Returns the refused ones."""
-    checked, *others = [messages.check(source.read(), TOPIC_GUARDS[source.name]) for source in sources]
-    for other in others:
-        checked = checked.unionByName(other)
+    by_topic = [messages.check(source.read(), TOPIC_GUARDS[source.name]) for source in sources]
+    checked = reduce(DataFrame.unionByName, by_topic)
     table = LogTable(folder, f"{schemas.QUARANTINE}, refused boolean", partition_by=["refused", "topic"])
     return table.save(checked.withColumn("refused", F.col("reason").isNotNull()), "screening").where("refused")

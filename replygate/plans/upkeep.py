@@ -1,8 +1,9 @@
-"""Backfills and repairs of the answer store and the call metrics. Each is applied whole or not at all."""
+"""Imports, backfills and repairs of the tables. Each is applied whole or not at all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replygate import schemas
 from replygate.functions.times import utc_now
 from replygate.inference.model import answered
 from replygate.inference.policy import RetryPolicy
@@ -22,6 +23,19 @@ UNSTORABLE = "gen_id bigint, question_id string, answer_llm string, score double
 REFUSALS = "msg_offset bigint, question_id string, violation string, holder_offset bigint"
 
 
+def import_checked(rows: DataFrame, site: Deployment, table: str) -> None:
+    """Start a table from outside rows, unless they repeat a key or lack a required value.
+
+    Rows that have no created_at column are stamped with the current time.
+    """
+    if required := schemas.REQUIRED.get(table):
+        repeats = (F.count(required[0]) - F.count_distinct(required[0])).alias("duplicate_key")
+        nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in required]
+        if broken := {rule: count for rule, count in rows.agg(repeats, *nulls).first().asDict().items() if count}:
+            raise ValueError(f"The rows break the rules of {table}: {broken}")
+    site.import_table(table, rows if "created_at" in rows.columns else rows.withColumn("created_at", utc_now()))
+
+
 def backfill_quarantine(site: Deployment) -> LogTable:
     """Passing replies that could not be stored for lack of a question text."""
     return LogTable(site.job_folder("backfill") / "quarantine", UNSTORABLE)

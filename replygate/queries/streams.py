@@ -15,6 +15,7 @@ from replygate.queries.store import APPEND_RETRY_SCORES_SQL, merged_answers_sql
 from replygate.reports.traffic import verdict_trail
 from replygate.session import run_together
 from replygate.sources.dataset import Dataset
+from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch
 from replygate.streaming.call_monitors import ErrorRates, QuotaOutages
 from replygate.streaming.filters import DropRedelivered, SkipAnswered
@@ -186,9 +187,14 @@ STREAM_DROP_REDELIVERED_SQL = f"""
     QUALIFY trace_id IS NULL OR msg_offset = min(msg_offset) OVER (PARTITION BY trace_id, coalesce(retry_count, 0))"""
 
 
+def _arriving_replies(spark: SparkSession, data_dir: str, in_order: bool) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return spread(data.stream("generations", in_order), like=data.read("generations"))
+
+
 def stream_acceptance_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hourly acceptance rate and mean score."""
-    replies = Dataset(spark, data_dir).stream("generations", in_order=False)
+    replies = _arriving_replies(spark, data_dir, in_order=False)
     monitor = AcceptanceWindows(replies, scratch(spark, AcceptanceWindows.name))
     monitor.catch_up()
     return monitor.read()
@@ -203,7 +209,7 @@ STREAM_ACCEPTANCE_WINDOWS_SQL = f"""
 
 def stream_draw_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each draw is accepted, rejected or still open."""
-    monitor = DrawTracker(Dataset(spark, data_dir).stream("generations"), scratch(spark, DrawTracker.name))
+    monitor = DrawTracker(_arriving_replies(spark, data_dir, in_order=True), scratch(spark, DrawTracker.name))
     monitor.catch_up()
     return monitor.read()
 

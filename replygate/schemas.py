@@ -26,6 +26,13 @@ ANSWERS = "question_id string, question_text string, answer_llm string, quality_
 RETRY_SCORES = "question_id string, retry_count int, quality_score double, created_at timestamp_ntz"
 CALL_METRICS = "question_id string, llm_latency_ms bigint, llm_retries int, created_at timestamp_ntz"
 
+# The columns that may not be null in each table that has a key. The first is the key.
+REQUIRED = {
+    "corpus": ("id", "class_index"),
+    "answers": ("question_id", "question_text"),
+    "call_metrics": ("question_id", "llm_latency_ms", "llm_retries"),
+}
+
 MODEL_CALLS = (
     "call_id bigint, question_id string, trace_id string, retry_count int, model_name string, "
     "started_at timestamp_ntz, duration_ms bigint, error_message string, response_body string"

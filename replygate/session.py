@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One lap of the linked streams compiles more classes than the default 100, and the next lap needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -36,7 +36,7 @@ class Deployment:
         return getattr(self, name)
 
     def import_table(self, name: str, rows: DataFrame) -> None:
-        """Start an empty table from existing rows. Importing again does nothing."""
+        """Start an empty table from rows that are known to keep its rules. Importing again does nothing."""
         table = self.table(name)
         (table.log if isinstance(table, KeyedTable) else table).append(rows, "import", at_version=0)
 

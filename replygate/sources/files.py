@@ -58,18 +58,25 @@ class Location:
             return reader.getRowGroups().size()
 
     def rename(self, target: "Location") -> bool:
-        """Give this file or folder its final name. False, with nothing changed, if that name is taken."""
-        system, path = self.resolve()
-        context = self._hadoop("FileContext").getFileContext(system.getUri(), system.getConf())
-        no_overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
+        """Give this file or non-empty folder its final name. False, with nothing changed, if that name is taken."""
         try:
-            context.rename(system.makeQualified(path), system.makeQualified(target.resolve()[1]), no_overwrite)
-        except Py4JJavaError:
+            # On a mounted file system, Hadoop would answer a lost race by copying into the winner's folder.
+            if (mounted := self.mounted_path()) and mounted.is_dir():
+                mounted.rename(target.mounted_path())
+            else:
+                self._rename_in_hadoop(target)
+        except (OSError, Py4JJavaError):
             if not target.exists():
                 raise
             return False
         return True
 
+    def _rename_in_hadoop(self, target: "Location") -> None:
+        system, path = self.resolve()
+        context = self._hadoop("FileContext").getFileContext(system.getUri(), system.getConf())
+        no_overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
+        context.rename(system.makeQualified(path), system.makeQualified(target.resolve()[1]), no_overwrite)
+
     def read_json(self) -> dict:
         system, path = self.resolve()
         with closing(system.open(path)) as stream:

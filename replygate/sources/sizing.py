@@ -34,16 +34,16 @@ def fills_cluster(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out over the cores ahead of costly per-row work, if its files cannot be split that far.
 
-    An input that fills the cluster is never shuffled.
+    An input that fills the cluster is never shuffled. A stream is judged by the batch reading that it is ``like``.
     """
-    spark = rows.sparkSession
-    tasks = min(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // MIN_TASK_BYTES)
-    if tasks < 2 or fills_cluster(rows):
+    spark, source = rows.sparkSession, rows if like is None else like
+    tasks = min(spark.sparkContext.defaultParallelism, _estimated_bytes(source) // MIN_TASK_BYTES)
+    if tasks < 2 or fills_cluster(source):
         return rows
-    files = [Location(spark, unquote(uri)) for uri in rows.inputFiles()]
+    files = [Location(spark, unquote(uri)) for uri in source.inputFiles()]
     splits_well = len(files) >= tasks or sum(file.row_groups() for file in files) >= tasks
     return rows if splits_well else rows.repartition(tasks)
 

@@ -78,11 +78,11 @@ class DrawTracker(StatefulWriter):
 
     def rows(self) -> DataFrame:
         replies = self.generations.dropna(subset=["trace_id"]).withColumn("retry_count", retry_count())
-        needed = replies.select(*self._generation, "gen_id", "question_id", "answer_ref", "answer_llm")
-        return with_totals(needed, self._generation)
+        scored = with_score(replies).select(*self._generation, "gen_id", "question_id", "score")
+        return with_totals(replies, self._generation, scored)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        counted = with_score(first_sightings(batch, self._generation, "gen_id"))
+        counted = first_sightings(batch, self._generation, "gen_id")
         contributions = counted.groupBy("trace_id").agg(
             F.min_by("question_id", "gen_id").alias("question_id"),
             F.count("*").alias("replies"),

@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from replygate import schemas
-from replygate.plans.loading import file_ledger, load_deliveries
+from replygate.plans.loading import load_deliveries
 from replygate.queries import corpus as queries
 from replygate.sources import csv_files
 from replygate.sources.files import Location
@@ -95,11 +95,12 @@ def test_a_stopped_load_is_completed_and_no_file_loads_twice(site, folder, tmp_p
     assert site.corpus.read().count() == 0
 
     (inbox / "a.csv").write_text("h\n3,third,,\n")
-    load_deliveries(folder / "in", site.corpus)
-    load_deliveries(folder / "in", site.corpus)
-
-    expected = [(1, 1, "first", None, long_answer), (2, 2, "second", None, None), (3, 3, "third", None, None)]
-    assert_rows(site.corpus.read(), expected)
-    [refused] = records(file_ledger(site.corpus).read().dropna(subset=["problem"]))
+    [refused] = records(load_deliveries(folder / "in", site.corpus).dropna(subset=["problem"]))
     assert refused["file"].endswith("bad.csv")
     assert (refused["first_bad_record"], refused["problem"]) == (2, "class_index")
+    expected = [(1, 1, "first", None, long_answer), (2, 2, "second", None, None), (3, 3, "third", None, None)]
+    assert_rows(site.corpus.read(), expected)
+
+    (inbox / "c bad.csv").write_text("h\n4,corrected,,\n")
+    load_deliveries(folder / "in", site.corpus)
+    assert_rows(site.corpus.read(), [*expected, (4, 4, "corrected", None, None)])

@@ -68,6 +68,11 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert (row["ref_tokens"], row["lcs_length"]) == (20_000, 19_999)
 
 
+def test_the_token_alphabet_is_a_parameter(spark):
+    scored = scoring.with_score(frame(spark, PAIRS, [("año_2", "A O 2")]), characters="a-z0-9")
+    assert_rows(scored.select("score"), [(1.0,)])
+
+
 TEXTS = st.text("aAbΣσİß²Ⅷ_ケ𐐀 .'\t\0\x1c\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}🙂", max_size=25)
 
 

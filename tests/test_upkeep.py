@@ -7,7 +7,15 @@ from replygate.plans import upkeep
 from replygate.queries import sql, store
 from replygate.queries.inputs import new_site, recorded, table
 from tests.compare import assert_matches_sql, assert_rows, records, run_sql
-from tests.helpers import stored_rows
+from tests.helpers import frame, stored_rows
+
+
+def test_an_import_is_refused_whole_if_it_breaks_a_rule(spark, site):
+    columns = "question_id string, llm_latency_ms int, llm_retries int"
+    with pytest.raises(ValueError, match="'duplicate_key': 1, 'null_llm_retries': 2"):
+        upkeep.import_checked(frame(spark, columns, [("1", 5, 0), ("1", 5), ("2", 5)]), site, "call_metrics")
+    upkeep.import_checked(frame(spark, columns, [("3", 5, 0)]), site, "call_metrics")
+    assert_rows(site.call_metrics.read().selectExpr("question_id", "created_at IS NOT NULL"), [("3", True)])
 
 
 def test_backfilling_again_changes_nothing(spark, odd_dir):
