@@ -21,7 +21,7 @@ from replygate.session import build_session
 from replygate.sources import jdbc
 from replygate.sources.deployment import TABLE_NAMES, Deployment
 from replygate.sources.files import Location
-from replygate.sources.workspace import discard_scratch
+from replygate.sources.workspace import scratch_scope
 from replygate.streaming.gate import Gate
 from replygate.streaming.monitors import MONITORS, build_monitor
 from replygate.streaming.service import AnswerService, FeedbackLoop, Service
@@ -124,7 +124,8 @@ def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
 def dispatch_questions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Draw questions at random and publish the open ones as requests."""
     site = _site(spark, args)
-    draws = dispatch.dispatch(site.corpus.read(), site.answers.read(), site.topic(args.topic), args.seed, args.draws)
+    topic, folder = site.topic(args.topic), site.job_folder("dispatch")
+    draws = dispatch.dispatch(site.corpus.read(), site.answers.read(), topic, folder, args.seed, args.draws)
     return draws.groupBy("status").count()
 
 
@@ -132,7 +133,8 @@ def redrive_questions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish one fresh draw for each rejected question that is still unanswered."""
     site = _site(spark, args)
     rejections, pending = site.topic(schemas.REJECTED).read(), site.topic(schemas.PENDING)
-    return dispatch.redrive(rejections, site.corpus.read(), site.answers.keys(), pending, args.campaign)
+    folder = site.job_folder("redrive")
+    return dispatch.redrive(rejections, site.corpus.read(), site.answers.keys(), pending, folder, args.campaign)
 
 
 def resend_requests(spark: SparkSession, args: Namespace) -> None:
@@ -264,6 +266,5 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    with build_session(settings=dict(setting.split("=", 1) for setting in args.conf)) as spark:
+    with build_session(settings=dict(setting.split("=", 1) for setting in args.conf)) as spark, scratch_scope():
         run(spark, args)
-        discard_scratch(spark)

@@ -1,14 +1,18 @@
 """A free, deterministic client for trial runs. Its scores say nothing about any real model."""
 
+import re
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygate.functions.text import spaced_tokens
 from replygate.inference.client import Call, Completion, ModelClient
-from replygate.operators.gate import retry_count
 
 QUESTION_WORDS = 5
 
+# In Python, this matches the same runs of letters, numbers and underscores that scoring counts as tokens.
+_WORD = re.compile(r"\w+")
+
 
 class StandInClient(ModelClient):
     """Replies with part of the human answer and the start of the question.
@@ -17,21 +21,15 @@ class StandInClient(ModelClient):
     gives a mix of accepted, retried and rejected draws.
     """
 
-    columns = ("number", "tenths", "answer_words", "question_words")
+    columns = ("number", "retry_count", "question_text", "answer_ref")
 
     def prepare(self, requests: DataFrame, row_id: str) -> DataFrame:
-        number = F.coalesce(F.col("question_id").try_cast("bigint"), F.lit(0))
-        return requests.withColumns(
-            {
-                "number": number,
-                "tenths": F.pmod(number, 6) + retry_count(),
-                "answer_words": spaced_tokens("answer_ref"),
-                "question_words": spaced_tokens("question_text"),
-            }
-        )
+        return requests.withColumn("number", F.coalesce(F.col("question_id").try_cast("bigint"), F.lit(0)))
 
     def complete(self, call: Call) -> Completion:
-        number, tenths, answer, question = (call.request[name] for name in self.columns)
-        words = [word for at, word in enumerate(answer.split()) if (7 * at + number) % 10 < tenths]
-        words += question.split(maxsplit=QUESTION_WORDS)[:QUESTION_WORDS]
+        request, number = call.request, call.request["number"]
+        question, answer = ((request[name] or "").lower() for name in ("question_text", "answer_ref"))
+        tenths = number % 6 + (request["retry_count"] or 0)
+        words = [word for at, word in enumerate(_WORD.findall(answer)) if (7 * at + number) % 10 < tenths]
+        words += [word[0] for word in islice(_WORD.finditer(question), QUESTION_WORDS)]
         return Completion(" ".join(words[: call.max_tokens]), len(words) > call.max_tokens)

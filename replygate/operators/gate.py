@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from replygate import schemas
 
+# The reason that a rejection gives.
+LOW_QUALITY = "low_quality"
+
 ROUTE_TOPICS = {
     "scored": schemas.ACCEPTED,
     "pending": schemas.PENDING,
@@ -52,7 +55,7 @@ def route(scored: DataFrame, rules: GateRules = GateRules()) -> DataFrame:
     )
     fields = {
         "retry_count": retry_count() + (verdict == "retried").cast("int"),
-        "reason": F.when(verdict == "rejected", "low_quality"),
+        "reason": F.when(verdict == "rejected", LOW_QUALITY),
         "question_text": F.when(verdict != "rejected", F.col("question_text")),
         "answer_ref": F.when(verdict != "rejected", F.col("answer_ref")),
         "answer_llm": F.when(verdict == "accepted", F.col("answer_llm")),

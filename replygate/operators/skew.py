@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygate.session import shuffle_partitions
-from replygate.sources.sizing import fits_broadcast
+from replygate.sources.sizing import dwarfs, fits_broadcast
 from replygate.sources.workspace import materialize
 
 # At most this many keys are treated as hot, and each is split into at most this many parts.
@@ -36,10 +36,17 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str, costly: bool = False
 ) -> DataFrame:
-    """``salted_join``, unless the table is under the session's broadcast limit and nothing needs shuffling.
+    """The same join, moving as little data as the sizes of its two sides allow.
 
-    Rows that are ``costly`` to compute, such as a few fields parsed from long messages, are saved for its two passes.
+    A table under the session's broadcast limit needs no shuffle at all. When a few rows, such as a micro-batch, meet
+    a far larger table, the table is cut down to their keys as it is scanned. Rows that are ``costly`` to compute,
+    such as a few fields parsed from long messages, are saved before they are read more than once.
     """
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
-    return salted_join(materialize(rows, "lookup") if costly else rows, table, on, how, row_id)
+    if costly:
+        rows = materialize(rows, "lookup")
+    keys = rows.select(*on)
+    if fits_broadcast(keys) and dwarfs(table, keys):
+        table = table.join(keys, list(on), "left_semi")
+    return salted_join(rows, table, on, how, row_id)

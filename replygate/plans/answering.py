@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from replygate.functions.times import utc_now
 from replygate.inference.model import OUTCOME, Model, answered
 from replygate.operators import messages, questions
-from replygate.operators.gate import GateRules, retry_count, route
+from replygate.operators.gate import LOW_QUALITY, GateRules, retry_count
 from replygate.operators.scoring import with_score
 from replygate.operators.upserts import answer_changes, metric_changes, score_log_rows
 from replygate.plans.loading import load_deliveries
@@ -46,6 +46,11 @@ def opening_requests(pending: DataFrame) -> DataFrame:
     return requests.groupBy("trace_id").agg(first.alias("first")).select("trace_id", "first.*")
 
 
+def _requeued(attempts: DataFrame) -> DataFrame:
+    """The attempts that are to be made again, with the count of their next try."""
+    return attempts.where(F.col("outcome") == "retried").withColumn("retry_count", F.col("retry_count") + 1)
+
+
 def regenerate(draws: DataFrame, model: Model, folder: Location, rules: GateRules = GateRules()) -> DataFrame:
     """Generate, score and regenerate each draw until a reply passes or its retries are used up.
 
@@ -66,7 +71,7 @@ def regenerate(draws: DataFrame, model: Model, folder: Location, rules: GateRule
     for attempt_no in count(1):
         requests = requests.select("trace_id", *_DRAW_COLUMNS, F.lit(attempt_no).alias("attempt_no"))
         passes.append(model.generate_saved(requests, "trace_id", table, f"attempt-{attempt_no}", judge))
-        requests = passes[-1].where(F.col("outcome") == "retried").withColumn("retry_count", F.col("retry_count") + 1)
+        requests = _requeued(passes[-1])
         if requests.isEmpty():
             return reduce(DataFrame.unionByName, passes)
 
@@ -93,16 +98,14 @@ def answer_open_questions(site: Deployment, model: Model, run: str, rules: GateR
     draws = questions.as_first_requests(open_questions, f"run-{run}", "question_id")
     attempts = regenerate(draws, model, site.job_folder(f"answer-{run}"), rules)
 
-    replies = answered(attempts)
-    routed = route(replies, rules)
-    accepted, retried, rejected = (routed.where(F.col("route") == name) for name in ("scored", "retry", "rejected"))
+    accepted, rejected = (attempts.where(F.col("outcome") == outcome) for outcome in ("accepted", "rejected"))
     label = f"answer-{run}"
     run_together(
         site.spark,
         lambda: site.answers.upsert(answer_changes(accepted, "attempt_no", "ts"), label),
-        lambda: site.call_metrics.upsert(metric_changes(replies, "attempt_no", "ts"), label),
-        lambda: site.retry_scores.append(score_log_rows(retried, "ts"), label),
-        lambda: rejected_questions(site).append(rejected, label),
+        lambda: site.call_metrics.upsert(metric_changes(answered(attempts), "attempt_no", "ts"), label),
+        lambda: site.retry_scores.append(score_log_rows(_requeued(attempts), "ts"), label),
+        lambda: rejected_questions(site).append(rejected.withColumn("reason", F.lit(LOW_QUALITY)), label),
     )
     return attempts
 

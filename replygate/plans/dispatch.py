@@ -1,4 +1,8 @@
-"""Putting questions on the pending topic."""
+"""Putting questions on the pending topic.
+
+A job first appends its requests to a log of its own and then publishes the new part of that log. What has been sent
+is therefore known without reading the topic, however long that has grown.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,52 +10,93 @@ from pyspark.sql import functions as F
 from replygate import schemas
 from replygate.operators import messages, questions
 from replygate.operators.sampling import draw_with_replacement
-from replygate.sources.tables import unique_label
-from replygate.sources.topics import Topic
-from replygate.sources.workspace import materialize
+from replygate.sources.files import Location
+from replygate.sources.tables import LogTable, unique_label
+from replygate.sources.topics import OffsetSpan, Topic
 
+_REQUEST = (
+    "question_id string, question_text string, answer_ref string, attempt int, retry_count int, trace_id string, "
+    "ts timestamp_ntz"
+)
+DRAWS = f"draw_no bigint, status string, {_REQUEST}"
+REDRIVES = f"id bigint, rejections bigint, last_rejected_at timestamp_ntz, {_REQUEST}"
 
-def publish_new_requests(requests: DataFrame, topic: Topic, order: str) -> None:
-    """Publish the first requests whose trace_id the topic does not hold yet.
 
-    Asking the topic itself stays right after a partial write to Kafka, and when a series is continued.
-    """
-    published = messages.decode(topic.read()).select("trace_id").distinct()
-    fresh = requests.join(published, "trace_id", "left_anti")
-    topic.publish(messages.encode(fresh, schemas.PENDING, order, messages.FIRST_REQUEST), unique_label("requests"))
+def publish_requests(requests: DataFrame, topic: Topic, order: str, label: str, span: OffsetSpan | None = None) -> None:
+    """Publish the rows that have a trace_id as first requests, in the order of a unique integer column."""
+    sent = requests.dropna(subset=["trace_id"])
+    topic.publish(messages.encode(sent, schemas.PENDING, order, messages.FIRST_REQUEST), label, span)
 
 
-def dispatch(corpus: DataFrame, answers: DataFrame, topic: Topic, seed: int, draws: int | None = None) -> DataFrame:
-    """Draw questions at random, with replacement, and publish those that are neither blank nor answered.
+def _finish_stopped_runs(log: LogTable, topic: Topic, order: str) -> None:
+    """Publish what an earlier run logged but did not get out. Kafka may hold a part of it, so the topic is asked."""
+    for segment in log.segments():
+        requests = log.read_segments(segment)
+        if not topic.holds(segment.label) and not requests.isEmpty():
+            arrived = messages.decode(topic.read()).select("trace_id").distinct()
+            publish_requests(requests.join(arrived, "trace_id", "left_anti"), topic, order, segment.label)
 
-    Returns every draw with its ``status``: 'blank', 'answered' or 'sent'. By default there are as many draws as
-    questions. The same seed gives the same draws, and none of them is published twice.
-    """
+
+def _judged_draws(corpus: DataFrame, answers: DataFrame, seed: int, draws: int) -> DataFrame:
+    """Each draw with its ``status``. Only the draws that are to be sent get the fields of a request."""
     drawn = draw_with_replacement(questions.prepare(corpus), "question_id", seed, draws)
     status = F.when(questions.is_blank(), "blank").when(F.col("answered"), "answered").otherwise("sent")
     requests = questions.as_first_requests(questions.with_answered_flag(drawn, answers), f"draw-{seed}", "draw_no")
-    request_fields = ("attempt", "retry_count", "trace_id", "ts")
-    envelope = [F.when(status == "sent", F.col(name)).alias(name) for name in request_fields]
-    log = materialize(
-        requests.select("draw_no", "question_id", "question_text", "answer_ref", status.alias("status"), *envelope),
-        "draws",
-    )
-    publish_new_requests(log.where(F.col("status") == "sent"), topic, "draw_no")
-    return log.drop("ts")
+    envelope = {name: F.when(status == "sent", F.col(name)) for name in ("attempt", "retry_count", "trace_id", "ts")}
+    return requests.withColumns({"status": status, **envelope})
+
+
+def dispatch(
+    corpus: DataFrame, answers: DataFrame, topic: Topic, folder: Location, seed: int, draws: int | None = None
+) -> DataFrame:
+    """Draw questions at random, with replacement, and publish those that are neither blank nor answered.
+
+    Returns every draw with its ``status``: 'blank', 'answered' or 'sent'. By default there are as many draws as
+    questions. A seed names a series of draws, which is logged in the folder: running again publishes none of them
+    twice, and asking for more continues the series.
+    """
+    log = LogTable(folder / topic.name / f"seed-{seed}", DRAWS)
+    _finish_stopped_runs(log, topic, "draw_no")
+
+    earlier = log.segments()
+    first = earlier[-1].facts["last_draw"] + 1 if earlier else 1
+    last = corpus.count() if draws is None else draws
+    if first <= last and not corpus.isEmpty():
+        new_draws = _judged_draws(corpus, answers, seed, last).where(F.col("draw_no") >= first)
+        segment = log.append(new_draws, unique_label("draws"), at_version=len(earlier), last_draw=last)
+        publish_requests(log.read_segments(segment), topic, "draw_no", segment.label, (first, last))
+
+    columns = ["draw_no", "question_id", "question_text", "answer_ref", "status", "attempt", "retry_count", "trace_id"]
+    return log.read().where(F.col("draw_no") <= last).select(columns)
 
 
 def redrive(
-    rejections: DataFrame, corpus: DataFrame, answers: DataFrame, topic: Topic, campaign: str = "first"
+    rejections: DataFrame,
+    corpus: DataFrame,
+    answers: DataFrame,
+    topic: Topic,
+    folder: Location,
+    campaign: str = "first",
 ) -> DataFrame:
-    """Give each rejected question that still has no answer one fresh draw per campaign, and return those draws."""
+    """Give each rejected question that still has no answer one fresh draw per campaign.
+
+    Returns the campaign's draws, each with how often and when its question was last rejected. Running the campaign
+    again adds only the questions that have been rejected since.
+    """
+    log = LogTable(folder / topic.name / f"campaign-{campaign}", REDRIVES)
+    _finish_stopped_runs(log, topic, "id")
+
+    version = log.version()
     history = (
         messages.decode(rejections)
         .groupBy("question_id")
         .agg(F.count("*").alias("rejections"), F.max("sent_at").alias("last_rejected_at"))
+        .join(log.read(), "question_id", "left_anti")
     )
     stuck = questions.unanswered(corpus, answers).join(history, "question_id")
-    requests = materialize(questions.as_first_requests(stuck, f"redrive-{campaign}", "question_id"), "redrive")
-    publish_new_requests(requests, topic, "id")
-    return requests.select(
+    requests = questions.as_first_requests(stuck, f"redrive-{campaign}", "question_id")
+    segment = log.append(requests, unique_label("redrive"), at_version=version)
+    publish_requests(log.read_segments(segment), topic, "id", segment.label)
+    return log.read().select(
         "question_id", "question_text", "answer_ref", "rejections", "last_rejected_at", "retry_count", "trace_id"
     )

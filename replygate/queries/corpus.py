@@ -113,15 +113,16 @@ def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same draws with what became of each; those marked 'sent' are published as requests."""
-    topic = new_site(spark, data_dir).topic(schemas.PENDING)
-    return dispatch.dispatch(table(spark, data_dir, "corpus"), table(spark, data_dir, "answers"), topic, SEED)
+    site = new_site(spark, data_dir)
+    corpus, answers = table(spark, data_dir, "corpus"), table(spark, data_dir, "answers")
+    return dispatch.dispatch(corpus, answers, site.topic(schemas.PENDING), site.job_folder("dispatch"), SEED)
 
 
 def redrive_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fresh, published draw for each rejected question that still lacks an answer."""
-    topic = new_site(spark, data_dir).topic(schemas.PENDING)
+    site, rejections = new_site(spark, data_dir), recorded(spark, data_dir, schemas.REJECTED)
     corpus, answers = table(spark, data_dir, "corpus"), table(spark, data_dir, "answers")
-    return dispatch.redrive(recorded(spark, data_dir, schemas.REJECTED), corpus, answers, topic)
+    return dispatch.redrive(rejections, corpus, answers, site.topic(schemas.PENDING), site.job_folder("redrive"))
 
 
 def similar_question_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from replygate import schemas
 from replygate.operators import messages, questions
 from replygate.operators.gate import ROUTE_TOPICS, route
-from replygate.plans.dispatch import publish_new_requests
+from replygate.plans.dispatch import publish_requests
 from replygate.plans.sorting import screen_topics
 from replygate.queries import sql
 from replygate.queries.inputs import SEED, new_site, published, recorded, scored_generations, table
@@ -106,7 +106,8 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open question published as a first request, as a consumer then reads it."""
     topic = new_site(spark, data_dir).topic(schemas.PENDING)
     open_questions = questions.unanswered(table(spark, data_dir, "corpus"), table(spark, data_dir, "answers"))
-    publish_new_requests(questions.as_first_requests(open_questions, f"corpus-{SEED}", "question_id"), topic, "id")
+    requests = questions.as_first_requests(open_questions, f"corpus-{SEED}", "question_id")
+    publish_requests(requests, topic, "id", "open-questions")
     return messages.decode(topic.read()).select("topic", "question_id", "question_text", "answer_ref", "retry_count")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,8 +30,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions as concurrent Spark jobs and return their results in order.
 
-    The jobs inherit the caller's job group, so stopping a stream cancels them too.
+    The jobs inherit the caller's scratch scope and job group, so stopping a stream cancels them too.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -43,7 +43,7 @@ class Deployment:
     def topic(self, name: str) -> Topic:
         if name not in self._topics:
             if self.kafka_servers:
-                topic = KafkaTopic(self.spark, name, self.kafka_servers, self.kafka_options)
+                topic = KafkaTopic(name, self.home / "receipts" / name, self.kafka_servers, self.kafka_options)
             else:
                 topic = FolderTopic(name, self.home / "topics" / name)
             self._topics.setdefault(name, topic)

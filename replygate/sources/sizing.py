@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from replygate.sources.files import Location
-from replygate.sources.workspace import materialized
+from replygate.sources.workspace import materialize, scratch_scope
 
 # Below this size per task, starting a task costs more than it saves.
 MIN_TASK_BYTES = 128 * 1024
@@ -28,6 +28,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def dwarfs(large: DataFrame, small: DataFrame, times: int = 4) -> bool:
+    """Whether one input is several times the size of another."""
+    return _estimated_bytes(large) >= times * _estimated_bytes(small)
+
+
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether there is a full input split for every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -64,8 +69,8 @@ def reusable(rows: DataFrame, large: bool = False) -> Iterator[DataFrame]:
     stream's first backlog can be, they go to the shared folder instead of the executors' memory and disks.
     """
     if large:
-        with materialized(rows) as saved:
-            yield saved
+        with scratch_scope():
+            yield materialize(rows, "batch")
         return
     try:
         yield rows.persist()

@@ -5,9 +5,9 @@ topic, and a question_id for Kafka's message key; their msg_offset only has to p
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygate import schemas
@@ -17,6 +17,9 @@ from replygate.sources.tables import ConcurrentWrite, LogTable
 
 BATCH_BYTES_PER_CORE = 1 << 30
 
+# A lower and an upper bound on the offsets of some messages.
+OffsetSpan = tuple[int, int]
+
 
 def stream_parquet(table: Location, schema: str, in_order: bool = True) -> DataFrame:
     """Stream a Parquet file, or the files that appear anywhere below a folder.
@@ -58,12 +61,12 @@ class Topic(Source):
     """Messages that can be read and added to."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, label: str, span: Sequence[int] | None = None) -> None:
-        """Append the messages in msg_offset order. Bounds on their offsets, as ``span``, save a pass over them."""
+    def publish(self, messages: DataFrame, label: str, span: OffsetSpan | None = None) -> None:
+        """Append the messages in msg_offset order, unless the topic holds the label. ``span`` saves a pass."""
 
+    @abstractmethod
     def holds(self, label: str) -> bool:
-        """Whether the label is known to have been published."""
-        return False
+        """Whether everything under the label has been published."""
 
 
 class RecordedTopic(Source):
@@ -103,7 +106,7 @@ class FolderTopic(Topic):
     def holds(self, label: str) -> bool:
         return self.log.find(label) is not None
 
-    def publish(self, messages: DataFrame, label: str, span: Sequence[int] | None = None) -> None:
+    def publish(self, messages: DataFrame, label: str, span: OffsetSpan | None = None) -> None:
         """Offsets keep their order and gaps and are only shifted past the topic's end, which needs no shuffle."""
         if self.holds(label):
             return
@@ -120,17 +123,20 @@ class FolderTopic(Topic):
 
 
 class KafkaTopic(Topic):
-    """A Kafka topic; needs the ``spark-sql-kafka`` package. Delivery is at least once.
+    """A Kafka topic; needs the ``spark-sql-kafka`` package.
 
     Messages are keyed by question, so each question's messages keep their order across any number of partitions.
+    Delivery is at least once: each finished write leaves a receipt in a shared folder and is never repeated, but one
+    that was cut short is sent again whole.
     """
 
     # msg_offset is the Kafka offset times this, plus the partition: unique, and rising within a partition.
     MAX_PARTITIONS = 1 << 14
 
-    def __init__(self, spark: SparkSession, name: str, servers: str, options: Mapping[str, str] | None = None):
-        self.spark = spark
+    def __init__(self, name: str, receipts: Location, servers: str, options: Mapping[str, str] | None = None):
+        self.spark = receipts.spark
         self.name = name
+        self.receipts = receipts
         self.options = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", **(options or {})}
 
     @classmethod
@@ -168,5 +174,10 @@ class KafkaTopic(Topic):
     def tail(self, subscription: Location) -> DataFrame:
         return self._load(self.spark.readStream, "latest")
 
-    def publish(self, messages: DataFrame, label: str, span: Sequence[int] | None = None) -> None:
-        self.to_records(messages).write.format("kafka").options(**self.options, topic=self.name).save()
+    def holds(self, label: str) -> bool:
+        return (self.receipts / f"{label}.json").exists()
+
+    def publish(self, messages: DataFrame, label: str, span: OffsetSpan | None = None) -> None:
+        if not self.holds(label):
+            self.to_records(messages).write.format("kafka").options(**self.options, topic=self.name).save(mode="append")
+            (self.receipts / f"{label}.json").settle_json({})

@@ -5,13 +5,15 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from replygate.sources.files import Location
 
-_PROCESS_FOLDER = f"replygate-{uuid.uuid4().hex}"
 _choosing_folder = threading.Lock()
+# The folders that the innermost scratch_scope has made so far.
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -27,18 +29,27 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch(spark: SparkSession, purpose: str) -> Location:
-    """A new, unused location inside this process's part of the shared folder."""
-    return shared_folder(spark) / _PROCESS_FOLDER / f"{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new, unused location inside the shared folder."""
+    folder = shared_folder(spark) / "replygate" / f"{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
 
 
-def _saved(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block itself makes, and nothing else, when it ends.
 
-def _remove_own(folder: Location) -> None:
-    system, path = folder.resolve()
-    system.delete(path, True)
+    Results that were built inside the block may read from those folders, so write or collect them there too.
+    """
+    made: list[Location] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            system, path = folder.resolve()
+            system.delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -46,19 +57,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike an RDD checkpoint, a Parquet table lets later steps prune columns and tells the planner its true size.
     """
-    return _saved(rows, scratch(rows.sparkSession, purpose))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """The same for the length of a block, after which the copy made for it is removed."""
-    copy = scratch(rows.sparkSession, "batch")
-    try:
-        yield _saved(rows, copy)
-    finally:
-        _remove_own(copy)
-
-
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this process made for its intermediate results, and nothing else."""
-    _remove_own(shared_folder(spark) / _PROCESS_FOLDER)
+    folder = scratch(rows.sparkSession, purpose)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -8,7 +8,7 @@ from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.sizing import fills_cluster, reusable
 from replygate.sources.tables import KeyedTable
-from replygate.sources.topics import Source, Topic
+from replygate.sources.topics import OffsetSpan, Source, Topic
 from replygate.streaming.job import Consumer, StatefulWriter
 from replygate.streaming.sightings import first_sightings, with_totals
 
@@ -20,15 +20,16 @@ class SkipAnswered(Consumer):
 
     name = "skip-answered"
     guard = staticmethod(messages.request_guard)
+    columns = _FORWARDED
 
     def __init__(self, source: Source, answers: KeyedTable, target: Topic, folder: Location):
         super().__init__(source, folder)
         self.answers = answers
         self.target = target
 
-    def handle(self, valid: DataFrame, label: str) -> None:
-        unanswered = lookup(valid.select(*_FORWARDED), self.answers.keys(), ["question_id"], "left_anti", "msg_offset")
-        self.target.publish(unanswered, label)
+    def handle(self, valid: DataFrame, label: str, span: OffsetSpan) -> None:
+        unanswered = lookup(valid, self.answers.keys(), ["question_id"], "left_anti", "msg_offset")
+        self.target.publish(unanswered, label, span)
 
 
 class DropRedelivered(StatefulWriter):

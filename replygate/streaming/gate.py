@@ -11,7 +11,7 @@ from replygate.operators.gate import ROUTE_TOPICS, GateRules, route
 from replygate.operators.scoring import with_score
 from replygate.session import run_together
 from replygate.sources.deployment import Deployment
-from replygate.sources.topics import Source
+from replygate.sources.topics import OffsetSpan, Source
 from replygate.streaming.job import Consumer
 
 
@@ -32,6 +32,7 @@ class Gate(Consumer):
 
     name = "quality-gate"
     guard = staticmethod(messages.reply_guard)
+    columns = ("msg_offset", "origin_offset", *messages.MESSAGE_KEYS[schemas.PENDING], "answer_llm", "score")
 
     def __init__(self, site: Deployment, rules: GateRules = GateRules(), source: Source | None = None):
         super().__init__(source or site.topic(schemas.GENERATED), site.job_folder(self.name))
@@ -41,5 +42,5 @@ class Gate(Consumer):
     def enrich(self, checked: DataFrame) -> DataFrame:
         return with_score(checked.fillna("", ["question_text", "answer_ref", "answer_llm"]))
 
-    def handle(self, valid: DataFrame, label: str) -> None:
+    def handle(self, valid: DataFrame, label: str, span: OffsetSpan) -> None:
         publish_routes(route(valid, self.rules), self.site, "msg_offset", label)

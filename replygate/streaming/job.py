@@ -16,7 +16,8 @@ from replygate.session import run_together
 from replygate.sources.files import Location
 from replygate.sources.sizing import fills_cluster, reusable, right_sized
 from replygate.sources.tables import KeyedTable, LogTable
-from replygate.sources.topics import Source, Topic
+from replygate.sources.topics import OffsetSpan, Source, Topic
+from replygate.sources.workspace import scratch_scope
 
 # Late rows count however late they are, so state is never expired and has to live on disk, not in the heap.
 STATE_SETTINGS = {
@@ -71,7 +72,7 @@ class BatchWriter(StreamJob):
     """A stream that writes each micro-batch to tables and topics.
 
     A batch that is cut short runs again with the same rows and the same label, and so completes exactly the writes
-    that it had not committed.
+    that it had not committed. Its intermediate results are removed as soon as it is written.
     """
 
     batches_written = 0
@@ -90,7 +91,8 @@ class BatchWriter(StreamJob):
         return (self.folder / "checkpoint" / "metadata").read_json()["id"]
 
     def _on_batch(self, batch: DataFrame, label: str) -> None:
-        self.write_batch(batch, label)
+        with scratch_scope():
+            self.write_batch(batch, label)
         self.batches_written += 1
 
     def writer(self) -> DataStreamWriter:
@@ -123,6 +125,9 @@ class Consumer(BatchWriter):
     """
 
     guard: messages.Guard
+    # The columns that ``handle`` gets. No other field is decoded or kept in memory.
+    columns: tuple[str, ...]
+    # Whether a message must never be handled in an earlier batch than one that came before it.
     in_order = True
 
     def __init__(self, source: Source, folder: Location, from_start: bool = True):
@@ -136,8 +141,8 @@ class Consumer(BatchWriter):
         return checked
 
     @abstractmethod
-    def handle(self, valid: DataFrame, label: str) -> int | None:
-        """Act on a batch's decoded, valid messages. May return how many of them failed."""
+    def handle(self, valid: DataFrame, label: str, span: OffsetSpan) -> int | None:
+        """Act on a batch's valid messages, whose offsets lie within ``span``. May return how many of them failed."""
 
     def rows(self) -> DataFrame:
         subscription = self.folder / "subscription.json"
@@ -145,14 +150,17 @@ class Consumer(BatchWriter):
         return stream.withColumn("origin_offset", F.coalesce("origin_offset", "msg_offset"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        decoded = self.enrich(messages.check(right_sized(batch), self.guard))
-        with reusable(decoded, fills_cluster(batch)) as checked:
-            total, invalid = checked.agg(F.count("*"), F.count("reason")).first()
-            refused = F.col("reason").isNotNull()
+        checked = self.enrich(messages.check(right_sized(batch), self.guard))
+        refusal = F.when(F.col("reason").isNotNull(), F.struct(*self.quarantine.schema.names)).alias("refusal")
+        with reusable(checked.select(*self.columns, refusal), fills_cluster(batch)) as kept:
+            summary = kept.agg(F.count("*"), F.count("refusal"), F.min("msg_offset"), F.max("msg_offset"))
+            total, invalid, lowest, highest = summary.first()
+            valid = kept.where(F.col("refusal").isNull()).drop("refusal")
+            refused = kept.where(F.col("refusal").isNotNull()).select("refusal.*")
             failed, _ = run_together(
                 self.spark,
-                lambda: self.handle(checked.where(~refused).drop("reason"), label) if invalid < total else None,
-                lambda: self.quarantine.append(checked.where(refused), label) if invalid else None,
+                lambda: self.handle(valid, label, (lowest, highest)) if invalid < total else None,
+                lambda: self.quarantine.append(refused, label) if invalid else None,
             )
         counts = {"messages": total, "failed": failed or 0, "invalid": invalid}
         (self.folder / "tally" / f"{label}.json").settle_json(counts)

@@ -3,10 +3,12 @@ import math
 import time
 import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from replygate import schemas
+from replygate.operators import messages
 from replygate.operators.sampling import draw_with_replacement, in_random_order
 from replygate.plans.dispatch import dispatch, redrive
 from replygate.queries import corpus as queries
@@ -79,16 +81,33 @@ def test_only_open_questions_are_sent(spark, odd_dir):
     assert_own_uuids([draw for draw in draws if draw["status"] == "sent"])
 
 
-def test_repeating_or_continuing_a_series_publishes_no_draw_twice(spark, odd_dir, site):
+def test_repeating_or_continuing_a_series_publishes_no_draw_twice(spark, odd_dir, site, folder, monkeypatch):
+    corpus, answers = table(spark, odd_dir, "corpus"), table(spark, odd_dir, "answers")
     topic, started = site.topic(schemas.PENDING), time.time()
-    for count in (30, 30, 70):
-        log = dispatch(table(spark, odd_dir, "corpus"), table(spark, odd_dir, "answers"), topic, seed=9, draws=count)
+    with monkeypatch.context() as patch:
+        patch.setattr(topic, "read", lambda: pytest.fail("An unbroken run has no need to scan the topic."))
+        for count in (30, 30, 70):
+            log = dispatch(corpus, answers, topic, folder / "draws", seed=9, draws=count)
 
     published = [json.loads(row["payload"]) for row in records(topic.read().orderBy("msg_offset"))]
     assert all(started <= message.pop("ts") <= time.time() for message in published)
     assert published == records(log.where("status = 'sent'").orderBy("draw_no").drop("draw_no", "status"))
 
 
+def test_a_dispatch_that_stopped_halfway_through_publishing_sends_only_the_rest(spark, odd_dir, site, folder):
+    corpus, answers = table(spark, odd_dir, "corpus"), table(spark, odd_dir, "answers")
+    topic = site.topic(schemas.PENDING)
+
+    def publish_half(requests, *_):
+        topic.publish(requests.where("msg_offset <= 20"), "first half")
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        dispatch(corpus, answers, SimpleNamespace(name=topic.name, publish=publish_half), folder / "draws", seed=9)
+    sent = dispatch(corpus, answers, topic, folder / "draws", seed=9).where("status = 'sent'")
+    assert_rows(messages.decode(topic.read()).select("trace_id"), sent.select("trace_id"))
+
+
 def test_every_askable_question_gets_its_own_first_request(spark, odd_dir):
     requests = records(queries.request_envelope(spark, odd_dir))
     assert {row["question_id"] for row in requests} == {key for key, (text, _) in corpus_texts(odd_dir).items() if text}
@@ -115,5 +134,5 @@ def test_rejected_questions_are_redriven_once_per_campaign(spark, odd_dir, site)
     inputs += [table(spark, odd_dir, "corpus"), table(spark, odd_dir, "answers")]
     topic = site.topic(schemas.PENDING)
     for campaign, campaigns in (("spring", 1), ("spring", 1), ("autumn", 2)):
-        redrive(*inputs, topic, campaign)
+        redrive(*inputs, topic, site.job_folder("redrive"), campaign)
         assert topic.read().count() == campaigns * len(expected) > 0

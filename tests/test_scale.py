@@ -44,6 +44,16 @@ def test_a_lookup_equals_the_plain_join_and_spreads_hot_keys(spark, how):
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_cuts_a_large_table_down_before_it_is_shuffled(spark, how):
+    batch = spark.range(30).selectExpr("id", "nullif(id % 7, 0) AS key")
+    known = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        found = lookup(batch, known, ["key"], how, "id")
+        assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(found))
+        assert_rows(found, batch.join(known, "key", how))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_running_aggregates_equal_plain_windows(spark):
     pick = Random(8).choice

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from replygate import schemas
 from replygate.session import run_together
 from replygate.sources import jdbc, workspace
+from replygate.sources.files import Location
 from replygate.sources.tables import ConcurrentWrite, KeyedTable, LogTable, oldest
 from replygate.sources.topics import FolderTopic, KafkaTopic
 from tests.compare import assert_rows, tuples
@@ -109,6 +110,16 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_what_it_made_on_any_thread_and_nothing_else(spark):
+    save = partial(workspace.materialize, spark.range(3), "numbers")
+    outside = save()
+    with workspace.scratch_scope():
+        files = [Location(spark, rows.inputFiles()[0]) for rows in (save(), *run_together(spark, save))]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -94,6 +94,16 @@ def test_a_worker_that_dies_before_publishing_does_not_call_again(spark, site, t
     assert (client.calls(), site.topic(schemas.GENERATED).read().count()) == (5, 5)
 
 
+def test_a_stop_lets_the_batch_in_hand_finish(spark, site, tmp_path):
+    client = CountedStandIn(tmp_path / "calls")
+    requests = [{"question_id": str(number), "question_text": "why"} for number in range(1, 6)]
+    site.topic(schemas.PENDING).publish(message_frame(spark, schemas.PENDING, requests), "requests")
+    with Service([Worker(site, Model(client))]).running(processingTime="100 milliseconds") as [stream]:
+        while not client.calls():
+            assert not stream.awaitTermination(0.01)
+    assert (client.calls(), site.topic(schemas.GENERATED).read().count()) == (5, 5)
+
+
 def test_failed_requests_are_resent_once(spark, site):
     pending = site.topic(schemas.PENDING)
     pending.publish(message_frame(spark, schemas.PENDING, [{"question_id": "5", "question_text": "why"}]), "request")
