@@ -7,6 +7,8 @@ variant, and a field counts only if its JSON type is the expected one; otherwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replygate.functions.evaluation import once
+
 DOCUMENT = "_document"
 
 
@@ -16,8 +18,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     # place proves that nothing followed.
     framed = rows.withColumn(DOCUMENT, F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"))
     whole_object = rf"try_variant_get({DOCUMENT}, '$[1]', 'bigint') = xxhash64({text}) AND {text} RLIKE '^\\s*[{{]'"
-    # Filters are not pushed below a generator, so they cannot each parse the text again.
-    return framed.withColumn(DOCUMENT, F.expr(f"explode(array(if({whole_object}, {DOCUMENT}, NULL)))"))
+    return framed.withColumn(DOCUMENT, once(F.when(F.expr(whole_object), F.col(DOCUMENT))))
 
 
 def _value(path: str, sql_type: str) -> str:

@@ -30,9 +30,9 @@ def tokens(text: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{characters}]+"), 0)
 
 
-def spaced_tokens(text: Column | str) -> Column:
-    """The same tokens in one string, with one or more spaces between them: cheaper to pass on than an array."""
-    return F.regexp_replace(F.lower(or_empty(text)), f"[^ {TOKEN_CHARACTERS}]+", " ")
+def has_tokens(text: Column | str) -> Column:
+    """Whether a text has any token. The search stops at the first."""
+    return or_empty(text).rlike(f"[{TOKEN_CHARACTERS}]")
 
 
 class TokenBatch(NamedTuple):

@@ -4,6 +4,8 @@
 into a daylight-saving gap. Intervals from the epoch do not.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,5 +42,10 @@ def floor_time(time: Column | str, step_micros: int) -> Column:
     return from_epoch_micros(micros - F.pmod(micros, F.lit(step_micros)))
 
 
+def utc_time(time: datetime) -> Column:
+    """A literal for a time in UTC. ``F.lit`` would read it in the zone of the machine."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def utc_now() -> Column:
     return from_epoch_micros(F.unix_micros(F.current_timestamp()))

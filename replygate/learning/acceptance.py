@@ -87,9 +87,10 @@ class AcceptanceModel:
         return cls(PipelineModel.load((folder / "regression").path), records)
 
     def with_probability(self, requests: DataFrame, corpus: DataFrame, row_id: str) -> DataFrame:
-        """Add ``probability`` to rows with question_id, answer_ref, model_name and retry_count."""
+        """Add ``probability`` to rows with question_id, model_name, retry_count, and answer_ref or its ref_tokens."""
         known = corpus.select(question_id(), "class_index").join(self.records, "question_id", "full")
-        sized = requests.withColumn("ref_tokens", F.size(tokens("answer_ref")))
+        size = F.col("ref_tokens") if "ref_tokens" in requests.columns else F.size(tokens("answer_ref"))
+        sized = requests.withColumn("ref_tokens", size)
         described = lookup(sized, known, ["question_id"], "left", row_id).select(*requests.columns, *_features())
         chance = vector_to_array(F.col("probability"))[1].alias("probability")
         return self.regression.transform(described).select(*requests.columns, chance)

@@ -1,113 +1,42 @@
 """Scoring replies by meaning, to catch right answers that ROUGE-L fails for their wording.
 
-Any sentence encoder can be plugged in. Without one, ``learn_encoder`` derives an encoder from the texts at hand by
-latent semantic analysis (Deerwester et al., 1990), which places words that occur in the same contexts close together.
+Any sentence encoder can be plugged in. ``sentence_model`` runs a pretrained one, and ``word_vectors`` learns one from
+the texts at hand.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygate.functions.text import or_empty, tokens
+from replygate.functions.text import or_empty
 from replygate.operators.gate import GateRules
-from replygate.sources.workspace import materialize
 
-# The most widespread words get a vector, so the learned matrix takes at most 8 MiB for any amount of text.
-VOCABULARY = 1 << 15
-DIMENSIONS = 64
-_BLOCKS = 256
-
-
-@dataclass(frozen=True)
-class Encoder:
-    """``open`` runs once per task and returns a function from an Arrow batch to one vector per text.
-
-    ``prepare`` is a Spark step ahead of it; by default the encoder gets the texts themselves.
-    """
-
-    open: Callable[[], Callable[[pa.Array], np.ndarray]]
-    prepare: Callable[[str], Column] = or_empty
-
-
-def _word_hashes(text: Column | str) -> Column:
-    return F.array_distinct(F.transform(tokens(text), lambda token: F.xxhash64(token)))
-
-
-def _known_words(vocabulary: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
-    """For each text, the places of its word hashes in the vocabulary."""
-    places = pc.index_in(texts.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return [text[text >= 0] for text in np.split(places, np.cumsum(pc.list_value_length(texts))[:-1])]
-
-
-def _summed_words(lexicon: Broadcast, texts: pa.Array) -> np.ndarray:
-    vocabulary, vectors = lexicon.value
-    return np.array([vectors[words].sum(axis=0) for words in _known_words(vocabulary, texts)])
-
-
-def _context_sums(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, the sum of the vectors of this task's texts that hold it, in blocks of words."""
-    vocabulary, vectors = lexicon.value
-    sums = np.zeros(vectors.shape)
-    for batch in batches:
-        for words in _known_words(vocabulary, batch["words"]):
-            sums[words] += vectors[words].sum(axis=0) / max(len(words), 1)
-    blocks = [block.tobytes() for block in np.array_split(sums, _BLOCKS)]
-    yield pa.record_batch({"block": np.arange(_BLOCKS), "sums": blocks})
-
-
-def _add_blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for part in parts:
-        total = sum(map(np.frombuffer, part["sums"].to_pylist()), total)
-    yield pa.record_batch({"block": part["block"][:1], "sums": [total.tobytes()]})
-
-
-def learn_encoder(texts: DataFrame, column: str, passes: int = 2, seed: int = 0) -> Encoder:
-    """Learn word vectors from the texts' TF-IDF matrix by randomized subspace iteration (Halko et al., 2011).
-
-    Each pass is one scan. A text's vector is the sum of its words' vectors.
-    """
-    documents = materialize(texts.select(_word_hashes(column).alias("words")), "words")
-    frequencies = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    known = frequencies.orderBy(F.desc("count"), "word").limit(VOCABULARY).toArrow().sort_by("word")
-    rarity = np.log((documents.count() + 1) / known["count"].to_numpy())[:, None]
-
-    def lexicon(basis: np.ndarray) -> Broadcast:
-        return texts.sparkSession.sparkContext.broadcast((known["word"].to_numpy(), np.float32(rarity * basis)))
-
-    # Each task sends a whole matrix of sums, so there is one task per core and not one per split.
-    documents = documents.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    basis = np.random.default_rng(seed).standard_normal((len(known), min(len(known), DIMENSIONS)))
-    for _ in range(passes if len(known) else 0):
-        parts = documents.mapInArrow(partial(_context_sums, lexicon(basis)), "block long, sums binary")
-        blocks = parts.groupBy("block").applyInArrow(_add_blocks, parts.schema).toArrow().sort_by("block")
-        basis, _ = np.linalg.qr(rarity * np.frombuffer(b"".join(blocks["sums"].to_pylist())).reshape(basis.shape))
-    learned = lexicon(basis)
-    return Encoder(lambda: partial(_summed_words, learned), _word_hashes)
+# From an Arrow array of texts to a matrix with one vector per text.
+Encode = Callable[[pa.Array], np.ndarray]
+# Runs once in each task, to load what the encoding needs.
+Encoder = Callable[[], Encode]
 
 
 def with_semantic_score(
     pairs: DataFrame, encoder: Encoder, human: str = "answer_ref", reply: str = "answer_llm"
 ) -> DataFrame:
     """Add ``semantic_score``: the cosine of the two texts' vectors, or 0 if either is a zero vector."""
-    open_encoder = encoder.open
 
-    def cosines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encode = open_encoder()
+    @F.arrow_udf("double")
+    def cosine(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encode = encoder()
         for batch in batches:
-            left, right = (np.asarray(encode(texts), np.float64) for texts in batch)
+            # A draw's replies share their human answer, so equal texts are encoded once.
+            texts = pa.concat_arrays(batch).dictionary_encode()
+            vectors = np.asarray(encode(texts.dictionary), np.float64)
+            left, right = np.split(vectors[texts.indices.to_numpy()], 2)
             lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
             yield pa.array(np.clip((left * right).sum(axis=1) / np.where(lengths > 0, lengths, 1), -1, 1))
 
-    cosine = F.arrow_udf(cosines, "double")
-    return pairs.withColumn("semantic_score", cosine(encoder.prepare(human), encoder.prepare(reply)))
+    return pairs.withColumn("semantic_score", cosine(or_empty(human), or_empty(reply)))
 
 
 def second_opinions(

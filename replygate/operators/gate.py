@@ -30,6 +30,12 @@ class GateRules:
     threshold: float = 0.5
     retry_limit: int = 3
 
+    def __post_init__(self):
+        if not 0 <= self.threshold <= 1:
+            raise ValueError(f"The threshold is a score between 0 and 1, not {self.threshold}.")
+        if self.retry_limit < 0:
+            raise ValueError(f"The retry limit must be 0 or more, not {self.retry_limit}.")
+
     def passes(self, score: Column | str = "score") -> Column:
         """Whether the unrounded score passes; a null score does not."""
         score = F.col(score) if isinstance(score, str) else score

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replygate.functions import overlap
+from replygate.functions.evaluation import once
 from replygate.functions.text import TOKEN_CHARACTERS
 
 
@@ -14,8 +15,8 @@ def with_score(
 
     ``characters`` is the inside of the regular-expression class that tokens are made of.
     """
-    # Coming out of a generator, the counts are computed once however many filters use them.
-    counted = pairs.select("*", F.inline(F.array(overlap.overlap_counts(human, reply, characters))))
+    counts = once(overlap.overlap_counts(human, reply, characters))
+    counted = pairs.withColumn("_counts", counts).select("*", "_counts.*").drop("_counts")
     return counted.withColumn("score", overlap.f1(F.col("ref_tokens"), F.col("llm_tokens"), F.col("lcs_length")))
 
 

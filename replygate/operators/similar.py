@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygate.functions.hashing import minhash_buckets
-from replygate.functions.text import TOKEN_CHARACTERS, tokens
+from replygate.functions.text import has_tokens, tokens
 from replygate.operators.scoring import with_score
 from replygate.operators.skew import lookup, salted_join
 from replygate.session import run_together
@@ -32,8 +32,7 @@ _SLACK = 1e-9
 
 
 def _with_wording(rows: DataFrame) -> DataFrame:
-    worded = rows.where(F.col("question_text").rlike(f"[{TOKEN_CHARACTERS}]"))
-    return worded.withColumn("wording", F.array_join(tokens("question_text"), " "))
+    return rows.where(has_tokens("question_text")).withColumn("wording", F.array_join(tokens("question_text"), " "))
 
 
 def _buckets(threshold: float) -> Column:

@@ -26,7 +26,7 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every loadable file, by file and position."""
     records = loading.read_deliveries(landed_deliveries(spark, data_dir))
-    return records.select(csv_files.file_number().alias("file_no"), "record_no", *csv_files.FIELDS)
+    return records.select(csv_files.file_number().alias("file_no"), "record_no", *csv_files.RECORD.names)
 
 
 def corpus_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replygate.learning import meaning, subjects
+from replygate.functions.times import utc_time
+from replygate.learning import meaning, subjects, word_vectors
 from replygate.learning.acceptance import AcceptanceModel
 from replygate.operators.gate import GateRules
 from replygate.operators.scoring import with_score
-from replygate.queries.inputs import SEED, table
+from replygate.queries.inputs import SEED, scored_generations, table
 from replygate.sources.sizing import spread
-from replygate.sources.workspace import scratch
+from replygate.sources.workspace import materialize, scratch
 
 TRAINED_UNTIL = datetime(2025, 3, 13)
 
@@ -29,17 +30,25 @@ def class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acceptance_prediction(spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL) -> DataFrame:
     """For each reply after the training period, whether it passed and how likely that was before the call."""
-    generations, corpus = spread(table(spark, data_dir, "generations")), table(spark, data_dir, "corpus")
-    is_past = F.col("ts") < F.lit(trained_until.isoformat()).cast("timestamp_ntz")
-    model = AcceptanceModel.train(with_score(generations.where(is_past)), corpus, scratch(spark, "acceptance-model"))
-    predicted = with_score(model.with_probability(generations.where(~is_past), corpus, "gen_id"))
+    # The archive is scored in one pass, and neither training nor prediction sees its texts.
+    columns = ["gen_id", "question_id", "model_name", "retry_count", "ts", "ref_tokens", "score"]
+    scored = materialize(scored_generations(spark, data_dir).select(columns), "scores")
+    corpus = table(spark, data_dir, "corpus")
+    is_past = F.col("ts") < utc_time(trained_until)
+    model = AcceptanceModel.train(scored.where(is_past), corpus, scratch(spark, "acceptance-model"))
+    predicted = model.with_probability(scored.where(~is_past), corpus, "gen_id")
     return predicted.select("gen_id", GateRules().passes().alias("accepted"), "probability")
 
 
-def semantic_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reply's closeness in meaning to the human answer, with embeddings learned from the archive itself."""
+def semantic_score(spark: SparkSession, data_dir: str, encoder: meaning.Encoder | None = None) -> DataFrame:
+    """Each reply's closeness in meaning to the human answer, beside its ROUGE-L score.
+
+    ``reworded`` marks the replies that the gate fails although they say nearly the same. Without a pretrained
+    ``encoder``, the embeddings are learned from the archive's own questions and human answers.
+    """
     generations = spread(table(spark, data_dir, "generations"))
-    # A question that is drawn again and again must not dominate what the words mean.
-    contexts = generations.select(F.concat_ws(" ", "question_text", "answer_ref").alias("text")).distinct()
-    encoder = meaning.learn_encoder(contexts, "text", seed=SEED)
+    if encoder is None:
+        # A question that is drawn again and again must not dominate what the words mean.
+        contexts = generations.select(F.concat_ws(" ", "question_text", "answer_ref").alias("text")).distinct()
+        encoder = word_vectors.learn_encoder(contexts, "text", seed=SEED)
     return meaning.second_opinions(with_score(generations), encoder)

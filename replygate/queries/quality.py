@@ -208,7 +208,7 @@ def missed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpassable_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions that no reply of 200 tokens can pass, and the generations spent on them."""
-    return questions.unpassable(spread(table(spark, data_dir, "corpus")), table(spark, data_dir, "generations"))
+    return questions.unpassable(table(spark, data_dir, "corpus"), table(spark, data_dir, "generations"))
 
 
 UNPASSABLE_QUESTIONS_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replygate import schemas
+from replygate.functions.times import utc_time
 from replygate.operators import messages, questions
 from replygate.operators.gate import ROUTE_TOPICS, route
 from replygate.plans.dispatch import publish_requests
@@ -155,7 +156,7 @@ def topic_tail(spark: SparkSession, data_dir: str, subscribed_at: datetime = SUB
     consumer = Archive([topic], site.job_folder("tail"), from_start=False)
 
     offset = F.col("msg_offset")
-    later = history.where(F.col("sent_at") >= F.lit(subscribed_at.isoformat()).cast("timestamp_ntz"))
+    later = history.where(F.col("sent_at") >= utc_time(subscribed_at))
     joined, stopped = later.agg(F.min(offset), F.percentile_approx(offset, 0.5)).first()
     topic.publish(history if joined is None else history.where(offset < joined), "before-subscription")
     consumer.subscribe()

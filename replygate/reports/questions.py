@@ -1,10 +1,11 @@
 """Which questions and words the generations go to."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygate.functions import overlap
-from replygate.functions.text import tokens
+from replygate.functions.evaluation import once
+from replygate.functions.text import has_tokens, tokens
 from replygate.operators.gate import GateRules
 from replygate.operators.questions import askable
 
@@ -26,14 +27,24 @@ def missed_tokens(generations: DataFrame) -> DataFrame:
 def unpassable(
     corpus: DataFrame, generations: DataFrame, max_tokens: int = 200, rules: GateRules = GateRules()
 ) -> DataFrame:
-    """The questions that even a perfect reply within the token limit would fail, and the generations they cost."""
+    """The questions that even a perfect reply within the token limit would fail, and the generations they cost.
+
+    ``reason`` is 'no_reference' for a human answer without tokens and 'too_long' for one that no reply can cover
+    enough of. ``best_possible`` is the score of that perfect reply.
+    """
+
+    def best_score(ref_tokens: Column) -> Column:
+        perfect_reply = F.least(ref_tokens, F.lit(max_tokens))
+        return overlap.f1(ref_tokens, perfect_reply, perfect_reply)
+
+    # A token and its separator take two bytes at least, so most answers are cleared without being split.
+    most_tokens = F.shiftright(F.octet_length("best_answer") + 1, 1)
+    in_doubt = corpus.where(~has_tokens("best_answer") | ~rules.passes(best_score(most_tokens)))
     size = F.col("ref_tokens")
-    perfect = F.least(size, F.lit(max_tokens))
     hopeless = (
-        askable(corpus)
-        .withColumn("ref_tokens", F.size(tokens("answer_ref")))
-        .select("question_id", F.explode(F.array(size)).alias("ref_tokens"))
-        .withColumn("best_possible", overlap.f1(size, perfect, perfect))
+        askable(in_doubt)
+        .select("question_id", once(F.size(tokens("answer_ref"))).alias("ref_tokens"))
+        .withColumn("best_possible", best_score(size))
         .where(~rules.passes("best_possible"))
     )
     return hopeless.join(generations.groupBy("question_id").count(), "question_id", "left").select(

@@ -1,8 +1,14 @@
-"""Strict, splittable reading of CSV deliveries of questions.
+"""Strict, splittable reading of CSV deliveries of questions, with the four columns of RECORD.
 
-Spark's CSV reader cannot split a file that has quoted line breaks, and it passes over misplaced quotes. A delivery
-must be refused for those, and one file may be most of the load. So files are read as lines, in blocks. The number
-of quotes before a line tells whether it continues a quoted field, which places every line in its record.
+Spark's CSV reader does not do here. It cannot split a file that has quoted line breaks, and one file may be most of
+the load. It also passes over misplaced quotes, for which a delivery must be refused, and loses NUL characters.
+
+So files are read as lines, in three steps that each spread over the cluster however large one file is:
+
+1. ``place_lines`` gives every line its record number. The count of quotes before a line tells whether it continues
+   a quoted field.
+2. ``check_files`` finds each file's first bad record.
+3. ``parse_records`` turns the lines of the good files into typed rows.
 """
 
 import uuid
@@ -13,10 +19,17 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from replygate.sources.files import Location
 
-FIELDS = {"class_index": "int", "question_title": "string", "question_content": "string", "best_answer": "string"}
+RECORD = (
+    StructType()
+    .add("class_index", "integer")
+    .add("question_title", "string")
+    .add("question_content", "string")
+    .add("best_answer", "string")
+)
 
 LINES_PER_BLOCK = 1_000
 
@@ -141,7 +154,7 @@ def check_files(placed: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("record_no") == 0, None)
         .when(~F.col("quoted_well"), "quoting")
-        .when(F.col("fields") != len(FIELDS), "field_count")
+        .when(F.col("fields") != len(RECORD), "field_count")
         .when(~F.col("has_class"), "class_index")
     )
     bad_record = F.when(problem.isNotNull(), F.col("record_no"))
@@ -167,5 +180,8 @@ def parse_records(placed: DataFrame, *key: str) -> DataFrame:
     records = lines.where(~is_part).select(*key, "text").unionByName(joined)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_FIELD})"), 1).alias("fields")
-    typed = [_unquoted(F.get("fields", at)).try_cast(FIELDS[name]).alias(name) for at, name in enumerate(FIELDS)]
+    typed = [
+        _unquoted(F.get("fields", position)).try_cast(column.dataType).alias(column.name)
+        for position, column in enumerate(RECORD)
+    ]
     return records.select(*key, fields).select(*key, *typed)

@@ -1,50 +1,46 @@
 """Alerts for questions that keep being rejected."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from replygate.functions.times import epoch_micros, from_epoch_micros
 from replygate.operators import messages
 from replygate.sources.files import Location
+from replygate.sources.sizing import fills_cluster, reusable, right_sized
+from replygate.sources.tables import LogTable
 from replygate.sources.topics import Source
-from replygate.streaming.job import StreamJob
+from replygate.streaming.job import BatchWriter
+
+# A counted rejection: its place among its question's, and the first offset and best score up to it.
+COUNTED = (
+    "question_id string, trace_id string, msg_offset bigint, sent_at timestamp_ntz, score double, "
+    "place int, first_offset bigint, best_score double"
+)
+ALERTS = "question_id string, first_offset bigint, alert_offset bigint, alert_at timestamp_ntz, best_score double"
 
-_REJECTION = "msg_offset bigint, draw string, at bigint, score double"
-_COUNTED = f"counted array<struct<{_REJECTION}>>"
-_ALERTS = "question_id string, first_offset bigint, alert_offset bigint, alert_at timestamp_ntz, best_score double"
+_REJECTION = ("question_id", "trace_id", "msg_offset", "sent_at", "score")
 
 
-def _earliest_draws(limit: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Only a question's first ``limit`` draws in a chunk can be among its first overall."""
-    for chunk in chunks:
-        draws = chunk.sort_values("msg_offset").drop_duplicates(["question_id", "draw"])
-        yield draws.groupby("question_id").head(limit)
+def first_rejections(rejections: DataFrame, limit: int) -> DataFrame:
+    """Each question's rejections in its first ``limit`` different draws, with the columns of COUNTED added.
 
+    A draw counts with its first message, and a message without a trace_id is a draw of its own.
+    """
+    untraced = F.when(F.col("trace_id").isNull(), F.col("msg_offset"))
+    first_message = F.min_by(F.struct(*rejections.columns), "msg_offset").alias("first")
+    draws = rejections.groupBy("question_id", "trace_id", untraced).agg(first_message).select("first.*")
 
-def _count_draws(limit: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a question's new rejections to those in its state, and emit them when they reach the limit."""
-    counted = {rejection[1]: tuple(rejection) for rejection in state.get[0]} if state.exists else {}
-    if len(counted) >= limit:
-        return
-    for _, *rejection in sorted(row for chunk in chunks for row in chunk.to_numpy().tolist()):
-        if len(counted) < limit:
-            counted.setdefault(rejection[1], tuple(rejection))
-    state.update((list(counted.values()),))
-    if len(counted) == limit:
-        yield pd.DataFrame({"question_id": key, "counted": [list(counted.values())]})
+    # Spark applies the rank limit before the shuffle too, so a question that is always rejected crowds no task.
+    so_far = Window.partitionBy("question_id").orderBy("msg_offset")
+    earliest = draws.withColumn("place", F.row_number().over(so_far)).where(F.col("place") <= limit)
+    totals = {"first_offset": F.min("msg_offset").over(so_far), "best_score": F.max("score").over(so_far)}
+    return earliest.withColumns(totals)
 
 
-class RepeatRejections(StreamJob):
-    """Raises one alert when a question has been rejected in ``limit`` different draws.
+class RepeatRejections(BatchWriter):
+    """Raises one alert when a question has been rejected in ``limit`` different draws, and never a second.
 
-    The state of a question is its first ``limit`` rejections. Each input chunk is cut down to those before the
-    shuffle, so a question that is rejected again and again does not crowd one task.
+    The state is a table with at most ``limit`` rows per question, which each batch joins and adds to. Most questions
+    are rejected once, so a Python state function per question would cost far more than that join.
     """
 
     name = "repeat-rejections"
@@ -53,36 +49,23 @@ class RepeatRejections(StreamJob):
         super().__init__(folder)
         self.source = source
         self.limit = limit
-        self.path = (folder / "alerts").path
-
-    def writer(self) -> DataStreamWriter:
-        # A message without a trace_id is a draw of its own.
-        draw = F.coalesce(F.concat(F.lit("trace "), "trace_id"), F.col("msg_offset").cast("string"))
-        rejections = (
-            messages.decode(self.source.stream())
-            .dropna(subset=["question_id"])
-            .select("question_id", "msg_offset", draw.alias("draw"), epoch_micros("sent_at").alias("at"), "score")
-        )
-        completed = (
-            rejections.mapInPandas(partial(_earliest_draws, self.limit), rejections.schema)
-            .groupBy("question_id")
-            .applyInPandasWithState(
-                partial(_count_draws, self.limit),
-                f"question_id string, {_COUNTED}",
-                _COUNTED,
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
-        first, last = F.element_at("counted", 1), F.element_at("counted", -1)
-        alerts = completed.select(
-            "question_id",
-            first["msg_offset"].alias("first_offset"),
-            last["msg_offset"].alias("alert_offset"),
-            from_epoch_micros(last["at"]).alias("alert_at"),
-            F.array_max(F.filter("counted.score", lambda score: ~F.isnan(score))).alias("best_score"),
-        )
-        return alerts.writeStream.format("parquet").option("path", self.path)
+        self.counted = LogTable(folder / "counted", COUNTED)
+        self.alerts = LogTable(folder / "alerts", ALERTS)
+
+    def rows(self) -> DataFrame:
+        return self.source.stream()
+
+    def _newly_counted(self, new: DataFrame) -> DataFrame:
+        earlier = self.counted.read().join(new.select("question_id").distinct(), "question_id", "left_semi")
+        both = earlier.select(*_REJECTION, F.lit(False).alias("is_new")).union(new.withColumn("is_new", F.lit(True)))
+        return first_rejections(both, self.limit).where("is_new")
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        rejections = messages.decode(right_sized(batch)).dropna(subset=["question_id"]).select(*_REJECTION)
+        with reusable(rejections, fills_cluster(batch)) as new:
+            counted = self.counted.save(self._newly_counted(new), label)
+        at_limit = counted.where(F.col("place") == self.limit)
+        self.alerts.append(at_limit.withColumnsRenamed({"msg_offset": "alert_offset", "sent_at": "alert_at"}), label)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_ALERTS).parquet(self.path)
+        return self.alerts.read()

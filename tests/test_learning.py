@@ -5,12 +5,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from replygate.learning import meaning, subjects
+from replygate.learning import meaning, subjects, word_vectors
 from replygate.learning.acceptance import AcceptanceModel
+from replygate.learning.sentence_model import SentenceModel
 from replygate.operators.scoring import with_score
 from replygate.queries import predictions
 from replygate.queries.inputs import table
-from tests import naive
+from tests import naive, tiny_model
 from tests.compare import assert_rows, records, tuples
 from tests.helpers import frame, stored_rows
 
@@ -62,7 +63,7 @@ def test_a_saved_acceptance_model_scores_requests_that_have_no_reply_yet(spark,
 def test_learned_embeddings_bring_words_of_one_topic_together(spark):
     random = Random(6)
     texts = [(" ".join(f"topic{n % 100}_{random.randrange(8)}" for _ in range(12)),) for n in range(2_000)]
-    encoder = meaning.learn_encoder(frame(spark, "text string", texts), "text")
+    encoder = word_vectors.learn_encoder(frame(spark, "text string", texts), "text")
     replies = ["topic1_2 topic1_3", "topic2_2 topic2_3", None]
     pairs = frame(spark, "answer_ref string, answer_llm string", [("topic1_0 topic1_1", reply) for reply in replies])
     scores = dict(tuples(meaning.with_semantic_score(pairs, encoder).select("answer_llm", "semantic_score")))
@@ -75,10 +76,22 @@ def test_any_sentence_encoder_can_be_plugged_in(spark):
         return [[text.count("a"), text.count("b")] for text in texts.to_pylist()]
 
     pairs = frame(spark, "answer_ref string, answer_llm string", [("aaabbbb", "a"), (None, "a")])
-    scored = meaning.with_semantic_score(pairs, meaning.Encoder(lambda: letter_counts))
+    scored = meaning.with_semantic_score(pairs, lambda: letter_counts)
     assert_rows(scored.select("semantic_score"), [(0.6,), (0.0,)])
 
 
+def test_a_pretrained_model_sees_through_synonyms_and_reads_long_texts_to_their_end(spark, tmp_path):
+    cases = [
+        ("red car", "red automobile", 1.0),
+        ("car", "red", 0.0),
+        ("car", None, 0.0),
+        ("red", "car " * 40 + "red " * 30, 0.6),
+    ]
+    encoder = SentenceModel(*tiny_model.write(tmp_path), window=8, batch_size=3)
+    pairs = frame(spark, "answer_ref string, answer_llm string", cases).coalesce(1)
+    assert_rows(meaning.with_semantic_score(pairs, encoder), cases)
+
+
 def test_semantic_scores_favour_the_replies_that_pass(spark, medium_dir):
     rows = records(predictions.semantic_score(spark, medium_dir))
     assert len(rows) == len(stored_rows(medium_dir, "generations"))

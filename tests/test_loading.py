@@ -16,6 +16,7 @@ def made_up_files(count: int) -> list[dict]:
     """Valid files, of which every other one has one character changed."""
     random = Random(5)
     fields = ["", "a", " b ", "c\\", "é\rx", '""', '"a,b"', '"\n"', '"x\r\n\r\ny"', '"""\n"""', '"1,a,b,c\n2,a,b,c"']
+    fields += ["\r", " ", "#", "\0", "\\N", '""""', '""""""', '"\\"', '"a"",""b"', '"\r"', '" "', '"\0"']
     classes = ["1", '"7"', "-3", "+04", "2147483647", "0" * 20 + "5"]
     files = []
     for number in range(count):
@@ -40,13 +41,19 @@ def values(rows: list[dict]) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
-def test_file_check_matches_a_sequential_reader_wherever_blocks_end(spark, monkeypatch):
+def test_checking_and_parsing_match_a_sequential_reader_wherever_blocks_end(spark, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 3)
     files = made_up_files(2_000)
     lines = csv_files.lines_of_table(frame(spark, schemas.CORPUS_FILES, values(files)))
     expected = naive_check(files)
     assert {row[3] for row in expected} == {None, "quoting", "field_count", "class_index"}
-    assert_rows(csv_files.check_files(csv_files.place_lines(lines)), expected)
+    placed = csv_files.place_lines(lines)
+    assert_rows(csv_files.check_files(placed), expected)
+
+    parsed = {file["file_no"]: naive.read_csv(file["csv_text"]) for file in files}
+    loadable = {number: rows for number, (rows, problem) in parsed.items() if not problem}
+    loaded = csv_files.parse_records(placed.where(placed.file.isin(list(loadable))), "file", "record_no")
+    assert_rows(loaded, [(number, at, *row) for number, rows in loadable.items() for at, row in enumerate(rows, 1)])
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
