@@ -1,270 +1,42 @@
 """The command line: ``python -m replygate COMMAND``, or ``spark-submit`` with ``replygate/__main__.py``."""
 
-import os
-import pkgutil
+import logging
+import signal
+import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from replygate import schemas
-from replygate.inference.hosted import HostedClient
-from replygate.inference.model import Model
-from replygate.inference.policy import RetryPolicy
-from replygate.inference.replay import replay_model
-from replygate.inference.stand_in import StandInClient
-from replygate.operators.gate import GateRules
-from replygate.operators.questions import unanswered
-from replygate.plans import answering, dispatch, loading, upkeep
-from replygate.queries.catalog import all_queries
+from replygate.commands import batch, reports, streams, tables
+from replygate.commands.options import Commands
 from replygate.session import build_session
-from replygate.sources import jdbc
-from replygate.sources.deployment import TABLE_NAMES, Deployment
-from replygate.sources.files import Location
 from replygate.sources.workspace import scratch_scope
-from replygate.streaming.gate import Gate
-from replygate.streaming.monitors import MONITORS, build_monitor
-from replygate.streaming.service import AnswerService, FeedbackLoop, Service
-from replygate.streaming.worker import reply_archive, resend_failures
-
-
-def _site_options(parser: ArgumentParser) -> None:
-    parser.add_argument("home", help="the shared folder that holds the installation's tables, topics and positions")
-    parser.add_argument("--kafka", metavar="SERVERS", help="keep the topics on these Kafka servers instead")
-
-
-def _site(spark: SparkSession, args: Namespace) -> Deployment:
-    return Deployment(Location(spark, args.home), args.kafka)
-
-
-def _gate_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--threshold", type=float, default=GateRules.threshold, help="the lowest passing score")
-    parser.add_argument("--retry-limit", type=int, default=GateRules.retry_limit, help="regenerations per draw")
-
-
-def _rules(args: Namespace) -> GateRules:
-    return GateRules(args.threshold, args.retry_limit)
-
-
-def _model_options(parser: ArgumentParser) -> None:
-    client = parser.add_mutually_exclusive_group(required=True)
-    client.add_argument("--endpoint", metavar="URL", help="a hosted chat-completions endpoint")
-    client.add_argument("--client", metavar="MODULE:NAME", help="your own ModelClient class or factory")
-    client.add_argument("--replay", metavar="PATH", help="a Parquet call log to play back")
-    client.add_argument("--stand-in", action="store_true", help="a free, deterministic client for trial runs")
-    parser.add_argument("--key-variable", help="the executors' environment variable that holds the endpoint's key")
-    parser.add_argument("--model-name", default=Model.name)
-    parser.add_argument("--max-tokens", type=int, default=Model.max_tokens, help="the reply limit")
-    parser.add_argument("--max-calls", type=int, default=RetryPolicy.max_calls, help="calls per generation")
-    parser.add_argument("--quota-wait-ms", type=int, default=RetryPolicy.quota_wait_ms)
-    parser.add_argument("--max-concurrent-calls", type=int, help="calls in flight across the cluster")
-    parser.add_argument("--calls-per-task", type=int, default=Model.calls_per_task)
-    parser.add_argument("--waves", type=int, default=Model.waves, help="parts in which each batch of calls is saved")
-
-
-def _model(spark: SparkSession, args: Namespace) -> Model:
-    policy = RetryPolicy(max_calls=args.max_calls, quota_wait_ms=args.quota_wait_ms)
-    if args.endpoint:
-        client = HostedClient(args.endpoint, args.key_variable)
-    elif args.replay:
-        client = replay_model(spark.read.schema(schemas.MODEL_CALLS).parquet(args.replay), policy).client
-    else:
-        client = pkgutil.resolve_name(args.client)() if args.client else StandInClient()
-    limits = (args.max_concurrent_calls, args.calls_per_task, args.waves)
-    return Model(client, args.model_name, args.max_tokens, policy, *limits)
-
-
-def _stream_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--forever", action="store_true", help="keep running instead of stopping when caught up")
-
-
-def _database_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--jdbc", metavar="URL", help="use this database; its JDBC jar must be on the class path")
-    parser.add_argument("--user")
-    parser.add_argument("--password-variable", help="the environment variable that holds the password")
-    parser.add_argument("--connections", type=int, default=8)
-
-
-def _login(args: Namespace) -> dict[str, str]:
-    login = {"user": args.user, "password": args.password_variable and os.environ[args.password_variable]}
-    return {name: value for name, value in login.items() if value}
-
-
-def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query over a folder of Parquet tables."""
-    return all_queries()[args.name](spark, args.data_dir)
-
-
-def import_table(spark: SparkSession, args: Namespace) -> None:
-    """Start a table of a new installation from Parquet data or from a database table."""
-    if args.jdbc:
-        rows = jdbc.read_table(spark, args.jdbc, args.source, args.split_column, args.connections, _login(args))
-    else:
-        rows = spark.read.parquet(args.source)
-    upkeep.import_checked(rows, _site(spark, args), args.table)
-
-
-def read_table(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Show a table as it is now, export it with --output, or append it to the database table of its name."""
-    site = _site(spark, args)
-    rows = reply_archive(site) if args.table == "generations" else site.table(args.table).read()
-    rows = rows.where(args.where)
-    if not args.jdbc:
-        return rows
-    jdbc.append_table(rows, args.jdbc, args.table, args.connections, _login(args))
-    return None
-
-
-def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load a folder's new CSV files into the corpus, and list the refused files."""
-    ledger = loading.load_deliveries(Location(spark, args.folder), _site(spark, args).corpus)
-    return ledger.dropna(subset=["problem"]).select("file", "first_bad_record", "problem")
-
-
-def dispatch_questions(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Draw questions at random and publish the open ones as requests."""
-    site = _site(spark, args)
-    topic, folder = site.topic(args.topic), site.job_folder("dispatch")
-    draws = dispatch.dispatch(site.corpus.read(), site.answers.read(), topic, folder, args.seed, args.draws)
-    return draws.groupBy("status").count()
-
-
-def redrive_questions(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish one fresh draw for each rejected question that is still unanswered."""
-    site = _site(spark, args)
-    rejections, pending = site.topic(schemas.REJECTED).read(), site.topic(schemas.PENDING)
-    folder = site.job_folder("redrive")
-    return dispatch.redrive(rejections, site.corpus.read(), site.answers.keys(), pending, folder, args.campaign)
-
-
-def resend_requests(spark: SparkSession, args: Namespace) -> None:
-    """Publish the requests that the worker could not get answered once more."""
-    resend_failures(_site(spark, args))
-
-
-def ask_model(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Get one ungated reply for every open question; a rerun asks only for those still missing."""
-    site = _site(spark, args)
-    open_questions = unanswered(site.corpus.read(), site.answers.keys())
-    return answering.answer_once(open_questions, _model(spark, args), site.job_folder(f"ask-{args.run}"))
-
-
-def answer_questions(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer every open question in batch, with regeneration, and store the accepted answers."""
-    site = _site(spark, args)
-    if args.deliveries:
-        loading.load_deliveries(Location(spark, args.deliveries), site.corpus)
-    attempts = answering.answer_open_questions(site, _model(spark, args), args.run, _rules(args))
-    return answering.final_outcomes(attempts).groupBy("outcome").count()
-
-
-def run_gate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run the streaming quality gate."""
-    gate = Gate(_site(spark, args), _rules(args))
-    (Service([gate]).serve if args.forever else gate.catch_up)()
-    return gate.tally()
-
-
-def run_service(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run the worker and both persisters."""
-    service = AnswerService(_site(spark, args), _model(spark, args), from_start=not args.skip_backlog)
-    (service.serve if args.forever else service.catch_up)()
-    return service.account()
-
-
-def run_loop(spark: SparkSession, args: Namespace) -> None:
-    """Run worker, gate and persisters as linked streams until nothing is pending."""
-    filters = (args.skip_answered, args.drop_redelivered)
-    loop = FeedbackLoop(_site(spark, args), _model(spark, args), _rules(args), *filters)
-    (loop.serve if args.forever else loop.settle)()
-
-
-def run_monitor(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Bring a monitor's table up to date and show it."""
-    monitor = build_monitor(args.name, _site(spark, args), args.feed and Location(spark, args.feed), _rules(args))
-    (Service([monitor]).serve if args.forever else monitor.catch_up)()
-    return monitor.read()
-
-
-def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Merge archived replies into the answer store, or a call log into the call metrics."""
-    site = _site(spark, args)
-    if args.generations:
-        upkeep.backfill_answers(spark.read.schema(schemas.GENERATIONS).parquet(args.generations), site, _rules(args))
-    if args.calls:
-        upkeep.backfill_call_metrics(spark.read.schema(schemas.MODEL_CALLS).parquet(args.calls), site)
-
-
-def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Correct the stored scores against the current corpus, and list the answers that no longer pass."""
-    site = _site(spark, args)
-    return upkeep.rescore_store(site.corpus.read(), site, _rules(args)).where("status != 'passes'")
 
 
 def parser() -> ArgumentParser:
     root = ArgumentParser(prog="replygate", description="Generate, score, gate and store language-model answers.")
-    commands = root.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, action: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
-        for add_options in option_groups:
-            add_options(sub)
-        sub.add_argument("--output", metavar="PATH", help="write the result to a new Parquet folder")
-        sub.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
-        return sub
-
-    sub = command("query", run_query)
-    sub.add_argument("name", metavar="NAME", choices=sorted(all_queries()), help="one of: %(choices)s")
-    sub.add_argument("data_dir", help="the folder that holds corpus.parquet and the other tables")
-
-    sub = command("import", import_table, _site_options, _database_options)
-    sub.add_argument("table", choices=TABLE_NAMES)
-    sub.add_argument("source", help="a Parquet path or, with --jdbc, a table or an aliased subquery")
-    sub.add_argument("--split-column", default="id", help="the number or time by which connections share the table")
-    sub = command("read", read_table, _site_options, _database_options)
-    sub.add_argument("table", choices=[*TABLE_NAMES, "generations"])
-    sub.add_argument("--where", default="true", metavar="CONDITION", help="such as \"question_id = '42'\"")
-    command("load", load_files, _site_options).add_argument("folder")
-
-    sub = command("dispatch", dispatch_questions, _site_options)
-    sub.add_argument("--seed", type=int, required=True, help="the same seed repeats, or continues, the same draws")
-    sub.add_argument("--draws", type=int, help="by default, as many as the corpus has questions")
-    sub.add_argument("--topic", default=schemas.PENDING)
-    command("redrive", redrive_questions, _site_options).add_argument("--campaign", default="first")
-    command("resend", resend_requests, _site_options)
-
-    command("ask", ask_model, _site_options, _model_options).add_argument("--run", required=True)
-    sub = command("answer", answer_questions, _site_options, _model_options, _gate_options)
-    sub.add_argument("--run", required=True, help="a name; give it again to complete a run that stopped")
-    sub.add_argument("--deliveries", metavar="FOLDER", help="load this folder's CSV files first")
-
-    command("gate", run_gate, _site_options, _gate_options, _stream_options)
-    sub = command("service", run_service, _site_options, _model_options, _stream_options)
-    sub.add_argument("--skip-backlog", action="store_true", help="new persisters start at their topic's end")
-    sub = command("loop", run_loop, _site_options, _model_options, _gate_options, _stream_options)
-    sub.add_argument("--skip-answered", action="store_true", help="check the store again just before the worker")
-    sub.add_argument("--drop-redelivered", action="store_true", help="let each generation reach the gate only once")
-    sub = command("monitor", run_monitor, _site_options, _gate_options, _stream_options)
-    sub.add_argument("name", choices=MONITORS)
-    sub.add_argument("--feed", metavar="FOLDER", help="where new Parquet files of replies or of calls appear")
-
-    sub = command("backfill", backfill, _site_options, _gate_options)
-    sub.add_argument("--generations", metavar="PATH")
-    sub.add_argument("--calls", metavar="PATH")
-    command("rescore", rescore, _site_options, _gate_options)
+    commands = Commands(root)
+    for module in (batch, streams, tables, reports):
+        module.add_commands(commands)
     return root
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    result = args.action(spark, args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(truncate=60)
+    """Run a parsed command, and write or show its result if it has one."""
+    with scratch_scope():
+        result = args.action(spark, args)
+        if args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(truncate=60)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    with build_session(settings=dict(setting.split("=", 1) for setting in args.conf)) as spark, scratch_scope():
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("replygate").setLevel(logging.INFO)
+    # Leaving by an exception gives the streams time to finish their batches.
+    signal.signal(signal.SIGTERM, lambda number, _: sys.exit(128 + number))
+    with build_session(settings=dict(args.conf)) as spark:
         run(spark, args)

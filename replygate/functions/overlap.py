@@ -1,7 +1,7 @@
-"""The longest common subsequence (LCS) of two texts' tokens, which no built-in function computes.
+"""How the tokens of a reply overlap with those of its human answer.
 
-Arrow batches pass through the bit-vector method of Crochemore, Iliopoulos, Pinzon and Reid (2001): an integer
-stands for a whole row of the LCS table, with a zero bit wherever the row's value steps up.
+No built-in function computes a longest common subsequence (LCS), so the texts pass through Python in Arrow batches.
+They are split there too, which is faster than sending arrays of tokens.
 """
 
 from collections.abc import Callable
@@ -11,92 +11,29 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from replygate.functions.text import TOKEN_CHARACTERS, tokenize_batch
-
-# What became of a token of the human answer in a reply.
-MATCHED, OUT_OF_ORDER, ABSENT = 0, 1, 2
-
-
-def _next_row(row: int, equal: int, ones: int) -> int:
-    hits = row & equal
-    return ((row + hits) | (row ^ hits)) & ones
-
-
-def _as_integer(bits: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-
-
-def _lcs_lengths(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """LCS lengths of pairs given as two rows of starts and sizes in ``codes``.
-
-    Pairs of similar width lie side by side in one integer, a spare bit apart, and advance together by one token of
-    their shorter text per step.
-    """
-    shorter_first = sizes.argsort(axis=0)
-    (short_at, long_at), (short, long) = (np.take_along_axis(side, shorter_first, 0) for side in (starts, sizes))
-    lengths, widths = np.zeros(len(short), np.int32), np.ceil(2 * np.log2(long // 8 + 1))
-    by_steps = np.argsort(-short)
-    for width in np.unique(widths):
-        pairs = by_steps[widths[by_steps] == width]
-        columns = np.arange(long[pairs].max() + 1)
-        inside = columns < long[pairs, None]
-        words, firsts = codes.take(long_at[pairs, None] + columns, mode="clip"), short_at[pairs, None]
-        row = ones = _as_integer(inside)
-        for step, unfinished in enumerate(np.searchsorted(-short[pairs], -np.arange(short[pairs[0]]))):
-            row = _next_row(row, _as_integer(words[:unfinished] == codes[firsts[:unfinished] + step]), ones)
-        rises = np.frombuffer((row ^ ones).to_bytes(inside.size // 8 + 1, "little"), np.uint8)
-        lengths[pairs] = np.unpackbits(rises, count=inside.size, bitorder="little").reshape(inside.shape).sum(axis=1)
-    return lengths
-
-
-def _fates(human: list, reply: list) -> list[int]:
-    """Walk back from both ends: take a match, else drop the human token only if that keeps a longer LCS."""
-    places = {}
-    for at, word in enumerate(reply):
-        places[word] = places.get(word, 0) | 1 << at
-    masks = [places.get(word, 0) for word in human]
-    row = ones = (1 << len(reply)) - 1
-    rows = [row := _next_row(row, mask, ones) if mask else row for mask in masks]
-
-    fates = [OUT_OF_ORDER if mask else ABSENT for mask in masks]
-    remaining = len(reply)
-    for at in reversed(range(len(human))):
-        remaining = ((masks[at] | ~rows[at]) & ((1 << remaining) - 1)).bit_length()
-        if not remaining:
-            break
-        if masks[at] >> (remaining - 1) & 1:
-            fates[at] = MATCHED
-            remaining -= 1
-    return fates
-
-
-def _count_batch(human: pa.Array, reply: pa.Array, characters: str) -> pa.Array:
-    _, codes, starts, sizes = tokenize_batch(human, reply, characters=characters)
-    counts = [*sizes, _lcs_lengths(codes, starts, sizes)]
+from replygate.functions import lcs
+from replygate.functions.text import TOKEN_CHARACTERS, TokenLists, tokenize_batch
+
+
+def _count_batch(human: TokenLists, reply: TokenLists) -> pa.Array:
+    counts = np.array([human.sizes, reply.sizes, lcs.lengths(human, reply)], np.int32)
     return pa.StructArray.from_arrays(counts, ["ref_tokens", "llm_tokens", "lcs_length"])
 
 
-def _align_batch(human: pa.Array, reply: pa.Array, characters: str) -> pa.Array:
-    vocabulary, codes, starts, sizes = tokenize_batch(human, reply, characters=characters)
-    words, fates = [], []
-    for begins, ends in zip(starts.T.tolist(), (starts + sizes).T.tolist()):
-        left, right = (codes[begin:end].tolist() for begin, end in zip(begins, ends))
-        words += left
-        fates += _fates(left, right)
-    columns = [vocabulary.take(np.array(words, np.int32)), np.array(fates, np.int8)]
-    return pa.ListArray.from_arrays(np.r_[0, sizes[0].cumsum()], pa.StructArray.from_arrays(columns, ["token", "fate"]))
+def _align_batch(human: TokenLists, reply: TokenLists) -> pa.Array:
+    tokens = pa.StructArray.from_arrays([human.words.take(human.flat()), lcs.fates(human, reply)], ["token", "fate"])
+    return pa.ListArray.from_arrays(np.append(0, human.sizes.cumsum()), tokens)
 
 
-def _common_batch(human: pa.Array, reply: pa.Array, characters: str) -> pa.Array:
-    aligned = _align_batch(human, reply, characters)
-    matched = aligned.values.field("fate").to_numpy() == MATCHED
-    offsets = np.r_[0, matched.cumsum()][aligned.offsets]
-    return pa.ListArray.from_arrays(offsets, aligned.values.field("token").filter(matched))
+def _common_batch(human: TokenLists, reply: TokenLists) -> pa.Array:
+    matched = np.flatnonzero(lcs.fates(human, reply) == lcs.MATCHED)
+    offsets = np.searchsorted(matched, np.append(0, human.sizes.cumsum()))
+    return pa.ListArray.from_arrays(offsets, human.words.take(human.flat()[matched]))
 
 
 def _udf(kernel: Callable, characters: str, result_type: str) -> Callable[..., Column]:
     def word_overlap(human: pa.Array, reply: pa.Array) -> pa.Array:
-        return kernel(human, reply, characters)
+        return kernel(*tokenize_batch(human, reply, characters=characters))
 
     return F.arrow_udf(word_overlap, result_type)
 

@@ -35,26 +35,48 @@ def has_tokens(text: Column | str) -> Column:
     return or_empty(text).rlike(f"[{TOKEN_CHARACTERS}]")
 
 
-class TokenBatch(NamedTuple):
-    """Text ``[column, row]`` is ``sizes[column, row]`` codes from ``starts[column, row]``; codes index the words."""
+class TokenLists(NamedTuple):
+    """The tokens of a column of texts: text i is ``sizes[i]`` of the ``codes`` from ``starts[i]``."""
 
     words: pa.Array
+    # Places in ``words``.
     codes: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
 
+    def flat(self) -> np.ndarray:
+        """The codes of all texts, one text after the other."""
+        ends = self.sizes.cumsum()
+        return self.codes[np.arange(self.sizes.sum()) + np.repeat(self.starts + self.sizes - ends, self.sizes)]
 
-def tokenize_batch(*columns: pa.Array, characters: str = TOKEN_CHARACTERS) -> TokenBatch:
-    """The same tokens for Arrow columns inside a task. Equal texts, such as a draw's human answer, are split once."""
-    texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+    def padded(self, texts: np.ndarray, positions: np.ndarray, filler: int) -> np.ndarray:
+        """A row of codes for each of the given texts, with the filler at positions outside the text."""
+        inside = (positions >= 0) & (positions < self.sizes[texts, None])
+        return np.where(inside, self.codes.take(self.starts[texts, None] + positions, mode="clip"), filler)
+
+    def replaced(self, where: np.ndarray, other: "TokenLists") -> "TokenLists":
+        """These texts, with some replaced by those of another column of the same batch."""
+        starts, sizes = np.where(where, (other.starts, other.sizes), (self.starts, self.sizes))
+        return self._replace(starts=starts, sizes=sizes)
+
+
+def _lowered(texts: pa.Array) -> pa.Array:
     # Arrow lower-cases letter by letter, which falls short of the full Unicode rules for just these two.
-    special = pc.match_substring_regex(texts.dictionary, "[İΣ]")
-    fully_lowered = pa.array([text.lower() for text in texts.dictionary.filter(special).to_pylist()], columns[0].type)
-    lowered = pc.replace_with_mask(pc.utf8_lower(texts.dictionary), special, fully_lowered)
+    special = pc.match_substring_regex(texts, "[İΣ]")
+    fully_lowered = pa.array([text.lower() for text in texts.filter(special).to_pylist()], texts.type)
+    return pc.replace_with_mask(pc.utf8_lower(texts), special, fully_lowered)
+
 
-    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(lowered, f"[^ {characters}]+", " "))
+def tokenize_batch(*columns: pa.Array, characters: str = TOKEN_CHARACTERS) -> list[TokenLists]:
+    """What ``tokens`` gives, for Arrow columns inside a task. Equal texts, as within a draw, are split once."""
+    texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(_lowered(texts.dictionary), f"[^ {characters}]+", " "))
     lists = pc.ascii_split_whitespace(spaced)
-    words, offsets = lists.values.dictionary_encode(), lists.offsets.to_numpy()
-    sizes = np.diff(offsets) * (pc.binary_length(spaced).to_numpy() > 0)
-    text_at = texts.indices.to_numpy().reshape(len(columns), -1)
-    return TokenBatch(words.dictionary, words.indices.to_numpy(), offsets[text_at], sizes[text_at])
+    starts = lists.offsets.to_numpy().astype(np.int64)
+    # An empty text splits into one empty word.
+    sizes = np.diff(starts) * (pc.binary_length(spaced).to_numpy() > 0)
+
+    words = lists.values.dictionary_encode()
+    codes = words.indices.to_numpy().astype(np.int16 if len(words.dictionary) < 1 << 15 else np.int32)
+    by_column = texts.indices.to_numpy().reshape(len(columns), -1)
+    return [TokenLists(words.dictionary, codes, starts[at], sizes[at]) for at in by_column]

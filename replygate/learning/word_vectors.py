@@ -28,10 +28,9 @@ _BLOCKS = 256
 
 def _occurrences(vocabulary: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text-by-word matrix in sparse form: a text's number and a word's number for each word that a text holds."""
-    words, codes, [starts], [sizes] = tokenize_batch(texts)
-    token_at = np.arange(sizes.sum()) + np.repeat(starts + sizes - sizes.cumsum(), sizes)
-    word_no = pc.index_in(words, vocabulary.cast(words.type)).fill_null(-1).to_numpy()[codes[token_at]]
-    text_no = np.repeat(np.arange(len(texts)), sizes)
+    [lists] = tokenize_batch(texts)
+    word_no = pc.index_in(lists.words, vocabulary.cast(lists.words.type)).fill_null(-1).to_numpy()[lists.flat()]
+    text_no = np.repeat(np.arange(len(texts)), lists.sizes)
     cells = np.sort((text_no * VOCABULARY + word_no)[word_no >= 0])
     return np.divmod(cells[np.diff(cells, prepend=-1) > 0], VOCABULARY)
 

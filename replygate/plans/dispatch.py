@@ -31,10 +31,10 @@ def publish_requests(requests: DataFrame, topic: Topic, order: str, label: str,
 def _finish_stopped_runs(log: LogTable, topic: Topic, order: str) -> None:
     """Publish what an earlier run logged but did not get out. Kafka may hold a part of it, so the topic is asked."""
     for segment in log.segments():
-        requests = log.read_segments(segment)
-        if not topic.holds(segment.label) and not requests.isEmpty():
+        if not topic.holds(segment.label):
             arrived = messages.decode(topic.read()).select("trace_id").distinct()
-            publish_requests(requests.join(arrived, "trace_id", "left_anti"), topic, order, segment.label)
+            missing = log.read_segments(segment).dropna(subset=["trace_id"]).join(arrived, "trace_id", "left_anti")
+            publish_requests(missing, topic, order, segment.label)
 
 
 def _judged_draws(corpus: DataFrame, answers: DataFrame, seed: int, draws: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replygate.functions import overlap
+from replygate.functions import lcs, overlap
 from replygate.functions.evaluation import once
 from replygate.functions.text import has_tokens, tokens
 from replygate.operators.gate import GateRules
@@ -18,8 +18,8 @@ def missed_tokens(generations: DataFrame) -> DataFrame:
     words = generations.select("question_id", F.inline(overlap.aligned_tokens("answer_ref", "answer_llm")))
     return words.groupBy("token").agg(
         F.count("*").alias("occurrences"),
-        F.count_if(F.col("fate") != overlap.MATCHED).alias("missed"),
-        F.count_if(F.col("fate") == overlap.ABSENT).alias("absent"),
+        F.count_if(F.col("fate") != lcs.MATCHED).alias("missed"),
+        F.count_if(F.col("fate") == lcs.ABSENT).alias("absent"),
         F.count_distinct("question_id").alias("questions"),
     )
 

@@ -84,7 +84,7 @@ class Location:
 
     def write_json(self, value: dict) -> None:
         system, path = self.resolve()
-        with closing(system.create(path, False)) as stream:
+        with closing(system.create(path)) as stream:
             stream.write(json.dumps(value).encode())
 
     def settle_json(self, value: dict) -> dict:

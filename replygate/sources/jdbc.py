@@ -1,29 +1,65 @@
 """Moving tables in from, and out to, a relational database. The database's JDBC jar must be on the class path."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+_ROWS_PER_TRIP = "10000"
 
-def read_table(
-    spark: SparkSession, url: str, table: str, split_column: str, connections: int, properties: Mapping[str, str]
-) -> DataFrame:
-    """Read a table over several connections, each taking a range of a numeric, date or timestamp column.
 
-    Column choices and filters on the result are pushed into the database.
-    """
-    def reader():
-        return spark.read.format("jdbc").options(url=url, fetchsize="10000", preferTimestampNTZ="true", **properties)
+def upsert_statement(target: str, source: str, columns: Sequence[str], key: Sequence[str], kept: Sequence[str]) -> str:
+    """SQL in PostgreSQL's dialect that merges one table into another. An update leaves the ``kept`` columns alone."""
+    names = ", ".join(columns)
+    updates = ", ".join(f"{name} = excluded.{name}" for name in columns if name not in (*key, *kept))
+    insert = f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+    return f"{insert} ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates}"
 
-    bounds = f"SELECT MIN({split_column}) AS lowest, MAX({split_column}) AS highest FROM {table}"
-    lowest, highest = reader().options(query=bounds).load().first()
-    if lowest is None:
-        return reader().options(dbtable=table).load()
-    ranges = {"partitionColumn": split_column, "lowerBound": str(lowest), "upperBound": str(highest)}
-    return reader().options(dbtable=table, numPartitions=str(connections), **ranges).load()
 
+@dataclass(frozen=True)
+class Database:
+    """A database that the executors reach over at most ``connections`` connections at a time."""
 
-def append_table(rows: DataFrame, url: str, table: str, connections: int, properties: Mapping[str, str]) -> None:
-    """Insert rows in batches, over at most ``connections`` connections."""
-    options = {"url": url, "dbtable": table, "numPartitions": str(connections), "batchsize": "10000", **properties}
-    rows.write.format("jdbc").options(**options).mode("append").save()
+    spark: SparkSession
+    url: str
+    login: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    def _reader(self) -> DataFrameReader:
+        options = {"url": self.url, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.login}
+        return self.spark.read.format("jdbc").options(**options)
+
+    def _execute(self, statement: str) -> None:
+        # Spark has no call for a bare statement, but runs one as it opens the session for a read.
+        self._reader().options(query="SELECT 1 AS done", sessionInitStatement=statement).load().collect()
+
+    def read(self, table: str, split_column: str) -> DataFrame:
+        """Read a table in ranges of a numeric, date or timestamp column, one range per connection.
+
+        Column choices and filters on the result are pushed into the database.
+        """
+        bounds = f"SELECT MIN({split_column}) AS lowest, MAX({split_column}) AS highest FROM {table}"
+        lowest, highest = self._reader().options(query=bounds).load().first()
+        if lowest is None:
+            return self._reader().options(dbtable=table).load()
+        ranges = {"partitionColumn": split_column, "lowerBound": str(lowest), "upperBound": str(highest)}
+        return self._reader().options(dbtable=table, numPartitions=str(self.connections), **ranges).load()
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows in batches, creating the table if it is absent. A task that runs twice can insert twice."""
+        options = {"url": self.url, "numPartitions": str(self.connections), "batchsize": _ROWS_PER_TRIP, **self.login}
+        rows.write.format("jdbc").options(dbtable=table, **options).save(mode="append")
+
+    def upsert(self, rows: DataFrame, table: str, key: Sequence[str], kept: Sequence[str] = ()) -> None:
+        """Merge rows that hold each key once into a table with that primary key. Doing it again changes nothing.
+
+        The executors fill a new staging table, and one statement merges it, so readers see all of the rows or none.
+        """
+        staging = f"replygate_staging_{uuid.uuid4().hex}"
+        try:
+            self.append(rows, staging)
+            each_once = f"(SELECT DISTINCT * FROM {staging}) AS staged"
+            self._execute(upsert_statement(table, each_once, rows.columns, key, kept))
+        finally:
+            self._execute(f"DROP TABLE IF EXISTS {staging}")

@@ -5,6 +5,7 @@ by one rename, so readers see all of it or none. Each write has a label, and a l
 or micro-batch that runs again after a stop skips the writes it had finished.
 """
 
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from replygate.sources.files import Location
 from replygate.sources.sizing import fits_broadcast
 
+logger = logging.getLogger(__name__)
+
 SEGMENT = "segment"
 
 
@@ -74,15 +77,25 @@ class LogTable:
         Pass ``at_version`` when the rows depend on the table's content. ``facts`` are kept with the segment.
         """
         if committed := self.find(label):
+            logger.info("Skipped %s, which is in %s already", label, committed.folder.path)
             return committed
+        return self.commit(self.stage(rows), label, at_version, **facts)
+
+    def stage(self, rows: DataFrame) -> Location:
+        """The first half of ``append``: write the rows to a new folder that no reader sees."""
         staging = self.folder / "_staging" / uuid.uuid4().hex
         rows.select(self.schema.names).to(self.schema).write.partitionBy(self.partition_by).parquet(staging.path)
+        return staging
+
+    def commit(self, staging: Location, label: str, at_version: int | None = None, **facts) -> Segment:
+        """The second half of ``append``: make a staged folder the next segment."""
         (staging / "_commit.json").write_json({"label": label, "facts": facts})
         with self._lock:
             while not (committed := self.find(label)):
                 if at_version not in (None, len(self._segments)):
                     raise ConcurrentWrite(f"{self.folder.path} changed during the write of {label}")
                 staging.rename(self._next_folder())
+        logger.info("Wrote %s to %s", label, committed.folder.path)
         return committed
 
     def read_segments(self, *segments: Segment, numbered: bool = False) -> DataFrame:

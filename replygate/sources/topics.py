@@ -6,14 +6,15 @@ topic, and a question_id for Kafka's message key; their msg_offset only has to p
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replygate import schemas
 from replygate.functions.times import epoch_micros, from_epoch_micros
 from replygate.sources.files import Location
-from replygate.sources.tables import ConcurrentWrite, LogTable
+from replygate.sources.tables import SEGMENT, ConcurrentWrite, LogTable
 
 BATCH_BYTES_PER_CORE = 1 << 30
 
@@ -48,13 +49,9 @@ class Source(ABC):
     def stream(self, in_order: bool = True) -> DataFrame:
         """Every message from the start of the topic; if ``in_order``, no batch runs ahead of an earlier message."""
 
-    def last_offset(self) -> int | None:
-        return self.read().agg(F.max("msg_offset")).first()[0]
-
+    @abstractmethod
     def tail(self, subscription: Location) -> DataFrame:
-        """Only the messages that arrive after the first call with this subscription file."""
-        joined_after = subscription.settle_json({"offset": self.last_offset()})["offset"]
-        return self.stream() if joined_after is None else self.stream().where(F.col("msg_offset") > joined_after)
+        """Only the messages that arrive after the consumer first subscribes; the file can record where that was."""
 
 
 class Topic(Source):
@@ -83,43 +80,74 @@ class RecordedTopic(Source):
     def stream(self, in_order: bool = True) -> DataFrame:
         return stream_parquet(self.table, schemas.MESSAGES, in_order).withColumn("topic", F.lit(self.name))
 
+    def span(self) -> OffsetSpan:
+        """The lowest and the highest offset; both are None if there are no messages."""
+        return tuple(self.read().agg(F.min("msg_offset"), F.max("msg_offset")).first())
+
+    def tail(self, subscription: Location) -> DataFrame:
+        joined_after = subscription.settle_json({"offset": self.span()[1]})["offset"]
+        return self.stream() if joined_after is None else self.stream().where(F.col("msg_offset") > joined_after)
+
+
+def _number_in_path(name: str) -> Column:
+    """The N of the last folder called ``name=N`` above the file that a row was read from."""
+    after_name = F.substring_index("_metadata.file_path", f"/{name}=", -1)
+    return F.substring_index(after_name, "/", 1).cast("bigint")
+
 
 class FolderTopic(Topic):
-    """A topic in a shared folder. A label is published once and as a whole, so delivery is exactly once."""
+    """A topic in a shared folder. A label is published once and as a whole, so delivery is exactly once.
+
+    Published messages keep the order and the gaps of their offsets, so numbering them needs no shuffle. They are only
+    shifted past the topic's end, by an amount that is kept in their folder's name, ``shift=N``. A long write that
+    other publishers overtake therefore costs one more rename, and is not made again.
+    """
 
     def __init__(self, name: str, folder: Location):
         self.name = name
-        self.log = LogTable(folder, schemas.MESSAGES)
+        self.log = LogTable(folder, f"{schemas.MESSAGES}, shift bigint", partition_by=["shift"])
+
+    def _shifted(self, stored: DataFrame, shift: Column) -> DataFrame:
+        return stored.withColumns({"msg_offset": F.col("msg_offset") + shift, "topic": F.lit(self.name)})
+
+    def _arriving(self, in_order: bool = True) -> DataFrame:
+        self.log.folder.make_folder()
+        return stream_parquet(self.log.folder, schemas.MESSAGES, in_order)
 
     def read(self) -> DataFrame:
-        return self.log.read().withColumn("topic", F.lit(self.name))
+        return self._shifted(self.log.read(), F.col("shift")).drop("shift")
 
     def stream(self, in_order: bool = True) -> DataFrame:
-        self.log.folder.make_folder()
-        messages = stream_parquet(self.log.folder, schemas.MESSAGES, in_order)
-        return messages.withColumn("topic", F.lit(self.name))
+        # A stream that starts on an empty folder finds no partition columns, so it takes the shift from the path.
+        return self._shifted(self._arriving(in_order), _number_in_path("shift"))
 
-    def last_offset(self) -> int | None:
-        segments = self.log.segments()
-        return segments[-1].facts["last_offset"] if segments else None
+    def tail(self, subscription: Location) -> DataFrame:
+        joined_after = subscription.settle_json({"segment": self.log.version()})["segment"]
+        later = self._arriving().where(_number_in_path(SEGMENT) > joined_after)
+        return self._shifted(later, _number_in_path("shift"))
 
     def holds(self, label: str) -> bool:
         return self.log.find(label) is not None
 
     def publish(self, messages: DataFrame, label: str, span: OffsetSpan | None = None) -> None:
-        """Offsets keep their order and gaps and are only shifted past the topic's end, which needs no shuffle."""
         if self.holds(label):
             return
-        lowest, highest = span or messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        while lowest is not None:
-            version, end = self.log.version(), self.last_offset()
+        staging = self.log.stage(messages.withColumn("shift", F.lit(0)))
+        written = staging / "shift=0"
+        if not written.exists():
+            self.log.commit(staging, label)
+            return
+        lowest, highest = span or RecordedTopic(self.name, written).span()
+        while not self.holds(label):
+            segments = self.log.segments()
+            end = next((segment.facts["last_offset"] for segment in reversed(segments) if segment.facts), None)
             shift = 0 if end is None else max(0, end + 1 - lowest)
-            placed = messages.withColumn("msg_offset", F.col("msg_offset") + shift)
-            try:
-                self.log.append(placed, label, at_version=version, last_offset=highest + shift)
-                return
-            except ConcurrentWrite:
-                continue
+            placed = staging / f"shift={shift}"
+            if placed.path != written.path:
+                written.rename(placed)
+                written = placed
+            with suppress(ConcurrentWrite):
+                self.log.commit(staging, label, at_version=len(segments), last_offset=highest + shift)
 
 
 class KafkaTopic(Topic):
@@ -130,6 +158,7 @@ class KafkaTopic(Topic):
     that was cut short is sent again whole.
     """
 
+    FORMAT = "kafka"
     # msg_offset is the Kafka offset times this, plus the partition: unique, and rising within a partition.
     MAX_PARTITIONS = 1 << 14
 
@@ -163,7 +192,7 @@ class KafkaTopic(Topic):
 
     def _load(self, reader, start: str) -> DataFrame:
         options = {**self.options, "subscribe": self.name, "startingOffsets": start}
-        return self.from_records(reader.format("kafka").options(**options).load())
+        return self.from_records(reader.format(self.FORMAT).options(**options).load())
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read, "earliest")
@@ -179,5 +208,6 @@ class KafkaTopic(Topic):
 
     def publish(self, messages: DataFrame, label: str, span: OffsetSpan | None = None) -> None:
         if not self.holds(label):
-            self.to_records(messages).write.format("kafka").options(**self.options, topic=self.name).save(mode="append")
+            writer = self.to_records(messages).write.format(self.FORMAT)
+            writer.options(**self.options, topic=self.name).save(mode="append")
             (self.receipts / f"{label}.json").settle_json({})

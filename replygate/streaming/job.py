@@ -1,5 +1,6 @@
 """What all streaming jobs share: a saved position, labelled batches, and handling of bad messages."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ from replygate.sources.tables import KeyedTable, LogTable
 from replygate.sources.topics import OffsetSpan, Source, Topic
 from replygate.sources.workspace import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # Late rows count however late they are, so state is never expired and has to live on disk, not in the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -164,6 +167,7 @@ class Consumer(BatchWriter):
             )
         counts = {"messages": total, "failed": failed or 0, "invalid": invalid}
         (self.folder / "tally" / f"{label}.json").settle_json(counts)
+        logger.info("%s read offsets %s to %s: %s", self.name, lowest, highest, counts)
 
     def tally(self) -> DataFrame:
         """One row: how many messages the consumer has read, and how many were handled, failed or invalid."""

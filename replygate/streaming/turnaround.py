@@ -9,6 +9,7 @@ from replygate.operators.gate import retry_count
 from replygate.operators.ordered import with_running
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
+from replygate.sources.sizing import right_sized
 from replygate.sources.tables import KeyedTable, LogTable
 from replygate.sources.topics import Source
 from replygate.streaming.job import BatchWriter
@@ -41,8 +42,11 @@ class Turnaround(BatchWriter):
         )
 
     def rows(self) -> DataFrame:
-        both = messages.decode(self.requests.stream(in_order=False).unionByName(self.replies.stream(in_order=False)))
-        return both.dropna(subset=["trace_id"]).select(
+        return self.requests.stream(in_order=False).unionByName(self.replies.stream(in_order=False))
+
+    def _events(self, batch: DataFrame) -> DataFrame:
+        traced = messages.decode(right_sized(batch)).dropna(subset=["trace_id"])
+        return traced.select(
             "trace_id",
             retry_count().alias("retry_count"),
             epoch_micros("sent_at").alias("at"),
@@ -64,7 +68,7 @@ class Turnaround(BatchWriter):
         return followed.where(~F.col("is_reply")).withColumn("reply", in_time)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        segment = self.events.append(batch, label)
+        segment = self.events.append(self._events(batch), label)
         events = self.events.read_segments(segment)
         if earlier := self.events.segments()[: segment.number - 1]:
             events = events.unionByName(self._neighbours(events, self.events.read_segments(*earlier)))

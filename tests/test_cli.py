@@ -46,6 +46,12 @@ def test_a_filtered_loop_feeds_the_monitors_and_a_backfill(spark, run, site, tmp
 
     run("monitor {tmp}/site repeat-rejections --output {tmp}/alerts")
     assert_rows(spark.read.parquet(f"{tmp_path}/alerts").select("question_id"), [("1",), ("2",), ("6",)])
+    run("export {tmp}/site {tmp}/data")
+    run("query draw_audit {tmp}/data --output {tmp}/audit")
+    audited = spark.read.parquet(f"{tmp_path}/audit")
+    assert_rows(*[rows.where("status = 'accepted'").select("trace_id") for rows in (audited, draws)])
+
+    run("compact {tmp}/site")
     run("rescore {tmp}/site --output {tmp}/failing")
     assert_rows(spark.read.parquet(f"{tmp_path}/failing"), [("5", 1.0, 0.0, "fails")])
     run("backfill {tmp}/copy --generations {tmp}/replies")
@@ -66,3 +72,16 @@ def test_the_batch_commands_answer_export_and_import(spark, run, tmp_path, site)
 def test_a_named_query_is_shown(run, small_dir, capsys):
     run(f"query decode_messages {small_dir}")
     assert schemas.PENDING in capsys.readouterr().out
+
+
+def test_the_help_says_what_each_query_is_for(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "rouge_l_f1 Each reply's ROUGE-L F1" in " ".join(capsys.readouterr().out.split())
+
+
+@pytest.mark.parametrize("option", ["--threshold 50", "--retry-limit -1", "--max-concurrent-calls 0", "--waves 0"])
+def test_a_senseless_setting_is_refused_before_any_call(run, site, option):
+    with pytest.raises(ValueError, match=option.split()[1]):
+        run(f"answer {{tmp}}/site --stand-in --run first {option}")
+    assert not site.home.exists()

@@ -1,17 +1,15 @@
 from functools import partial
 from types import SimpleNamespace
-from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from replygate import schemas
 from replygate.session import run_together
-from replygate.sources import jdbc, workspace
+from replygate.sources import workspace
 from replygate.sources.files import Location
 from replygate.sources.tables import ConcurrentWrite, KeyedTable, LogTable, oldest
-from replygate.sources.topics import FolderTopic, KafkaTopic
+from replygate.sources.topics import FolderTopic
 from tests.compare import assert_rows, tuples
 from tests.helpers import frame, message_frame, plan_of, settings
 
@@ -72,16 +70,6 @@ def test_a_few_changes_do_not_shuffle_a_large_table(spark, folder):
         assert_rows(table.read(), [*base[1:], ("key-0", None, "text 0", 2), ("new", 1.0, "new", 3)])
 
 
-def test_a_database_table_is_read_in_ranges_of_the_split_column():
-    spark = MagicMock()
-    reader = spark.read.format.return_value
-    reader.options.return_value = reader
-    reader.load.return_value.first.return_value = (3, 90)
-    jdbc.read_table(spark, "jdbc:made-up", "questions", "id", 4, {})
-    ranges = {"partitionColumn": "id", "lowerBound": "3", "upperBound": "90", "numPartitions": "4"}
-    reader.options.assert_called_with(dbtable="questions", **ranges)
-
-
 def test_competing_publishers_get_distinct_offsets_and_keep_their_order(spark, folder):
     def publish(name: str) -> None:
         batch = message_frame(spark, "topic", [f"{name}{number}" for number in range(5)])
@@ -93,16 +81,21 @@ def test_competing_publishers_get_distinct_offsets_and_keep_their_order(spark, f
     assert "".join(payload[1] for _, payload in rows) == "01234" * 3
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_kafka_records_carry_every_column_there_and_back(spark):
-    sent = message_frame(spark, schemas.PENDING, ["é🙂", None]).withColumns(
-        {"question_id": F.lit("7"), "origin_offset": F.when(F.col("msg_offset") == 1, 99)}
-    )
-    place = {"topic": F.lit(schemas.PENDING), "partition": F.lit(3), "offset": F.lit(5)}
-    records = KafkaTopic.to_records(sent).withColumns({**place, "value": F.encode("value", "utf-8")})
-    columns = ["topic", "sent_at", "payload", "origin_offset"]
-    assert_rows(KafkaTopic.from_records(records).select(columns), sent.select(columns))
-    assert set(tuples(records.select("key"))) == {("7",)}
+def test_a_publisher_that_is_overtaken_again_and_again_writes_its_messages_once(spark, folder, tmp_path, monkeypatch):
+    slow, quick = FolderTopic("topic", folder), FolderTopic("topic", folder)
+    commit, rivals = slow.log.commit, ["a", "b", "c"]
+
+    def commit_after_a_rival(*args, **facts):
+        if rivals:
+            quick.publish(message_frame(spark, "topic", rivals[:1]), rivals.pop(0))
+        return commit(*args, **facts)
+
+    monkeypatch.setattr(slow.log, "commit", commit_after_a_rival)
+    slow.publish(message_frame(spark, "topic", ["x", "y"]), "slow")
+    quick.publish(message_frame(spark, "topic", []), "nothing")
+    quick.publish(message_frame(spark, "topic", ["z"]), "last")
+    assert_rows(quick.read().select("msg_offset", "payload"), list(enumerate("abcxyz", 1)))
+    assert not list((tmp_path / "_staging").iterdir())
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
