@@ -20,11 +20,6 @@ def _count_batch(human: TokenLists, reply: TokenLists) -> pa.Array:
     return pa.StructArray.from_arrays(counts, ["ref_tokens", "llm_tokens", "lcs_length"])
 
 
-def _align_batch(human: TokenLists, reply: TokenLists) -> pa.Array:
-    tokens = pa.StructArray.from_arrays([human.words.take(human.flat()), lcs.fates(human, reply)], ["token", "fate"])
-    return pa.ListArray.from_arrays(np.append(0, human.sizes.cumsum()), tokens)
-
-
 def _common_batch(human: TokenLists, reply: TokenLists) -> pa.Array:
     matched = np.flatnonzero(lcs.fates(human, reply) == lcs.MATCHED)
     offsets = np.searchsorted(matched, np.append(0, human.sizes.cumsum()))
@@ -43,11 +38,6 @@ def overlap_counts(human: Column | str, reply: Column | str, characters: str = T
     return _udf(_count_batch, characters, "ref_tokens int, llm_tokens int, lcs_length int")(human, reply)
 
 
-def aligned_tokens(human: Column | str, reply: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
-    """The human answer as an array of token and fate: MATCHED, OUT_OF_ORDER or ABSENT."""
-    return _udf(_align_batch, characters, "array<struct<token: string, fate: tinyint>>")(human, reply)
-
-
 def common_tokens(human: Column | str, reply: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
     """One LCS: the words of the human answer that the reply has in the same order."""
     return _udf(_common_batch, characters, "array<string>")(human, reply)

@@ -1,11 +1,15 @@
 """ROUGE-L scores for tables of text pairs. Scoring needs no shuffle."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replygate.functions import overlap
+from replygate.functions import lcs, overlap
 from replygate.functions.evaluation import once
-from replygate.functions.text import TOKEN_CHARACTERS
+from replygate.functions.text import TOKEN_CHARACTERS, tokenize_batch
 
 
 def with_score(
@@ -28,3 +32,37 @@ def recall() -> Column:
 def score_steps(steps: int) -> Column:
     """``steps`` times the score of a scored row, rounded down in exact arithmetic."""
     return F.expr(f"int({2 * steps}L * lcs_length DIV greatest(ref_tokens + llm_tokens, 1))")
+
+
+def _count_fates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        human, reply = tokenize_batch(batch["answer_ref"], batch["answer_llm"])
+        questions = batch["question_id"].dictionary_encode("encode")
+        fates = lcs.fates(human, reply)
+        words = {
+            "question": np.repeat(questions.indices.to_numpy(), human.sizes),
+            "token": human.flat(),
+            "missed": fates != lcs.MATCHED,
+            "absent": fates == lcs.ABSENT,
+        }
+        totals = [([], "count_all"), ("missed", "sum"), ("absent", "sum")]
+        for counts in pa.table(words).group_by(["question", "token"], use_threads=False).aggregate(totals).to_batches():
+            yield pa.record_batch(
+                {
+                    "question_id": questions.dictionary.take(counts["question"]),
+                    "token": human.words.take(counts["token"]),
+                    "occurrences": counts["count_all"],
+                    "missed": counts["missed_sum"].cast(pa.int64()),
+                    "absent": counts["absent_sum"].cast(pa.int64()),
+                }
+            )
+
+
+def word_fates(replies: DataFrame) -> DataFrame:
+    """How often each token of a question's human answer occurs, is ``missed`` by the alignment, or is ``absent``.
+
+    The tokens are counted within each Arrow batch, so that Spark never sees a row per token. A question and token
+    can therefore have several rows, which are to be summed.
+    """
+    counts = "question_id string, token string, occurrences bigint, missed bigint, absent bigint"
+    return replies.select("question_id", "answer_ref", "answer_llm").mapInArrow(_count_fates, counts)

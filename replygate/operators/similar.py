@@ -3,8 +3,9 @@
 Similarity is the ROUGE-L F1 of the two texts. Copies of a wording are searched for once, in three steps:
 
 1. Equal wordings meet in a plain join.
-2. The others meet in MinHash buckets, where each question is compared with a bucket's first few members.
-3. A question that is still unmatched, and whose bucket had more members, meets those in an exact prefix-filter join.
+2. The others meet in MinHash buckets. A question is compared with the members of its buckets that hold one or two
+   stored wordings, and with the first member of each that is more crowded.
+3. A question that is still unmatched meets all members of its crowded buckets in an exact prefix-filter join.
 
 So a large family of near copies is settled by a few comparisons each, and no bucket's pairs are listed. Every
 reported similarity is exact. A match is missed only if it shares no bucket, at most MISS_RATE of the time.
@@ -13,11 +14,12 @@ reported similarity is exact. A match is missed only if it shares no bucket, at
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygate.functions.hashing import minhash_buckets
 from replygate.functions.text import has_tokens, tokens
+from replygate.operators.prefix_filter import least_overlap, prefix_candidates
 from replygate.operators.scoring import with_score
 from replygate.operators.skew import lookup, salted_join
 from replygate.session import run_together
@@ -25,110 +27,75 @@ from replygate.sources.workspace import materialize
 
 MISS_RATE = 0.003
 HASHES_PER_BAND = 6
-BUCKET_PROBES = 8
-
-# Keeps rounding from excluding a pair that lies exactly on the threshold.
-_SLACK = 1e-9
 
 
 def _with_wording(rows: DataFrame) -> DataFrame:
+    """The rows whose question has tokens, with those as ``wording``, joined by single spaces."""
     return rows.where(has_tokens("question_text")).withColumn("wording", F.array_join(tokens("question_text"), " "))
 
 
-def _buckets(threshold: float) -> Column:
-    # A pair at the threshold shares at least this part of its token bags.
-    jaccard = min(threshold / (2 - threshold), 1 - _SLACK)
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(jaccard**HASHES_PER_BAND)))
-    return minhash_buckets("wording", bands, HASHES_PER_BAND)
+def _indexed(wordings: DataFrame, id_column: str, threshold: float) -> DataFrame:
+    """Add a short id for each wording, and enough ``buckets`` to keep the misses within MISS_RATE."""
+    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(least_overlap(threshold) ** HASHES_PER_BAND)))
+    buckets = minhash_buckets("wording", bands, HASHES_PER_BAND)
+    return wordings.withColumns({id_column: F.xxhash64("wording"), "buckets": buckets})
 
 
-def _by_bucket(wordings: DataFrame, key: str) -> DataFrame:
-    return wordings.select(key, F.explode("buckets").alias("bucket"))
+def _by_bucket(wordings: DataFrame, id_column: str) -> DataFrame:
+    return wordings.select(id_column, F.explode("buckets").alias("bucket"))
 
 
-def _verified(pairs: DataFrame, asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
-    """The wording of each question whose candidate pairs hold a match, with the best of those."""
+def _best_matches(pairs: DataFrame, asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
+    """Score candidate pairs, and keep each asked wording's best match: its ``similarity`` and stored ``answer``."""
+    pairs = materialize(pairs, "candidates")
     with_question = lookup(pairs, asked.select("asked_id", "wording"), ["asked_id"], "inner", "stored_id")
-    candidates = stored.select("stored_id", F.col("wording").alias("stored_wording"))
+    candidates = stored.select("stored_id", F.col("wording").alias("stored_wording"), "answer")
     best = (
         with_score(lookup(with_question, candidates, ["stored_id"], "inner", "asked_id"), "wording", "stored_wording")
         .where(F.col("score") >= threshold)
         .groupBy("asked_id", "wording")
-        .agg(F.max(F.struct(F.col("score").alias("similarity"), "stored_id")).alias("best"))
+        .agg(F.max(F.struct(F.col("score").alias("similarity"), "answer")).alias("best"))
     )
     return materialize(best.select("asked_id", "wording", "best.*"), "matches")
 
 
-def prefix_candidates(asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that include every match: prefix filtering with positions (Xiao, Wang, Lin and Yu, 2008).
-
-    With each text's tokens sorted rarest first, a match needs enough tokens left in both texts from the first one
-    that they share. That test is made per group of equal token, length and place before any member is looked at, so
-    texts that share only a template are never paired.
-    """
-    texts = asked.select("asked_id", "wording").unionByName(stored.select("stored_id", "wording"), True)
-    words = F.split("wording", " ")
-    text = ["asked_id", "stored_id"]
-    items = (
-        texts.select(*text, F.size(words).alias("size"), F.explode(words).alias("token"))
-        .groupBy(*text, "size", "token")
-        .count()
-        .select(*text, "size", "token", F.explode(F.sequence(F.lit(1), "count")).alias("repeat"))
-        .select(*text, "size", F.xxhash64("token", "repeat").alias("item"), F.hash(*text).alias("text_hash"))
-    )
-    items = materialize(items, "items")
-    # "left" is the number of tokens from this one to the text's most common one.
-    left = F.row_number().over(Window.partitionBy(text).orderBy(F.desc("count"), "item"))
-    prefixes = materialize(
-        lookup(items, items.groupBy("item").count(), ["item"], "inner", "text_hash")
-        .select(*text, "item", "size", left.alias("left"))
-        .where(F.col("left") >= F.col("size") * threshold / (2 - threshold) - _SLACK),
-        "prefixes",
-    )
-
-    group = ["item", "stored_size", "stored_left"]
-    members = prefixes.select("stored_id", "item", "size", "left").dropna().toDF("stored_id", *group)
-    probes = prefixes.dropna(subset=["asked_id"]).drop("stored_id")
-    enough_left = 2 * F.least("left", "stored_left") >= threshold * (F.col("size") + F.col("stored_size")) - _SLACK
-    promising = lookup(probes, members.select(group).distinct(), ["item"], "inner", "asked_id").where(enough_left)
-    return lookup(promising, members, group, "inner", "asked_id").select(text).distinct()
-
-
 def _near_matches(asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
     members = _by_bucket(stored, "stored_id")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("stored_id"))
-    first_members = members.withColumn("place", place).where(F.col("place") <= BUCKET_PROBES)
-    probes = _by_bucket(asked, "asked_id")
-    met = materialize(salted_join(probes, first_members, ["bucket"], "inner", "asked_id"), "candidates")
-    found = _verified(met.select("asked_id", "stored_id").distinct(), asked, stored, threshold)
-
-    crowded = met.where(F.col("place") == BUCKET_PROBES).join(found, "asked_id", "left_anti")
-    if crowded.isEmpty():
+    is_crowded = F.count("*") > 2
+    buckets = members.groupBy("bucket").agg(
+        is_crowded.alias("crowded"),
+        F.min("stored_id").alias("first"),
+        F.when(~is_crowded, F.max("stored_id")).alias("second"),
+    )
+    met = materialize(salted_join(_by_bucket(asked, "asked_id"), buckets, ["bucket"], "inner", "asked_id"), "buckets")
+    pairs = met.select("asked_id", F.explode(F.array("first", "second")).alias("stored_id")).dropna().distinct()
+    found = _best_matches(pairs, asked, stored, threshold)
+
+    unsettled = met.where("crowded").join(found, "asked_id", "left_anti")
+    if unsettled.isEmpty():
         return found
-    neighbours = lookup(members, crowded.select("bucket").distinct(), ["bucket"], "left_semi", "stored_id")
-    unsettled, nearby = asked.join(crowded, "asked_id", "left_semi"), stored.join(neighbours, "stored_id", "left_semi")
-    remaining = materialize(prefix_candidates(unsettled, nearby, threshold), "candidates")
-    return found.unionByName(_verified(remaining, asked, stored, threshold))
+    neighbours = lookup(members, unsettled.select("bucket").distinct(), ["bucket"], "left_semi", "stored_id")
+    remaining = prefix_candidates(
+        asked.join(unsettled.select("asked_id").distinct(), "asked_id"),
+        stored.join(neighbours.select("stored_id").distinct(), "stored_id"),
+        threshold,
+    )
+    return found.unionByName(_best_matches(remaining, asked, stored, threshold))
 
 
 def similar_stored(open_questions: DataFrame, answers: DataFrame, threshold: float = 0.8) -> DataFrame:
     """At most one row per open question: stored_id, similarity and answer_llm of a stored question that matches."""
-    stored = (
-        _with_wording(answers)
-        .groupBy("wording")
-        .agg(F.min("question_id").alias("stored_id"), F.min_by("answer_llm", "question_id").alias("answer_llm"))
-    )
+    answer = F.min(F.struct(F.col("question_id").alias("stored_id"), "answer_llm")).alias("answer")
+    stored = _indexed(_with_wording(answers).groupBy("wording").agg(answer), "stored_id", threshold)
     stored, questions = run_together(
         answers.sparkSession,
-        partial(materialize, stored.withColumn("buckets", _buckets(threshold)), "stored-wordings"),
+        partial(materialize, stored, "stored-wordings"),
         partial(materialize, _with_wording(open_questions).select("question_id", "wording"), "open-wordings"),
     )
-    wordings = questions.groupBy("wording").agg(F.min("question_id").alias("asked_id"))
-    asked = wordings.join(stored, "wording", "left_anti")
-    asked = materialize(asked.withColumn("buckets", _buckets(threshold)), "asked-wordings")
-
-    equal = stored.drop("buckets").withColumn("similarity", F.lit(1.0))
-    replies = stored.select("stored_id", "answer_llm")
-    near = lookup(_near_matches(asked, stored, threshold), replies, ["stored_id"], "inner", "asked_id")
-    matched = lookup(questions, equal.unionByName(near.drop("asked_id")), ["wording"], "inner", "question_id")
-    return matched.select("question_id", "stored_id", "similarity", "answer_llm")
+    without_equal = questions.select("wording").distinct().join(stored, "wording", "left_anti")
+    asked = materialize(_indexed(without_equal, "asked_id", threshold), "asked-wordings")
+
+    equal = stored.select("wording", F.lit(1.0).alias("similarity"), "answer")
+    matches = equal.unionByName(_near_matches(asked, stored, threshold).drop("asked_id"))
+    matched = lookup(questions, matches, ["wording"], "inner", "question_id")
+    return matched.select("question_id", "answer.stored_id", "similarity", "answer.answer_llm")

@@ -46,7 +46,7 @@ def lookup(
         return rows.join(table, list(on), how)
     if costly:
         rows = materialize(rows, "lookup")
-    keys = rows.select(*on)
-    if fits_broadcast(keys) and dwarfs(table, keys):
+    keys = rows.select(*on).distinct()
+    if fits_broadcast(keys) and dwarfs(table, rows):
         table = table.join(keys, list(on), "left_semi")
     return salted_join(rows, table, on, how, row_id)

@@ -3,25 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replygate.functions import lcs, overlap
+from replygate.functions import overlap
 from replygate.functions.evaluation import once
 from replygate.functions.text import has_tokens, tokens
 from replygate.operators.gate import GateRules
 from replygate.operators.questions import askable
+from replygate.operators.scoring import word_fates
 
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
 def missed_tokens(generations: DataFrame) -> DataFrame:
-    """How often each word of the human answers is ``missed`` by the alignment, or ``absent`` from the reply."""
-    words = generations.select("question_id", F.inline(overlap.aligned_tokens("answer_ref", "answer_llm")))
-    return words.groupBy("token").agg(
-        F.count("*").alias("occurrences"),
-        F.count_if(F.col("fate") != lcs.MATCHED).alias("missed"),
-        F.count_if(F.col("fate") == lcs.ABSENT).alias("absent"),
-        F.count_distinct("question_id").alias("questions"),
-    )
+    """One row per word of the human answers, with what became of its ``occurrences`` in the replies.
+
+    It is ``missed`` where the alignment leaves it out, and ``absent`` where the reply lacks it altogether, so the
+    difference is words in the wrong place. ``questions`` counts the questions whose human answer has it.
+    """
+    totals = [F.sum(name).alias(name) for name in ("occurrences", "missed", "absent")]
+    return word_fates(generations).groupBy("token").agg(*totals, F.count_distinct("question_id").alias("questions"))
 
 
 def unpassable(

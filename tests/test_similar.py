@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from replygate.operators import similar
+from replygate.operators.prefix_filter import prefix_candidates
 from replygate.queries.corpus import similar_question_lookup
 from tests import naive
 from tests.compare import records, tuples
@@ -81,7 +82,7 @@ def test_the_prefix_filter_keeps_every_match_and_pairs_no_mere_templates(spark):
 
     questions, answers = as_frames(spark, asked, stored)
     wordings = questions.toDF("asked_id", "wording", "_").drop("_"), answers.toDF("stored_id", "wording", "_").drop("_")
-    candidates, matches = set(tuples(similar.prefix_candidates(*wordings, 0.8))), similarities(asked, stored)
+    candidates, matches = set(tuples(prefix_candidates(*wordings, 0.8))), similarities(asked, stored)
     assert 0.8 in matches.values()
     assert set(matches) <= candidates
     assert not any(key.startswith("form") for key, _ in candidates)
