@@ -5,8 +5,9 @@ crowd. Each slice gets its own window, and what a group's other slices contribut
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygate.sources.workspace import materialize
@@ -23,6 +24,34 @@ _COMBINE = {
 }
 
 
+class _Running(NamedTuple):
+    """One aggregate. ``direction`` is F.asc for the rows before a row, and F.desc for those after it."""
+
+    name: str
+    aggregate: Callable[[Column], Column]
+    value: Column
+    direction: Callable[[str], Column]
+
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        ordered = Window.partitionBy(*partition).orderBy(*map(self.direction, order))
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _part(by: Sequence[str]) -> Column:
+    """A group's part of a slice. As a struct, it also matches groups that are null in a join."""
+    return F.struct(*by, _SLICE).alias("_part")
+
+
+def _carried_in(sliced: DataFrame, by: Sequence[str], wanted: Sequence[_Running]) -> DataFrame:
+    """For each part, the aggregates over its group's other slices, as ``_far_NAME``.
+
+    Only a group that crosses a slice's bound has anything to carry, so there are at most two rows per slice.
+    """
+    totals = sliced.groupBy(*by, _SLICE).agg(*[each.aggregate(each.value).alias(each.name) for each in wanted])
+    far = {f"_far_{each.name}": each.over(F.col(each.name), by, [_SLICE]) for each in wanted}
+    return totals.withColumns(far).select(_part(by), *far).dropna(how="all", subset=list(far))
+
+
 def with_running(
     rows: DataFrame,
     by: Sequence[str],
@@ -33,32 +62,26 @@ def with_running(
     """Add aggregates over the rows of the same group that come strictly before or after each row.
 
     ``order`` must be unique within a group. An aggregate is given as ``name: (F.sum | F.min | F.max, value)``. Over
-    no rows a sum is 0, and a minimum or maximum is null.
-    """
-    wanted = [(name, *spec, F.asc) for name, spec in (before or {}).items()]
-    wanted += [(name, *spec, F.desc) for name, spec in (after or {}).items()]
+    no rows a sum is 0, and a minimum or maximum is null. For example, the newest time ahead of each message is::
 
-    def earlier(partition: Sequence[str], columns: Sequence[str], direction: Callable) -> WindowSpec:
-        ordered = Window.partitionBy(*partition).orderBy(*map(direction, columns))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        with_running(messages, ["topic"], ["msg_offset"], before={"newest": (F.max, F.col("sent_at"))})
+    """
+    wanted = [_Running(name, *spec, F.asc) for name, spec in (before or {}).items()]
+    wanted += [_Running(name, *spec, F.desc) for name, spec in (after or {}).items()]
 
     # Range bounds come from a sample, so the slices are saved to make both of their uses see the same ones.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
-    group = [*by, _SLICE]
-
-    # As a struct, the join key also matches groups that are null.
-    part = F.struct(*group).alias("_part")
-    summary = sliced.groupBy(group).agg(*[total(value).alias(name) for name, total, value, _ in wanted])
-    far = {f"_far_{name}": total(name).over(earlier(by, [_SLICE], way)) for name, total, _, way in wanted}
-    # Only a group that crosses a bound has anything to carry, so at most two rows per shuffle partition remain.
-    carried = summary.withColumns(far).select(part, *far).dropna(how="all", subset=list(far))
-
-    running = [
-        _COMBINE[total](total(value).over(earlier(group, order, way)), F.col(f"_far_{name}")).alias(name)
-        for name, total, value, way in wanted
-    ]
-    one_per_task = sliced.repartitionById(len(sliced.inputFiles()), _SLICE).select("*", part)
-    return one_per_task.join(F.broadcast(carried), "_part", "left").select(*rows.columns, *running)
+
+    def result(each: _Running) -> Column:
+        near = each.over(each.value, [*by, _SLICE], order)
+        return _COMBINE[each.aggregate](near, F.col(f"_far_{each.name}")).alias(each.name)
+
+    return (
+        sliced.repartitionById(len(sliced.inputFiles()), _SLICE)
+        .select("*", _part(by))
+        .join(F.broadcast(_carried_in(sliced, by, wanted)), "_part", "left")
+        .select(*rows.columns, *map(result, wanted))
+    )
 
 
 def with_ranks(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:

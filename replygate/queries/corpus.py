@@ -18,7 +18,11 @@ _QUESTION = ("question_id", "question_text", "answer_ref")
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's number of records, or its first bad record and what is wrong with it."""
+    """Each delivered file's number of records, or its first bad record and what is wrong with it.
+
+    Run it before a load to tell a supplier what to fix. ``problem`` is 'quoting', 'field_count' or 'class_index', and a
+    load refuses exactly the files that have one.
+    """
     lines = csv_files.lines_of_table(table(spark, data_dir, "corpus_files"))
     return csv_files.check_files(csv_files.place_lines(lines)).withColumnRenamed("file", "file_no")
 
@@ -37,7 +41,11 @@ def corpus_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus after the deliveries have been appended to it."""
+    """The corpus after the deliveries have been appended to it.
+
+    Each delivery is laid down as a file and loaded whole or not at all. New questions get consecutive ids after the
+    highest one so far, by file number and then by position; the old rows stay as they are.
+    """
     site, folder = run_together(
         spark, lambda: new_site(spark, data_dir, "corpus"), lambda: landed_deliveries(spark, data_dir)
     )
@@ -70,7 +78,10 @@ DROP_BLANK_QUESTIONS_SQL = f"{PREPARE_QUESTIONS_SQL} WHERE question_text <> ''"
 
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The questions that can be asked and have no stored answer."""
+    """The questions that can be asked and have no stored answer.
+
+    This is the work still to do. Any stored row counts as an answer; questions in flight or rejected before do not.
+    """
     return questions.unanswered(table(spark, data_dir, "corpus"), table(spark, data_dir, "answers")).select(*_QUESTION)
 
 
@@ -84,7 +95,10 @@ def request_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens that scoring sees in each question and human answer."""
+    """The tokens that scoring sees in each question and human answer.
+
+    A token is a lower-cased run of Unicode letters, numbers and underscores. Look here first when a score surprises.
+    """
     return spread(table(spark, data_dir, "corpus")).select(
         "id",
         tokens(F.concat_ws(" ", "question_title", "question_content")).alias("question_tokens"),
@@ -99,7 +113,11 @@ TOKENIZE_CORPUS_SQL = f"""
 
 
 def sample_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A uniform sample of a tenth of the corpus, rounded up, without repeats."""
+    """A uniform sample of a tenth of the corpus, rounded up, without repeats.
+
+    It is meant for trying a model or a threshold before paying for the whole corpus. The sample follows from the seed
+    alone, and ``sample_no`` gives its random order.
+    """
     prepared = questions.prepare(table(spark, data_dir, "corpus"))
     sample = sampling.in_random_order(prepared, "id", SEED, size=F.expr("(population + 9) DIV 10"))
     return sample.select(F.col("position").alias("sample_no"), *_QUESTION)
@@ -112,20 +130,31 @@ def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same draws with what became of each; those marked 'sent' are published as requests."""
+    """Random draws from the corpus with what became of each; those marked 'sent' are published as requests.
+
+    A 'blank' question has nothing to ask and an 'answered' one is in the store, so neither costs a model call or gets a
+    trace id.
+    """
     site = new_site(spark, data_dir)
     corpus, answers = table(spark, data_dir, "corpus"), table(spark, data_dir, "answers")
     return dispatch.dispatch(corpus, answers, site.topic(schemas.PENDING), site.job_folder("dispatch"), SEED)
 
 
 def redrive_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fresh, published draw for each rejected question that still lacks an answer."""
+    """One fresh, published draw for each rejected question that still lacks an answer.
+
+    Use it after a change of model or threshold. However often a question was rejected, it starts once, at count 0.
+    """
     site, rejections = new_site(spark, data_dir), recorded(spark, data_dir, schemas.REJECTED)
     corpus, answers = table(spark, data_dir, "corpus"), table(spark, data_dir, "answers")
     return dispatch.redrive(rejections, corpus, answers, site.topic(schemas.PENDING), site.job_folder("redrive"))
 
 
 def similar_question_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For open questions, a stored answer to nearly the same wording, which saves a model call."""
+    """For open questions, a stored answer to nearly the same wording, which saves a model call.
+
+    Wordings match at a ROUGE-L F1 of 0.8 or more. Equal ones are always found, and at most 0.3% of others are missed.
+    A question without a match has no row.
+    """
     answers = table(spark, data_dir, "answers")
     return similar_stored(questions.unanswered(spread(table(spark, data_dir, "corpus")), answers), spread(answers))

@@ -11,7 +11,10 @@ from replygate.sources.sizing import spread
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact latency percentiles of the stored generations, by their number of failed calls."""
+    """Exact latency percentiles of the stored generations, by their number of failed calls.
+
+    Latency includes the waits between calls. ``hour_waits`` counts the generations that sat out a quota error.
+    """
     return calls.latency_percentiles(table(spark, data_dir, "call_metrics"))
 
 
@@ -28,7 +31,11 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily calls and token use per model."""
+    """Daily calls and token use per model.
+
+    Many ``cut_off`` replies mean that the reply limit is too low. ``running_tokens`` is the total to date, to set
+    against a quota.
+    """
     return calls.token_usage(spread(table(spark, data_dir, "model_calls")))
 
 
@@ -45,7 +52,10 @@ TOKEN_USAGE_SQL = f"""
 
 
 def cost_per_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls and tokens that each model spends per passing reply."""
+    """The calls and tokens that each model spends per passing reply.
+
+    Failed calls and failing replies are part of the cost, so a cheap model that seldom passes can come out dear.
+    """
     return calls.cost_per_accepted(spread(table(spark, data_dir, "model_calls")), table(spark, data_dir, "corpus"))
 
 
@@ -60,7 +70,10 @@ COST_PER_ACCEPTED_SQL = f"""
 
 
 def call_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily peak of simultaneous calls per model."""
+    """The daily peak of simultaneous calls per model.
+
+    It tells what ``--max-concurrent-calls`` and the service's rate limit have to allow for.
+    """
     return calls.concurrency(table(spark, data_dir, "model_calls"))
 
 
@@ -77,7 +90,10 @@ CALL_CONCURRENCY_SQL = """
 
 
 def latency_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's call duration as a fixed cost plus a cost per generated token."""
+    """Each model's call duration as a fixed cost plus a cost per generated token.
+
+    It predicts what another reply limit would do to throughput. The figures are null where no line is defined.
+    """
     return calls.latency_regression(spread(table(spark, data_dir, "model_calls")))
 
 
@@ -91,7 +107,11 @@ LATENCY_REGRESSION_SQL = f"""
 
 
 def draw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every draw followed through the request and reply topics."""
+    """Every draw followed through the request and reply topics.
+
+    A finished draw is 'accepted' or 'rejected'. One that got lost has 'no_reply' to its last request, or a low reply
+    that was 'not_requeued'.
+    """
     return traffic.draw_audit(recorded(spark, data_dir, schemas.PENDING, schemas.GENERATED))
 
 
@@ -114,7 +134,10 @@ DRAW_AUDIT_SQL = f"""
 
 
 def in_flight_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The draws that started while the same question was already in flight."""
+    """The draws that started while the same question was already in flight.
+
+    The store is checked only for finished answers, so these draws paid for the same question twice.
+    """
     return traffic.in_flight_overlaps(recorded(spark, data_dir, schemas.PENDING, schemas.GENERATED))
 
 
@@ -129,7 +152,11 @@ IN_FLIGHT_OVERLAPS_SQL = f"""
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many requests are waiting for a reply, hour by hour."""
+    """How many requests are waiting for a reply, hour by hour.
+
+    A request opens with its first message and closes with its first reply. A backlog that keeps growing means too few
+    workers or lost requests.
+    """
     return traffic.queue_backlog(recorded(spark, data_dir, schemas.PENDING, schemas.GENERATED))
 
 
@@ -147,7 +174,11 @@ QUEUE_BACKLOG_SQL = f"""
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order each topic's messages arrive."""
+    """How far out of order each topic's messages arrive.
+
+    A message is late by the time between it and the newest message ahead of it. A watermark shorter than that would
+    drop it.
+    """
     return traffic.lateness(Dataset(spark, data_dir).messages(*schemas.TOPICS))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replygate.queries import sql
 from replygate.queries.inputs import SEED, scored_generations, table
-from replygate.reports import acceptance, models, questions, regeneration
+from replygate.reports import acceptance, estimates, models, questions, regeneration
 from replygate.sources.sizing import spread
 
 _CLASSED = f"(FROM {sql.SCORED} JOIN corpus ON question_id = id::VARCHAR)"
@@ -24,7 +24,11 @@ ACCEPTANCE_BY_RETRY_SQL = f"""
 
 
 def acceptance_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer quality by subject and model."""
+    """Answer quality by subject and model.
+
+    ``mean_score`` weighs every reply alike and ``question_mean_score`` every question, so that a question that is drawn
+    again and again does not set its subject's figure.
+    """
     return acceptance.by_class(scored_generations(spark, data_dir), table(spark, data_dir, "corpus"))
 
 
@@ -36,7 +40,11 @@ ACCEPTANCE_BY_CLASS_SQL = f"""
 
 
 def score_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the gate treats long and short texts."""
+    """How the gate treats long and short texts.
+
+    Texts are banded by powers of two of their word count. A reply is ``doomed`` if either text is wordless or more than
+    three times as long as the other: no choice of words could then pass.
+    """
     return acceptance.by_length(scored_generations(spark, data_dir))
 
 
@@ -61,7 +69,10 @@ METRIC_DISAGREEMENT_SQL = f"""
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's score distribution in twenty bins."""
+    """Each model's score distribution in twenty bins.
+
+    ``share_at_or_above`` is the acceptance rate that a threshold at the bin's lower edge would give.
+    """
     return acceptance.histogram(scored_generations(spark, data_dir))
 
 
@@ -74,7 +85,10 @@ SCORE_HISTOGRAM_SQL = f"""
 
 
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's strictest threshold that still accepts four in five first replies."""
+    """Each subject's strictest threshold that still accepts four in five first replies.
+
+    The threshold is a score that occurs, found exactly. Ties at it can make ``accepted`` more than four in five.
+    """
     return acceptance.calibrate_threshold(scored_generations(spark, data_dir), table(spark, data_dir, "corpus"))
 
 
@@ -86,7 +100,10 @@ THRESHOLD_CALIBRATION_SQL = f"""
 
 
 def hardest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's ten questions that used the most generations without passing."""
+    """Each subject's ten questions that used the most generations without passing.
+
+    These are the first candidates for a new human answer, or for leaving the corpus.
+    """
     return acceptance.hardest_questions(scored_generations(spark, data_dir), table(spark, data_dir, "corpus"))
 
 
@@ -110,12 +127,19 @@ BEST_VERSUS_LATEST_SQL = f"""
 
 
 def sampled_acceptance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's acceptance rate and mean score, estimated from 2,000 of its replies."""
-    return acceptance.sampled_rate(table(spark, data_dir, "generations"), seed=SEED)
+    """Each model's acceptance rate and mean score, estimated from 2,000 of its replies.
+
+    The archive is scanned, but only the sample is scored. The standard error is at most 0.012.
+    """
+    return estimates.sampled_rate(table(spark, data_dir, "generations"), seed=SEED)
 
 
 def gate_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive replayed under thresholds from 5% to 95% and retry limits from 0 to 3."""
+    """The archive replayed under thresholds from 5% to 95% and retry limits from 0 to 3.
+
+    Each setting shows the draws that it would accept and reject, and the replies that it would pay for. A draw is
+    ``undecided`` if the archive lacks a reply that the setting would have asked for.
+    """
     return regeneration.settings_sweep(scored_generations(spark, data_dir))
 
 
@@ -141,7 +165,10 @@ GATE_SETTINGS_SWEEP_SQL = f"""
 
 
 def retry_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether regenerating improves a reply, step by step."""
+    """Whether regenerating improves a reply, step by step.
+
+    Each regeneration is set against the reply just before it. It is ``rescued`` if only the later one passes.
+    """
     return regeneration.retry_gain(scored_generations(spark, data_dir))
 
 
@@ -172,7 +199,10 @@ REPLY_CONSISTENCY_SQL = f"""
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two models head to head on the questions that both answered."""
+    """Every two models head to head on the questions that both answered.
+
+    A model is judged on a question by its latest first reply, so that regenerations give it no extra chances.
+    """
     return models.head_to_head(scored_generations(spark, data_dir))
 
 
@@ -187,18 +217,28 @@ MODEL_COMPARISON_SQL = f"""
 
 
 def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models on one scale, from their head-to-head results."""
+    """All models on one scale, from their head-to-head results.
+
+    These are Bradley-Terry strengths that sum to 1: a beats b with chance a / (a + b).
+    """
     return models.ranking(scored_generations(spark, data_dir))
 
 
 def question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How hard each question is, corrected for the skill of the models that answered it."""
+    """How hard each question is, corrected for the skill of the models that answered it.
+
+    A question that only weak models have tried is not blamed for their scores, and one with few replies is drawn
+    towards the overall mean.
+    """
     return models.question_difficulty(scored_generations(spark, data_dir))
 
 
 def score_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% bootstrap interval around each model's mean score."""
-    return models.confidence_intervals(scored_generations(spark, data_dir), seed=SEED)
+    """A 95% bootstrap interval around each model's mean score.
+
+    Questions are resampled, not replies, because the replies to one question are far from independent.
+    """
+    return estimates.confidence_intervals(scored_generations(spark, data_dir), seed=SEED)
 
 
 def missed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +247,10 @@ def missed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpassable_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The questions that no reply of 200 tokens can pass, and the generations spent on them."""
+    """The questions that no reply of 200 tokens can pass, and the generations spent on them.
+
+    Their human answer has no words or more than 600, so every call made for them is wasted.
+    """
     return questions.unpassable(table(spark, data_dir, "corpus"), table(spark, data_dir, "generations"))
 
 

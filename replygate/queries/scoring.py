@@ -22,7 +22,11 @@ PAIR_LCS_LENGTH_SQL = f"SELECT gen_id, m AS ref_tokens, n AS llm_tokens, lcs AS
 
 
 def rouge_l_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reply's ROUGE-L F1, the measure that the gate uses."""
+    """Each reply's ROUGE-L F1, the measure that the gate uses.
+
+    It is twice the longest list of words that both texts have in the same order, gaps allowed, over their summed word
+    counts: 1 for the same words, and 0 if either text has none. Texts of any length count in full.
+    """
     return scored_generations(spark, data_dir).select("gen_id", "ref_tokens", "llm_tokens", "lcs_length", "score")
 
 
@@ -30,7 +34,10 @@ ROUGE_L_F1_SQL = f"SELECT gen_id, m AS ref_tokens, n AS llm_tokens, lcs AS lcs_l
 
 
 def rouge_l_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the human answer each reply covers in order, and whether that would pass."""
+    """How much of the human answer each reply covers in order, and whether that would pass.
+
+    Unlike F1, recall does not punish a wordy reply. It is null, and fails, when the human answer has no words.
+    """
     recall = scoring.recall()
     passes = GateRules().passes(recall)
     return scored_generations(spark, data_dir).select("gen_id", recall.alias("recall"), passes.alias("passes"))
@@ -40,13 +47,21 @@ ROUGE_L_RECALL_SQL = f"SELECT gen_id, lcs / nullif(m, 0) AS recall, m > 0 AND 2
 
 
 def pair_lcs_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of the human answer that each reply got right, in order."""
+    """The words of the human answer that each reply got right, in order.
+
+    This shows what a score is made of. Where several subsequences are equally long, the choice is made from the ends of
+    the texts backwards, giving up a word of the reply before one of the human answer.
+    """
     generations = spread(table(spark, data_dir, "generations"))
     return generations.select("gen_id", common_tokens("answer_ref", "answer_llm").alias("common_tokens"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived reply accepted, requeued with a retry event, or rejected; written to a folder per route."""
+    """Every archived reply accepted, requeued with a retry event, or rejected; written to a folder per route.
+
+    A score of 0.5 or more goes to 'scored'. A lower one gives a record on both 'pending' and 'retry', with the count
+    raised, until the count is 3; from then on it goes to 'rejected'.
+    """
     routed = gate_archive(spread(table(spark, data_dir, "generations")), scratch(spark, "routes"))
     return routed.select("gen_id", "route", "question_id", "trace_id", "retry_count", "score", "reason")
 

@@ -27,7 +27,11 @@ def merged_answers_sql(changes: str, order: str, score: str, time: str) -> str:
 
 
 def upsert_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer store after a backfill with the archive's passing replies."""
+    """The answer store after a backfill with the archive's passing replies.
+
+    The last passing reply of a question wins, even over a better one. Its question text and ``created_at`` stay those
+    of the first insert, so running the backfill again changes nothing.
+    """
     site = new_site(spark, data_dir, "answers")
     upkeep.backfill_answers(spread(table(spark, data_dir, "generations")), site)
     return site.answers.read()
@@ -39,7 +43,10 @@ UPSERT_ANSWERS_SQL = merged_answers_sql(
 
 
 def upsert_call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call metrics after a backfill from the call log."""
+    """The call metrics after a backfill from the call log.
+
+    A question's last answered generation replaces its latency and failed calls. Failed generations leave no trace.
+    """
     site = new_site(spark, data_dir, "call_metrics")
     upkeep.backfill_call_metrics(table(spark, data_dir, "model_calls"), site)
     return site.call_metrics.read()
@@ -68,7 +75,11 @@ APPEND_RETRY_SCORES_SQL = f"""
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted messages that the store refuses as plain inserts, and the rule that each breaks."""
+    """The accepted messages that the store refuses as plain inserts, and the rule that each breaks.
+
+    The store needs a question id and text, and takes each id once. For a 'duplicate_key', ``holder_offset`` is the
+    message that took the id, or null if the store had it already. All other messages are inserted.
+    """
     site = new_site(spark, data_dir, "answers")
     return upkeep.insert_answers(recorded(spark, data_dir, schemas.ACCEPTED), site, "accepted")
 
@@ -88,7 +99,11 @@ ENFORCE_CONSTRAINTS_SQL = f"""
 
 
 def store_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored answer scored again against the current corpus; the written store gets the new scores."""
+    """Every stored answer scored again against the current corpus; the written store gets the new scores.
+
+    Run it after human answers were corrected. An answer 'passes' or 'fails' the gate now, or is an 'orphan' whose
+    question has left the corpus; orphans keep their old score.
+    """
     return upkeep.rescore_store(table(spark, data_dir, "corpus"), new_site(spark, data_dir, "answers"))
 
 
@@ -101,7 +116,10 @@ STORE_RESCORE_SQL = f"""
 
 
 def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replies that lost their human answer on the way, scored against the corpus instead of at zero."""
+    """Replies that lost their human answer on the way, scored against the corpus instead of at zero.
+
+    Older producers leave the field out, and the gate then rejects even a perfect reply.
+    """
     return upkeep.restore_human_answers(recorded(spark, data_dir, schemas.GENERATED), table(spark, data_dir, "corpus"))
 
 
@@ -127,7 +145,10 @@ ALREADY_ANSWERED_SQL = f"""
 
 
 def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each subject is answered, blank, rejected or waiting."""
+    """How much of each subject is answered, blank, rejected or waiting.
+
+    A question counts in the first of these that fits. ``coverage`` is the answered share of those that can be asked.
+    """
     corpus, answers = table(spark, data_dir, "corpus"), table(spark, data_dir, "answers")
     return store.coverage(corpus, answers, recorded(spark, data_dir, schemas.REJECTED))
 
@@ -162,7 +183,11 @@ QUESTION_STATUS_SQL = """
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the store holds each question's last accepted answer."""
+    """Whether the store holds each question's last accepted answer.
+
+    'not_stored' points to a missed write and 'differs' to an outdated one. The others are 'in_sync', or 'store_only' if
+    the topic has no message for them.
+    """
     return store.reconciliation(recorded(spark, data_dir, schemas.ACCEPTED), table(spark, data_dir, "answers"))
 
 
@@ -178,7 +203,11 @@ STORE_RECONCILIATION_SQL = f"""
 
 
 def answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every accepted answer, and when it was current."""
+    """Every version of every accepted answer, and when it was current.
+
+    The store keeps only the last. A version starts where the text changes, at ``from_offset``, and lasts up to
+    ``to_offset``, which is null for the current one.
+    """
     return store.answer_history(recorded(spark, data_dir, schemas.ACCEPTED))
 
 
@@ -196,7 +225,11 @@ ANSWER_HISTORY_SQL = f"""
 
 
 def store_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily share of requests whose question already had an answer."""
+    """The daily share of requests whose question already had an answer.
+
+    These calls were wasted, and checking the store just before the worker would save them. Only answers that were
+    stored or accepted by the time of the request count.
+    """
     pending, accepted = (recorded(spark, data_dir, topic) for topic in (schemas.PENDING, schemas.ACCEPTED))
     return store.hit_rate(pending, accepted, table(spark, data_dir, "answers"))
 
@@ -215,7 +248,11 @@ STORE_HIT_RATE_SQL = f"""
 
 
 def retry_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far below the threshold the retried replies were at each count."""
+    """How far below the threshold the retried replies were at each count.
+
+    Many ``near_misses``, from 0.4 up to 0.5, mean that a slightly lower threshold would save many calls. The gap
+    between ``events`` and ``distinct_events`` shows repeated deliveries.
+    """
     return store.retry_score_summary(table(spark, data_dir, "retry_scores"))
 
 

@@ -25,11 +25,15 @@ from replygate.streaming.rejections import RepeatRejections
 from replygate.streaming.reply_monitors import AcceptanceWindows, DrawTracker
 from replygate.streaming.service import AnswerService, FeedbackLoop
 from replygate.streaming.turnaround import Turnaround
-from replygate.streaming.worker import Worker
+from replygate.streaming.worker import Worker, resend_failures
 
 
 def stream_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the worker makes of each pending request, with the call log as its model."""
+    """What the worker makes of each pending request, with the call log as its model.
+
+    An 'answered' request has its call metrics stored and its reply published for the gate. A 'failed' one is kept for
+    resending, and an 'invalid' one, which names no question, is quarantined.
+    """
     site, model = run_together(
         spark, lambda: new_site(spark, data_dir, "call_metrics"), lambda: logged_model(spark, data_dir)
     )
@@ -45,8 +49,26 @@ STREAM_INFERENCE_SQL = f"""
     FROM {sql.decoded("pending_messages")} m LEFT JOIN {sql.SERVED} s USING (msg_offset)"""
 
 
+def resend_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that the worker could not get answered, as they are published for another try.
+
+    This is the way to recover after a quota outage. Each keeps its payload, and with it its trace id and retry count.
+    """
+    site = new_site(spark, data_dir)
+    Worker(site, logged_model(spark, data_dir), Dataset(spark, data_dir).topic(schemas.PENDING)).catch_up()
+    resend_failures(site)
+    return site.topic(schemas.PENDING).read().select("msg_offset", "payload")
+
+
+RESEND_FAILED_REQUESTS_SQL = f"SELECT msg_offset, payload FROM {sql.SERVED} WHERE answered IS NOT TRUE"
+
+
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message that the gate publishes, beside the offset of the reply that caused it."""
+    """Every message that the gate publishes, beside the offset of the reply that caused it.
+
+    A retried reply causes two: the new request and a retry event. A message that is unreadable, or has a text or count
+    of the wrong type, causes none and is quarantined.
+    """
     site = new_site(spark, data_dir)
     Gate(site, source=Dataset(spark, data_dir).topic(schemas.GENERATED)).catch_up()
     reason = F.when(F.col("topic") == schemas.REJECTED, F.get_json_object("payload", "$.reason"))
@@ -85,7 +107,10 @@ STREAM_QUALITY_GATE_SQL = f"""
 
 
 def stream_persist_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer store once its persister has read the accepted topic."""
+    """The answer store once its persister has read the accepted topic.
+
+    The last message to arrive for a question wins, whatever its score or its producer's clock.
+    """
     site = new_site(spark, data_dir, "answers")
     AnswerPersister(site, Dataset(spark, data_dir).topic(schemas.ACCEPTED)).catch_up()
     return site.answers.read()
@@ -95,7 +120,10 @@ STREAM_PERSIST_ANSWERS_SQL = merged_answers_sql(sql.STORABLE, "msg_offset", "qua
 
 
 def stream_persist_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score log once its persister has read the retry topic."""
+    """The score log once its persister has read the retry topic.
+
+    Each valid event is appended exactly once, also across a restart. An event that was sent twice is two events.
+    """
     site = new_site(spark, data_dir, "retry_scores")
     ScorePersister(site, Dataset(spark, data_dir).topic(schemas.RETRIED)).catch_up()
     return site.retry_scores.read()
@@ -105,7 +133,11 @@ STREAM_PERSIST_SCORES_SQL = APPEND_RETRY_SCORES_SQL
 
 
 def answer_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's account of every message, after it was stopped halfway through its topics and started anew."""
+    """The service's account of every message, after it was stopped halfway through its topics and started anew.
+
+    There is one row each for the worker and the two persisters. Its messages are all handled, failed or invalid, and
+    the figures equal those of an unbroken run.
+    """
     data, offset = Dataset(spark, data_dir), F.col("msg_offset")
     topics = (schemas.PENDING, schemas.ACCEPTED, schemas.RETRIED)
     medians = [F.percentile_approx(F.when(F.col("topic") == name, offset), 0.5) for name in topics]
@@ -143,7 +175,11 @@ ANSWER_SERVICE_SQL = f"""
 
 
 def stream_feedback_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every verdict of the linked streams, which are stopped after one lap of the cycle and then run to its end."""
+    """Every verdict of the linked streams, which are stopped after one lap of the cycle and then run to its end.
+
+    Worker, gate and persisters meet only through the topics. Each recorded request starts a chain of regenerations,
+    named by its ``origin_offset``, which ends when a reply is accepted or rejected or the model gives none.
+    """
     site = new_site(spark, data_dir)
     requests = Dataset(spark, data_dir).messages(schemas.PENDING)
     model, _ = run_together(
@@ -160,7 +196,10 @@ STREAM_FEEDBACK_LOOP_SQL = f"""{attempts_sql(f"FROM {sql.REQUESTS}")}
 
 
 def stream_skip_answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that are forwarded to the worker because the store has no answer for them."""
+    """The requests that are forwarded to the worker because the store has no answer for them.
+
+    A question can be answered between its draw and its turn, and this second look saves that call.
+    """
     site = new_site(spark, data_dir, "answers")
     source, target = Dataset(spark, data_dir).topic(schemas.PENDING), site.topic(schemas.UNANSWERED)
     SkipAnswered(source, site.answers, target, site.job_folder(SkipAnswered.name)).catch_up()
@@ -173,7 +212,10 @@ STREAM_SKIP_ANSWERED_SQL = f"""
 
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replies that are forwarded to the gate because they are the first delivery of their generation."""
+    """The replies that are forwarded to the gate because they are the first delivery of their generation.
+
+    A low reply that reached the gate twice would be requeued twice, and its draw would fork.
+    """
     site = new_site(spark, data_dir)
     source, target = Dataset(spark, data_dir).topic(schemas.GENERATED), site.topic(schemas.FIRST_DELIVERIES)
     DropRedelivered(source, target, site.job_folder(DropRedelivered.name)).catch_up()
@@ -193,7 +235,10 @@ def _arriving_replies(spark: SparkSession, data_dir: str, in_order: bool) -> Dat
 
 
 def stream_acceptance_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's hourly acceptance rate and mean score."""
+    """Each model's hourly acceptance rate and mean score.
+
+    A jump in ``zero_scores`` usually means empty replies or lost human answers, not a worse model.
+    """
     replies = _arriving_replies(spark, data_dir, in_order=False)
     monitor = AcceptanceWindows(replies, scratch(spark, AcceptanceWindows.name))
     monitor.catch_up()
@@ -208,7 +253,10 @@ STREAM_ACCEPTANCE_WINDOWS_SQL = f"""
 
 
 def stream_draw_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each draw is accepted, rejected or still open."""
+    """Whether each draw is accepted, rejected or still open.
+
+    Any passing reply makes a draw accepted, even one that arrives after the draw had seemed rejected.
+    """
     monitor = DrawTracker(_arriving_replies(spark, data_dir, in_order=True), scratch(spark, DrawTracker.name))
     monitor.catch_up()
     return monitor.read()
@@ -224,7 +272,10 @@ STREAM_DRAW_TRACKER_SQL = f"""
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's failed calls in one-hour windows that start every quarter hour, with alerts."""
+    """Each model's failed calls in one-hour windows that start every quarter hour, with alerts.
+
+    A window raises an ``alert`` when at least three of its calls, and more than half, have failed.
+    """
     calls = Dataset(spark, data_dir).stream("model_calls", in_order=False)
     monitor = ErrorRates(calls, scratch(spark, ErrorRates.name))
     monitor.catch_up()
@@ -240,7 +291,10 @@ STREAM_ERROR_RATES_SQL = f"""
 
 
 def stream_quota_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's quota outages: runs of quota errors at most half an hour apart."""
+    """Each model's quota outages: runs of quota errors at most half an hour apart.
+
+    Each says how many calls and different questions it hit. A late error can join two outages into one.
+    """
     calls = Dataset(spark, data_dir).stream("model_calls", in_order=False)
     monitor = QuotaOutages(calls, scratch(spark, QuotaOutages.name))
     monitor.catch_up()
@@ -260,7 +314,10 @@ STREAM_QUOTA_OUTAGES_SQL = f"""
 
 
 def stream_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each request waited for its reply, or that it got none within an hour."""
+    """How long each request waited for its reply, or that it got none within an hour.
+
+    A reply belongs to a request if it has the same trace id and retry count and is not older; the earliest counts.
+    """
     data = Dataset(spark, data_dir)
     monitor = Turnaround(data.topic(schemas.PENDING), data.topic(schemas.GENERATED), scratch(spark, Turnaround.name))
     monitor.catch_up()
@@ -278,7 +335,10 @@ STREAM_TURNAROUND_SQL = f"""
 
 
 def stream_repeat_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each question that was rejected in three different draws."""
+    """One alert for each question that was rejected in three different draws.
+
+    Such a question is likely to go on using calls without ever passing. ``best_score`` shows how close it came.
+    """
     monitor = RepeatRejections(Dataset(spark, data_dir).topic(schemas.REJECTED), scratch(spark, RepeatRejections.name))
     monitor.catch_up()
     return monitor.read()

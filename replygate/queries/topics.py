@@ -26,7 +26,11 @@ _FIELDS = ("question_id", "trace_id", "question_text", "answer_ref", "answer_llm
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of all five topics as one typed table."""
+    """The messages of all five topics as one typed table.
+
+    No message is dropped. A payload that is not exactly one JSON object with distinct keys is not ``readable``, and a
+    field of the wrong JSON type is null, never converted.
+    """
     decoded = messages.decode(recorded(spark, data_dir, *schemas.TOPICS), with_time=True)
     return decoded.select("topic", "msg_offset", "readable", *_FIELDS, "ts")
 
@@ -76,7 +80,11 @@ VALID_RETRY_EVENTS_SQL = f"SELECT msg_offset, question_id, retry_count, quality_
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request, accepted answer and retry event that its consumer would refuse, with the reason."""
+    """Every request, accepted answer and retry event that its consumer would refuse, with the reason.
+
+    The reason is 'unreadable' or the first field at fault, which points to the producer that needs fixing. Refused and
+    passing messages are written to separate folders by topic.
+    """
     sources = [Dataset(spark, data_dir).topic(name) for name in (schemas.PENDING, schemas.ACCEPTED, schemas.RETRIED)]
     return screen_topics(sources, scratch(spark, "screened")).select("topic", "msg_offset", "reason", "payload")
 
@@ -135,7 +143,11 @@ TOPIC_DEMUX_SQL = f"""
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five topics archived from their start: what the archive holds by topic and day."""
+    """All five topics archived from their start: what the archive holds by topic and day.
+
+    The archive outlives a broker's retention and keeps unreadable messages too. The figures come from the written
+    files, so they can be checked against the topics.
+    """
     archive = Archive([Dataset(spark, data_dir).topic(name) for name in schemas.TOPICS], scratch(spark, "archive"))
     archive.catch_up()
     return archive.inventory()
@@ -149,7 +161,11 @@ TOPIC_REPLAY_SQL = f"""
 
 
 def topic_tail(spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT) -> DataFrame:
-    """What a consumer receives that joins the retry topic at the given time, and is stopped once on the way."""
+    """What a consumer receives that joins the retry topic at the given time, and is stopped once on the way.
+
+    The recorded topic is played in three parts: before the subscription, while the consumer runs, and while it is
+    stopped. It gets the last two, each message once, late ones included.
+    """
     history = Dataset(spark, data_dir).messages(schemas.RETRIED)
     site = new_site(spark, data_dir)
     topic = site.topic(schemas.RETRIED)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from replygate.operators.gate import GateRules, retry_count
 from replygate.operators.ordered import at_rank, nearest_rank, ranked_total, with_ranks
 from replygate.operators.questions import question_id
-from replygate.operators.sampling import in_random_order
-from replygate.operators.scoring import recall, score_steps, with_score
+from replygate.operators.scoring import recall, score_steps
 
 
 def _generations() -> Column:
@@ -141,18 +140,3 @@ def best_versus_latest(scored: DataFrame, rules: GateRules = GateRules()) -> Dat
             best["answer_llm"].alias("best_answer_llm"),
         )
     )
-
-
-def sampled_rate(generations: DataFrame, size: int = 2_000, seed: int = 0, rules: GateRules = GateRules()) -> DataFrame:
-    """Each model's acceptance rate and mean score, from scoring only a uniform sample of its unscored replies."""
-    sample = in_random_order(generations, "gen_id", seed, ["model_name"], size)
-    return (
-        with_score(sample)
-        .groupBy("model_name")
-        .agg(
-            F.max("population").alias("generations"),
-            F.count("*").alias("sampled"),
-            (F.count_if(rules.passes()) / F.count("*")).alias("acceptance_rate"),
-            F.avg("score").alias("mean_score"),
-        )
-    )

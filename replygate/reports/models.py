@@ -4,15 +4,11 @@ Spark reduces the archive to one row per pair of models. The two fits are solved
 on the number of models alone and is checked against MAX_MODELS.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygate.functions.hashing import scramble
 from replygate.operators.gate import retry_count
 from replygate.sources.workspace import materialize
 
@@ -89,14 +85,9 @@ def ranking(scored: DataFrame) -> DataFrame:
     return scored.sparkSession.createDataFrame(pa.table(table))
 
 
-def question_difficulty(scored: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """One minus the score that an average model would get on each question.
-
-    Fits score = mean + model effect + question effect by ridge regression. A question's effect follows from the
-    model effects in closed form. Substituting it leaves one equation per model, so the exact solution takes two
-    passes and no iteration.
-    """
-    per_question = materialize(
+def _scores_per_question(scored: DataFrame) -> DataFrame:
+    """Each question's number of replies and total score, and the same for each of its models in ``cells``."""
+    return (
         scored.groupBy("question_id", "model_name")
         .agg(F.count("*").alias("n"), F.sum("score").alias("total"))
         .groupBy("question_id")
@@ -104,12 +95,20 @@ def question_difficulty(scored: DataFrame, penalty: float = 1.0) -> DataFrame:
             F.sum("n").alias("generations"),
             F.sum("total").alias("total"),
             F.collect_list(F.struct("model_name", "n", "total")).alias("cells"),
-        ),
-        "question-scores",
+        )
     )
-    weight = F.col("generations") + penalty
-    share, own = F.col("a.n") / weight, (F.col("a.model_name") == F.col("b.model_name")).cast("int")
-    pairs = (
+
+
+def _model_effects(per_question: DataFrame, penalty: float) -> tuple[float, dict[str, float]]:
+    """The overall mean score and each model's effect.
+
+    A question's effect follows from the model effects in closed form. Substituting it leaves one linear equation per
+    model, whose coefficients are sums over the questions: a model's own replies and scores, less the ``shared`` part
+    that the question effects take up.
+    """
+    share = F.col("a.n") / (F.col("generations") + penalty)
+    own = (F.col("a.model_name") == F.col("b.model_name")).cast("int")
+    coefficients = (
         per_question.withColumn("a", F.explode("cells"))
         .withColumn("b", F.explode("cells"))
         .groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"))
@@ -120,64 +119,29 @@ def question_difficulty(scored: DataFrame, penalty: float = 1.0) -> DataFrame:
             F.sum(share * F.col("b.total")).alias("shared_total"),
         )
     )
-    names, (n, total, shared_n, shared_total) = _matrices(pairs, "n", "total", "shared_n", "shared_total")
+    names, (n, total, shared_n, shared_total) = _matrices(coefficients, "n", "total", "shared_n", "shared_total")
     mean = float(total.sum() / max(n.sum(), 1))
     surplus = (total - shared_total - mean * (n - shared_n)).sum(axis=1)
     effects = np.linalg.solve(n - shared_n + penalty * np.eye(len(names)), surplus)
+    return mean, dict(zip(names, effects.tolist()))
 
-    effect_of = F.map_from_arrays(F.lit(names).cast("array<string>"), F.lit(effects.tolist()).cast("array<double>"))
+
+def question_difficulty(scored: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """One minus the score that an average model would get on each question.
+
+    Fits score = mean + model effect + question effect by ridge regression, exactly and in two passes over one row
+    per question. ``penalty`` is the weight of the squared effects.
+    """
+    per_question = materialize(_scores_per_question(scored), "question-scores")
+    mean, effects = _model_effects(per_question, penalty)
+
+    names, values = F.lit(list(effects)), F.lit(list(effects.values()))
+    effect_of = F.map_from_arrays(names.cast("array<string>"), values.cast("array<double>"))
     skill = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell["n"] * effect_of[cell["model_name"]])
-    question_effect = (F.col("total") - mean * F.col("generations") - skill) / weight
+    question_effect = (F.col("total") - mean * F.col("generations") - skill) / (F.col("generations") + penalty)
     return per_question.select(
         "question_id",
         "generations",
         (F.col("total") / F.col("generations")).alias("mean_score"),
         (1 - (mean + question_effect)).alias("difficulty"),
     )
-
-
-def _poisson_table(size: int) -> np.ndarray:
-    """The Poisson(1) quantile at each of ``size`` equally likely points."""
-    cumulative = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
-    return np.searchsorted(cumulative, (np.arange(size) + 0.5) / size).astype(np.float64)
-
-
-def confidence_intervals(scored: DataFrame, resamples: int = 1_000, level: float = 0.95, seed: int = 0) -> DataFrame:
-    """A bootstrap interval around each model's mean score, with each question counting once.
-
-    This is the Poisson bootstrap (Chamandy et al., 2012): a question's weight in each resample comes from a hash of
-    the seed and the question, so one pass adds up all resamples wherever the rows lie.
-    """
-    block_rows = 256
-
-    def resample(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        poisson, lanes, sums = _poisson_table(1 << 16), np.arange(resamples // 4 + 1, dtype=np.uint64), {}
-        for chunk in chunks:
-            for model, rows in chunk.groupby("model_name"):
-                tickets, values = rows["ticket"].to_numpy().view(np.uint64), rows[["one", "value"]].to_numpy()
-                for start in range(0, len(rows), block_rows):
-                    block = slice(start, start + block_rows)
-                    weights = poisson[scramble(tickets[block, None] + lanes).view(np.uint16)[:, : resamples + 1]]
-                    # Resample 0 is the data itself.
-                    weights[:, 0] = 1
-                    sums[model] = sums.get(model, 0) + np.einsum("qr,qv->rv", weights, values[block])
-        for model, totals in sums.items():
-            yield pd.DataFrame(totals, columns=["n", "total"]).assign(model_name=model, resample=range(resamples + 1))
-
-    values = (
-        scored.groupBy("model_name", "question_id")
-        .agg(F.avg("score").alias("value"))
-        .select("model_name", F.xxhash64(F.lit(seed), "question_id").alias("ticket"), F.lit(1.0).alias("one"), "value")
-    )
-    means = (
-        values.mapInPandas(resample, "model_name string, resample int, n double, total double")
-        .groupBy("model_name", "resample")
-        .agg(F.sum("n").cast("bigint").alias("n"), F.try_divide(F.sum("total"), F.sum("n")).alias("mean"))
-    )
-    resampled = F.when(F.col("resample") > 0, F.col("mean"))
-    return means.groupBy("model_name").agg(
-        F.min_by("n", "resample").alias("questions"),
-        F.min_by("mean", "resample").alias("mean_score"),
-        F.percentile(resampled, (1 - level) / 2).alias("lower_bound"),
-        F.percentile(resampled, (1 + level) / 2).alias("upper_bound"),
-    )

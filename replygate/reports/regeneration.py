@@ -20,13 +20,16 @@ def settings_sweep(scored: DataFrame, step_pct: int = 5, highest_limit: int = 3)
     profiles = replies_by_count(scored, percent - percent % step_pct, highest_limit).groupBy("replies").count()
     # A profile of no draws keeps every setting in the report of an empty archive.
     no_draws = scored.sparkSession.range(1).select(F.array(F.lit(None).cast("int")), F.lit(0))
+
+    # A draw stops at its first reply that passes or is missing. "stop" is that place, from 1, or 0 if there is none.
+    ends_draw = F.transform("replies", lambda reply: reply.isNull() | (reply >= F.col("threshold_pct")))
     tried = (
         profiles.union(no_draws)
         .withColumn("threshold_pct", F.explode(F.lit(list(range(step_pct, 100, step_pct)))))
-        .withColumn("stop", F.expr("array_position(transform(replies, r -> r IS NULL OR r >= threshold_pct), true)"))
+        .withColumn("stop", F.array_position(ends_draw, True).cast("int"))
         .withColumn("retry_limit", F.explode(F.lit(list(range(highest_limit + 1)))))
     )
-    stop, allowed = F.col("stop").cast("int"), F.col("retry_limit") + 1
+    stop, allowed = F.col("stop"), F.col("retry_limit") + 1
     rejected = ~stop.between(1, allowed)
     undecided = ~rejected & F.get("replies", stop - 1).isNull()
     figures = {

@@ -31,7 +31,9 @@ RECORD = (
     .add("best_answer", "string")
 )
 
+# A block is the unit of work: a run of lines within one split of one file.
 LINES_PER_BLOCK = 1_000
+_BLOCK = ["file", "split", "block"]
 
 # A quoted field with doubled inner quotes, or a bare one. Possessive, so that long fields need no backtracking.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -89,38 +91,55 @@ def lines_of_table(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(F.col("file_no").alias("file"), F.lit(0).alias("split"), lines)
 
 
-def place_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record_no`` (0 for the header), and whether it starts and ends inside quotes."""
-    block = ["file", "split", "block"]
-    in_block = Window.partitionBy(block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _counted_within_blocks(lines: DataFrame) -> DataFrame:
+    """Add each line's ``block``, and what can be counted up to the line without looking beyond that block.
+
+    ``parity`` is 1 if an odd number of quotes precedes the line. ``lines`` and ``odd_lines`` count all lines so far,
+    and those with parity 1.
+    """
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    counted = (
+    return (
         lines.withColumns({"block": F.expr(f"line_no DIV {LINES_PER_BLOCK}"), "quotes": quotes})
         .withColumn("lines", F.count("*").over(in_block))
         .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
         .withColumn("odd_lines", F.sum("parity").over(in_block))
     )
-    totals = counted.groupBy(block).agg(
+
+
+def _records_started() -> Column:
+    """In a block that opens inside quotes, records start on the lines of odd parity; otherwise on the others."""
+    return F.when(F.col("block_parity") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines"))
+
+
+def _block_openings(counted: DataFrame) -> DataFrame:
+    """For each block, whether it opens inside quotes (``block_parity``) and its file's ``earlier_records``."""
+    totals = counted.groupBy(_BLOCK).agg(
         F.sum("quotes").alias("quotes"),
         F.min_by("quotes", "line_no").alias("first_quotes"),
         F.max("lines").alias("lines"),
         F.max("odd_lines").alias("odd_lines"),
     )
-
-    # In a block that opens inside quotes, records start on the lines of odd parity; otherwise on the others.
-    records = F.when(F.col("block_parity") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines"))
     in_file = Window.partitionBy("file").orderBy("split", "block")
     # The header is one line whatever it holds: with an odd number of quotes, it counts as opening inside them.
     odd_header = F.first("first_quotes").over(in_file) % 2
-    earlier_quotes = odd_header + F.sum("quotes").over(in_file) - F.col("quotes")
-    blocks = totals.withColumn("block_parity", earlier_quotes % 2).select(
-        *block, "block_parity", (odd_header + F.sum(records).over(in_file) - records).alias("earlier_records")
-    )
-    return counted.join(blocks, block).select(
+
+    def earlier(count: Column) -> Column:
+        return odd_header + F.sum(count).over(in_file) - count
+
+    opened = totals.withColumn("block_parity", earlier(F.col("quotes")) % 2)
+    return opened.select(*_BLOCK, "block_parity", earlier(_records_started()).alias("earlier_records"))
+
+
+def place_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record_no`` (0 for the header), and whether it starts and ends inside quotes."""
+    counted = _counted_within_blocks(lines)
+    quotes_before = F.col("block_parity") + F.col("parity")
+    return counted.join(_block_openings(counted), _BLOCK).select(
         *lines.columns,
-        (F.col("earlier_records") + records - 1).alias("record_no"),
-        ((F.col("block_parity") + F.col("parity")) % 2 == 1).alias("starts_quoted"),
-        ((F.col("block_parity") + F.col("parity") + F.col("quotes")) % 2 == 1).alias("ends_quoted"),
+        (F.col("earlier_records") + _records_started() - 1).alias("record_no"),
+        (quotes_before % 2 == 1).alias("starts_quoted"),
+        ((quotes_before + F.col("quotes")) % 2 == 1).alias("ends_quoted"),
     )
 
 

@@ -150,11 +150,12 @@ class KeyedTable:
 
     def _live(self) -> list[Segment]:
         """The segments that no later one has absorbed."""
-        live = []
-        for segment in self.log.segments():
-            absorbs_from = segment.facts.get("absorbs_from", segment.number)
-            live = [earlier for earlier in live if earlier.number < absorbs_from] + [segment]
-        return live
+        segments, live = self.log.segments(), []
+        number = len(segments)
+        while number > 0:
+            live.append(segments[number - 1])
+            number = live[-1].facts.get("absorbs_from", number) - 1
+        return live[::-1]
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         # A segment holds a key once, so combining before the shuffle would sort the rows for nothing.

@@ -6,7 +6,6 @@ from replygate.operators import messages
 from replygate.operators.gate import retry_count
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
-from replygate.sources.sizing import fills_cluster, reusable
 from replygate.sources.tables import KeyedTable
 from replygate.sources.topics import OffsetSpan, Source, Topic
 from replygate.streaming.job import Consumer, StatefulWriter
@@ -51,5 +50,4 @@ class DropRedelivered(StatefulWriter):
         return with_totals(replies.select(*_FORWARDED, *self._generation), self._generation)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with reusable(first_sightings(batch, self._generation, "msg_offset"), fills_cluster(batch)) as kept:
-            self.target.publish(kept, label)
+        self.target.publish(first_sightings(batch, self._generation, "msg_offset"), label)

@@ -11,7 +11,8 @@ import pytest
 from replygate.operators.scoring import with_score
 from replygate.queries import operations, quality
 from replygate.queries.inputs import SEED, scored_generations, table
-from replygate.reports import acceptance, models
+from replygate.reports import models
+from replygate.reports.estimates import confidence_intervals, sampled_rate
 from tests import naive
 from tests.compare import assert_rows, records, tuples
 from tests.helpers import frame, stored_rows
@@ -61,7 +62,7 @@ def test_a_sample_estimates_the_acceptance_rate(spark, large_dir, large_scores):
         assert (count, sampled) == (len(scores), min(len(scores), 2_000))
         margin = 1e-9 if sampled == count else 0.05
         assert (rate, mean) == pytest.approx(((scores >= 0.5).mean(), scores.mean()), abs=margin)
-    assert_rows(acceptance.sampled_rate(table(spark, large_dir, "generations").repartition(3), seed=SEED), estimates)
+    assert_rows(sampled_rate(table(spark, large_dir, "generations").repartition(3), seed=SEED), estimates)
 
 
 def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, large_dir, large_scores):
@@ -76,9 +77,9 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, large_di
 
 def test_bootstrap_intervals_do_not_depend_on_the_layout(spark, odd_dir):
     scored = with_score(table(spark, odd_dir, "generations"))
-    intervals = tuples(models.confidence_intervals(scored))
+    intervals = tuples(confidence_intervals(scored))
     assert all(0 <= lower <= upper <= 1 for *_, lower, upper in intervals)
-    assert_rows(models.confidence_intervals(scored.repartition(5, "question_id")), intervals)
+    assert_rows(confidence_intervals(scored.repartition(5, "question_id")), intervals)
 
 
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
