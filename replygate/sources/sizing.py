@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from replygate.sources.files import Location
 from replygate.sources.workspace import materialize, scratch_scope
@@ -13,6 +13,11 @@ from replygate.sources.workspace import materialize, scratch_scope
 MIN_TASK_BYTES = 128 * 1024
 # A micro-batch's task also leaves a file in every table that it writes to.
 MIN_BATCH_TASK_BYTES = 1024 * 1024
+# A stream saves its progress after about this much input per core.
+BATCH_BYTES_PER_CORE = 1024 * 1024 * 1024
+
+# Spark takes an input of unknown size, such as a batch from Kafka, to hold exabytes.
+_UNKNOWN_BYTES = 1 << 56
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +44,16 @@ def fills_cluster(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes()
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+
+
+def batches_worth(rows: DataFrame) -> int:
+    """How many batches of the largest size the rows would make; 1 if their size is unknown."""
+    size = _estimated_bytes(rows)
+    return 1 if size >= _UNKNOWN_BYTES else size // max_batch_bytes(rows.sparkSession) + 1
+
+
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out over the cores ahead of costly per-row work, if its files cannot be split that far.
 

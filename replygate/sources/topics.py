@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from replygate import schemas
 from replygate.functions.times import epoch_micros, from_epoch_micros
 from replygate.sources.files import Location
+from replygate.sources.sizing import max_batch_bytes
 from replygate.sources.tables import SEGMENT, ConcurrentWrite, LogTable
 
-BATCH_BYTES_PER_CORE = 1 << 30
-
 # A lower and an upper bound on the offsets of some messages.
 OffsetSpan = tuple[int, int]
 
@@ -26,12 +25,12 @@ def stream_parquet(table: Location, schema: str, in_order: bool = True) -> DataF
     """Stream a Parquet file, or the files that appear anywhere below a folder.
 
     Files that appear together can hold their rows in any order, so a reader that needs its batches ``in_order``
-    takes all that has arrived at once. Other readers work a backlog off in batches of a bounded size.
+    takes all that has arrived at once, and cuts that up by offset. Other readers get batches of a bounded size.
     """
     parent, _, name = table.path.rpartition("/")
     reader = table.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if not in_order:
-        reader = reader.option("maxBytesPerTrigger", table.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes(table.spark))
     # The file source takes a single file only as a pattern.
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 

@@ -8,7 +8,8 @@ from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable
 from replygate.sources.topics import OffsetSpan, Source, Topic
-from replygate.streaming.job import Consumer, StatefulWriter
+from replygate.streaming.consumer import Consumer
+from replygate.streaming.job import StatefulWriter
 from replygate.streaming.sightings import first_sightings, with_totals
 
 _FORWARDED = ("msg_offset", "sent_at", "payload", "origin_offset", "question_id")

@@ -12,7 +12,7 @@ from replygate.operators.scoring import with_score
 from replygate.session import run_together
 from replygate.sources.deployment import Deployment
 from replygate.sources.topics import OffsetSpan, Source
-from replygate.streaming.job import Consumer
+from replygate.streaming.consumer import Consumer
 
 
 def publish_routes(routed: DataFrame, site: Deployment, order: str, label: str) -> None:

@@ -1,6 +1,5 @@
-"""What all streaming jobs share: a saved position, labelled batches, and handling of bad messages."""
+"""What all streaming jobs share: a saved position, and batches that are safe to run again."""
 
-import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -8,20 +7,13 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from replygate import schemas
-from replygate.operators import messages
-from replygate.session import run_together
 from replygate.sources.files import Location
-from replygate.sources.sizing import fills_cluster, reusable, right_sized
-from replygate.sources.tables import KeyedTable, LogTable
-from replygate.sources.topics import OffsetSpan, Source, Topic
+from replygate.sources.tables import KeyedTable
+from replygate.sources.topics import Topic
 from replygate.sources.workspace import scratch_scope
 
-logger = logging.getLogger(__name__)
-
 # Late rows count however late they are, so state is never expired and has to live on disk, not in the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -119,66 +111,3 @@ class StatefulWriter(BatchWriter):
 
     def writer(self) -> DataStreamWriter:
         return super().writer().outputMode("update")
-
-
-class Consumer(BatchWriter):
-    """Reads one topic, quarantines the messages that fail its guard, and accounts for every message.
-
-    With ``from_start`` false it skips what the topic held when the consumer first subscribed.
-    """
-
-    guard: messages.Guard
-    # The columns that ``handle`` gets. No other field is decoded or kept in memory.
-    columns: tuple[str, ...]
-    # Whether a message must never be handled in an earlier batch than one that came before it.
-    in_order = True
-
-    def __init__(self, source: Source, folder: Location, from_start: bool = True):
-        super().__init__(folder)
-        self.source = source
-        self.from_start = from_start
-        self.quarantine = LogTable(folder / "quarantine", schemas.QUARANTINE)
-
-    def enrich(self, checked: DataFrame) -> DataFrame:
-        """Add costly columns before the batch is kept for ``handle``."""
-        return checked
-
-    @abstractmethod
-    def handle(self, valid: DataFrame, label: str, span: OffsetSpan) -> int | None:
-        """Act on a batch's valid messages, whose offsets lie within ``span``. May return how many of them failed."""
-
-    def rows(self) -> DataFrame:
-        subscription = self.folder / "subscription.json"
-        stream = self.source.stream(self.in_order) if self.from_start else self.source.tail(subscription)
-        return stream.withColumn("origin_offset", F.coalesce("origin_offset", "msg_offset"))
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        checked = self.enrich(messages.check(right_sized(batch), self.guard))
-        refusal = F.when(F.col("reason").isNotNull(), F.struct(*self.quarantine.schema.names)).alias("refusal")
-        with reusable(checked.select(*self.columns, refusal), fills_cluster(batch)) as kept:
-            summary = kept.agg(F.count("*"), F.count("refusal"), F.min("msg_offset"), F.max("msg_offset"))
-            total, invalid, lowest, highest = summary.first()
-            valid = kept.where(F.col("refusal").isNull()).drop("refusal")
-            refused = kept.where(F.col("refusal").isNotNull()).select("refusal.*")
-            failed, _ = run_together(
-                self.spark,
-                lambda: self.handle(valid, label, (lowest, highest)) if invalid < total else None,
-                lambda: self.quarantine.append(refused, label) if invalid else None,
-            )
-        counts = {"messages": total, "failed": failed or 0, "invalid": invalid}
-        (self.folder / "tally" / f"{label}.json").settle_json(counts)
-        logger.info("%s read offsets %s to %s: %s", self.name, lowest, highest, counts)
-
-    def tally(self) -> DataFrame:
-        """One row: how many messages the consumer has read, and how many were handled, failed or invalid."""
-        folder = self.folder / "tally"
-        folder.make_folder()
-        batches = self.spark.read.json(folder.path, "messages long, failed long, invalid long", pathGlobFilter="*.json")
-        total, failed, invalid = (F.coalesce(F.sum(name), F.lit(0)) for name in batches.columns)
-        return batches.agg(
-            F.lit(self.name).alias("consumer"),
-            total.alias("messages"),
-            (total - failed - invalid).alias("handled"),
-            failed.alias("failed"),
-            invalid.alias("invalid"),
-        )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygate.functions.times import HOUR, floor_time
 from replygate.operators.gate import GateRules, retry_count
 from replygate.operators.scoring import with_score
 from replygate.sources.files import Location
@@ -32,7 +31,7 @@ class AcceptanceWindows(StatefulWriter):
         accepted = F.count_if(self.rules.passes())
         return (
             with_score(self.generations)
-            .groupBy("model_name", floor_time("ts", HOUR).alias("window_start"))
+            .groupBy("model_name", F.window("ts", "1 hour"))
             .agg(
                 F.count("*").alias("generations"),
                 accepted.alias("accepted"),
@@ -43,7 +42,7 @@ class AcceptanceWindows(StatefulWriter):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.target.upsert(batch, label)
+        self.target.upsert(batch.withColumn("window_start", F.col("window.start")), label)
 
     def read(self) -> DataFrame:
         return self.target.read()

@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from replygate.operators.scoring import with_score
 from replygate.operators.skew import lookup
 from replygate.queries import inference, operations, quality, streams
 from replygate.queries.inputs import new_site, table
-from replygate.sources import topics
+from replygate.sources import sizing, topics
 from replygate.sources.dataset import Dataset
 from replygate.sources.files import Location
 from replygate.sources.sizing import reusable, spread
@@ -121,8 +122,8 @@ def test_a_large_batch_is_kept_in_the_shared_folder_only_while_it_is_needed(spar
     assert not any(file.exists() for file in files)
 
 
-def test_a_backlog_is_split_into_batches_only_where_order_does_not_matter(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+def test_a_backlog_is_split_by_file_only_where_order_does_not_matter(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(topics, "max_batch_bytes", lambda _: 1)
     site, data = new_site(spark, odd_dir, "answers", "retry_scores"), Dataset(spark, odd_dir)
     jobs = [AnswerPersister(site, data.topic(schemas.ACCEPTED)), ScorePersister(site, data.topic(schemas.RETRIED))]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
@@ -132,3 +133,25 @@ def test_a_backlog_is_split_into_batches_only_where_order_does_not_matter(spark,
     assert [job.batches_written for job in jobs] == [1, 2]
     assert_matches_sql(site.answers.read(), streams.STREAM_PERSIST_ANSWERS_SQL, odd_dir)
     assert_matches_sql(site.retry_scores.read(), streams.STREAM_PERSIST_SCORES_SQL, odd_dir)
+
+
+def test_an_ordered_backlog_is_committed_in_parts_that_a_restart_does_not_repeat(spark, odd_dir, monkeypatch):
+    site, source, spans = new_site(spark, odd_dir, "answers"), Dataset(spark, odd_dir).topic(schemas.ACCEPTED), []
+
+    class DiesOnce(AnswerPersister):
+        def handle(self, valid, label, span):
+            spans.append(span)
+            if len(spans) == 3:
+                raise ConnectionError("store unreachable")
+            super().handle(valid, label, span)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="store unreachable"):
+        patch.setattr(sizing, "max_batch_bytes", lambda _: source.table.size_bytes() // 2)
+        DiesOnce(site, source).catch_up()
+    restarted = DiesOnce(site, source)
+    restarted.catch_up()
+
+    assert spans.pop(2) == spans[2]
+    assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
+    assert restarted.tally().first()["messages"] == source.read().count()
+    assert_matches_sql(site.answers.read(), streams.STREAM_PERSIST_ANSWERS_SQL, odd_dir)
