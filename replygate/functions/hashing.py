@@ -1,13 +1,14 @@
 """Vectorised hashing for use inside tasks, and MinHash bucket keys."""
 
 import zlib
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from replygate.functions.text import TokenLists, tokenize_batch
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 output function (Steele, Lea and Flood, 2014) on unsigned 64-bit integers."""
@@ -17,23 +18,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def minhash_buckets(wording: Column | str, bands: int, rows: int) -> Column:
-    """One bucket key per band for a non-empty string of space-separated tokens (Broder, 1997).
+def _item_hashes(texts: TokenLists) -> np.ndarray:
+    """A hash for each token of each text, text by text. Each repeat of a word within a text gets another one."""
+    word_hashes = np.array([zlib.crc32(word.encode()) for word in texts.words.to_pylist()], np.int64)
+    text_no = np.repeat(np.arange(len(texts.sizes)), texts.sizes)
+    in_order = np.sort(text_no << 32 | word_hashes[texts.flat()])
+    repeat = np.arange(len(in_order)) - np.searchsorted(in_order, in_order)
+    return scramble((repeat << 32 | in_order & 0xFFFFFFFF).view(np.uint64))
+
+
+def minhash_buckets(text: Column | str, bands: int, rows: int) -> Column:
+    """One bucket key per band for a text that has tokens (Broder, 1997).
 
-    Repeats of a token count as different items. Two texts whose token bags have Jaccard similarity J share any one
-    band's key with probability J ** rows.
+    Two texts whose token bags have Jaccard similarity J share any one band's key with probability J ** rows.
     """
 
-    def keys(texts: pa.Array) -> pa.Array:
-        items, starts = [], []
-        for text in texts.to_numpy(zero_copy_only=False):
-            starts.append(len(items))
-            for word, count in Counter(text.split()).items():
-                items += [zlib.crc32(word) + (repeat << 32) for repeat in range(count)]
-        hashes, starts = scramble(np.array(items, np.uint64)), np.array(starts, np.intp)
+    @F.arrow_udf("array<bigint>")
+    def bucket_keys(batch: pa.Array) -> pa.Array:
+        [texts] = tokenize_batch(batch)
+        hashes, starts = _item_hashes(texts), texts.sizes.cumsum() - texts.sizes
+        # Multiplying by an odd number puts the hashes in another random order.
         orders = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows) | np.uint64(1)
         buckets = [sum(np.minimum.reduceat(hashes * order, starts) for order in band) for band in orders]
         flat = np.stack(buckets, axis=1).view(np.int64).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, bands, dtype=np.int32), flat)
 
-    return F.arrow_udf(keys, "array<bigint>")(F.encode(wording, "utf-8"))
+    return bucket_keys(text)

@@ -58,10 +58,10 @@ def dispatch(
     log = LogTable(folder / topic.name / f"seed-{seed}", DRAWS)
     _finish_stopped_runs(log, topic, "draw_no")
 
-    earlier = log.segments()
+    earlier, population = log.segments(), corpus.count()
     first = earlier[-1].facts["last_draw"] + 1 if earlier else 1
-    last = corpus.count() if draws is None else draws
-    if first <= last and not corpus.isEmpty():
+    last = population if draws is None else draws
+    if first <= last and population > 0:
         new_draws = _judged_draws(corpus, answers, seed, last).where(F.col("draw_no") >= first)
         segment = log.append(new_draws, unique_label("draws"), at_version=len(earlier), last_draw=last)
         publish_requests(log.read_segments(segment), topic, "draw_no", segment.label, (first, last))

@@ -31,8 +31,9 @@ class Database:
         return self.spark.read.format("jdbc").options(**options)
 
     def _execute(self, statement: str) -> None:
-        # Spark has no call for a bare statement, but runs one as it opens the session for a read.
-        self._reader().options(query="SELECT 1 AS done", sessionInitStatement=statement).load().collect()
+        # Spark has no call for a bare statement, but runs one as it opens the session for a read. Without a fetch
+        # size that session commits each statement, and a failure to commit is an error.
+        self._reader().options(query="SELECT 1 AS done", sessionInitStatement=statement, fetchsize="0").load().collect()
 
     def read(self, table: str, split_column: str) -> DataFrame:
         """Read a table in ranges of a numeric, date or timestamp column, one range per connection.

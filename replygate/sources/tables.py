@@ -126,6 +126,11 @@ def newest(name: str) -> Column:
     return F.max_by(name, SEGMENT)
 
 
+def _covers_from(segment: Segment) -> int:
+    """The number of the first segment whose rows this one holds: its own, unless it has absorbed others."""
+    return segment.facts.get("absorbs_from", segment.number)
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
@@ -154,7 +159,7 @@ class KeyedTable:
         number = len(segments)
         while number > 0:
             live.append(segments[number - 1])
-            number = live[-1].facts.get("absorbs_from", number) - 1
+            number = _covers_from(live[-1]) - 1
         return live[::-1]
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
@@ -201,7 +206,7 @@ class KeyedTable:
             self._absorb(live)
 
     def _absorb(self, segments: list[Segment]) -> None:
-        first, last = segments[0].number, segments[-1].number
+        first, last = _covers_from(segments[0]), segments[-1].number
         try:
             self.log.append(self._merged(segments), f"fold-{first}-{last}", at_version=last, absorbs_from=first)
         except ConcurrentWrite:

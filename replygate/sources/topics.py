@@ -28,7 +28,8 @@ def stream_parquet(table: Location, schema: str, in_order: bool = True) -> DataF
     takes all that has arrived at once, and cuts that up by offset. Other readers get batches of a bounded size.
     """
     parent, _, name = table.path.rpartition("/")
-    reader = table.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default, a file that is moved in with a time stamp more than a week old would be passed over.
+    reader = table.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if not in_order:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes(table.spark))
     # The file source takes a single file only as a pattern.

@@ -3,7 +3,9 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from replygate.functions.hashing import minhash_buckets
 from replygate.operators import similar
 from replygate.operators.prefix_filter import prefix_candidates
 from replygate.queries.corpus import similar_question_lookup
@@ -73,6 +75,16 @@ def test_a_match_hidden_in_a_large_family_of_near_misses_is_found(spark):
     assert_found(similar.similar_stored(questions, answers), asked, records(answers))
 
 
+def test_bags_share_a_bucket_as_often_as_their_overlap_predicts(spark):
+    # Eight of the twelve tokens in a pair's two bags are common, counting a repeated word each time.
+    def text(number: int, own: str) -> str:
+        return " ".join(f"{letter}{number}" for letter in f"aaabcdef{own}")
+
+    pairs = frame(spark, "one string, other string", [(text(n, "ax"), text(n, "yz")) for n in range(2_000)])
+    shared = F.size(F.array_intersect(*[minhash_buckets(side, bands=20, rows=3) for side in pairs.columns]))
+    assert pairs.select(F.avg(shared)).first()[0] == pytest.approx(20 * (8 / 12) ** 3, rel=0.03)
+
+
 def test_the_prefix_filter_keeps_every_match_and_pairs_no_mere_templates(spark):
     random, template = Random(4), tuple(f"t{number}" for number in range(7))
     stored = {f"s{n}": tuple(f"w{random.randrange(40)}" for _ in range(random.randint(1, 15))) for n in range(150)}

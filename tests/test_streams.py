@@ -1,7 +1,11 @@
 """Streams fed in several batches, and made to redo batches, must end up where an unbroken run does."""
 
 import json
+import os
+import shutil
+import time
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -237,6 +241,16 @@ def test_monitors_count_late_and_repeated_rows_right(spark, odd_dir, folder, mon
     assert_matches_sql(job.read(), expected, odd_dir)
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, odd_dir, folder, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for days_old, file in zip((0, 30), Path(odd_dir, "model_calls.parquet").iterdir()):
+        stamp = time.time() - days_old * 86_400
+        os.utime(shutil.copy(file, tmp_path / "feed"), (stamp, stamp))
+        job = ErrorRates(stream_parquet(folder / "feed", schemas.MODEL_CALLS), folder / "job")
+        job.catch_up()
+    assert_matches_sql(job.read(), streams.STREAM_ERROR_RATES_SQL, odd_dir)
+
+
 def test_turnaround_is_the_same_whichever_stream_runs_ahead(spark, odd_dir, site, folder):
     requests, replies = (
         [(site.topic(name), part) for part in thirds(Dataset(spark, odd_dir).messages(name), "msg_offset")]
