@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from replygate.functions.text import tokenize_batch, tokens
 from replygate.learning.meaning import Encoder
+from replygate.sources.sizing import one_task_per_core
 from replygate.sources.workspace import materialize
 
 # The most widespread words get a vector, so the learned matrix takes at most 8 MiB for any amount of text.
@@ -71,7 +72,7 @@ def _add_blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _summed_contexts(documents: DataFrame, lexicon: Broadcast) -> np.ndarray:
     """One pass: ``_context_sums`` over all texts, as a flat array."""
-    parts = documents.mapInArrow(partial(_context_sums, lexicon), "block long, sums binary")
+    parts = one_task_per_core(documents).mapInArrow(partial(_context_sums, lexicon), "block long, sums binary")
     blocks = parts.groupBy("block").applyInArrow(_add_blocks, parts.schema).toArrow().sort_by("block")
     return np.frombuffer(b"".join(blocks["sums"].to_pylist()))
 
@@ -87,8 +88,6 @@ def learn_encoder(texts: DataFrame, column: str, passes: int = 2, seed: int = 0)
     def lexicon(basis: np.ndarray) -> Broadcast:
         return context.broadcast((known["word"].combine_chunks(), np.float32(rarity * basis)))
 
-    # Each task sends a whole matrix of sums, so there is one task per core and not one per split.
-    documents = documents.coalesce(context.defaultParallelism)
     basis = np.random.default_rng(seed).standard_normal((len(known), min(len(known), DIMENSIONS)))
     for _ in range(passes if len(known) else 0):
         basis, _ = np.linalg.qr(rarity * _summed_contexts(documents, lexicon(basis)).reshape(basis.shape))

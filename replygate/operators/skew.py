@@ -13,19 +13,30 @@ from replygate.sources.workspace import materialize
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
 
+# Hot keys are looked for in this share of the rows, and must turn up there at least this often.
+_PROBED_SHARE = 0.01
+_MIN_SIGHTINGS = 10
+
+
+def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key whose rows would fill more than a quarter of an even shuffle partition.
+
+    This only decides how a join is spread over the tasks, never what it returns, so an estimate is enough.
+    """
+    probed = rows.select(F.xxhash64(*on).alias("key")).sample(_PROBED_SHARE, seed=0)
+    counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    even_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return [key for key, count in counts.items() if count >= max(_MIN_SIGHTINGS, even_partition / 4)]
+
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str) -> DataFrame:
     """Join rows in which a few keys may dominate to a table with few rows per key, both of any size.
 
-    One pass with a fixed-size frequent-items sketch finds the hot keys. Their rows are salted by ``row_id``, and
-    only their entries in the table are copied to each salt.
+    A first pass finds the hot keys. Their rows are salted by ``row_id``, and only their entries in the table are
+    copied to each salt.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(on)})"
-    sketch = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / min(4 * partitions, MAX_HOT_KEYS))
-    hot_hashes = sketch.first()[0]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false")
-    salts = F.when(is_hot, min(8 * partitions, MAX_SALTS)).otherwise(1)
+    is_hot = F.xxhash64(*on).isin(hot_key_hashes(rows, on))
+    salts = F.when(is_hot, min(8 * shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
 
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

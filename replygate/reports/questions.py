@@ -9,6 +9,7 @@ from replygate.functions.text import has_tokens, tokens
 from replygate.operators.gate import GateRules
 from replygate.operators.questions import askable
 from replygate.operators.scoring import word_fates
+from replygate.sources.sizing import one_task_per_core
 
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -61,7 +62,7 @@ def distinct_per_day(generations: DataFrame) -> DataFrame:
 
     One HyperLogLog sketch per day is built in a single pass; the windows then merge one row per day.
     """
-    days = generations.groupBy(F.col("ts").cast("date").alias("gen_date")).agg(
+    days = one_task_per_core(generations).groupBy(F.col("ts").cast("date").alias("gen_date")).agg(
         F.count("*").alias("generations"), F.hll_sketch_agg(F.xxhash64("question_id"), SKETCH_BITS).alias("sketch")
     )
     calendar = Window.orderBy(F.unix_date("gen_date"))
@@ -80,7 +81,7 @@ def hot_questions(generations: DataFrame, percent: float = 1) -> DataFrame:
     A fixed-size frequent-items sketch names at most 200 / percent candidates and cannot miss a hot question. A second
     pass counts only those, so neither pass keeps a counter per question.
     """
-    candidates = generations.freqItems(["question_id"], percent / 200).first()[0]
+    candidates = one_task_per_core(generations).freqItems(["question_id"], percent / 200).first()[0]
     candidate = F.when(F.col("question_id").isin(candidates), F.col("question_id")).alias("question_id")
     return (
         generations.groupBy(candidate)

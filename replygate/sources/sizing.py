@@ -68,6 +68,11 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows if splits_well else rows.repartition(tasks)
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """For scans in which every task sends a sketch or a matrix to be merged: one per split would swamp the merge."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def right_sized(batch: DataFrame) -> DataFrame:
     """Give a micro-batch as many even partitions as it is worth, so that a trickle does not multiply small files."""
     if fills_cluster(batch):

@@ -13,7 +13,7 @@ from replygate.operators import messages
 from replygate.operators.gate import route
 from replygate.operators.ordered import with_running
 from replygate.operators.scoring import with_score
-from replygate.operators.skew import lookup
+from replygate.operators.skew import hot_key_hashes, lookup
 from replygate.queries import inference, operations, quality, streams
 from replygate.queries.inputs import new_site, table
 from replygate.sources import sizing, topics
@@ -45,6 +45,13 @@ def test_a_lookup_equals_the_plain_join_and_spreads_hot_keys(spark, how):
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
+def test_only_keys_that_are_really_hot_are_salted_however_many_partitions_there_are(spark):
+    hot = skewed_rows(spark).where("key = 42 OR key IS NULL").select(F.xxhash64("key")).distinct()
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        found = hot_key_hashes(skewed_rows(spark), ["key"])
+    assert_rows(hot, [(key,) for key in found])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_small_batch_cuts_a_large_table_down_before_it_is_shuffled(spark, how):
     batch = spark.range(30).selectExpr("id", "nullif(id % 7, 0) AS key")

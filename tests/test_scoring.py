@@ -1,12 +1,13 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from replygate.functions import overlap, text
+from replygate.functions import lcs, overlap, text
 from replygate.operators import scoring
 from replygate.operators.gate import GateRules, route
 from replygate.plans.sorting import gate_archive
@@ -62,6 +63,21 @@ def test_long_texts_with_many_ties_match_brute_force(spark):
     assert_rows(measures(spark, pairs), [naive_measures(*pair) for pair in pairs])
 
 
+def test_neither_the_memory_bounds_nor_a_large_vocabulary_change_an_alignment(monkeypatch):
+    monkeypatch.setattr(lcs, "_GROUP_CELLS", 900)
+    monkeypatch.setattr(lcs, "_COMPARISONS", 100)
+    random = Random(9)
+    texts = [" ".join(random.choices("abcd", k=random.randrange(34))) for _ in range(800)]
+    many_words = " ".join(f"w{number}" for number in range(70_000))
+    pairs = [(many_words, "w69999 w5 w65541"), *zip(texts[::2], texts[1::2])]
+
+    human, reply = text.tokenize_batch(*map(pa.array, zip(*pairs)))
+    expected = [naive.common_words(naive.words(left), naive.words(right)) for left, right in pairs]
+    assert lcs.lengths(human, reply).tolist() == list(map(len, expected))
+    matched = human.words.take(human.flat()[lcs.fates(human, reply) == lcs.MATCHED])
+    assert matched.to_pylist() == [word for words in expected for word in words]
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     human = " ".join(f"w{number}" for number in range(20_000))
     [row] = records(scoring.with_score(frame(spark, PAIRS, [(human, human.replace("w0 ", "", 1))])))
