@@ -30,6 +30,11 @@ class Location:
         path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full name of this location, with its scheme."""
+        system, path = self.resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def mounted_path(self) -> Path | None:
         """The operating system's path to this location, if it has one."""
         system, path = self.resolve()
