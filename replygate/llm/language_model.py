@@ -232,9 +232,10 @@ class LanguageModel:
         folder = scratch(spark, "tries")
         folder.make_folder()
         tries = _Tries(folder.uri(), counts.total // shard_tokens + 1, counts, smoothing)
-        # An empty parcel for every shard makes sure that each has a file.
-        nothing = F.lit(pack(*np.empty((4, 0), np.int64)))
-        every_shard = spark.range(tries.shards).select(F.col("id").cast("int"), "id", nothing)
+        # A hot pair can be asked for in any shard, so each gets them all. That also gives every shard a file.
+        last, word = np.divmod(np.flatnonzero(hot_pairs), _HOT_IDS)
+        common = pack(last, word, np.full_like(word, UNKNOWN), np.zeros_like(word))
+        every_shard = spark.range(tries.shards).select(F.col("id").cast("int"), "id", F.lit(common))
         grams = each_shard(corpus.mapInArrow(tries.send_counts, PARCELS).union(every_shard), tries.shards)
         builder = replace(tries, hot_pairs=hot_pairs)
         written = save(grams.applyInArrow(lambda parcels: builder.build(parcels), "bytes long"), "shards")
