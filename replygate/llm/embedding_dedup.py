@@ -62,7 +62,8 @@ def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, radius: float)
             fitted = np.pad(pivots[:, :dimensions], [(0, 0), (0, max(dimensions - pivots.shape[1], 0))])
             for start in range(0, len(alike), _PLACED_AT_ONCE):
                 part = alike.slice(start, _PLACED_AT_ONCE)
-                point, cell, visitor = cells_of(_unit(_matrix(part["vector"])), fitted, part["cells"].to_numpy(), radius)
+                points = _unit(_matrix(part["vector"]))
+                point, cell, visitor = cells_of(points, fitted, part["cells"].to_numpy(), radius)
                 placed = part.select(["id", "label", "dimensions"]).take(point)
                 yield placed.append_column("cell", pa.array(cell)).append_column("visitor", pa.array(visitor))
 

@@ -2,8 +2,8 @@
 
 Each document gets a rate: how often the mix takes it, on average. The rates stay as close to 1 in relative entropy
 as the constraints allow, that each source gives its target of words and no rate passes a cap. The solution is
-``min(cap, exp(tilt * size))`` with one tilt per source, and Newton's method finds the tilts as the minimum of the convex
-dual. Sources and tilts stay in Spark, so there may be any number of them.
+``min(cap, exp(tilt * size))`` with one tilt per source, and Newton's method finds the tilts as the minimum of the
+convex dual. Sources and tilts stay in Spark, so there may be any number of them.
 """
 
 import math

@@ -94,7 +94,8 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
         # Whatever lies between spaces is split further only once per distinct spelling.
-        spaced = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " "))
+        stopped = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " ")
+        spaced = pc.ascii_split_whitespace(stopped)
         spellings = spaced.flatten().dictionary_encode()
         marked = pc.replace_substring(pc.utf8_lower(spellings.dictionary), "’", "'")
         punctuated = pc.invert(pc.utf8_is_alnum(marked))
