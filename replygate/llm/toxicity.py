@@ -32,6 +32,8 @@ _MIN_GAIN = 0.5
 # Without labels: the bias, and the weights of the evidence and of its density. With labels, the centre of the prior.
 _UNTRAINED = (-4.0, 2.5, 3.0)
 _PRIOR_STRENGTH = 0.1
+# However many labels the grammar fails to explain, a text in which it matches nothing is not toxic.
+_MAX_BIAS = -1.0
 # A text counts as this many tokens longer than it is, so that a trace of evidence in three words is not dense.
 _PADDING_TOKENS = 30
 _ASSESSMENT = "score double, evidence double, tokens long, n_clauses long, worst_clause string"
@@ -107,6 +109,7 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
         curvature = features.T * (likely * (1 - likely)) @ features + _PRIOR_STRENGTH * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / (1 + np.abs(step).max())
+    weights[0] = min(weights[0], _MAX_BIAS)
     return tuple(weights.round(6).tolist())
 
 
@@ -191,7 +194,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Returns for every row, repeated or without an id too: ``doc_id``, ``score`` (how likely it is toxic), ``evidence``
     (the summed scores of its matched clauses), ``tokens``, ``n_clauses`` and the ``worst_clause``, of a tie the first.
-    A null or empty text scores as any text without a match. An empty table gives no rows.
+    A null or empty text scores as any text without a match, below 0.5. An empty table gives no rows.
     """
     return spread(texts_of(documents)).select("doc_id", _assessment(model).alias("found")).select("doc_id", "found.*")
 
