@@ -1,6 +1,8 @@
 """The token ids of many texts at once, from a tokenizer file of the ``tokenizers`` library."""
 
 import json
+import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,63 +10,88 @@ from tokenizers import Tokenizer
 
 from replygate.llm.arrays import bounds_of, byte_strings, byte_view
 
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 256
 
 
-def _encodes_words_alone(config: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token reaches from a visible character into a space."""
+def _is_plain_byte_level(config: dict) -> bool:
+    """Whether this is byte-level BPE with the usual split into letters, digits, punctuation and white space."""
     splitter, model = config.get("pre_tokenizer") or {}, config["model"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and model.get("type") == "BPE"
-        and not (config.get("normalizer") or config.get("truncation") or config.get("padding"))
-        and not (model.get("dropout") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
-            for token in config.get("added_tokens", [])
-        )
+        and not any(map(config.get, ["normalizer", "truncation", "padding"]))
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and not any(token[rule] for token in config["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
     )
 
 
+def _cut_table(added_tokens: list[dict]) -> np.ndarray:
+    """For every two bytes, whether no token can reach across them, whatever stands around them."""
+
+    def codes(characters: str) -> list[int]:
+        return list(characters.encode())
+
+    alphanumeric, punctuation = codes(string.ascii_letters + string.digits), codes(string.punctuation)
+    ends_a_space = {chr(code).encode()[-1] for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E}
+    visible = [*alphanumeric, *punctuation, *set(range(0x80, 0xC0)) - ends_a_space]
+
+    table = np.zeros((256, 256), bool)
+    table[np.ix_(visible, codes(string.whitespace))] = True
+    table[np.ix_(alphanumeric, punctuation)] = True
+    for token in added_tokens:
+        for pair in pairwise(codes(token["content"])):
+            table[pair] = False
+    return table.ravel()
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without special tokens.
 
-    Where the tokenizer allows it, texts are cut before spaces and each distinct word is encoded once, which is several
+    Where the tokenizer allows it, texts are cut into words and each distinct word is encoded once, which is many
     times faster.
     """
 
     def __init__(self, definition: str):
+        config = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = _encodes_words_alone(json.loads(definition))
-        # A byte-level token is spelled with one character for each of its bytes.
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.by_word = _is_plain_byte_level(config)
+        if self.by_word:
+            self.cut_table = _cut_table(config["added_tokens"])
+            # A byte-level token is spelled with one character for each of its bytes.
+            sizes = {number: len(token) for token, number in config["model"]["vocab"].items()}
+            sizes |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+            self.token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def _can_cut(self, data: np.ndarray) -> np.ndarray:
+        """Whether the bytes can be cut before each of them, and at their end."""
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = self.cut_table[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return cuts
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        encoded = (self.tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
-        return pa.array([np.array(each.ids, np.uint32) for each in encoded], pa.list_(pa.uint32()))
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        in_parts = isinstance(text, list)
+        [encoded] = self.tokenizer.encode_batch_fast([text], is_pretokenized=in_parts, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = [np.empty(0, np.uint32)]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            [encoded] = self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoded.ids, np.uint32))
-        ids = np.concatenate(parts)
-        bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), byte_view(words)[1])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+        """Encode many words as one string wherever the tokenizer will part them again of itself."""
+        data, bounds = byte_view(words)
+        calls = np.arange(len(bounds)) % _WORDS_AT_ONCE == 0
+        calls[-1] = True
+        apart = calls | ~self._can_cut(data)[bounds]
+        parts = byte_strings(data, bounds[apart], pa.string()).to_pylist()
+        ids = [self._ids(parts[start:stop]) for start, stop in pairwise(np.flatnonzero(calls[apart]))]
+        ids = np.concatenate([np.empty(0, np.uint32), *ids])
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self.token_bytes[ids]), bounds).astype(np.int32), ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds between the texts."""
         if not self.by_word:
-            encoded = self._encode_whole(texts)
+            encoded = pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.uint32()))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
 
         data, bounds = byte_view(texts)
-        # Cut at a space that follows visible ASCII, or a two-byte character beyond the last space of Latin-1.
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[2:-1] = (data[2:] == 0x20) & ((data[1:-1] - 0x21 < 0x7F - 0x21) | (data[:-2] - 0xC3 < 0xE0 - 0xC3))
+        cuts = self._can_cut(data)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         words = byte_strings(data, cuts, pa.string()).dictionary_encode()
