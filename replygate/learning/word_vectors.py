@@ -1,95 +1,72 @@
 """A sentence encoder learned from the texts at hand, for when no pretrained model fits their language.
 
 This is latent semantic analysis (Deerwester et al., 1990), which places words that occur in the same texts close
-together. The main directions of the TF-IDF matrix are found by randomized subspace iteration (Halko et al., 2011):
-each pass is one scan of the texts, and only a matrix of fixed size leaves the executors.
+together: MLlib's distributed SVD of a TF-IDF matrix. Words are hashed to the matrix's columns, so every word counts,
+and the learned vectors take the same room for a vocabulary of any size.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
+from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from replygate.functions.text import tokenize_batch, tokens
+from replygate.functions.text import tokenize_batch
 from replygate.learning.meaning import Encoder
-from replygate.sources.sizing import one_task_per_core
 from replygate.sources.workspace import materialize
 
-# The most widespread words get a vector, so the learned matrix takes at most 8 MiB for any amount of text.
-VOCABULARY = 1 << 15
-DIMENSIONS = 64
-# The tasks' matrices are added up in this many parts, side by side.
-_BLOCKS = 256
+# Every word also gets a random vector this faint, so that one which training never saw still equals only itself.
+_FAINT = 1e-5
 
 
-def _occurrences(vocabulary: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text-by-word matrix in sparse form: a text's number and a word's number for each word that a text holds."""
+def _occurrences(texts: pa.Array, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text-by-word matrix in sparse form: a text's number and a column for each word that a text holds."""
     [lists] = tokenize_batch(texts)
-    word_no = pc.index_in(lists.words, vocabulary.cast(lists.words.type)).fill_null(-1).to_numpy()[lists.flat()]
-    text_no = np.repeat(np.arange(len(texts)), lists.sizes)
-    cells = np.sort((text_no * VOCABULARY + word_no)[word_no >= 0])
-    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], VOCABULARY)
+    column_of = np.array([zlib.crc32(word.encode()) % columns for word in lists.words.to_pylist()], np.int64)
+    cells = np.sort(np.repeat(np.arange(len(texts)), lists.sizes) * columns + column_of[lists.flat()])
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], columns)
 
 
-def _sparse_product(rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
-    """The product of a matrix that has ones in the given cells, and a dense one."""
-    product = np.zeros((dense.shape[1], height))
-    for dimension, values in enumerate(np.ascontiguousarray(dense.T, np.float64)):
-        product[dimension] = np.bincount(rows, values[columns], height)
-    return product.T
-
-
-def _text_vectors(lexicon: Broadcast, texts: pa.Array) -> np.ndarray:
-    vocabulary, vectors = lexicon.value
-    return _sparse_product(*_occurrences(vocabulary, texts), vectors, len(texts))
-
-
-def _context_sums(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, the sum of the mean vectors of this task's texts that hold it, in blocks of words."""
-    vocabulary, vectors = lexicon.value
-    sums = np.zeros(vectors.shape)
+def _sparse_rows(columns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """That matrix's rows as MLlib vectors, for the texts that have words."""
     for batch in batches:
-        text_no, word_no = _occurrences(vocabulary, batch["text"])
-        sizes = np.bincount(text_no, minlength=len(batch)).clip(min=1)
-        means = _sparse_product(text_no, word_no, vectors, len(batch)) / sizes[:, None]
-        sums += _sparse_product(word_no, text_no, means, len(vectors))
-    blocks = [block.tobytes() for block in np.array_split(sums.astype(np.float32), _BLOCKS)]
-    yield pa.record_batch({"block": np.arange(_BLOCKS), "sums": blocks})
+        text_no, column = _occurrences(batch["text"], columns)
+        bounds = np.flatnonzero(np.diff(text_no, prepend=-1, append=len(batch))).astype(np.int32)
+        sparse, rows = 0, len(bounds) - 1
+        parts = [np.full(rows, sparse, np.int8), np.full(rows, columns, np.int32)]
+        parts += [pa.ListArray.from_arrays(bounds, each) for each in (column.astype(np.int32), np.ones(len(column)))]
+        yield pa.record_batch({"words": pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)})
 
 
-def _add_blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.float64(0)
-    for part in parts:
-        for sums in part["sums"].to_pylist():
-            total = total + np.frombuffer(sums, np.float32).astype(np.float64)
-    yield pa.record_batch({"block": part["block"][:1], "sums": [total.tobytes()]})
+def _text_vectors(word_vectors: Broadcast, texts: pa.Array) -> np.ndarray:
+    dimensions = word_vectors.value
+    text_no, column = _occurrences(texts, dimensions.shape[1])
+    return np.column_stack([np.bincount(text_no, values[column], len(texts)) for values in dimensions])
 
 
-def _summed_contexts(documents: DataFrame, lexicon: Broadcast) -> np.ndarray:
-    """One pass: ``_context_sums`` over all texts, as a flat array."""
-    parts = one_task_per_core(documents).mapInArrow(partial(_context_sums, lexicon), "block long, sums binary")
-    blocks = parts.groupBy("block").applyInArrow(_add_blocks, parts.schema).toArrow().sort_by("block")
-    return np.frombuffer(b"".join(blocks["sums"].to_pylist()))
-
-
-def learn_encoder(texts: DataFrame, column: str, passes: int = 2, seed: int = 0) -> Encoder:
+def learn_encoder(
+    texts: DataFrame, column: str, dimensions: int = 64, columns: int = 1 << 14, seed: int = 0
+) -> Encoder:
     """Learn word vectors from a column of texts. The encoder gives a text the sum of its different words' vectors."""
-    context = texts.sparkSession.sparkContext
-    documents = materialize(texts.select(F.col(column).alias("text")), "contexts")
-    frequencies = documents.select(F.explode(F.array_distinct(tokens("text"))).alias("word")).groupBy("word").count()
-    known = frequencies.orderBy(F.desc("count"), "word").limit(VOCABULARY).toArrow().sort_by("word")
-    rarity = np.log((documents.count() + 1) / known["count"].to_numpy())[:, None]
-
-    def lexicon(basis: np.ndarray) -> Broadcast:
-        return context.broadcast((known["word"].combine_chunks(), np.float32(rarity * basis)))
-
-    basis = np.random.default_rng(seed).standard_normal((len(known), min(len(known), DIMENSIONS)))
-    for _ in range(passes if len(known) else 0):
-        basis, _ = np.linalg.qr(rarity * _summed_contexts(documents, lexicon(basis)).reshape(basis.shape))
-    learned = lexicon(basis)
+    rows = texts.select(F.col(column).alias("text"))
+    rows = materialize(rows.mapInArrow(partial(_sparse_rows, columns), StructType().add("words", VectorUDT())), "words")
+    vectors = np.random.default_rng(seed).normal(0, _FAINT, (dimensions, columns))
+    if not rows.isEmpty():
+        rarity = IDF(inputCol="words", outputCol="weighted").fit(rows)
+        # Words that every text holds weigh nothing, so there must be another.
+        if any(0 < texts_with < rarity.numDocs for texts_with in set(rarity.docFreq)):
+            unit = Normalizer(inputCol="weighted", outputCol="unit").transform(rarity.transform(rows)).select("unit")
+            matrix = RowMatrix(materialize(MLUtils.convertVectorColumnsFromML(unit), "tf-idf"), numCols=columns)
+            directions = matrix.computeSVD(dimensions, rCond=1e-6).V.toArray().T
+            vectors[: len(directions)] += directions * rarity.idf.toArray()
+    learned = texts.sparkSession.sparkContext.broadcast(vectors.astype(np.float32))
     return lambda: partial(_text_vectors, learned)

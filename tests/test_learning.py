@@ -96,3 +96,21 @@ def test_semantic_scores_favour_the_replies_that_pass(spark, medium_dir):
     rows = records(predictions.semantic_score(spark, medium_dir))
     assert len(rows) == len(stored_rows(medium_dir, "generations"))
     assert area_under_curve([(row["score"] >= 0.5, row["semantic_score"]) for row in rows]) > 0.75
+
+
+def test_every_word_of_a_large_vocabulary_counts(spark):
+    texts = [" ".join(f"w{5 * number + at}" for at in range(5)) for number in range(20_000)]
+    texts += texts[:4] * 100
+    encoder = word_vectors.learn_encoder(frame(spark, "text string", list(zip(texts))), "text", dimensions=4)
+    pairs = frame(spark, "answer_ref string, answer_llm string", [(text, text) for text in [*texts, "never seen"]])
+    assert meaning.with_semantic_score(pairs, encoder).agg(F.min("semantic_score")).first()[0] == pytest.approx(1)
+
+
+def test_a_paraphrase_is_reworded_and_an_unrelated_reply_is_not(spark):
+    random = Random(0)
+    texts = [(" ".join(f"topic{n % 4}_{word}" for word in random.sample(range(8), 4)),) for n in range(400)]
+    encoder = word_vectors.learn_encoder(frame(spark, "text string", texts), "text", dimensions=4)
+    replies = ["topic1_2 topic1_3", "topic2_2 topic2_3", "topic1_0 topic1_1", "never seen", None]
+    rows = [(number, "topic1_0 topic1_1", reply) for number, reply in enumerate(replies)]
+    scored = with_score(frame(spark, "gen_id bigint, answer_ref string, answer_llm string", rows))
+    assert_rows(meaning.second_opinions(scored, encoder).where("reworded").select("gen_id"), [(0,)])
