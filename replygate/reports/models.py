@@ -1,19 +1,21 @@
 """Comparing models that answered different questions. ``scored`` is the reply archive with its scores.
 
-Spark reduces the archive to one row per pair of models. The two fits are solved on that table, whose size depends
-on the number of models alone and is checked against MAX_MODELS.
+Spark reduces the archive to one row per pair of models that met. Both fits iterate over that table by aggregation,
+so only one number per model leaves the executors, as with the coefficients of any regression.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replygate.functions.fixed_point import fixed_point
 from replygate.operators.gate import retry_count
+from replygate.operators.skew import lookup
 from replygate.sources.workspace import materialize
 
-MAX_MODELS = 200
-
 
 def _meetings(scored: DataFrame) -> DataFrame:
     """Head-to-head totals for every two models with a common question, and for each model with itself.
@@ -40,16 +42,21 @@ def _meetings(scored: DataFrame) -> DataFrame:
     )
 
 
-def _matrices(pairs: DataFrame, *values: str) -> tuple[list[str], np.ndarray]:
-    """The sorted model names, and a model_a by model_b matrix for each value column."""
-    rows = pairs.limit(MAX_MODELS**2 + 1).collect()
-    if len(rows) > MAX_MODELS**2:
-        raise ValueError(f"More than {MAX_MODELS} models cannot be fitted together.")
-    names = sorted({row.model_a for row in rows})
-    matrices = np.zeros((len(values), len(names), len(names)))
-    for row in rows:
-        matrices[:, names.index(row.model_a), names.index(row.model_b)] = [row[value] for value in values]
-    return names, matrices
+def _per_model(spark: SparkSession, key: str, names: Sequence[str], **values: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({key: pa.array(names, pa.string()), **values}))
+
+
+def _totals(pairs: DataFrame, *terms: Column) -> tuple[list[str], list[np.ndarray]]:
+    """Every ``model_a`` in order of name, and each term's sum over its pairs."""
+    sums = [F.sum(term).alias(f"sum_{at}") for at, term in enumerate(terms)]
+    names, *totals = pairs.groupBy("model_a").agg(*sums).toArrow().sort_by("model_a").columns
+    return names.to_pylist(), [total.to_numpy() for total in totals]
+
+
+def _with_value(pairs: DataFrame, side: str, names: Sequence[str], values: np.ndarray) -> DataFrame:
+    """Add ``value_a`` or ``value_b``. A model is in at most one pair per other model, so no key is hot."""
+    key = f"model_{side}"
+    return pairs.join(_per_model(pairs.sparkSession, key, names, **{f"value_{side}": values}), key)
 
 
 def head_to_head(scored: DataFrame) -> DataFrame:
@@ -57,32 +64,45 @@ def head_to_head(scored: DataFrame) -> DataFrame:
     return _meetings(scored).where(F.col("model_a") != F.col("model_b"))
 
 
-def _bradley_terry(wins: np.ndarray, tolerance: float = 1e-12, max_sweeps: int = 100_000) -> np.ndarray:
-    """Maximum-likelihood strengths that sum to 1, by the iteration of Newman (2023)."""
-    strength = np.ones(len(wins))
-    for _ in range(max_sweeps if len(wins) > 1 else 0):
-        previous = strength.copy()
-        for model, (won, lost) in enumerate(zip(wins, wins.T)):
-            together = strength[model] + strength
-            strength[model] = (won * strength / together).sum() / (lost / together).sum()
-        strength /= strength.sum()
-        if np.allclose(strength, previous, rtol=tolerance, atol=0):
-            break
-    return strength
+def _against_everyone(strength: np.ndarray) -> np.ndarray:
+    """For each model, the sum of 1 / (own strength + other's) over all the others, without listing the pairs.
+
+    1 / x is the integral of exp(-t x), which splits into a factor for each of the two models. The trapezoid rule in
+    log t gives it to the last digit.
+    """
+    width, total = 0.25, -0.5 / strength
+    for t in np.exp(np.arange(np.log(1e-17 / strength.max()), np.log(40 / strength.min()), width)):
+        decayed = np.exp(-t * strength)
+        total += width * t * decayed.sum() * decayed
+    return total
 
 
 def ranking(scored: DataFrame) -> DataFrame:
     """Bradley-Terry strengths. A tie is half a win, and one extra tie per pair keeps every strength finite."""
-    names, (a_wins, b_wins, ties) = _matrices(_meetings(scored), "a_wins", "b_wins", "ties")
-    rivals = 1 - np.eye(len(names))
-    wins = (a_wins + b_wins.T + (ties + ties.T) / 2) * rivals
-    table = {
-        "model_name": pa.array(names, pa.string()),
-        "games": (wins + wins.T).sum(axis=1).astype(np.int64),
-        "wins": wins.sum(axis=1),
-        "strength": _bradley_terry(wins + rivals / 2),
-    }
-    return scored.sparkSession.createDataFrame(pa.table(table))
+
+    def side(own: str, other: str) -> Column:
+        won = (F.col(f"{own}_wins") + F.col("ties") / 2).alias("won")
+        return F.struct(F.col(f"model_{own}").alias("model_a"), F.col(f"model_{other}").alias("model_b"), won)
+
+    rivals = F.col("model_a") != F.col("model_b")
+    sides = _meetings(scored).select("questions", F.inline(F.array(side("a", "b"), side("b", "a"))))
+    results = {"won": F.col("won"), "lost": F.col("questions") - F.col("won")}
+    results = {name: F.when(rivals, games).otherwise(0) for name, games in results.items()}
+    pairs = materialize(sides.withColumns(results), "model-pairs")
+    names, (won, lost) = _totals(pairs, F.col("won"), F.col("lost"))
+
+    def step(logs: np.ndarray) -> np.ndarray:
+        """Half a step of the iteration of Newman (2023) for all models at once, on the logarithms."""
+        strength, together = np.exp(logs.clip(-100, 100)), F.col("value_a") + F.col("value_b")
+        rated = _with_value(_with_value(pairs, "b", names, strength), "a", names, strength)
+        _, (gains, losses) = _totals(rated, F.col("won") * F.col("value_b") / together, F.col("lost") / together)
+        ties = _against_everyone(strength) / 2
+        stepped = np.log(strength * (gains + (len(names) - 1) / 2 - strength * ties) / (losses + ties)) / 2
+        return stepped - stepped.mean()
+
+    strength = np.exp(fixed_point(step, np.zeros(len(names)))) if len(names) > 1 else np.ones(len(names))
+    columns = {"games": (won + lost).astype(np.int64), "wins": won, "strength": strength / strength.sum()}
+    return _per_model(scored.sparkSession, "model_name", names, **columns)
 
 
 def _scores_per_question(scored: DataFrame) -> DataFrame:
@@ -99,8 +119,8 @@ def _scores_per_question(scored: DataFrame) -> DataFrame:
     )
 
 
-def _model_effects(per_question: DataFrame, penalty: float) -> tuple[float, dict[str, float]]:
-    """The overall mean score and each model's effect.
+def _model_effects(per_question: DataFrame, penalty: float) -> tuple[float, DataFrame]:
+    """The overall mean score and each model's ``effect``.
 
     A question's effect follows from the model effects in closed form. Substituting it leaves one linear equation per
     model, whose coefficients are sums over the questions: a model's own replies and scores, less the ``shared`` part
@@ -108,7 +128,7 @@ def _model_effects(per_question: DataFrame, penalty: float) -> tuple[float, dict
     """
     share = F.col("a.n") / (F.col("generations") + penalty)
     own = (F.col("a.model_name") == F.col("b.model_name")).cast("int")
-    coefficients = (
+    pairs = materialize(
         per_question.withColumn("a", F.explode("cells"))
         .withColumn("b", F.explode("cells"))
         .groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"))
@@ -117,31 +137,39 @@ def _model_effects(per_question: DataFrame, penalty: float) -> tuple[float, dict
             F.sum(own * F.col("b.total")).alias("total"),
             F.sum(share * F.col("b.n")).alias("shared_n"),
             F.sum(share * F.col("b.total")).alias("shared_total"),
-        )
+        ),
+        "model-pairs",
     )
-    names, (n, total, shared_n, shared_total) = _matrices(coefficients, "n", "total", "shared_n", "shared_total")
+    names, (n, total, shared_n, shared_total) = _totals(pairs, *map(F.col, pairs.columns[2:]))
     mean = float(total.sum() / max(n.sum(), 1))
-    surplus = (total - shared_total - mean * (n - shared_n)).sum(axis=1)
-    effects = np.linalg.solve(n - shared_n + penalty * np.eye(len(names)), surplus)
-    return mean, dict(zip(names, effects.tolist()))
+    surplus = total - shared_total - mean * (n - shared_n)
+
+    def step(effects: np.ndarray) -> np.ndarray:
+        _, [taken_up] = _totals(_with_value(pairs, "b", names, effects), F.col("shared_n") * F.col("value_b"))
+        excess = surplus + taken_up - (n + penalty) * effects
+        # Raising all models together hardly changes any equation, so that direction is solved for by itself.
+        lift = excess.sum() / (n + penalty - shared_n).sum()
+        return effects + lift + (excess - lift * (n + penalty - shared_n)) / (n + penalty)
+
+    effects = fixed_point(step, np.zeros(len(names))) if names else np.zeros(0)
+    return mean, _per_model(per_question.sparkSession, "model_name", names, effect=effects)
 
 
 def question_difficulty(scored: DataFrame, penalty: float = 1.0) -> DataFrame:
     """One minus the score that an average model would get on each question.
 
-    Fits score = mean + model effect + question effect by ridge regression, exactly and in two passes over one row
-    per question. ``penalty`` is the weight of the squared effects.
+    Fits score = mean + model effect + question effect by ridge regression, in two passes over one row per question.
+    ``penalty`` is the weight of the squared effects.
     """
     per_question = materialize(_scores_per_question(scored), "question-scores")
     mean, effects = _model_effects(per_question, penalty)
 
-    names, values = F.lit(list(effects)), F.lit(list(effects.values()))
-    effect_of = F.map_from_arrays(names.cast("array<string>"), values.cast("array<double>"))
-    skill = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell["n"] * effect_of[cell["model_name"]])
-    question_effect = (F.col("total") - mean * F.col("generations") - skill) / (F.col("generations") + penalty)
-    return per_question.select(
-        "question_id",
-        "generations",
-        (F.col("total") / F.col("generations")).alias("mean_score"),
-        (1 - (mean + question_effect)).alias("difficulty"),
+    cells = per_question.select("question_id", F.inline("cells"))
+    cells = lookup(cells, effects, ["model_name"], "inner", "question_id")
+    replies, total = F.sum("n"), F.sum("total")
+    question_effect = (total - F.sum(F.col("n") * (mean + F.col("effect")))) / (replies + penalty)
+    return cells.groupBy("question_id").agg(
+        replies.alias("generations"),
+        (total / replies).alias("mean_score"),
+        (1 - mean - question_effect).alias("difficulty"),
     )

@@ -119,3 +119,23 @@ def test_difficulty_equals_the_full_ridge_regression(spark, request, data):
         for key, effect in zip(questions.columns, effects)
     ]
     assert_rows(quality.question_difficulty(spark, data_dir), expected)
+
+
+def test_both_fits_are_right_for_500_models(spark):
+    random, size = np.random.default_rng(0), 500
+    skill = random.normal(0.5, 0.15, size)
+    field = np.array([random.choice(size, 12, replace=False) for _ in range(600)])
+    scores = (skill[field] + random.normal(0, 0.15, field.shape)).round(1)
+    rows = [(0, f"{cell[0]:03}", f"{field[cell]:03}", score) for cell, score in np.ndenumerate(scores)]
+    scored = frame(spark, "gen_id bigint, question_id string, model_name string, score double, retry_count int", rows)
+
+    wins = np.full((size, size), 0.5)
+    np.add.at(wins, (field[:, :, None], field[:, None]), (np.sign(scores[:, :, None] - scores[:, None]) + 1) / 2)
+    strength = np.array([row[-1] for row in sorted(tuples(models.ranking(scored)))])
+    expected_wins = (wins + wins.T) * strength[:, None] / (strength[:, None] + strength)
+    assert expected_wins.sum(axis=1) == pytest.approx(wins.sum(axis=1), abs=1e-7)
+
+    design = np.hstack([np.repeat(np.eye(len(field)), 12, axis=0), np.eye(size)[field.ravel()]])
+    effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (scores - scores.mean()).ravel())
+    difficulty = [row[-1] for row in sorted(tuples(models.question_difficulty(scored)))]
+    assert difficulty == pytest.approx(1 - scores.mean() - effects[: len(field)], abs=1e-9)
