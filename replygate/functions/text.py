@@ -25,16 +25,6 @@ def strip(text: Column | str) -> Column:
     return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
 
 
-def tokens(text: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
-    """The lower-cased tokens of a text, in order. No stemming, stop words or accent folding; null has none."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{characters}]+"), 0)
-
-
-def has_tokens(text: Column | str) -> Column:
-    """Whether a text has any token. The search stops at the first."""
-    return or_empty(text).rlike(f"[{TOKEN_CHARACTERS}]")
-
-
 class TokenLists(NamedTuple):
     """The tokens of a column of texts: text i is ``sizes[i]`` of the ``codes`` from ``starts[i]``."""
 
@@ -60,6 +50,11 @@ class TokenLists(NamedTuple):
         return self._replace(starts=starts, sizes=sizes)
 
 
+def _gaps(characters: str) -> str:
+    """What lies between tokens, unless it is a single space already."""
+    return f"[^{characters}]{{2,}}|[^ {characters}]"
+
+
 def _lowered(texts: pa.Array) -> pa.Array:
     # Arrow lower-cases letter by letter, which falls short of the full Unicode rules for just these two.
     special = pc.match_substring_regex(texts, "[İΣ]")
@@ -67,10 +62,33 @@ def _lowered(texts: pa.Array) -> pa.Array:
     return pc.replace_with_mask(pc.utf8_lower(texts), special, fully_lowered)
 
 
+def spaced_tokens(texts: pa.Array, characters: str = TOKEN_CHARACTERS) -> pa.Array:
+    """Each text as its lower-cased tokens with single spaces. No stemming, stop words or accent folding.
+
+    Everything that needs tokens gets them from here, because Java, Python and Arrow know different Unicode versions.
+    """
+    return pc.ascii_trim_whitespace(pc.replace_substring_regex(_lowered(texts), _gaps(characters), " "))
+
+
+def wording(text: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
+    """``spaced_tokens`` of a column; '' for null."""
+
+    @F.arrow_udf("string")
+    def to_wording(texts: pa.Array) -> pa.Array:
+        return spaced_tokens(texts, characters)
+
+    return to_wording(or_empty(text))
+
+
+def tokens(text: Column | str, characters: str = TOKEN_CHARACTERS) -> Column:
+    """The tokens of a text as an array, in order; null has none."""
+    return F.array_remove(F.split(wording(text, characters), " "), "")
+
+
 def tokenize_batch(*columns: pa.Array, characters: str = TOKEN_CHARACTERS) -> list[TokenLists]:
     """What ``tokens`` gives, for Arrow columns inside a task. Equal texts, as within a draw, are split once."""
     texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
-    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(_lowered(texts.dictionary), f"[^ {characters}]+", " "))
+    spaced = spaced_tokens(texts.dictionary, characters)
     lists = pc.ascii_split_whitespace(spaced)
     starts = lists.offsets.to_numpy().astype(np.int64)
     # An empty text splits into one empty word.

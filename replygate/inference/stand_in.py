@@ -1,18 +1,13 @@
 """A free, deterministic client for trial runs. Its scores say nothing about any real model."""
 
-import re
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replygate.functions.text import wording
 from replygate.inference.client import Call, Completion, ModelClient
 
 QUESTION_WORDS = 5
 
-# In Python, this matches the same runs of letters, numbers and underscores that scoring counts as tokens.
-_WORD = re.compile(r"\w+")
-
 
 class StandInClient(ModelClient):
     """Replies with part of the human answer and the start of the question.
@@ -21,15 +16,20 @@ class StandInClient(ModelClient):
     gives a mix of accepted, retried and rejected draws.
     """
 
-    columns = ("number", "retry_count", "question_text", "answer_ref")
+    columns = ("number", "retry_count", "question_words", "answer_words")
 
     def prepare(self, requests: DataFrame, row_id: str) -> DataFrame:
-        return requests.withColumn("number", F.coalesce(F.col("question_id").try_cast("bigint"), F.lit(0)))
+        return requests.withColumns(
+            {
+                "number": F.coalesce(F.col("question_id").try_cast("bigint"), F.lit(0)),
+                "question_words": wording("question_text"),
+                "answer_words": wording("answer_ref"),
+            }
+        )
 
     def complete(self, call: Call) -> Completion:
         request, number = call.request, call.request["number"]
-        question, answer = ((request[name] or "").lower() for name in ("question_text", "answer_ref"))
         tenths = number % 6 + (request["retry_count"] or 0)
-        words = [word for at, word in enumerate(_WORD.findall(answer)) if (7 * at + number) % 10 < tenths]
-        words += [word[0] for word in islice(_WORD.finditer(question), QUESTION_WORDS)]
+        words = [word for at, word in enumerate(request["answer_words"].split()) if (7 * at + number) % 10 < tenths]
+        words += request["question_words"].split()[:QUESTION_WORDS]
         return Completion(" ".join(words[: call.max_tokens]), len(words) > call.max_tokens)

@@ -4,14 +4,16 @@ Sort every text's tokens rarest first. Two texts can reach a ROUGE-L F1 of t onl
 share, both still have t / 2 of their summed lengths left. That token must therefore lie in a short prefix of each.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygate.operators.skew import lookup
 from replygate.sources.workspace import materialize
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 # Every text has one of these ids, and null for the other.
 _TEXT = ["asked_id", "stored_id"]
@@ -19,7 +21,7 @@ _TEXT = ["asked_id", "stored_id"]
 
 def least_overlap(threshold: float) -> float:
     """The Jaccard similarity that the token bags of a pair at the threshold have at least."""
-    return threshold / (2 - threshold) - _SLACK
+    return threshold / (2 - threshold) - SLACK
 
 
 def _items(texts: DataFrame) -> DataFrame:
@@ -44,18 +46,41 @@ def _prefixes(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def prefix_candidates(asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of asked_id and stored_id that include every match. ``wording`` is a text's tokens with single spaces.
+class Candidates(NamedTuple):
+    """Pairs that are not listed yet: each ``asked_id`` with the groups that it must meet, and the groups' members."""
+
+    meetings: DataFrame
+    members: DataFrame
+
+    def counts(self, name: str) -> DataFrame:
+        """How many rows listing its pairs would take, for each ``asked_id`` that has any."""
+        return self.meetings.groupBy("asked_id").agg(F.sum("count").alias(name))
+
+    def pairs(self, without: DataFrame | None = None) -> DataFrame:
+        """Pairs of ``asked_id`` and ``stored_id``, but for the asked ids in ``without``."""
+        group = [name for name in self.members.columns if name != "stored_id"]
+        meetings = self.meetings if without is None else self.meetings.join(without, "asked_id", "left_anti")
+        return lookup(meetings, self.members, group, "inner", "asked_id").select(_TEXT).distinct()
+
+
+def meet(asked: DataFrame, stored: DataFrame, fits: Column) -> Candidates:
+    """Bring together asked and stored rows with an equal ``item`` that ``fits``, which sees stored columns prefixed.
 
-    The test is made once per group of stored texts with equal item, length and place, before any member is looked
-    at. Texts that share only a template are therefore never paired, however many there are.
+    The test is made once per group of stored rows that are alike, before any member is looked at.
+    """
+    prefixed = [name if name in ("stored_id", "item") else f"stored_{name}" for name in stored.columns]
+    members = materialize(stored.toDF(*prefixed), "members")
+    groups = members.groupBy([name for name in members.columns if name != "stored_id"]).count()
+    meetings = lookup(asked, groups, ["item"], "inner", "asked_id").where(fits).select("asked_id", *groups.columns)
+    return Candidates(materialize(meetings, "meetings"), members)
+
+
+def prefix_candidates(asked: DataFrame, stored: DataFrame, threshold: float) -> Candidates:
+    """Candidates that include every match. ``wording`` is a text's tokens with single spaces.
+
+    Texts that share only a template are never paired, however many there are.
     """
     texts = asked.select("asked_id", "wording").unionByName(stored.select("stored_id", "wording"), True)
     prefixes = materialize(_prefixes(materialize(_items(texts), "items"), threshold), "prefixes")
-
-    group = ["item", "stored_size", "stored_left"]
-    members = prefixes.select("stored_id", "item", "size", "left").dropna().toDF("stored_id", *group)
-    probes = prefixes.dropna(subset=["asked_id"]).drop("stored_id")
-    enough_left = 2 * F.least("left", "stored_left") >= threshold * (F.col("size") + F.col("stored_size")) - _SLACK
-    promising = lookup(probes, members.select(group).distinct(), ["item"], "inner", "asked_id").where(enough_left)
-    return lookup(promising, members, group, "inner", "asked_id", costly=True).select(_TEXT).distinct()
+    enough_left = 2 * F.least("left", "stored_left") >= threshold * (F.col("size") + F.col("stored_size")) - SLACK
+    return meet(prefixes.drop("stored_id").dropna(), prefixes.drop("asked_id").dropna(), enough_left)

@@ -5,7 +5,8 @@ Similarity is the ROUGE-L F1 of the two texts. Copies of a wording are searched
 1. Equal wordings meet in a plain join.
 2. The others meet in MinHash buckets. A question is compared with the members of its buckets that hold one or two
    stored wordings, and with the first member of each that is more crowded.
-3. A question that is still unmatched meets all members of its crowded buckets in an exact prefix-filter join.
+3. A question that is still unmatched meets all members of its crowded buckets in an exact join, filtered by rare
+   words or, if that leaves it more partners, by word order.
 
 So a large family of near copies is settled by a few comparisons each, and no bucket's pairs are listed. Every
 reported similarity is exact. A match is missed only if it shares no bucket, at most MISS_RATE of the time.
@@ -17,8 +18,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replygate.functions.evaluation import once
 from replygate.functions.hashing import minhash_buckets
-from replygate.functions.text import has_tokens, tokens
+from replygate.functions.text import wording
+from replygate.operators.order_filter import has_run, order_candidates
 from replygate.operators.prefix_filter import least_overlap, prefix_candidates
 from replygate.operators.scoring import with_score
 from replygate.operators.skew import lookup, salted_join
@@ -27,11 +30,13 @@ from replygate.sources.workspace import materialize
 
 MISS_RATE = 0.003
 HASHES_PER_BAND = 6
+# Up to this many partners are cheaper to score than to filter by word order.
+FEW_PARTNERS = 32
 
 
 def _with_wording(rows: DataFrame) -> DataFrame:
     """The rows whose question has tokens, with those as ``wording``, joined by single spaces."""
-    return rows.where(has_tokens("question_text")).withColumn("wording", F.array_join(tokens("question_text"), " "))
+    return rows.withColumn("wording", once(wording("question_text"))).where("wording != ''")
 
 
 def _indexed(wordings: DataFrame, id_column: str, threshold: float) -> DataFrame:
@@ -59,6 +64,19 @@ def _best_matches(pairs: DataFrame, asked: DataFrame, stored: DataFrame, thresho
     return materialize(best.select("asked_id", "wording", "best.*"), "matches")
 
 
+def crowded_pairs(asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that include every match. They are counted before they are listed, and each question takes the fewer."""
+    by_words = prefix_candidates(asked, stored, threshold)
+    crowded = by_words.counts("by_words").where(F.col("by_words") > FEW_PARTNERS)
+    crowded = materialize(asked.where(has_run(threshold)).join(crowded, "asked_id"), "crowded")
+    if crowded.isEmpty():
+        return by_words.pairs()
+    by_order = order_candidates(crowded, stored, threshold)
+    both = crowded.join(by_order.counts("by_order"), "asked_id", "left")
+    order_wins = F.coalesce("by_order", F.lit(0)) < F.col("by_words")
+    return by_words.pairs(without=both.where(order_wins)).union(by_order.pairs(without=both.where(~order_wins)))
+
+
 def _near_matches(asked: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
     members = _by_bucket(stored, "stored_id")
     is_crowded = F.count("*") > 2
@@ -75,7 +93,7 @@ def _near_matches(asked: DataFrame, stored: DataFrame, threshold: float) -> Data
     if unsettled.isEmpty():
         return found
     neighbours = lookup(members, unsettled.select("bucket").distinct(), ["bucket"], "left_semi", "stored_id")
-    remaining = prefix_candidates(
+    remaining = crowded_pairs(
         asked.join(unsettled.select("asked_id").distinct(), "asked_id"),
         stored.join(neighbours.select("stored_id").distinct(), "stored_id"),
         threshold,

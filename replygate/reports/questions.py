@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from replygate.functions import overlap
 from replygate.functions.evaluation import once
-from replygate.functions.text import has_tokens, tokens
+from replygate.functions.text import or_empty, tokens
 from replygate.operators.gate import GateRules
 from replygate.operators.questions import askable
 from replygate.operators.scoring import word_fates
@@ -40,7 +40,8 @@ def unpassable(
 
     # A token and its separator take two bytes at least, so most answers are cleared without being split.
     most_tokens = F.shiftright(F.octet_length("best_answer") + 1, 1)
-    in_doubt = corpus.where(~has_tokens("best_answer") | ~rules.passes(best_score(most_tokens)))
+    surely_has_token = or_empty("best_answer").rlike("[A-Za-z0-9]")
+    in_doubt = corpus.where(~surely_has_token | ~rules.passes(best_score(most_tokens)))
     size = F.col("ref_tokens")
     hopeless = (
         askable(in_doubt)

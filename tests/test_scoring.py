@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from replygate.functions import lcs, overlap, text
+from replygate.inference.model import Model
+from replygate.inference.stand_in import StandInClient
 from replygate.operators import scoring
 from replygate.operators.gate import GateRules, route
 from replygate.plans.sorting import gate_archive
@@ -150,3 +152,13 @@ def test_each_route_has_its_own_folder_and_requeues_drop_the_reply(spark, small_
     assert set(tuples(requeued.select("answer_llm"))) == {(None,)}
     texts = ["gen_id", "question_text", "answer_ref"]
     assert set(tuples(requeued.select(texts))) < set(tuples(generations.select(texts)))
+
+
+def test_tokens_scoring_and_the_stand_in_agree_on_letters_of_unicode_14_and_15(spark):
+    recent, expected = "a\U0001e290b \U00031350 x\ua7c1y", ["a\U0001e290b", "\U00031350", "x\ua7c1y"]
+    columns = "question_id string, retry_count int, question_text string, answer_ref string"
+    rows = frame(spark, columns, [("6", 0, recent)])
+    replied = scoring.with_score(Model(StandInClient()).generate(rows, "question_id"), "question_text")
+    assert_rows(
+        replied.select(text.tokens("question_text"), "ref_tokens", "answer_llm"), [(expected, 3, " ".join(expected))]
+    )

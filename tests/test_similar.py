@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from replygate.functions.hashing import minhash_buckets
 from replygate.operators import similar
+from replygate.operators.order_filter import has_run, order_candidates
 from replygate.operators.prefix_filter import prefix_candidates
 from replygate.queries.corpus import similar_question_lookup
 from tests import naive
@@ -94,7 +95,31 @@ def test_the_prefix_filter_keeps_every_match_and_pairs_no_mere_templates(spark):
 
     questions, answers = as_frames(spark, asked, stored)
     wordings = questions.toDF("asked_id", "wording", "_").drop("_"), answers.toDF("stored_id", "wording", "_").drop("_")
-    candidates, matches = set(tuples(prefix_candidates(*wordings, 0.8))), similarities(asked, stored)
+    candidates, matches = set(tuples(prefix_candidates(*wordings, 0.8).pairs())), similarities(asked, stored)
     assert 0.8 in matches.values()
     assert set(matches) <= candidates
     assert not any(key.startswith("form") for key, _ in candidates)
+
+
+def as_wordings(spark, side: str, texts: dict):
+    return frame(spark, f"{side}_id string, wording string", [(key, " ".join(words)) for key, words in texts.items()])
+
+
+@pytest.mark.parametrize("size", [150, 300])
+def test_shuffles_of_the_same_words_are_told_apart_by_their_order(spark, size):
+    random, words = Random(size), [f"w{number}" for number in range(15)]
+    stored, asked = ({f"{side}{n}": tuple(random.sample(words, 15)) for n in range(size)} for side in "sq")
+    asked |= {f"moved{n}": (*stored[f"s{n}"][3:], *stored[f"s{n}"][:3]) for n in range(20)}
+    pairs = tuples(similar.crowded_pairs(as_wordings(spark, "asked", asked), as_wordings(spark, "stored", stored), 0.8))
+    assert {(f"moved{n}", f"s{n}") for n in range(20)} <= set(pairs)
+    assert len(pairs) < 0.04 * len(asked) * len(stored)
+
+
+def test_the_order_filter_loses_no_match(spark):
+    random = Random(6)
+    stored = {f"s{n}": tuple(f"w{random.randrange(90)}" for _ in range(random.randint(5, 30))) for n in range(100)}
+    asked = {f"q{n}": edited(random, random.choice(list(stored.values())), random.randint(2, 7)) for n in range(600)}
+    long_enough = as_wordings(spark, "asked", asked).where(has_run(0.8))
+    matches = similarities({key: asked[key] for key, _ in tuples(long_enough)}, stored)
+    assert 0.8 in matches.values()
+    assert set(matches) <= set(tuples(order_candidates(long_enough, as_wordings(spark, "stored", stored), 0.8).pairs()))
