@@ -1,14 +1,17 @@
 """Loading CSV deliveries into the corpus."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from replygate import schemas
 from replygate.operators.ordered import with_running
 from replygate.operators.skew import lookup
 from replygate.session import run_together
 from replygate.sources import csv_files
-from replygate.sources.files import Location
+from replygate.sources.files import ListedFile, Location
 from replygate.sources.tables import LogTable, unique_label
 from replygate.sources.workspace import materialize
 
@@ -38,38 +41,68 @@ def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(lines, files, ["file"], "inner", "line_no")
 
 
-def _placed(lines: DataFrame) -> DataFrame:
+def _unreadable(file: ListedFile) -> str | None:
+    """Why Spark's readers would pass over a file without a word."""
+    if any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in file.names):
+        return "hidden_name"
+    return None if file.size_bytes else "empty"
+
+
+def _listing(folder: Location) -> DataFrame:
+    """The files below a folder but for the markers that writers leave. None of them is opened."""
+    schema = to_arrow_schema(StructType.fromDDL(schemas.LISTED_FILES))
+    files = [file for file in folder.walk() if file.names[-1] != "_SUCCESS"]
+    rows = [dict(zip(schema.names, (file.uri, file.size_bytes, file.modified_ms, _unreadable(file)))) for file in files]
+    return folder.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def _placed(files: DataFrame) -> DataFrame:
+    uris = [file for (file,) in files.select("file").collect()]
     # How files are split depends on the executors present, so the lines are saved before they are read twice.
-    return materialize(csv_files.place_lines(materialize(lines, "csv-lines")), "csv-records")
+    lines = materialize(csv_files.count_quotes(csv_files.lines_of_files(files.sparkSession, uris)), "csv-lines")
+    return csv_files.place_lines(lines)
 
 
 def read_deliveries(folder: Location) -> DataFrame:
     """The records of the loadable CSV files below a folder, with ``file`` and ``record_no``, without loading them."""
-    lines = _placed(csv_files.lines_of_folder(folder))
+    lines = _placed(_loadable(_listing(folder)))
     files = materialize(csv_files.check_files(lines), "csv-files")
     return csv_files.parse_records(_lines_of(_loadable(files), lines), "file", "record_no")
 
 
+def _against_ledger(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add whether each file ``has_ids`` from an earlier load. If it is no longer the same, its problem is 'changed'."""
+    version = F.struct("size_bytes", "modified_ms")
+    earlier = _loadable(ledger).select("file", version.alias("earlier"))
+    changed = F.col("earlier.size_bytes").isNotNull() & (F.col("earlier") != version)
+    judged = {"has_ids": F.isnotnull("earlier"), "problem": F.when(changed, "changed").otherwise(F.col("problem"))}
+    return listing.join(earlier, "file", "left").withColumns(judged).drop("earlier")
+
+
 def load_deliveries(folder: Location, corpus: LogTable) -> DataFrame:
-    """Append the CSV files below a folder that have not been loaded yet, and return the ledger rows of those files.
+    """Append the CSV files below a folder that have not been loaded yet, and return the ledger rows of this load.
+
+    A file is loaded whole or refused whole; a refused one is judged again by the next load, and a loaded one is never
+    opened again. Files that are not read are listed too: as 'changed' if one has been replaced since it was loaded, as
+    'hidden_name' or as 'empty'.
 
-    A file is loaded whole or refused whole; a refused one is judged again by the next load. Records get consecutive
-    ids after the highest in the corpus, ordered by any ``file_no=N`` in the file's path, then the path, then the
-    position in the file. The ids are reserved in the ledger before the rows are written, so a load that stopped in
-    between is completed with the same ids.
+    Records get consecutive ids after the highest in the corpus, ordered by any ``file_no=N`` in the file's path, then
+    the path, then the position in the file. The ids are reserved in the ledger before the rows are written, so a load
+    that stopped in between is completed with the same ids.
     """
     ledger = file_ledger(corpus)
     version = ledger.version()
+    files = _against_ledger(_listing(folder), ledger.read())
     loaded = _loadable(ledger.read_segments(*[load for load in ledger.segments() if corpus.find(load.label)]))
-    unread = lookup(csv_files.lines_of_folder(folder), loaded.select("file"), ["file"], "left_anti", "line_no")
+    unread = _loadable(files).join(loaded.select("file"), "file", "left_anti")
     lines, highest_id = run_together(folder.spark, lambda: _placed(unread), lambda: _highest_id(corpus, ledger))
 
-    without_ids = csv_files.check_files(lines).join(_loadable(ledger.read()).select("file"), "file", "left_anti")
-    with_ids = _with_id_offsets(without_ids, highest_id)
+    checked = csv_files.check_files(lines).join(files.where("NOT has_ids").drop("problem"), "file")
+    with_ids = _with_id_offsets(checked.unionByName(files.dropna(subset=["problem"]), True), highest_id)
     planned = ledger.append(with_ids, unique_label("load"), version, source=folder.path)
     for load in ledger.segments():
         if load.facts["source"] == folder.path and load.number <= planned.number and not corpus.find(load.label):
-            own_lines = _lines_of(_loadable(ledger.read_segments(load)), lines)
+            own_lines = _lines_of(_loadable(ledger.read_segments(load)).select("file", "id_offset"), lines)
             numbered = own_lines.withColumn("id", F.col("id_offset") + F.col("record_no"))
             corpus.append(csv_files.parse_records(numbered, "id"), load.label)
     return ledger.read_segments(planned)

@@ -23,8 +23,8 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Run it before a load to tell a supplier what to fix. ``problem`` is 'quoting', 'field_count' or 'class_index', and a
     load refuses exactly the files that have one.
     """
-    lines = csv_files.lines_of_table(table(spark, data_dir, "corpus_files"))
-    return csv_files.check_files(csv_files.place_lines(lines)).withColumnRenamed("file", "file_no")
+    lines = csv_files.count_quotes(csv_files.lines_of_table(table(spark, data_dir, "corpus_files")))
+    return csv_files.check_files(csv_files.place_lines(lines, whole_files=True)).withColumnRenamed("file", "file_no")
 
 
 def corpus_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

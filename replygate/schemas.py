@@ -20,7 +20,8 @@ QUARANTINE = "topic string, msg_offset bigint, sent_at timestamp_ntz, reason str
 
 CORPUS_FILES = "file_no bigint, csv_text string"
 CORPUS = "id bigint, class_index int, question_title string, question_content string, best_answer string"
-LOADED_FILES = "file string, records bigint, first_bad_record bigint, problem string, id_offset bigint"
+LISTED_FILES = "file string, size_bytes bigint, modified_ms bigint, problem string"
+LOADED_FILES = f"{LISTED_FILES}, records bigint, first_bad_record bigint, id_offset bigint"
 
 ANSWERS = "question_id string, question_text string, answer_llm string, quality_score double, created_at timestamp_ntz"
 RETRY_SCORES = "question_id string, retry_count int, quality_score double, created_at timestamp_ntz"

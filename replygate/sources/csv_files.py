@@ -3,25 +3,25 @@
 Spark's CSV reader does not do here. It cannot split a file that has quoted line breaks, and one file may be most of
 the load. It also passes over misplaced quotes, for which a delivery must be refused, and loses NUL characters.
 
-So files are read as lines, in three steps that each spread over the cluster however large one file is:
+So files are read as lines, in steps that each spread over the cluster however large one file is:
 
-1. ``place_lines`` gives every line its record number. The count of quotes before a line tells whether it continues
-   a quoted field.
-2. ``check_files`` finds each file's first bad record.
-3. ``parse_records`` turns the lines of the good files into typed rows.
+1. ``count_quotes`` counts along each split of a file as it is read. The quotes before a line tell whether it
+   continues a quoted field.
+2. ``place_lines`` carries those counts from split to split and gives every line its record number.
+3. ``check_files`` finds each file's first bad record.
+4. ``parse_records`` turns the lines of the good files into typed rows.
 """
 
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from replygate.sources.files import Location
+from replygate.sources.files import Location, as_reader_path
+from replygate.sources.workspace import materialize
 
 RECORD = (
     StructType()
@@ -31,9 +31,7 @@ RECORD = (
     .add("best_answer", "string")
 )
 
-# A block is the unit of work: a run of lines within one split of one file.
-LINES_PER_BLOCK = 1_000
-_BLOCK = ["file", "split", "block"]
+_SPLIT = ["file", "split"]
 
 # A quoted field with doubled inner quotes, or a bare one. Possessive, so that long fields need no backtracking.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -44,30 +42,12 @@ def _before_last_line_feed(text: str) -> Column:
     return F.when(F.col(text).endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(F.concat(text, F.lit("\r")))
 
 
-def _write_files(folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            # A repeated task replaces a file in one step, and readers skip the hidden draft.
-            draft = folder / f".{uuid.uuid4().hex}"
-            draft.write_bytes(f"{file['text']}\n".encode())
-            draft.replace(folder / f"file_no={file['file_no']}.csv")
-        yield batch.select(["file_no"])
-
-
 def land(deliveries: DataFrame, folder: Location) -> None:
-    """Write each (file_no, csv_text) row as a file in a new folder, with ``file_no=N`` in its path.
-
-    Spark's writer works on any file system but makes a folder per file, which is slow to commit and to list. Where
-    the shared folder is mounted on every machine, the tasks write the files directly.
-    """
+    """Write each (file_no, csv_text) row as a file below a new folder, with ``file_no=N`` in its path."""
     files = deliveries.select("file_no", _before_last_line_feed("csv_text").alias("text"))
-    if folder.exists():
-        raise FileExistsError(folder.path)
-    if mounted := folder.mounted_path():
-        folder.make_folder()
-        files.mapInArrow(partial(_write_files, mounted), "file_no bigint").write.format("noop").mode("append").save()
-    else:
-        files.write.partitionBy("file_no").text(folder.path, lineSep="\n")
+    # Each task moves its own files into place. One after the other at the job's end, that takes longer than writing.
+    by_tasks = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    files.write.options(**by_tasks).partitionBy("file_no").text(folder.path, lineSep="\n")
 
 
 def file_number(path: str = "file") -> Column:
@@ -75,9 +55,9 @@ def file_number(path: str = "file") -> Column:
     return F.regexp_extract(path, "/file_no=(-?[0-9]+)", 1).try_cast("bigint")
 
 
-def lines_of_folder(folder: Location) -> DataFrame:
-    """The lines of every file below a folder: file, split, line_no (the order within the split) and text."""
-    return folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).select(
+def lines_of_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The lines of some files: file, split, line_no (the order within the split) and text."""
+    return spark.read.text(list(map(as_reader_path, uris)), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -91,52 +71,73 @@ def lines_of_table(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(F.col("file_no").alias("file"), F.lit(0).alias("split"), lines)
 
 
-def _counted_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add each line's ``block``, and what can be counted up to the line without looking beyond that block.
+def _count_along(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """From each line's split, whether that is a file's first, and its quotes. The counts go on from batch to batch."""
+    last_split, so_far = None, {}
+    for batch in batches:
+        split, is_first, quotes = (column.to_numpy(zero_copy_only=False) for column in batch)
+        opens = np.concatenate([[split[0] != last_split], split[1:] != split[:-1]])
+
+        def running(name: str, values: np.ndarray) -> np.ndarray:
+            totals = values.cumsum()
+            totals += np.concatenate([[so_far.get(name, 0)], (values - totals)[opens]])[opens.cumsum()]
+            so_far[name] = totals[-1]
+            return totals
+
+        # The header is one line whatever it holds.
+        last_split, quotes = split[-1], np.where(opens & is_first, 0, quotes).astype(np.int64)
+        parity = (running("quotes", quotes) - quotes) % 2
+        counts = [quotes, parity, running("lines", np.ones_like(quotes)), running("odd_lines", parity)]
+        yield pa.StructArray.from_arrays(counts, ["quotes", "parity", "lines", "odd_lines"])
+
+
+def count_quotes(lines: DataFrame) -> DataFrame:
+    """Add what can be counted up to each line within its split, whose lines must come as they were read.
 
     ``parity`` is 1 if an odd number of quotes precedes the line. ``lines`` and ``odd_lines`` count all lines so far,
     and those with parity 1.
     """
-    in_block = Window.partitionBy(_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = F.arrow_udf(_count_along, "quotes long, parity long, lines long, odd_lines long").asNondeterministic()
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    return (
-        lines.withColumns({"block": F.expr(f"line_no DIV {LINES_PER_BLOCK}"), "quotes": quotes})
-        .withColumn("lines", F.count("*").over(in_block))
-        .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-        .withColumn("odd_lines", F.sum("parity").over(in_block))
-    )
+    counted = lines.withColumn("counts", count(F.xxhash64(*_SPLIT), F.col("split") == 0, quotes))
+    return counted.select(*lines.columns, "counts.*")
 
 
 def _records_started() -> Column:
-    """In a block that opens inside quotes, records start on the lines of odd parity; otherwise on the others."""
-    return F.when(F.col("block_parity") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines"))
+    """In a split that opens inside quotes, records start on the lines of odd parity; otherwise on the others."""
+    return F.when(F.col("split_parity") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines"))
 
 
-def _block_openings(counted: DataFrame) -> DataFrame:
-    """For each block, whether it opens inside quotes (``block_parity``) and its file's ``earlier_records``."""
-    totals = counted.groupBy(_BLOCK).agg(
-        F.sum("quotes").alias("quotes"),
-        F.min_by("quotes", "line_no").alias("first_quotes"),
-        F.max("lines").alias("lines"),
-        F.max("odd_lines").alias("odd_lines"),
+def _later_splits(counted: DataFrame) -> DataFrame:
+    """For each split but a file's first: whether it opens inside quotes, and the file's ``earlier_records``."""
+    totals = counted.groupBy(_SPLIT).agg(
+        F.sum("quotes").alias("quotes"), F.max("lines").alias("lines"), F.max("odd_lines").alias("odd_lines")
     )
-    in_file = Window.partitionBy("file").orderBy("split", "block")
-    # The header is one line whatever it holds: with an odd number of quotes, it counts as opening inside them.
-    odd_header = F.first("first_quotes").over(in_file) % 2
 
     def earlier(count: Column) -> Column:
-        return odd_header + F.sum(count).over(in_file) - count
+        return F.sum(count).over(Window.partitionBy("file").orderBy("split")) - count
 
-    opened = totals.withColumn("block_parity", earlier(F.col("quotes")) % 2)
-    return opened.select(*_BLOCK, "block_parity", earlier(_records_started()).alias("earlier_records"))
+    opened = totals.withColumn("split_parity", earlier(F.col("quotes")) % 2)
+    carried = opened.select(*_SPLIT, "split_parity", earlier(_records_started()).alias("earlier_records"))
+    return carried.where("split > 0")
 
 
-def place_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record_no`` (0 for the header), and whether it starts and ends inside quotes."""
-    counted = _counted_within_blocks(lines)
-    quotes_before = F.col("block_parity") + F.col("parity")
-    return counted.join(_block_openings(counted), _BLOCK).select(
-        *lines.columns,
+def place_lines(counted: DataFrame, whole_files: bool = False) -> DataFrame:
+    """Add each line's ``record_no`` (0 for the header), and whether it starts and ends inside quotes.
+
+    Unless the lines come from ``whole_files`` they are read twice, so they must have been saved.
+    """
+    at_the_start = {"split_parity": 0, "earlier_records": 0}
+    if whole_files:
+        opened = counted.withColumns({name: F.lit(value) for name, value in at_the_start.items()})
+    else:
+        # Saved, the few later splits have a known size, and the lines are not shuffled to meet them.
+        opened = counted.join(materialize(_later_splits(counted), "csv-splits"), _SPLIT, "left").fillna(at_the_start)
+    quotes_before = F.col("split_parity") + F.col("parity")
+    return opened.select(
+        *_SPLIT,
+        "line_no",
+        "text",
         (F.col("earlier_records") + _records_started() - 1).alias("record_no"),
         (quotes_before % 2 == 1).alias("starts_quoted"),
         ((quotes_before + F.col("quotes")) % 2 == 1).alias("ends_quoted"),

@@ -1,14 +1,32 @@
 """Paths on any file system that Hadoop can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from pathlib import Path
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def as_reader_path(uri: str) -> str:
+    """The path under which Spark's readers, which take patterns, find just the file with this URI."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+
+
+class ListedFile(NamedTuple):
+    """``uri`` is spelled as in the ``_metadata.file_path`` column of Spark's readers."""
+
+    uri: str
+    names: tuple[str, ...]
+    size_bytes: int
+    modified_ms: int
+
+
 class Location:
     """A file or folder. The file system must rename atomically, as it must for Spark's own stream checkpoints."""
 
@@ -35,7 +53,7 @@ class Location:
         system, path = self.resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
-    def mounted_path(self) -> Path | None:
+    def _mounted_path(self) -> Path | None:
         """The operating system's path to this location, if it has one."""
         system, path = self.resolve()
         uri = system.makeQualified(path).toUri()
@@ -49,6 +67,20 @@ class Location:
         system, path = self.resolve()
         system.mkdirs(path)
 
+    def walk(self) -> Iterator[ListedFile]:
+        """Every file below this folder with the ``names`` that lead to it, also those that Spark's readers hide."""
+        (system, top), new_path = self.resolve(), self._hadoop("Path")
+        folders = [(top, ())]
+        while folders:
+            folder, above = folders.pop()
+            for entry in system.listStatus(folder):
+                spelled = entry.getPath().toString()
+                path, names = new_path(spelled), (*above, spelled.rpartition("/")[2])
+                if entry.isDirectory():
+                    folders.append((path, names))
+                else:
+                    yield ListedFile(path.toUri().toString(), names, entry.getLen(), entry.getModificationTime())
+
     def size_bytes(self) -> int:
         system, path = self.resolve()
         return system.getContentSummary(path).getLength()
@@ -66,8 +98,8 @@ class Location:
         """Give this file or non-empty folder its final name. False, with nothing changed, if that name is taken."""
         try:
             # On a mounted file system, Hadoop would answer a lost race by copying into the winner's folder.
-            if (mounted := self.mounted_path()) and mounted.is_dir():
-                mounted.rename(target.mounted_path())
+            if (mounted := self._mounted_path()) and mounted.is_dir():
+                mounted.rename(target._mounted_path())
             else:
                 self._rename_in_hadoop(target)
         except (OSError, Py4JJavaError):

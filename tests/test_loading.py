@@ -6,7 +6,7 @@ from replygate import schemas
 from replygate.plans.loading import load_deliveries
 from replygate.queries import corpus as queries
 from replygate.sources import csv_files
-from replygate.sources.files import Location
+from replygate.sources.workspace import materialize
 from tests import naive
 from tests.compare import assert_rows, records
 from tests.helpers import frame, settings, stored_rows
@@ -41,13 +41,19 @@ def values(rows: list[dict]) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
-def test_checking_and_parsing_match_a_sequential_reader_wherever_blocks_end(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 3)
+@pytest.fixture
+def tiny_batches(spark):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        yield
+
+
+@pytest.mark.usefixtures("tiny_batches")
+def test_checking_and_parsing_match_a_sequential_reader_wherever_batches_end(spark):
     files = made_up_files(2_000)
     lines = csv_files.lines_of_table(frame(spark, schemas.CORPUS_FILES, values(files)))
     expected = naive_check(files)
     assert {row[3] for row in expected} == {None, "quoting", "field_count", "class_index"}
-    placed = csv_files.place_lines(lines)
+    placed = csv_files.place_lines(csv_files.count_quotes(lines), whole_files=True)
     assert_rows(csv_files.check_files(placed), expected)
 
     parsed = {file["file_no"]: naive.read_csv(file["csv_text"]) for file in files}
@@ -56,15 +62,19 @@ def test_checking_and_parsing_match_a_sequential_reader_wherever_blocks_end(spar
     assert_rows(loaded, [(number, at, *row) for number, rows in loadable.items() for at, row in enumerate(rows, 1)])
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.usefixtures("as_on_a_cluster", "tiny_batches")
 def test_files_split_among_tasks_load_like_whole_ones(spark, site, folder, monkeypatch):
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
-    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
-    files = made_up_files(30)
+    def read_in_tiny_splits(lines, purpose):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+            saved.append(materialize(lines, purpose))
+        return saved[-1]
+
+    files, saved = made_up_files(30), []
     csv_files.land(frame(spark, schemas.CORPUS_FILES, values(files)), folder / "in")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
-        assert csv_files.lines_of_folder(folder / "in").where("split > 0").count() > 50
-        load_deliveries(folder / "in", site.corpus)
+    monkeypatch.setattr("replygate.plans.loading.materialize", read_in_tiny_splits)
+    load_deliveries(folder / "in", site.corpus)
+    [lines] = saved
+    assert lines.where("split > 0").count() > 50
     assert_rows(site.corpus.read(), values(naive.loaded_corpus([], files)))
 
 
@@ -111,3 +121,21 @@ def test_a_stopped_load_is_completed_and_no_file_loads_twice(site, folder, tmp_p
     (inbox / "c bad.csv").write_text("h\n4,corrected,,\n")
     load_deliveries(folder / "in", site.corpus)
     assert_rows(site.corpus.read(), [*expected, (4, 4, "corrected", None, None)])
+
+
+def test_a_loaded_file_is_not_opened_again_and_every_file_left_out_is_listed(site, folder, tmp_path, monkeypatch):
+    inbox, opened, read = tmp_path / "in", [], csv_files.lines_of_files
+    (inbox / "_old").mkdir(parents=True)
+    for name in ("a.csv", "b [1] {x,y} 100%*é.csv", "_b.csv", "_old/c.csv"):
+        (inbox / name).write_text("h\n1,question,,\n")
+    for name in ("d.csv", "_SUCCESS"):
+        (inbox / name).touch()
+    load_deliveries(folder / "in", site.corpus)
+    assert site.corpus.read().count() == 2
+
+    (inbox / "a.csv").write_text("h\n2,another,,\n3,and another,,\n")
+    monkeypatch.setattr(csv_files, "lines_of_files", lambda spark, uris: opened.extend(uris) or read(spark, uris))
+    listed = records(load_deliveries(folder / "in", site.corpus))
+    problems = {"a.csv": "changed", "_b.csv": "hidden_name", "c.csv": "hidden_name", "d.csv": "empty"}
+    assert {row["file"].rpartition("/")[2]: row["problem"] for row in listed} == problems
+    assert opened == [] and site.corpus.read().count() == 2
