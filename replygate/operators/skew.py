@@ -12,6 +12,8 @@ from replygate.sources.workspace import materialize
 # At most this many keys are treated as hot, and each is split into at most this many parts.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
+# At most this many keys are spelled out in a filter.
+MAX_PUSHED_KEYS = 1_000
 
 # Hot keys are looked for in this share of the rows, and must turn up there at least this often.
 _PROBED_SHARE = 0.01
@@ -61,3 +63,14 @@ def lookup(
     if fits_broadcast(keys) and dwarfs(table, rows):
         table = table.join(keys, list(on), "left_semi")
     return salted_join(rows, table, on, how, row_id)
+
+
+def near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A part of the table that holds every row with one of the others' keys.
+
+    A few keys become a filter on the scan, which then skips most of a table that is sorted by them.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = [value for (value,) in rows.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
+    return table.where(F.col(key).isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else table

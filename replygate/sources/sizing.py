@@ -48,10 +48,14 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 
+def of_known_size(batch: DataFrame) -> DataFrame:
+    """The batch, or a saved copy if Spark cannot tell its size. Its source is then read just once, too."""
+    return materialize(batch, "arrivals") if _estimated_bytes(batch) >= _UNKNOWN_BYTES else batch
+
+
 def batches_worth(rows: DataFrame) -> int:
-    """How many batches of the largest size the rows would make; 1 if their size is unknown."""
-    size = _estimated_bytes(rows)
-    return 1 if size >= _UNKNOWN_BYTES else size // max_batch_bytes(rows.sparkSession) + 1
+    """How many batches of the largest size some rows of known size would make."""
+    return _estimated_bytes(rows) // max_batch_bytes(rows.sparkSession) + 1
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -75,6 +79,7 @@ def one_task_per_core(rows: DataFrame) -> DataFrame:
 
 def right_sized(batch: DataFrame) -> DataFrame:
     """Give a micro-batch as many even partitions as it is worth, so that a trickle does not multiply small files."""
+    batch = of_known_size(batch)
     if fills_cluster(batch):
         return batch
     tasks = min(batch.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(batch) // MIN_BATCH_TASK_BYTES + 1)

@@ -9,6 +9,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,11 @@ class Segment:
     label: str
     facts: dict
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the first segment whose rows this one holds: its own, unless it has absorbed others."""
+        return self.facts.get("absorbs_from", self.number)
+
 
 def unique_label(purpose: str) -> str:
     """A label for a write that avoids repeats by looking at the data instead."""
@@ -112,9 +118,59 @@ class LogTable:
         """Append the rows and return the saved copy. After a restart that is the copy of the first run."""
         return self.read_segments(self.append(rows, label))
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        return self.read_segments(*self.segments())
+    def live(self, version: int | None = None) -> list[Segment]:
+        """The segments that no later one has absorbed, now or when the table had that version."""
+        number, live = self.version() if version is None else version, []
+        while number > 0:
+            live.append(self._segments[number - 1])
+            number = live[-1].covers_from - 1
+        return live[::-1]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now or was at a version; later writes do not change the returned rows."""
+        return self.read_segments(*self.live(version))
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill the empty table. Doing it again does nothing."""
+        self.append(rows, "import", at_version=0)
+
+    def replace(self, rows: DataFrame, label: str, at_version: int | None = None) -> None:
+        """Make the rows the table's whole content."""
+        self.append(rows, label, at_version, absorbs_from=1)
+
+    def absorb(self, segments: list[Segment], rows: DataFrame) -> None:
+        """Put the rows in place of the last live segments. That only saves reading time, so it yields to any writer."""
+        first, last = segments[0].covers_from, segments[-1].number
+        with suppress(ConcurrentWrite):
+            self.append(rows, f"fold-{first}-{last}", at_version=last, absorbs_from=first)
+
+    def fold(self, max_segments: int, combine: Callable[[list[Segment]], DataFrame]) -> None:
+        """Combine the last segments if there are too many, up to one that is over twice their size together.
+
+        So a row is written again only when the segment around it grows by a good part.
+        """
+        live = self.live()
+        if len(live) > max_segments:
+            sizes, count = [segment.folder.size_bytes() for segment in live], 2
+            while count < len(live) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+                count += 1
+            self.absorb(live[-count:], combine(live[-count:]))
+
+
+class History(LogTable):
+    """What a stream remembers. It is kept in few files, in an order that lets a batch skip most of what they hold."""
+
+    def __init__(self, folder: Location, schema: str, order: str, max_segments: int = 8):
+        super().__init__(folder, schema)
+        self.order = order
+        self.max_segments = max_segments
+
+    def tidy(self) -> None:
+        def in_order(segments: list[Segment]) -> DataFrame:
+            rows = self.read_segments(*segments)
+            return rows.orderBy(self.order, F.xxhash64(*rows.columns))
+
+        self.fold(self.max_segments, in_order)
 
 
 def oldest(name: str) -> Column:
@@ -126,17 +182,12 @@ def newest(name: str) -> Column:
     return F.max_by(name, SEGMENT)
 
 
-def _covers_from(segment: Segment) -> int:
-    """The number of the first segment whose rows this one holds: its own, unless it has absorbed others."""
-    return segment.facts.get("absorbs_from", segment.number)
-
-
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert appends only the changed rows, so its cost follows the batch and not the table. Readers merge the rows
     of a key column by column: the newest value wins unless ``merge`` names another aggregate. Changes are folded
-    together once there are ``max_segments`` of them, and into the base once they reach half its size.
+    together once there are ``max_segments`` of them, and into an earlier segment once they reach half its size.
     """
 
     def __init__(
@@ -153,15 +204,6 @@ class KeyedTable:
         self.merge = {name: (merge or {}).get(name, newest) for name in self.log.schema.names if name not in key}
         self.max_segments = max_segments
 
-    def _live(self) -> list[Segment]:
-        """The segments that no later one has absorbed."""
-        segments, live = self.log.segments(), []
-        number = len(segments)
-        while number > 0:
-            live.append(segments[number - 1])
-            number = _covers_from(live[-1]) - 1
-        return live[::-1]
-
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         # A segment holds a key once, so combining before the shuffle would sort the rows for nothing.
         groups = rows.repartition(*self.key).groupBy(self.key)
@@ -179,11 +221,11 @@ class KeyedTable:
         return self._one_per_key(updates.unionByName(touched)).unionByName(untouched.drop(SEGMENT))
 
     def read(self) -> DataFrame:
-        return self._merged(self._live())
+        return self._merged(self.log.live())
 
     def keys(self) -> DataFrame:
         """Every key at least once, without a shuffle: enough for semi and anti joins."""
-        return self.log.read_segments(*self._live()).select(self.key)
+        return self.log.read_segments(*self.log.live()).select(self.key)
 
     def holds(self, label: str) -> bool:
         return self.log.find(label) is not None
@@ -191,24 +233,15 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, label: str, at_version: int | None = None) -> None:
         """Apply changes that hold each key at most once."""
         self.log.append(changes, label, at_version)
-        base, *updates = self._live()
-        if len(updates) >= self.max_segments:
-            outgrown = 2 * sum(update.folder.size_bytes() for update in updates) >= base.folder.size_bytes()
-            self._absorb([base, *updates] if outgrown else updates)
+        self.log.fold(self.max_segments, self._merged)
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make the rows the table's whole content."""
-        self.log.append(rows, label, absorbs_from=1)
+    def start_from(self, rows: DataFrame) -> None:
+        self.log.start_from(rows)
+
+    def replace(self, rows: DataFrame, label: str, at_version: int | None = None) -> None:
+        self.log.replace(rows, label, at_version)
 
     def compact(self) -> None:
         """Fold everything into one segment, which is then a plain Parquet copy of the table."""
-        if len(live := self._live()) > 1:
-            self._absorb(live)
-
-    def _absorb(self, segments: list[Segment]) -> None:
-        first, last = _covers_from(segments[0]), segments[-1].number
-        try:
-            self.log.append(self._merged(segments), f"fold-{first}-{last}", at_version=last, absorbs_from=first)
-        except ConcurrentWrite:
-            # Folding only saves reading time; the next upsert tries again.
-            return
+        if len(live := self.log.live()) > 1:
+            self.log.absorb(live, self._merged(live))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from replygate import schemas
 from replygate.functions.times import epoch_micros, from_epoch_micros
+from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.sizing import max_batch_bytes
 from replygate.sources.tables import SEGMENT, ConcurrentWrite, LogTable
+from replygate.sources.workspace import materialize, scratch_scope
 
 # A lower and an upper bound on the offsets of some messages.
 OffsetSpan = tuple[int, int]
@@ -153,7 +155,8 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A Kafka topic; needs the ``spark-sql-kafka`` package.
 
-    Messages are keyed by question, so each question's messages keep their order across any number of partitions.
+    Messages are keyed by question. Tasks write side by side, so a publish sends each question's first message, then
+    those in between, and then its last: whichever tasks hold them, the latest arrives last, and no key is gathered.
     Delivery is at least once: each finished write leaves a receipt in a shared folder and is never repeated, but one
     that was cut short is sent again whole.
     """
@@ -161,6 +164,8 @@ class KafkaTopic(Topic):
     FORMAT = "kafka"
     # msg_offset is the Kafka offset times this, plus the partition: unique, and rising within a partition.
     MAX_PARTITIONS = 1 << 14
+    # Turns the limit on the bytes of a batch into one on its messages.
+    USUAL_MESSAGE_BYTES = 1024
 
     def __init__(self, name: str, receipts: Location, servers: str, options: Mapping[str, str] | None = None):
         self.spark = receipts.spark
@@ -190,24 +195,44 @@ class KafkaTopic(Topic):
             F.timestamp_micros(epoch_micros("sent_at")).alias("timestamp"),
         )
 
-    def _load(self, reader, start: str) -> DataFrame:
-        options = {**self.options, "subscribe": self.name, "startingOffsets": start}
+    def _load(self, reader, start: str, **defaults: int) -> DataFrame:
+        # A topic may have a single partition, which would otherwise be read by a single task.
+        defaults["minPartitions"] = self.spark.sparkContext.defaultParallelism
+        options = {**defaults, **self.options, "subscribe": self.name, "startingOffsets": start}
         return self.from_records(reader.format(self.FORMAT).options(**options).load())
 
+    def _load_stream(self, start: str) -> DataFrame:
+        most = max(max_batch_bytes(self.spark) // self.USUAL_MESSAGE_BYTES, 1)
+        return self._load(self.spark.readStream, start, maxOffsetsPerTrigger=most)
+
     def read(self) -> DataFrame:
         return self._load(self.spark.read, "earliest")
 
     def stream(self, in_order: bool = True) -> DataFrame:
-        return self._load(self.spark.readStream, "earliest")
+        return self._load_stream("earliest")
 
     def tail(self, subscription: Location) -> DataFrame:
-        return self._load(self.spark.readStream, "latest")
+        return self._load_stream("latest")
 
     def holds(self, label: str) -> bool:
         return (self.receipts / f"{label}.json").exists()
 
+    @staticmethod
+    def _in_turns(messages: DataFrame) -> list[DataFrame]:
+        """Each question's first message, those in between, and its last. Mostly one turn holds them all."""
+        offset, messages = F.col("msg_offset"), materialize(messages, "outgoing")
+        ends = messages.groupBy("question_id").agg(F.min(offset).alias("first"), F.max(offset).alias("last"))
+        ends = materialize(ends.where("first < last"), "repeated")
+        if ends.isEmpty():
+            return [messages]
+        placed = lookup(messages, ends, ["question_id"], "left", "msg_offset")
+        turn = F.when(offset == F.col("last"), 2).when(offset > F.col("first"), 1).otherwise(0)
+        return [placed.where(turn == number) for number in range(3)]
+
     def publish(self, messages: DataFrame, label: str, span: OffsetSpan | None = None) -> None:
         if not self.holds(label):
-            writer = self.to_records(messages).write.format(self.FORMAT)
-            writer.options(**self.options, topic=self.name).save(mode="append")
+            with scratch_scope():
+                for turn in self._in_turns(messages):
+                    writer = self.to_records(turn).write.format(self.FORMAT)
+                    writer.options(**self.options, topic=self.name).save(mode="append")
             (self.receipts / f"{label}.json").settle_json({})

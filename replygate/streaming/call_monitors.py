@@ -8,7 +8,7 @@ from replygate.operators.calls import is_quota_error, succeeded
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.sizing import reusable
-from replygate.sources.tables import KeyedTable, LogTable
+from replygate.sources.tables import History, KeyedTable
 from replygate.streaming.job import BatchWriter, StatefulWriter
 from replygate.streaming.sightings import first_sightings, with_totals
 
@@ -67,7 +67,9 @@ class QuotaOutages(BatchWriter):
         super().__init__(folder)
         self.calls = calls
         self.gap = gap_micros
-        self.errors = LogTable(folder / "errors", "model_name string, at bigint, call_id bigint, question_id string")
+        self.errors = History(
+            folder / "errors", "model_name string, at bigint, call_id bigint, question_id string", "at"
+        )
         self.table = KeyedTable(
             folder / "outages",
             "model_name string, first_error_at timestamp_ntz, last_error_at timestamp_ntz, errors bigint, "
@@ -125,6 +127,7 @@ class QuotaOutages(BatchWriter):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
+        self.errors.tidy()
         with reusable(self._spans(self.table.read(), self.errors.save(batch, label))) as spans:
             changed = spans.where("changed")
             since = changed.agg(F.min("first")).first()[0]

@@ -1,16 +1,17 @@
 """Streams that forward some of a topic's messages, unchanged, to another topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from replygate.operators import messages
 from replygate.operators.gate import retry_count
-from replygate.operators.skew import lookup
+from replygate.operators.skew import lookup, near_keys
 from replygate.sources.files import Location
-from replygate.sources.tables import KeyedTable
+from replygate.sources.sizing import fills_cluster, reusable, right_sized
+from replygate.sources.tables import History, KeyedTable
 from replygate.sources.topics import OffsetSpan, Source, Topic
 from replygate.streaming.consumer import Consumer
-from replygate.streaming.job import StatefulWriter
-from replygate.streaming.sightings import first_sightings, with_totals
+from replygate.streaming.job import PartWriter
 
 _FORWARDED = ("msg_offset", "sent_at", "payload", "origin_offset", "question_id")
 
@@ -28,27 +29,37 @@ class SkipAnswered(Consumer):
         self.target = target
 
     def handle(self, valid: DataFrame, label: str, span: OffsetSpan) -> None:
-        unanswered = lookup(valid, self.answers.keys(), ["question_id"], "left_anti", "msg_offset")
-        self.target.publish(unanswered, label, span)
+        stored = near_keys(self.answers.keys(), valid, "question_id")
+        self.target.publish(lookup(valid, stored, ["question_id"], "left_anti", "msg_offset"), label, span)
 
 
-class DropRedelivered(StatefulWriter):
+class DropRedelivered(PartWriter):
     """Forwards only the first delivery of each generation, so that a resent reply cannot fork its draw.
 
     A generation is a trace_id and a retry_count. Messages without a trace_id cannot be told apart and all pass.
     """
 
     name = "drop-redelivered"
-    _generation = ("trace_id", "retry_count")
+    _generation = ["trace_id", "retry_count"]
 
     def __init__(self, source: Source, target: Topic, folder: Location):
         super().__init__(folder)
         self.source = source
         self.target = target
+        self.seen = History(folder / "seen", "trace_id string, retry_count int, msg_offset bigint", "trace_id")
 
     def rows(self) -> DataFrame:
-        replies = messages.decode(self.source.stream()).withColumn("retry_count", retry_count())
-        return with_totals(replies.select(*_FORWARDED, *self._generation), self._generation)
+        return self.source.stream()
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.target.publish(first_sightings(batch, self._generation, "msg_offset"), label)
+    def write_part(self, part: DataFrame, label: str) -> None:
+        if self.target.holds(label):
+            return
+        decoded = messages.decode(right_sized(part)).withColumn("retry_count", retry_count())
+        with reusable(decoded.select(*_FORWARDED, *self._generation), fills_cluster(part)) as replies:
+            traced = replies.dropna(subset=["trace_id"])
+            firsts = traced.groupBy(self._generation).agg(F.min("msg_offset").alias("msg_offset"))
+            known = near_keys(self.seen.read(), traced, "trace_id").join(firsts, self._generation, "left_semi")
+            new = self.seen.save(firsts.join(known, self._generation, "left_anti"), label)
+            untraced = replies.where(F.isnull("trace_id"))
+            self.target.publish(traced.join(new, "msg_offset", "left_semi").unionByName(untraced), label)
+        self.seen.tidy()

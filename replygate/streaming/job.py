@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable
-from replygate.sources.topics import Topic
 from replygate.sources.workspace import scratch_scope
+from replygate.streaming.backlog import in_parts
 
 # Late rows count however late they are, so state is never expired and has to live on disk, not in the heap.
 STATE_SETTINGS = {
@@ -97,10 +97,23 @@ class BatchWriter(StreamJob):
         return self.rows().writeStream.foreachBatch(write)
 
 
+class PartWriter(BatchWriter):
+    """A stream of messages that commits a backlog in parts of bounded size, in the order of their offsets."""
+
+    @abstractmethod
+    def write_part(self, part: DataFrame, label: str) -> None:
+        """Write one part, passing the label to every write."""
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        for number, part in enumerate(in_parts(batch, self.folder / "parts" / f"{label}.json"), 1):
+            with scratch_scope():
+                self.write_part(part, f"{label}-part-{number}")
+
+
 class StatefulWriter(BatchWriter):
-    """A stream with an aggregation in Spark's state store, whose changed rows go to one table or topic."""
+    """A stream with an aggregation in Spark's state store, whose changed rows go to one table."""
 
-    target: KeyedTable | Topic
+    target: KeyedTable
 
     def _on_batch(self, batch: DataFrame, label: str) -> None:
         if self.target.holds(label):

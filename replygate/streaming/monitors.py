@@ -33,5 +33,5 @@ def build_monitor(name: str, site: Deployment, feed: Location | None, rules: Gat
     if feed is None:
         raise ValueError(f"The {name} monitor needs a feed folder.")
     if kind in (AcceptanceWindows, DrawTracker):
-        return kind(stream_parquet(feed, schemas.GENERATIONS, in_order=kind is DrawTracker), folder, rules)
+        return kind(stream_parquet(feed, schemas.GENERATIONS, in_order=False), folder, rules)
     return kind(stream_parquet(feed, schemas.MODEL_CALLS, in_order=False), folder)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygate.operators import messages
+from replygate.operators.skew import near_keys
 from replygate.sources.files import Location
 from replygate.sources.sizing import fills_cluster, reusable, right_sized
-from replygate.sources.tables import LogTable
+from replygate.sources.tables import History, LogTable
 from replygate.sources.topics import Source
-from replygate.streaming.job import BatchWriter
+from replygate.streaming.job import PartWriter
 
 # A counted rejection: its place among its question's, and the first offset and best score up to it.
 COUNTED = (
@@ -36,7 +37,7 @@ def first_rejections(rejections: DataFrame, limit: int) -> DataFrame:
     return earliest.withColumns(totals)
 
 
-class RepeatRejections(BatchWriter):
+class RepeatRejections(PartWriter):
     """Raises one alert when a question has been rejected in ``limit`` different draws, and never a second.
 
     The state is a table with at most ``limit`` rows per question, which each batch joins and adds to. Most questions
@@ -49,23 +50,25 @@ class RepeatRejections(BatchWriter):
         super().__init__(folder)
         self.source = source
         self.limit = limit
-        self.counted = LogTable(folder / "counted", COUNTED)
+        self.counted = History(folder / "counted", COUNTED, "question_id")
         self.alerts = LogTable(folder / "alerts", ALERTS)
 
     def rows(self) -> DataFrame:
         return self.source.stream()
 
     def _newly_counted(self, new: DataFrame) -> DataFrame:
-        earlier = self.counted.read().join(new.select("question_id").distinct(), "question_id", "left_semi")
+        nearby = near_keys(self.counted.read(), new, "question_id")
+        earlier = nearby.join(new.select("question_id").distinct(), "question_id", "left_semi")
         both = earlier.select(*_REJECTION, F.lit(False).alias("is_new")).union(new.withColumn("is_new", F.lit(True)))
         return first_rejections(both, self.limit).where("is_new")
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        rejections = messages.decode(right_sized(batch)).dropna(subset=["question_id"]).select(*_REJECTION)
-        with reusable(rejections, fills_cluster(batch)) as new:
+    def write_part(self, part: DataFrame, label: str) -> None:
+        rejections = messages.decode(right_sized(part)).dropna(subset=["question_id"]).select(*_REJECTION)
+        with reusable(rejections, fills_cluster(part)) as new:
             counted = self.counted.save(self._newly_counted(new), label)
         at_limit = counted.where(F.col("place") == self.limit)
         self.alerts.append(at_limit.withColumnsRenamed({"msg_offset": "alert_offset", "sent_at": "alert_at"}), label)
+        self.counted.tidy()
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from replygate.operators.gate import GateRules, retry_count
 from replygate.operators.scoring import with_score
 from replygate.sources.files import Location
-from replygate.sources.tables import KeyedTable, oldest
-from replygate.streaming.job import StatefulWriter
-from replygate.streaming.sightings import first_sightings, with_totals
+from replygate.sources.tables import KeyedTable
+from replygate.streaming.job import BatchWriter, StatefulWriter
 
 
 class AcceptanceWindows(StatefulWriter):
@@ -48,10 +47,11 @@ class AcceptanceWindows(StatefulWriter):
         return self.target.read()
 
 
-class DrawTracker(StatefulWriter):
+class DrawTracker(BatchWriter):
     """The state of every draw: accepted, rejected or open. Only the first reply at each count is counted.
 
-    A batch adds what its new replies contribute to their draws, and the table merges the contributions.
+    The table keeps the reply with the lowest gen_id that any batch has had for a draw and count. So replies may come
+    in any order, a backlog can be taken in bounded batches, and no batch reads what earlier ones wrote.
     """
 
     name = "draw-tracker"
@@ -61,47 +61,31 @@ class DrawTracker(StatefulWriter):
         super().__init__(folder)
         self.generations = generations
         self.rules = rules
-        self.target = KeyedTable(
-            folder / "draws",
-            "trace_id string, question_id string, replies bigint, best_score double, accepted_retry_count int, "
-            "last_retry_count int",
-            ["trace_id"],
-            {
-                "question_id": oldest,
-                "replies": F.sum,
-                "best_score": F.max,
-                "accepted_retry_count": F.min,
-                "last_retry_count": F.max,
-            },
+        self.table = KeyedTable(
+            folder / "counted",
+            "trace_id string, retry_count int, reply struct<gen_id: bigint, question_id: string, score: double>",
+            self._generation,
+            {"reply": F.min},
         )
 
     def rows(self) -> DataFrame:
-        replies = self.generations.dropna(subset=["trace_id"]).withColumn("retry_count", retry_count())
-        scored = with_score(replies).select(*self._generation, "gen_id", "question_id", "score")
-        return with_totals(replies, self._generation, scored)
+        return self.generations.dropna(subset=["trace_id"]).withColumn("retry_count", retry_count())
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        counted = first_sightings(batch, self._generation, "gen_id")
-        contributions = counted.groupBy("trace_id").agg(
-            F.min_by("question_id", "gen_id").alias("question_id"),
-            F.count("*").alias("replies"),
-            F.max("score").alias("best_score"),
-            F.min(F.when(self.rules.passes(), F.col("retry_count"))).alias("accepted_retry_count"),
-            F.max("retry_count").alias("last_retry_count"),
-        )
-        self.target.upsert(contributions, label)
+        first = F.min(F.struct("gen_id", "question_id", "score")).alias("reply")
+        self.table.upsert(with_score(batch).groupBy(*self._generation).agg(first), label)
 
     def read(self) -> DataFrame:
+        accepted_at = F.min(F.when(self.rules.passes("reply.score"), F.col("retry_count")))
         status = (
-            F.when(F.col("accepted_retry_count").isNotNull(), "accepted")
-            .when(F.col("last_retry_count") >= self.rules.retry_limit, "rejected")
+            F.when(accepted_at.isNotNull(), "accepted")
+            .when(F.max("retry_count") >= self.rules.retry_limit, "rejected")
             .otherwise("open")
         )
-        return self.target.read().select(
-            "trace_id",
-            "question_id",
+        return self.table.read().groupBy("trace_id").agg(
+            F.min("reply")["question_id"].alias("question_id"),
             status.alias("status"),
-            F.col("replies").cast("int"),
-            "best_score",
-            "accepted_retry_count",
+            F.count("*").cast("int").alias("replies"),
+            F.max("reply.score").alias("best_score"),
+            accepted_at.alias("accepted_retry_count"),
         )

@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 _TOTAL = "_copies_so_far"
 
 
-def with_totals(stream: DataFrame, key: Sequence[str], enriched: DataFrame | None = None) -> DataFrame:
-    """The stream's rows plus one row with the all-time count of each key in the batch, for a StatefulWriter.
-
-    If the rows need costly columns, pass them as ``enriched``, so that the counting does not compute those too.
-    """
+def with_totals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stream's rows plus one row with the all-time count of each key in the batch, for a StatefulWriter."""
     totals = stream.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias(_TOTAL))
-    return (stream if enriched is None else enriched).unionByName(totals, allowMissingColumns=True)
+    return stream.unionByName(totals, allowMissingColumns=True)
 
 
 def first_sightings(batch: DataFrame, key: Sequence[str], order: str) -> DataFrame:

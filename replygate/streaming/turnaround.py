@@ -10,7 +10,7 @@ from replygate.operators.ordered import with_running
 from replygate.operators.skew import lookup
 from replygate.sources.files import Location
 from replygate.sources.sizing import right_sized
-from replygate.sources.tables import KeyedTable, LogTable
+from replygate.sources.tables import History, KeyedTable
 from replygate.sources.topics import Source
 from replygate.streaming.job import BatchWriter
 
@@ -31,8 +31,8 @@ class Turnaround(BatchWriter):
         super().__init__(folder)
         self.requests, self.replies = requests, replies
         self.limit = limit_micros
-        self.events = LogTable(
-            folder / "events", "trace_id string, retry_count int, at bigint, is_reply boolean, msg_offset bigint"
+        self.events = History(
+            folder / "events", "trace_id string, retry_count int, at bigint, is_reply boolean, msg_offset bigint", "at"
         )
         self.table = KeyedTable(
             folder / "matches",
@@ -70,9 +70,10 @@ class Turnaround(BatchWriter):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         segment = self.events.append(self._events(batch), label)
         events = self.events.read_segments(segment)
-        if earlier := self.events.segments()[: segment.number - 1]:
-            events = events.unionByName(self._neighbours(events, self.events.read_segments(*earlier)))
+        if segment.number > 1:
+            events = events.unionByName(self._neighbours(events, self.events.read(segment.number - 1)))
         self.table.upsert(self._matches(events), label)
+        self.events.tidy()
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -69,7 +69,8 @@ class _Writer(datasource.DataSourceArrowWriter):
         return _Written(list(iterator))
 
     def commit(self, messages: list[_Written]) -> None:
-        if batches := [batch for message in messages for batch in message.batches]:
+        # Tasks race each other to a real broker. Here the last one always wins.
+        if batches := [batch for message in reversed(messages) for batch in message.batches]:
             self.folder.mkdir(parents=True, exist_ok=True)
             draft = self.folder / f"{time.time_ns()}.draft"
             pq.write_table(pa.Table.from_batches(batches), draft)

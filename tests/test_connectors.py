@@ -1,6 +1,6 @@
 """Kafka and JDBC, against stand-ins for the broker and the database."""
 
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import duckdb
 import pytest
@@ -11,9 +11,11 @@ from replygate.inference.model import Model
 from replygate.inference.stand_in import StandInClient
 from replygate.operators import messages
 from replygate.plans import export
+from replygate.sources import sizing
 from replygate.sources.deployment import Deployment
 from replygate.sources.jdbc import Database
 from replygate.sources.topics import KafkaTopic
+from replygate.streaming.persisters import AnswerPersister
 from replygate.streaming.worker import Worker
 from tests.compare import assert_rows, tuples
 from tests.fake_kafka import FakeKafka
@@ -59,6 +61,38 @@ def test_a_worker_on_kafka_does_not_publish_a_finished_batch_again(spark, folder
     assert_rows(worker.quarantine.read().select("topic", "payload"), [(schemas.PENDING, "not JSON")])
 
 
+@pytest.mark.usefixtures("fake_kafka")
+def test_a_backlog_on_one_partition_is_spread_and_cut_and_the_last_answer_wins(spark, folder, monkeypatch):
+    site = Deployment(folder / "site", kafka_servers=(folder / "broker").path)
+    tasks, handle = [], AnswerPersister.handle
+    answers = [{"question_id": str(n % 2 + 1), "question_text": f"asked {n}", "answer_llm": f"{n}"} for n in range(400)]
+    sent = messages.decode(message_frame(spark, schemas.ACCEPTED, answers)).repartitionByRange(4, "msg_offset")
+    site.topic(schemas.ACCEPTED).publish(sent, "answers")
+
+    def count_tasks(persister, valid, *rest):
+        tasks.append(valid.select(F.spark_partition_id()).distinct().count())
+        handle(persister, valid, *rest)
+
+    monkeypatch.setattr(AnswerPersister, "handle", count_tasks)
+    monkeypatch.setattr(sizing, "max_batch_bytes", lambda _: 6000)
+    monkeypatch.setattr(sizing, "MIN_BATCH_TASK_BYTES", 3000)
+    AnswerPersister(site).catch_up()
+    assert site.answers.log.version() > 1 and min(tasks) > 1
+    stored = site.answers.read().select("question_id", "question_text", "answer_llm")
+    assert_rows(stored, [("1", "asked 0", "398"), ("2", "asked 1", "399")])
+
+
+def test_kafka_batches_are_split_and_bounded_unless_the_user_says_otherwise():
+    receipts = MagicMock()
+    receipts.spark.sparkContext.defaultParallelism = 4
+    options = receipts.spark.readStream.format.return_value.options
+    with patch.object(KafkaTopic, "from_records"):
+        KafkaTopic("topic", receipts, "servers").stream()
+        assert options.call_args.kwargs.items() >= {"minPartitions": 4, "maxOffsetsPerTrigger": 4 << 20}.items()
+        KafkaTopic("topic", receipts, "servers", {"maxOffsetsPerTrigger": "9"}).stream()
+        assert options.call_args.kwargs["maxOffsetsPerTrigger"] == "9"
+
+
 def test_a_database_table_is_read_in_ranges_of_the_split_column():
     spark = MagicMock()
     reader = spark.read.format.return_value
