@@ -62,8 +62,8 @@ def add_site(parser: ArgumentParser) -> None:
     )
 
 
-def site(spark: SparkSession, args: Namespace) -> Deployment:
-    return Deployment(Location(spark, args.home), args.kafka, dict(args.kafka_option))
+def site(spark: SparkSession, args: Namespace, store: Database | None = None) -> Deployment:
+    return Deployment(Location(spark, args.home), args.kafka, dict(args.kafka_option), store)
 
 
 def add_rules(parser: ArgumentParser) -> None:
@@ -91,7 +91,7 @@ def add_model(parser: ArgumentParser) -> None:
     group.add_argument("--quota-wait-ms", type=int, default=RetryPolicy.quota_wait_ms, help="after a quota error")
     group.add_argument("--max-concurrent-calls", type=int, help="calls in flight across the cluster")
     group.add_argument("--calls-per-task", type=int, default=Model.calls_per_task, help="calls in flight per core")
-    group.add_argument("--waves", type=int, default=Model.waves, help="parts in which each batch of calls is saved")
+    group.add_argument("--wave-size", type=int, help="requests that are saved together, and that a crash can lose")
 
 
 def _client(spark: SparkSession, args: Namespace, policy: RetryPolicy) -> ModelClient:
@@ -111,7 +111,7 @@ def model(spark: SparkSession, args: Namespace) -> Model:
         policy=policy,
         max_concurrent_calls=args.max_concurrent_calls,
         calls_per_task=args.calls_per_task,
-        waves=args.waves,
+        wave_size=args.wave_size,
     )
 
 

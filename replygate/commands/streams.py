@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from replygate.commands import options
+from replygate.sources.deployment import Deployment
 from replygate.sources.files import Location
 from replygate.streaming.gate import Gate
 from replygate.streaming.monitors import MONITORS, build_monitor
@@ -16,6 +17,10 @@ def _add_pace(parser: ArgumentParser) -> None:
     parser.add_argument("--every", default="10 seconds", help="with --forever, how often to look for new messages")
 
 
+def _site(spark: SparkSession, args: Namespace) -> Deployment:
+    return options.site(spark, args, options.database(spark, args) if args.jdbc else None)
+
+
 def _run(service: Service, args: Namespace) -> None:
     if args.forever:
         service.serve(processingTime=args.every)
@@ -25,13 +30,13 @@ def _run(service: Service, args: Namespace) -> None:
 
 def run_loop(spark: SparkSession, args: Namespace) -> None:
     """Run worker, gate and persisters as linked streams until nothing is pending."""
-    site, model = options.site(spark, args), options.model(spark, args)
+    site, model = _site(spark, args), options.model(spark, args)
     _run(FeedbackLoop(site, model, options.rules(args), args.skip_answered, args.drop_redelivered), args)
 
 
 def run_service(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the worker and both persisters, and account for every message."""
-    service = AnswerService(options.site(spark, args), options.model(spark, args), from_start=not args.skip_backlog)
+    service = AnswerService(_site(spark, args), options.model(spark, args), from_start=not args.skip_backlog)
     _run(service, args)
     return service.account()
 
@@ -54,11 +59,11 @@ def run_monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 def add_commands(commands: options.Commands) -> None:
     common = (options.add_site, _add_pace)
 
-    parser = commands.add("loop", run_loop, *common, options.add_model, options.add_rules)
+    parser = commands.add("loop", run_loop, *common, options.add_model, options.add_rules, options.add_database)
     parser.add_argument("--skip-answered", action="store_true", help="check the store again just before the worker")
     parser.add_argument("--drop-redelivered", action="store_true", help="let each generation reach the gate only once")
 
-    parser = commands.add("service", run_service, *common, options.add_model, options.add_output)
+    parser = commands.add("service", run_service, *common, options.add_model, options.add_database, options.add_output)
     parser.add_argument("--skip-backlog", action="store_true", help="new persisters start at their topic's end")
 
     commands.add("gate", run_gate, *common, options.add_rules, options.add_output)

@@ -1,11 +1,16 @@
 """A client for hosted models that speak the common chat-completions protocol over HTTP."""
 
+import hashlib
+import http.client
 import json
 import os
-import urllib.error
-import urllib.request
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from replygate.functions.text import WHITE_SPACE
 from replygate.inference.client import Call, CallFailed, Completion, ModelClient
@@ -21,38 +26,67 @@ def _text_at(value: object, *path: str | int) -> str:
     return value if isinstance(value, str) else ""
 
 
+def direct_connection(endpoint: str, timeout_seconds: float) -> http.client.HTTPConnection:
+    address = urlsplit(endpoint)
+    kind = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}[address.scheme]
+    return kind(address.netloc, timeout=timeout_seconds)
+
+
 @dataclass(frozen=True)
 class HostedClient(ModelClient):
-    """Sends the question as the only message.
+    """Sends the question as the only message, over one lasting connection per thread.
 
     The key is read on the executors from the environment variable ``key_variable``, so it never enters a plan, a
-    log or a checkpoint. ``send`` has the signature of ``urlopen`` and can add a proxy or a connection pool.
+    log or a checkpoint. ``connect`` makes a connection and can add a proxy. Each call has an ``Idempotency-Key`` that
+    a repeated task sends again, so that a service which honours it charges for the call once.
     """
 
     endpoint: str
     key_variable: str | None = None
     timeout_seconds: float = 120.0
-    send: Callable = urllib.request.urlopen
+    connect: Callable[[str, float], http.client.HTTPConnection] = direct_connection
+    _threads: threading.local | None = field(default=None, repr=False, compare=False)
+
+    columns = ("question_text", "trace_id", "retry_count")
+
+    def prepare(self, requests: DataFrame, row_id: str) -> DataFrame:
+        return requests.withColumns({name: F.lit("") for name in self.columns if name not in requests.columns})
 
     def open(self) -> "HostedClient":
         if self.key_variable and self.key_variable not in os.environ:
             raise RuntimeError(f"The environment variable {self.key_variable} is not set on this executor.")
-        return self
+        return replace(self, _threads=threading.local())
+
+    def _post(self, body: bytes, headers: dict[str, str]) -> tuple[int, bytes]:
+        kept = vars(self._threads).pop("connection", None)
+        connection = kept or self.connect(self.endpoint, self.timeout_seconds)
+        try:
+            connection.request("POST", urlsplit(self.endpoint)._replace(scheme="", netloc="").geturl(), body, headers)
+            response = connection.getresponse()
+            status, content = response.status, response.read()
+        except Exception as failure:
+            connection.close()
+            # That the service has closed an idle connection is no failed call.
+            if kept and isinstance(failure, ConnectionError):
+                return self._post(body, headers)
+            raise
+        self._threads.connection = connection
+        return status, content
 
     def complete(self, call: Call) -> Completion:
-        body = {
-            "model": call.model_name,
-            "messages": [{"role": "user", "content": call.request["question_text"]}],
-            "max_tokens": call.max_tokens,
-        }
-        request = urllib.request.Request(self.endpoint, json.dumps(body).encode(), {"Content-Type": "application/json"})
+        message = {"role": "user", "content": call.request["question_text"]}
+        body = json.dumps({"model": call.model_name, "messages": [message], "max_tokens": call.max_tokens})
+        headers = {"Content-Type": "application/json"}
         if self.key_variable:
-            request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable]}")
-        try:
-            with self.send(request, timeout=self.timeout_seconds) as response:
-                reply = json.load(response)
-        except urllib.error.HTTPError as refusal:
+            headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
+        if trace_id := call.request["trace_id"]:
+            identity = json.dumps([trace_id, call.request["retry_count"] or 0, call.number, body])
+            headers["Idempotency-Key"] = hashlib.sha256(identity.encode()).hexdigest()
+
+        status, content = self._post(body.encode(), headers)
+        if status != http.client.OK:
             # Only the body tells a spent quota from a passing rate limit.
-            raise CallFailed(f"{refusal.code} {refusal.read().decode(errors='replace')}") from refusal
+            raise CallFailed(f"{status} {content.decode(errors='replace')}")
+        reply = json.loads(content)
         text = _text_at(reply, "choices", 0, "message", "content").strip(WHITE_SPACE)
         return Completion(text, _text_at(reply, "choices", 0, "finish_reason") == "length")

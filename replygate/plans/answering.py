@@ -6,7 +6,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygate.functions.times import utc_now
 from replygate.inference.model import OUTCOME, Model, answered
 from replygate.operators import messages, questions
 from replygate.operators.gate import LOW_QUALITY, GateRules, retry_count
@@ -20,7 +19,7 @@ from replygate.sources.sizing import spread
 from replygate.sources.tables import LogTable, unique_label
 
 DRAW = "trace_id string, question_id string, question_text string, answer_ref string, retry_count int"
-ATTEMPTS = f"{DRAW}, {OUTCOME}, attempt_no int, score double, ts timestamp_ntz, outcome string"
+ATTEMPTS = f"{DRAW}, {OUTCOME}, attempt_no int, score double, outcome string"
 REJECTIONS = "question_id string, trace_id string, retry_count int, score double, reason string, ts timestamp_ntz"
 
 _DRAW_COLUMNS = ("question_id", "question_text", "answer_ref", "retry_count")
@@ -39,10 +38,10 @@ def answer_once(prepared: DataFrame, model: Model, folder: Location) -> DataFram
     return table.read()
 
 
-def opening_requests(pending: DataFrame) -> DataFrame:
-    """The first valid request of each draw on the pending topic."""
+def opening_requests(pending: DataFrame, *more: str) -> DataFrame:
+    """The first valid request of each draw on the pending topic, with ``more`` of its columns if asked."""
     requests = messages.valid(pending, messages.request_guard).dropna(subset=["trace_id"])
-    first = F.min_by(F.struct(*_DRAW_COLUMNS), "msg_offset")
+    first = F.min_by(F.struct(*_DRAW_COLUMNS, *more), "msg_offset")
     return requests.groupBy("trace_id").agg(first.alias("first")).select("trace_id", "first.*")
 
 
@@ -63,7 +62,7 @@ def regenerate(draws: DataFrame, model: Model, folder: Location, rules: GateRule
     def judge(generated: DataFrame) -> DataFrame:
         has_reply = F.col("status") == "answered"
         outcome = F.when(has_reply, rules.verdict()).otherwise("failed")
-        judged = {"outcome": outcome, "score": F.when(has_reply, F.col("score")), "ts": utc_now()}
+        judged = {"outcome": outcome, "score": F.when(has_reply, F.col("score"))}
         return with_score(generated).withColumns(judged)
 
     passes = []
@@ -88,6 +87,16 @@ def rejected_questions(site: Deployment) -> LogTable:
     return LogTable(site.home / "rejected_questions", REJECTIONS)
 
 
+def record_attempts(attempts: DataFrame, site: Deployment, label: str) -> None:
+    """Add the retried attempts to the score log, and the rejected ones to their table."""
+    rejected = attempts.where(F.col("outcome") == "rejected").withColumn("reason", F.lit(LOW_QUALITY))
+    run_together(
+        site.spark,
+        lambda: site.retry_scores.append(score_log_rows(_requeued(attempts), "ts"), label),
+        lambda: rejected_questions(site).append(rejected, label),
+    )
+
+
 def answer_open_questions(site: Deployment, model: Model, run: str, rules: GateRules = GateRules()) -> DataFrame:
     """Draw every unanswered question once, with regeneration, and record the results; returns the attempts.
 
@@ -98,14 +107,12 @@ def answer_open_questions(site: Deployment, model: Model, run: str, rules: GateR
     draws = questions.as_first_requests(open_questions, f"run-{run}", "question_id")
     attempts = regenerate(draws, model, site.job_folder(f"answer-{run}"), rules)
 
-    accepted, rejected = (attempts.where(F.col("outcome") == outcome) for outcome in ("accepted", "rejected"))
-    label = f"answer-{run}"
+    accepted, label = attempts.where(F.col("outcome") == "accepted"), f"answer-{run}"
     run_together(
         site.spark,
         lambda: site.answers.upsert(answer_changes(accepted, "attempt_no", "ts"), label),
         lambda: site.call_metrics.upsert(metric_changes(answered(attempts), "attempt_no", "ts"), label),
-        lambda: site.retry_scores.append(score_log_rows(_requeued(attempts), "ts"), label),
-        lambda: rejected_questions(site).append(rejected.withColumn("reason", F.lit(LOW_QUALITY)), label),
+        lambda: record_attempts(attempts, site, label),
     )
     return attempts
 

@@ -10,6 +10,7 @@ from replygate.sources import csv_files
 from replygate.sources.dataset import Dataset
 from replygate.sources.deployment import Deployment
 from replygate.sources.files import Location
+from replygate.sources.jdbc import Database
 from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch
 
@@ -29,9 +30,9 @@ def scored_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_score(spread(table(spark, data_dir, "generations")))
 
 
-def new_site(spark: SparkSession, data_dir: str, *tables: str) -> Deployment:
+def new_site(spark: SparkSession, data_dir: str, *tables: str, database: Database | None = None) -> Deployment:
     """A fresh installation in the shared folder, starting with a copy of the named tables."""
-    site = Deployment(scratch(spark, "site"))
+    site = Deployment(scratch(spark, "site"), database=database)
     run_together(spark, *[partial(site.import_table, name, table(spark, data_dir, name)) for name in tables])
     return site
 

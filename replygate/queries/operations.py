@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replygate import schemas
 from replygate.queries import sql
 from replygate.queries.inputs import recorded, table
-from replygate.reports import calls, traffic
+from replygate.reports import calls, policy, traffic
 from replygate.sources.dataset import Dataset
 from replygate.sources.sizing import spread
 
@@ -191,3 +191,23 @@ MESSAGE_LATENESS_SQL = f"""
             (max(epoch_us(sent_at)) OVER (PARTITION BY topic ORDER BY msg_offset) - epoch_us(sent_at)) // 1000 AS ms
         FROM {sql.ALL_MESSAGES})
     GROUP BY ALL"""
+
+
+def call_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged calls that broke the retry policy, and the tokens that they cost.
+
+    A call may come 'after_success', be 'over_limit' as a fourth or later, or start 'too_early' for the due wait.
+    """
+    return policy.violations(spread(table(spark, data_dir, "model_calls")))
+
+
+CALL_POLICY_AUDIT_SQL = f"""
+    SELECT call_id, question_id, trace_id, tries AS retry_count, model_name, row_number() OVER calls AS call_no,
+        CASE WHEN sum(ok::INT) OVER calls > ok::INT THEN 'after_success'
+            WHEN call_no > 3 THEN 'over_limit'
+            WHEN epoch_us(started_at) < lag(epoch_us(started_at) + 1000 * coalesce(duration_ms, 0)::HUGEINT) OVER calls
+                + 1000000 * if(lag(quota) OVER calls, 3600, 2 * (call_no - 1)) THEN 'too_early' END AS violation,
+        if(ok, coalesce(prompt_tokens, 0)::BIGINT + coalesce(completion_tokens, 0), 0) AS tokens
+    FROM (SELECT *, coalesce(retry_count, 0) AS tries FROM {sql.CALLS} WHERE trace_id IS NOT NULL)
+    WINDOW calls AS (PARTITION BY question_id, trace_id, tries ORDER BY call_id)
+    QUALIFY violation IS NOT NULL"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replygate.queries import sql
 from replygate.queries.inputs import SEED, scored_generations, table
-from replygate.reports import acceptance, estimates, models, questions, regeneration
+from replygate.reports import acceptance, drift, estimates, models, questions, regeneration
 from replygate.sources.sizing import spread
 
 _CLASSED = f"(FROM {sql.SCORED} JOIN corpus ON question_id = id::VARCHAR)"
@@ -275,3 +275,29 @@ def approx_hot_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_HOT_QUESTIONS_SQL = """
     SELECT question_id, count(*) AS estimated_generations FROM generations GROUP BY question_id
     HAVING 100 * count(*) >= (SELECT count(*) FROM generations)"""
+
+
+def quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's daily scores against those of its previous seven days, with the days that ``drifted``.
+
+    A hosted model can change without notice. A question counts once a day, so one that is drawn often hides nothing.
+    """
+    return drift.score_drift(scored_generations(spark, data_dir))
+
+
+QUALITY_DRIFT_SQL = f"""
+    WITH counted AS (
+        SELECT model_name, ts::DATE AS gen_date, arg_min(score, gen_id) AS score
+        FROM {sql.SCORED} WHERE coalesce(retry_count, 0) = 0 GROUP BY model_name, question_id, gen_date),
+    days AS (
+        SELECT model_name, gen_date, list(score) AS own, coalesce(flatten(list(list(score)) OVER week), []) AS earlier
+        FROM counted GROUP BY model_name, gen_date
+        WINDOW week AS (PARTITION BY model_name ORDER BY gen_date
+            RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+    SELECT model_name, gen_date, len(own) AS replies, list_avg(own) AS mean_score, len(earlier) AS baseline_replies,
+        list_avg(earlier) AS baseline_mean,
+        if(baseline_replies = 0, NULL, list_max([
+            abs(len([s FOR s IN own IF s <= x]) / replies - len([s FOR s IN earlier IF s <= x]) / baseline_replies)
+            FOR x IN own || earlier])) AS distance,
+        coalesce(distance > 1.63 * sqrt(1 / replies + 1 / baseline_replies), false) AS drifted
+    FROM days"""

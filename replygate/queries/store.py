@@ -1,15 +1,20 @@
 """Changing and inspecting the answer store, the score log and the call metrics."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replygate import schemas
 from replygate.operators import messages
 from replygate.operators.upserts import score_log_rows
-from replygate.plans import upkeep
+from replygate.plans import purging, upkeep
 from replygate.queries import sql
 from replygate.queries.inputs import new_site, recorded, table
 from replygate.reports import store
+from replygate.session import run_together
 from replygate.sources.sizing import spread
+from replygate.sources.tables import LogTable
 
 
 def merged_answers_sql(changes: str, order: str, score: str, time: str) -> str:
@@ -266,3 +271,31 @@ RETRY_SCORE_SUMMARY_SQL = """
         SELECT *, if(quality_score BETWEEN 0 AND 1 AND NOT isnan(quality_score), quality_score, NULL) AS score
         FROM retry_scores)
     GROUP BY retry_count"""
+
+
+def purge_deleted_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's kept and removed rows, after those of questions that left the corpus have been purged.
+
+    The purge covers the answers, the call metrics, the score log and the reply archive. Removed rows are saved whole.
+    """
+    site = new_site(spark, data_dir)
+    tables = {name: site.table(name) for name in ("answers", "call_metrics", "retry_scores")}
+    tables["generations"] = LogTable(site.home / "generations", schemas.GENERATIONS)
+
+    def purge(name: str) -> DataFrame:
+        tables[name].start_from(table(spark, data_dir, name))
+        purging.purge_orphans(tables[name], table(spark, data_dir, "corpus"))
+        return purging.account(tables[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *[partial(purge, name) for name in tables]))
+
+
+PURGE_DELETED_QUESTIONS_SQL = """
+    SELECT table_name, question_id, count(*) FILTER (NOT orphan) AS kept_rows, count(*) FILTER (orphan) AS removed_rows
+    FROM (
+        SELECT *, question_id IS NOT NULL AND question_id NOT IN (SELECT id::VARCHAR FROM corpus) AS orphan
+        FROM (SELECT 'answers' AS table_name, question_id FROM answers
+            UNION ALL SELECT 'call_metrics', question_id FROM call_metrics
+            UNION ALL SELECT 'retry_scores', question_id FROM retry_scores
+            UNION ALL SELECT 'generations', question_id FROM generations))
+    GROUP BY ALL"""

@@ -1,11 +1,13 @@
 """The streaming jobs, run over recorded topics and tables until they have caught up."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replygate import schemas
+from replygate.functions.text import or_empty
+from replygate.inference.model import Model
 from replygate.operators import messages
 from replygate.operators.gate import ROUTE_TOPICS, retry_count
 from replygate.queries import sql
@@ -15,6 +17,8 @@ from replygate.queries.store import APPEND_RETRY_SCORES_SQL, merged_answers_sql
 from replygate.reports.traffic import verdict_trail
 from replygate.session import run_together
 from replygate.sources.dataset import Dataset
+from replygate.sources.deployment import Deployment
+from replygate.sources.jdbc import Database, in_process_database
 from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch
 from replygate.streaming.call_monitors import ErrorRates, QuotaOutages
@@ -27,6 +31,8 @@ from replygate.streaming.service import AnswerService, FeedbackLoop
 from replygate.streaming.turnaround import Turnaround
 from replygate.streaming.worker import Worker, resend_failures
 
+_SERVICE_TABLES = ("answers", "retry_scores", "call_metrics")
+
 
 def stream_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the worker makes of each pending request, with the call log as its model.
@@ -81,7 +87,7 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         reason.alias("reason"),
         "question_text",
-        "answer_ref",
+        F.when(F.col("topic") != schemas.REJECTED, or_empty("answer_ref")).alias("answer_ref"),
         "answer_llm",
     )
 
@@ -132,31 +138,33 @@ def stream_persist_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_PERSIST_SCORES_SQL = APPEND_RETRY_SCORES_SQL
 
 
-def answer_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's account of every message, after it was stopped halfway through its topics and started anew.
-
-    There is one row each for the worker and the two persisters. Its messages are all handled, failed or invalid, and
-    the figures equal those of an unbroken run.
-    """
-    data, offset = Dataset(spark, data_dir), F.col("msg_offset")
-    topics = (schemas.PENDING, schemas.ACCEPTED, schemas.RETRIED)
+def _serve_with_a_restart(data: Dataset, site: Deployment, model: Model) -> AnswerService:
+    """Run the service over the first half of each of its topics, stop it, and let a new one do the rest."""
+    offset, topics = F.col("msg_offset"), (schemas.PENDING, schemas.ACCEPTED, schemas.RETRIED)
     medians = [F.percentile_approx(F.when(F.col("topic") == name, offset), 0.5) for name in topics]
-    site, model, halfway = run_together(
-        spark,
-        lambda: new_site(spark, data_dir, "call_metrics", "answers", "retry_scores"),
-        lambda: logged_model(spark, data_dir),
-        lambda: dict(zip(topics, data.messages(*topics).agg(*medians).first())),
-    )
+    halfway = dict(zip(topics, data.messages(*topics).agg(*medians).first()))
 
     def deliver(name: str, second_half: bool) -> None:
         half = data.messages(name).where((offset > F.lit(halfway[name])) == second_half)
         site.topic(name).publish(half, "second-half" if second_half else "first-half")
 
     for second_half in (False, True):
-        run_together(spark, *[partial(deliver, name, second_half) for name in topics])
+        run_together(site.spark, *[partial(deliver, name, second_half) for name in topics])
         service = AnswerService(site, model)
         service.catch_up()
-    return service.account()
+    return service
+
+
+def answer_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's account of every message, after it was stopped halfway through its topics and started anew.
+
+    There is one row each for the worker and the two persisters. Its messages are all handled, failed or invalid, and
+    the figures equal those of an unbroken run.
+    """
+    site, model = run_together(
+        spark, lambda: new_site(spark, data_dir, *_SERVICE_TABLES), lambda: logged_model(spark, data_dir)
+    )
+    return _serve_with_a_restart(Dataset(spark, data_dir), site, model).account()
 
 
 ANSWER_SERVICE_SQL = f"""
@@ -174,6 +182,37 @@ ANSWER_SERVICE_SQL = f"""
     ) accounts(consumer, messages, handled, failed, table_rows)"""
 
 
+def stream_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, model: Model | None = None
+) -> DataFrame:
+    """The answers, score log and call metrics in a relational database, after the service has streamed into it.
+
+    Every batch is written in one transaction, and the service is stopped halfway and started anew. Without a
+    ``database``, a local session uses one in its own memory. Without a ``model``, the call log answers.
+    """
+    site = new_site(spark, data_dir, *_SERVICE_TABLES, database=database or in_process_database(spark))
+    _serve_with_a_restart(Dataset(spark, data_dir), site, model or logged_model(spark, data_dir))
+    tables = [site.table(name).read().select(F.lit(name).alias("table_name"), "*") for name in _SERVICE_TABLES]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return rows.select(*rows.drop("created_at").columns, "created_at")
+
+
+STREAM_TO_DATABASE_SQL = f"""
+    WITH latest AS (
+        SELECT question_id, arg_max(llm_latency_ms, msg_offset) AS latency, arg_max(llm_retries, msg_offset) AS retries,
+            arg_min(sent_at, msg_offset) AS first_sent
+        FROM {sql.SERVED} WHERE answered GROUP BY question_id)
+    SELECT table_name, question_id, question_text, answer_llm, nullif(quality_score, 'NaN') AS quality_score,
+        retry_count, llm_latency_ms, llm_retries, created_at
+    FROM (
+        SELECT 'answers' AS table_name, * FROM ({STREAM_PERSIST_ANSWERS_SQL})
+        UNION ALL BY NAME SELECT 'retry_scores' AS table_name, * FROM ({STREAM_PERSIST_SCORES_SQL})
+        UNION ALL BY NAME SELECT 'call_metrics' AS table_name, question_id,
+            coalesce(latency, llm_latency_ms) AS llm_latency_ms, coalesce(retries, llm_retries) AS llm_retries,
+            if(call_metrics.question_id IS NULL, first_sent, created_at) AS created_at
+        FROM call_metrics FULL JOIN latest USING (question_id))"""
+
+
 def stream_feedback_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every verdict of the linked streams, which are stopped after one lap of the cycle and then run to its end.
 
@@ -229,9 +268,9 @@ STREAM_DROP_REDELIVERED_SQL = f"""
     QUALIFY trace_id IS NULL OR msg_offset = min(msg_offset) OVER (PARTITION BY trace_id, coalesce(retry_count, 0))"""
 
 
-def _arriving_replies(spark: SparkSession, data_dir: str, in_order: bool) -> DataFrame:
+def _arriving_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return spread(data.stream("generations", in_order), like=data.read("generations"))
+    return spread(data.stream("generations", in_order=False), like=data.read("generations"))
 
 
 def stream_acceptance_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +278,7 @@ def stream_acceptance_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A jump in ``zero_scores`` usually means empty replies or lost human answers, not a worse model.
     """
-    replies = _arriving_replies(spark, data_dir, in_order=False)
+    replies = _arriving_replies(spark, data_dir)
     monitor = AcceptanceWindows(replies, scratch(spark, AcceptanceWindows.name))
     monitor.catch_up()
     return monitor.read()
@@ -257,7 +296,7 @@ def stream_draw_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Any passing reply makes a draw accepted, even one that arrives after the draw had seemed rejected.
     """
-    monitor = DrawTracker(_arriving_replies(spark, data_dir, in_order=True), scratch(spark, DrawTracker.name))
+    monitor = DrawTracker(_arriving_replies(spark, data_dir), scratch(spark, DrawTracker.name))
     monitor.catch_up()
     return monitor.read()
 

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from replygate import schemas
+from replygate.sources.database_tables import DatabaseTable
 from replygate.sources.files import Location
+from replygate.sources.jdbc import Database
 from replygate.sources.tables import KeyedTable, LogTable, oldest
 from replygate.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -13,32 +15,44 @@ TABLE_NAMES = ("corpus", "answers", "call_metrics", "retry_scores")
 
 
 class Deployment:
-    """Everything the jobs write, below one shared folder. Topics go to Kafka if its servers are given."""
+    """Everything the jobs write, below one shared folder.
 
-    def __init__(self, home: Location, kafka_servers: str | None = None, kafka_options: Mapping | None = None):
+    Topics go to Kafka if its servers are given. The streams' three tables go to the ``database`` if there is one.
+    """
+
+    def __init__(
+        self,
+        home: Location,
+        kafka_servers: str | None = None,
+        kafka_options: Mapping | None = None,
+        database: Database | None = None,
+    ):
         self.spark = home.spark
         self.home = home
         self.kafka_servers = kafka_servers
         self.kafka_options = kafka_options
         self._topics: dict[str, Topic] = {}
 
+        def keyed(name: str, schema: str, *kept: str) -> KeyedTable | DatabaseTable:
+            if database:
+                return DatabaseTable(database, name, schema, "question_id", kept)
+            return KeyedTable(home / name, schema, ["question_id"], dict.fromkeys(kept, oldest))
+
+        def log(name: str, schema: str) -> LogTable | DatabaseTable:
+            return DatabaseTable(database, name, schema) if database else LogTable(home / name, schema)
+
         self.corpus = LogTable(home / "corpus", schemas.CORPUS)
-        self.answers = KeyedTable(
-            home / "answers", schemas.ANSWERS, ["question_id"], {"question_text": oldest, "created_at": oldest}
-        )
-        self.call_metrics = KeyedTable(
-            home / "call_metrics", schemas.CALL_METRICS, ["question_id"], {"created_at": oldest}
-        )
-        self.retry_scores = LogTable(home / "retry_scores", schemas.RETRY_SCORES)
-
-    def table(self, name: str) -> LogTable | KeyedTable:
+        self.answers = keyed("answers", schemas.ANSWERS, "question_text", "created_at")
+        self.call_metrics = keyed("call_metrics", schemas.CALL_METRICS, "created_at")
+        self.retry_scores = log("retry_scores", schemas.RETRY_SCORES)
+
+    def table(self, name: str) -> LogTable | KeyedTable | DatabaseTable:
         """One of TABLE_NAMES."""
         return getattr(self, name)
 
     def import_table(self, name: str, rows: DataFrame) -> None:
         """Start an empty table from rows that are known to keep its rules. Importing again does nothing."""
-        table = self.table(name)
-        (table.log if isinstance(table, KeyedTable) else table).append(rows, "import", at_version=0)
+        self.table(name).start_from(rows)
 
     def topic(self, name: str) -> Topic:
         if name not in self._topics:

@@ -1,8 +1,11 @@
 """Moving tables in from, and out to, a relational database. The database's JDBC jar must be on the class path."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -30,10 +33,50 @@ class Database:
         options = {"url": self.url, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.login}
         return self.spark.read.format("jdbc").options(**options)
 
+    def _connect(self) -> closing:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.login.items():
+            properties.setProperty(name, value)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    @contextmanager
+    def transaction(self) -> Iterator[Callable]:
+        """A function that executes statements with text parameters. They take effect together or not at all."""
+
+        def execute(statement: str, *parameters: str):
+            prepared = connection.prepareStatement(statement)
+            for number, value in enumerate(parameters, 1):
+                prepared.setString(number, value)
+            return prepared.getResultSet() if prepared.execute() else None
+
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield execute
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _execute(self, statement: str) -> None:
-        # Spark has no call for a bare statement, but runs one as it opens the session for a read. Without a fetch
-        # size that session commits each statement, and a failure to commit is an error.
-        self._reader().options(query="SELECT 1 AS done", sessionInitStatement=statement, fetchsize="0").load().collect()
+        with self.transaction() as execute:
+            execute(statement)
+
+    def count(self, rows: str, *parameters: str) -> int:
+        """The number of rows in a table, whose name may be followed by a WHERE clause."""
+        with self.transaction() as execute:
+            result = execute(f"SELECT COUNT(*) FROM {rows}", *parameters)
+            result.next()
+            return result.getLong(1)
+
+    def create_table(self, name: str, definitions: Sequence[str]) -> None:
+        """Create a table from the definitions of its columns and keys, unless it is there."""
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            absent = not catalog.getTables(None, connection.getSchema(), stored_name, None).next()
+        if absent:
+            self._execute(f"CREATE TABLE {name} ({', '.join(definitions)})")
 
     def read(self, table: str, split_column: str) -> DataFrame:
         """Read a table in ranges of a numeric, date or timestamp column, one range per connection.
@@ -44,6 +87,13 @@ class Database:
         lowest, highest = self._reader().options(query=bounds).load().first()
         if lowest is None:
             return self._reader().options(dbtable=table).load()
+        if isinstance(lowest, datetime):
+            # Spark makes no ranges of times without a zone.
+            cuts = [lowest + (highest - lowest) * part / self.connections for part in range(1, self.connections)]
+            passed = [f"{split_column} >= {{ts '{cut}'}}" for cut in (lowest, *cuts)]
+            ranges = [f"{low} AND NOT {high}" for low, high in pairwise(passed)]
+            ranges.append(f"({passed[-1]} OR {split_column} IS NULL)")
+            return self._reader().jdbc(self.url, table, predicates=ranges)
         ranges = {"partitionColumn": split_column, "lowerBound": str(lowest), "upperBound": str(highest)}
         return self._reader().options(dbtable=table, numPartitions=str(self.connections), **ranges).load()
 
@@ -64,3 +114,12 @@ class Database:
             self._execute(upsert_statement(table, each_once, rows.columns, key, kept))
         finally:
             self._execute(f"DROP TABLE IF EXISTS {staging}")
+
+
+def in_process_database(spark: SparkSession) -> Database:
+    """A new database in the memory of a local session, for trial runs. It is no server: no other process sees it."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Executors cannot reach a database in another process; name one by its JDBC URL.")
+    # Derby would leave its log in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:replygate-{uuid.uuid4().hex};create=true")

@@ -3,12 +3,13 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from replygate.session import shuffle_partitions
 from replygate.sources.files import Location
 
 _choosing_folder = threading.Lock()
@@ -52,11 +53,22 @@ def scratch_scope() -> Iterator[None]:
             system.delete(path, True)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, bucket_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and read them back.
 
-    Unlike an RDD checkpoint, a Parquet table lets later steps prune columns and tells the planner its true size.
+    Unlike an RDD checkpoint, a Parquet table lets later steps prune columns and tells the planner its true size. Joins
+    on the columns in ``bucket_by`` do not shuffle it.
     """
-    folder = scratch(rows.sparkSession, purpose)
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    spark, folder = rows.sparkSession, scratch(rows.sparkSession, purpose)
+    if not bucket_by:
+        rows.write.parquet(folder.path)
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    # Only a catalog can declare buckets. The returned plan remembers them, so the entry is dropped at once.
+    name, buckets = f"replygate_{uuid.uuid4().hex}", shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by)
+    writer.saveAsTable(name, "parquet", path=folder.path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

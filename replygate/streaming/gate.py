@@ -40,7 +40,8 @@ class Gate(Consumer):
         self.rules = rules
 
     def enrich(self, checked: DataFrame) -> DataFrame:
-        return with_score(checked.fillna("", ["question_text", "answer_ref", "answer_llm"]))
+        # A missing human answer stays missing, so that it can still be told from an empty one and repaired.
+        return with_score(checked.fillna("", ["question_text", "answer_llm"]))
 
     def handle(self, valid: DataFrame, label: str, span: OffsetSpan) -> None:
         publish_routes(route(valid, self.rules), self.site, "msg_offset", label)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from replygate import schemas
 from replygate.inference.client import Call, Completion
 from replygate.inference.stand_in import StandInClient
+from replygate.sources.dataset import TABLES
 from replygate.streaming.job import StreamJob
 
 NOON = datetime(2025, 3, 3, 12)
@@ -36,6 +37,19 @@ def message_frame(spark: SparkSession, topic: str, payloads: list, first_offset:
     return frame(spark, schemas.MESSAGES, rows).withColumn("topic", F.lit(topic))
 
 
+def write_tables(folder: Path, **tables: list) -> str:
+    """A data folder. Rows are dicts in which what is left out is null; messages are pairs of time and payload."""
+    for name, rows in tables.items():
+        if name not in TABLES:
+            rows = [
+                {"msg_offset": offset, "sent_at": time, "payload": json.dumps(body)}
+                for offset, (time, body) in enumerate(rows)
+            ]
+        schema = to_arrow_schema(StructType.fromDDL(TABLES.get(name, schemas.MESSAGES)))
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 

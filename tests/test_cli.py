@@ -80,7 +80,7 @@ def test_the_help_says_what_each_query_is_for(run, capsys):
     assert "rouge_l_f1 Each reply's ROUGE-L F1" in " ".join(capsys.readouterr().out.split())
 
 
-@pytest.mark.parametrize("option", ["--threshold 50", "--retry-limit -1", "--max-concurrent-calls 0", "--waves 0"])
+@pytest.mark.parametrize("option", ["--threshold 50", "--retry-limit -1", "--max-concurrent-calls 0", "--wave-size 0"])
 def test_a_senseless_setting_is_refused_before_any_call(run, site, option):
     with pytest.raises(ValueError, match=option.split()[1]):
         run(f"answer {{tmp}}/site --stand-in --run first {option}")
