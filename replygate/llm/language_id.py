@@ -1,8 +1,10 @@
 """Telling a text's language by which language's dictionary compresses it best.
 
 A dictionary is raw sample text, in which zstandard finds the words and word parts of a text in the same language.
+Both are lower-cased and stripped of ASCII digits and punctuation first, which say nothing about the language.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -24,11 +26,16 @@ _EXCERPT_BYTES = 256
 _PART_BYTES = 4096
 # A lead of this many bytes makes a language e times as likely as another.
 _BYTES_PER_NAT = 4
+_TO_LETTERS = bytes(code if code > 0x7F or chr(code).isalpha() else ord(" ") for code in range(256))
+
+
+def _plain(text: str) -> bytes:
+    return b" ".join([b"", *text.lower().encode().translate(_TO_LETTERS).split(), b""])
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One dictionary per language. A guess that saves under ``min_margin`` of the next best size is rejected."""
+    """A dictionary per language, the commonest first. A guess that saves under ``min_margin`` is rejected."""
 
     dictionaries: Mapping[str, bytes]
     min_margin: float = 0.02
@@ -48,11 +55,11 @@ class LanguageIdentifier:
         ]
 
     def judge(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        names = sorted(self.dictionaries)
+        names = list(self.dictionaries)
         best, score, margin = np.full(len(batch), len(names)), np.zeros(len(batch)), np.zeros(len(batch))
         if names:
             lettered = pc.indices_nonzero(pc.match_substring_regex(batch["text"], _LETTER))
-            texts = batch["text"].take(lettered).cast(pa.large_binary()).to_pylist()
+            texts = [_plain(text.as_py()) for text in batch["text"].take(lettered)]
             sizes = np.array([self._compressed_sizes(texts, self.dictionaries[name]) for name in names], float)
             ranked = np.sort(sizes, axis=0)
             best[lettered] = sizes.argmin(axis=0)
@@ -83,19 +90,20 @@ def train_identifier(
         usable.withColumn("lot", F.xxhash64("text"))
         .select("lang", F.pmod(lot, slots).alias("slot"), F.struct(lot, excerpt).alias("draw"))
         .groupBy("lang", "slot")
-        .agg(F.min("draw")["excerpt"])
+        .agg(F.min("draw")["excerpt"], F.count("*"))
     )
-    excerpts: dict[str, list[bytes]] = {}
-    for language, _, text in sorted(drawn.collect()):
-        excerpts.setdefault(language, []).append(text)
-    return LanguageIdentifier({language: b"".join(texts) for language, texts in excerpts.items()})
+    excerpts, texts = defaultdict(list), Counter()
+    for language, _, excerpt, count in sorted(drawn.collect()):
+        excerpts[language].append(excerpt.decode(errors="ignore"))
+        texts[language] += count
+    return LanguageIdentifier({language: _plain(" ".join(excerpts[language])) for language, _ in texts.most_common()})
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Judge every whole text, without a shuffle.
 
     Returns for every row, repeated or without an id too: ``doc_id``, ``best_guess`` (the smallest encoding; of a tie
-    the first by name), its ``score`` from 0 to 1, its ``margin`` (the share that it saves on the next best) and
+    the commonest), its ``score`` from 0 to 1, its ``margin`` (the share that it saves on the next best) and
     ``language``, which is the guess or ``und`` if the margin is narrow. A text that is null or has no letter is ``und``
     with score 0, and so is every text if no language was learned. An empty table gives no rows.
     """

@@ -5,7 +5,10 @@ from tests.helpers import frame, stored_rows
 from tests.llm.corpora import by_id, documents_of, prose
 
 # Two made-up languages with 50 words each.
-FIRST, SECOND = (prose(0, 3000, 50).replace("w", stem) for stem in ("alma", "ruko"))
+FIRST, SECOND = (
+    prose(0, 3000, 50).replace("w", stem).translate(str.maketrans("0123456789", "abcdefghij"))
+    for stem in ("alma", "ruko")
+)
 IDENTIFIER = LanguageIdentifier({"aa": FIRST.encode(), "bb": SECOND.encode()})
 
 
@@ -18,7 +21,7 @@ def test_held_out_accuracy(spark, medium_dir):
 
 
 def test_texts_without_letters_are_undetermined_and_long_ones_count_whole(spark):
-    texts = [None, "", "12 + 34 🙂", SECOND[:200], f"{FIRST[:9000]} {SECOND}"]
+    texts = [None, "", "12 + 34 🙂", SECOND[:200].upper().replace(" ", "!! "), f"{FIRST[:9000]} {SECOND}"]
     found = by_id(identify_languages(documents_of(spark, texts), IDENTIFIER))
     assert [found[at]["language"] for at in range(5)] == ["und", "und", "und", "bb", "bb"]
     assert [(found[at]["best_guess"], found[at]["score"]) for at in range(3)] == [("und", 0)] * 3
