@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from replygate.functions.text import or_empty
 from replygate.llm.arrays import bounds_of, opens_run, text_chunks
 from replygate.llm.staging import save, texts_of
-from replygate.llm.toxicity_grammar import Tokens, clause_grammar, match_clauses, stems
+from replygate.llm.toxicity_grammar import STEM_MARK, Tokens, clause_grammar, match_clauses, stems
 from replygate.llm.transducers import Transducer
 from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch_scope
@@ -66,28 +66,32 @@ def _find_entries(batches: Iterator[pa.RecordBatch], candidates: pa.Array) -> It
 
 
 def _cover(candidates: pa.Table, found: pa.Table) -> dict[str, float]:
-    """Choose entries greedily by how much they explain of the toxic texts. Each hit halves what is left of a text.
+    """Choose entries greedily by how much they explain of the toxic texts. Each hit leaves a quarter of a text.
 
-    So a harmless word that merely shares its texts with real insults, as in a group of near copies, gains nothing.
+    So a harmless word that merely shares its texts with real insults, as in a group of near copies, gains nothing. Of
+    equal gains the earlier candidate wins, and an entry that a chosen one already covers is passed over.
     """
     found = found.sort_by([("candidate", "ascending"), ("example", "ascending")])
     texts, hits = np.unique(found["example"], return_inverse=True)[1], found["hits"].to_numpy()
     bounds = bounds_of(np.bincount(found["candidate"], minlength=len(candidates)))
     toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
 
-    unexplained, lexicon = np.ones(len(texts)), {}
+    unexplained, lexicon, chosen = np.ones(len(texts)), {}, set()
     waiting = sorted((-float(count), number) for number, count in enumerate(toxic))
     while waiting:
         _, number = heapq.heappop(waiting)
         own = slice(bounds[number], bounds[number + 1])
         gain = unexplained[texts[own]].sum() - clean[number]
-        if gain < _MIN_GAIN:
+        entry, extent = candidates["entry"][number].as_py(), (texts[own].tobytes(), hits[own].tobytes())
+        covered = any(entry[:length] + STEM_MARK in lexicon for length in _STEM_LENGTHS)
+        if gain < _MIN_GAIN or covered or (entry[: _STEM_LENGTHS[0]], extent) in chosen:
             continue
         if waiting and gain < -waiting[0][0]:
             heapq.heappush(waiting, (-gain, number))
         else:
-            lexicon[candidates["entry"][number].as_py()] = float(toxic[number] / (toxic[number] + clean[number] + 2))
-            unexplained[texts[own]] *= 0.5 ** hits[own]
+            lexicon[entry] = float(toxic[number] / (toxic[number] + clean[number] + 2))
+            chosen.add((entry[: _STEM_LENGTHS[0]], extent))
+            unexplained[texts[own]] *= 0.25 ** hits[own]
     return lexicon
 
 
@@ -157,7 +161,7 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_candidates: int)
         .groupBy("entry")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= _MIN_TEXTS) & (toxic / (toxic + clean) >= (3 + toxic_share) / 4))
-        .orderBy(clean - toxic, F.length("entry"), "entry")
+        .orderBy(clean - toxic, F.col("entry").endswith(STEM_MARK), -F.length("entry"), "entry")
         .limit(max_candidates)
         .toArrow()
     )
