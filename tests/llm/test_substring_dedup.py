@@ -47,6 +47,6 @@ def test_many_blocks_and_shards_with_a_hot_passage(spark, length):
 
 def test_bounds_of_a_repeat(spark):
     first, second = "".join(map(chr, range(33, 93))), "".join(map(chr, range(122, 62, -1)))
-    texts = [first, second, f"~{first[:49]}~", f"~{first[:50]}~", first[30:] + second[:30], first + second, "ab" * 90]
+    texts = [first, second, f"~{first[:49]}~", f"|{first[:50]}|", first[30:] + second[:30], first + second, "ab" * 90]
     removed = {doc_id: row["removed"] for doc_id, row in by_id(remove_repeats(documents_of(spark, texts))).items()}
     assert removed == {0: [], 1: [], 2: [], 3: [{"start": 1, "stop": 51}], 4: [], 5: [{"start": 0, "stop": 120}], 6: []}
