@@ -7,6 +7,7 @@ boundary between the two. So it visits each such cell with a smaller number, and
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygate.llm.staging import save, save_outcome
-from replygate.llm.tiles import compare_tiles, spread_to_copies, with_blocks
+from replygate.llm.tiles import RESIDENT, VISITOR, link_groups, spread_to_copies
 from replygate.operators.skew import lookup
 
 _CELL = ("label", "dimensions", "cell")
@@ -36,10 +37,26 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _close(vectors: pa.Array, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    rows = _matrix(vectors)
-    squares = (rows * rows).sum(axis=1)
-    return rows[left] @ rows[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= threshold
+@dataclass(frozen=True)
+class _Cosine:
+    """The metric of vectors: their distance once they are scaled to length 1."""
+
+    threshold: float
+
+    @property
+    def radius(self) -> float:
+        return math.sqrt(2 - 2 * self.threshold)
+
+    def linked(self, vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        rows = _matrix(vectors)
+        squares = (rows * rows).sum(axis=1)
+        return rows[left] @ rows[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= self.threshold
+
+    def centre(self, vectors: pa.Array) -> bytes:
+        return np.median(_unit(_matrix(vectors)), axis=0).tobytes()
+
+    def in_core(self, vectors: pa.Array, centre: bytes) -> np.ndarray:
+        return np.linalg.norm(_unit(_matrix(vectors)) - np.frombuffer(centre), axis=1) < self.radius / 2 - _SLACK
 
 
 def cells_of(points: np.ndarray, pivots: np.ndarray, usable: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
@@ -120,13 +137,13 @@ def embedding_duplicates(
 
         vectors = originals.select("id", "label", "vector", F.size("vector").alias("dimensions"))
         placed = lookup(vectors, labels, ["label"], "inner", "id").mapInArrow(
-            partial(_place, pivots=pivots, radius=math.sqrt(2 - 2 * threshold)),
+            partial(_place, pivots=pivots, radius=_Cosine(threshold).radius),
             vectors.drop("vector").schema.add("cell", "long").add("visitor", "boolean"),
         )
-        members = with_blocks(save(placed, "cells"), _CELL, F.lit(1 / block_rows), F.col("visitor"))
-        members = members.join(originals.select("id", "copies", F.col("vector").alias("payload")), "id")
-        links = compare_tiles(members, _CELL, partial(_close, threshold=threshold))
-        return spread_to_copies(rows, "vec_id", originals, links)
+        role = F.when(F.col("visitor"), VISITOR).otherwise(RESIDENT)
+        members = placed.withColumns({"role": role, "load": F.lit(1 / block_rows)})
+        members = members.join(originals.select("id", "copies", F.col("vector").alias("payload")).hint("merge"), "id")
+        return spread_to_copies(rows, "vec_id", originals, link_groups(members, _CELL, _Cosine(threshold)))
 
     return (
         save_outcome(embeddings.sparkSession, "embedding-duplicates", steps)

@@ -5,6 +5,7 @@ link is then verified on the whole sets. Only the texts of candidates are compar
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ from replygate.llm.components import connected_components
 from replygate.llm.lsh_forest import Forest, candidate_links
 from replygate.llm.shingles import overlaps, shingle_sets
 from replygate.llm.staging import identified_texts, keep_only, save, save_outcome
-from replygate.llm.tiles import compare_tiles, spread_to_copies, with_blocks
+from replygate.llm.tiles import RESIDENT, link_groups, spread_to_copies
 from replygate.sources.sizing import spread
 
 _CHUNK_BYTES = 2 << 20
@@ -40,32 +41,52 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, forest: Forest) -> Iter
         )
 
 
-def _similar(texts: pa.Array, left: np.ndarray, right: np.ndarray, words: int, threshold: float) -> np.ndarray:
-    sets = shingle_sets(texts, words)
-    sizes = np.array(list(map(len, sets)))
-    common = overlaps([sets[at] for at in left], [sets[at] for at in right])
-    return common / (sizes[left, None] + sizes[right] - common) >= threshold
+def _similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    common = overlaps(left, right)
+    return common / (np.add.outer(list(map(len, left)), list(map(len, right))) - common)
 
 
-def jaccard_classes(
-    documents: DataFrame, threshold: float = 0.8, words: int = 5, forest: Forest = Forest(), block_rows: int = 1024
-) -> DataFrame:
-    """Link the documents whose sets of ``words``-grams have a Jaccard similarity of at least ``threshold``.
+@dataclass(frozen=True)
+class _Jaccard:
+    """The metric of texts, for counting every link."""
 
-    Returns ``doc_id``, ``class_id`` (the smallest id that links reach), ``n_links`` (documents linked directly) and
-    ``kept``. Words are lower-cased and lie between ASCII white space. No link is false, and each true one is found
-    with at least the forest's recall. Large groups are compared in blocks of ``block_rows``, with the same result.
+    threshold: float
+    words: int
 
-    A text with fewer words is a single n-gram. A null or blank text links with nothing. Rows without an id are left
-    out, and rows that share one count as one, chosen by content. An empty table gives no rows.
-    """
-    if not 0 < threshold <= 1:
+    def linked(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sets = shingle_sets(texts, self.words)
+        return _similarities([sets[at] for at in left], [sets[at] for at in right]) >= self.threshold
+
+    def centre(self, texts: pa.Array) -> bytes:
+        shingles, holders = np.unique(np.concatenate(shingle_sets(texts, self.words)), return_counts=True)
+        return shingles[2 * holders > len(texts)].tobytes()
+
+    def _closeness(self, texts: pa.Array, centre: bytes) -> np.ndarray:
+        return _similarities(shingle_sets(texts, self.words), [np.frombuffer(centre, np.uint64)]).ravel()
+
+    def in_core(self, texts: pa.Array, centre: bytes) -> np.ndarray:
+        return self._closeness(texts, centre) > (1 + self.threshold) / 2
+
+
+class _JaccardClasses(_Jaccard):
+    """For classes alone, the centre is a member, and all that link with it are in the core: they share its class."""
+
+    def centre(self, texts: pa.Array) -> bytes:
+        nearest = self._closeness(texts, super().centre(texts)).argmax()
+        return shingle_sets(texts.slice(nearest, 1), self.words)[0].tobytes()
+
+    def in_core(self, texts: pa.Array, centre: bytes) -> np.ndarray:
+        return self._closeness(texts, centre) >= self.threshold
+
+
+def _join(documents: DataFrame, metric: _Jaccard, forest: Forest, block_rows: int) -> DataFrame:
+    if not 0 < metric.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = identified_texts(documents).withColumn("version", F.xxhash64("text"))
 
     def steps() -> DataFrame:
         signed = spread(texts).mapInArrow(
-            partial(_sign, words=words, forest=forest),
+            partial(_sign, words=metric.words, forest=forest),
             "doc_id long, version long, digest binary, shingles long, signature binary",
         )
         by_id = F.max(F.struct("version", "digest", "shingles", "signature")).alias("row")
@@ -74,23 +95,40 @@ def jaccard_classes(
         folded = signed.dropna(subset="digest").groupBy("digest").agg(first, F.count("*").alias("copies"))
         originals = save(folded.select("digest", "copies", "row.*"), "originals")
 
-        groups = connected_components(candidate_links(originals.select("id", "signature"), forest, threshold))
-        groups = groups.select(F.explode(F.array("id", "component")).alias("id"), "component").distinct()
-        members = save(groups.join(originals.select("id", "version", "shingles", "copies"), "id"), "candidates")
-        load = F.greatest(F.col("shingles") / _SHINGLES_PER_ROW, F.lit(1.0)) / block_rows
+        groups = connected_components(candidate_links(originals.select("id", "signature"), forest, metric.threshold))
+        load = F.least(F.greatest(F.col("shingles") / _SHINGLES_PER_ROW, F.lit(1.0)) / block_rows, F.lit(1.0))
         members = (
-            with_blocks(members, ["component"], F.least(load, F.lit(1.0)))
-            .join(texts.toDF("id", "payload", "version").hint("merge"), ["id", "version"])
+            groups.select(F.explode(F.array("id", "component")).alias("id"), "component")
+            .distinct()
+            .join(originals.select("id", "version", "copies", load.alias("load")), "id")
+            .join(texts.toDF("id", "payload", "version"), ["id", "version"])
             .dropDuplicates(["id", "version"])
+            .withColumn("role", F.lit(RESIDENT))
         )
-        links = compare_tiles(members, ["component"], partial(_similar, words=words, threshold=threshold))
-        return spread_to_copies(signed, "doc_id", originals, links)
+        return spread_to_copies(signed, "doc_id", originals, link_groups(members, ["component"], metric))
 
     return save_outcome(documents.sparkSession, "jaccard-classes", steps).select(
         "doc_id", F.col("component").alias("class_id"), "n_links", (F.col("doc_id") == F.col("component")).alias("kept")
     )
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
-    """The document with the smallest id of each class, with all its columns."""
-    return keep_only(documents, jaccard_classes(documents, threshold, words).where("kept"))
+def jaccard_classes(
+    documents: DataFrame, threshold: float = 0.8, words: int = 5, forest: Forest = Forest(), block_rows: int = 1024
+) -> DataFrame:
+    """Link the documents whose sets of ``words``-grams have a Jaccard similarity of at least ``threshold``.
+
+    Returns ``doc_id``, ``class_id`` (the smallest id that links reach), ``n_links`` (documents linked directly) and
+    ``kept``. Words are lower-cased and lie between ASCII white space. No link is false, and each true one is found
+    with at least the forest's recall. Large groups are compared in blocks of ``block_rows``, with the same result.
+
+    A text with fewer words is a single n-gram. A null or blank text links with nothing. Rows without an id are left
+    out, and rows that share one count as one, chosen by content. An empty table gives no rows.
+    """
+    return _join(documents, _Jaccard(threshold, words), forest, block_rows)
+
+
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = 0.8, words: int = 5, forest: Forest = Forest(), block_rows: int = 1024
+) -> DataFrame:
+    """The documents that ``jaccard_classes`` keeps, with all their columns. Not counting links saves comparisons."""
+    return keep_only(documents, _join(documents, _JaccardClasses(threshold, words), forest, block_rows).where("kept"))

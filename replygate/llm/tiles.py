@@ -2,63 +2,119 @@
 
 A group is cut into blocks of bounded size, and two blocks make a tile, which one task compares. A tile returns one
 row per member, never its pairs: the member's number of links, and the smallest member that it reaches there.
+
+A large group is mostly a family of near copies. Its members within half the linking distance of its centre, the core,
+are all linked by the triangle inequality. They are counted instead of compared with each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygate.llm.components import connected_components, smallest_reachable
-from replygate.llm.staging import save
+from replygate.llm.staging import save, save_outcome
 from replygate.operators.skew import lookup
 
-# Given a tile's payloads and two lists of places in it: the matrix that says which of those pairs are linked.
-Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+# A member's role. Two visitors are never compared, and neither are two members of the core.
+CORE, RESIDENT, VISITOR = range(3)
 
 
-def with_blocks(members: DataFrame, group: Sequence[str], load: Column, visitor: Column | None = None) -> DataFrame:
-    """Give each member ``id`` of a group its ``block``, and the number of ``partners`` that this block must meet.
+class Metric(Protocol):
+    def linked(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For two lists of places among the payloads, the matrix that says which pairs are linked."""
 
-    ``load`` is the share of a block that the member fills. A ``visitor`` is compared with residents only.
-    """
-    visitor = F.lit(False) if visitor is None else visitor
-    sizes = members.groupBy(*group).agg(
-        F.ceil(F.sum(F.when(~visitor, load).otherwise(0))).alias("resident_blocks"),
-        F.ceil(F.sum(F.when(visitor, load).otherwise(0))).alias("visitor_blocks"),
-    )
-    residents, visitors, lot = F.col("resident_blocks"), F.col("visitor_blocks"), F.xxhash64("id")
-    return lookup(members, sizes, group, "inner", "id").select(
-        *members.columns,
-        F.when(visitor, residents + F.pmod(lot, visitors)).otherwise(F.pmod(lot, residents)).alias("block"),
-        F.when(visitor, residents).otherwise(residents + visitors).alias("partners"),
+    def centre(self, payloads: pa.Array) -> bytes:
+        """A point near which most of the payloads lie."""
+
+    def in_core(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        """Which payloads are so near the centre that they need not be compared with each other."""
+
+
+def _large_groups(members: DataFrame, sizes: DataFrame, group: Sequence[str], metric: Metric) -> DataFrame:
+    """The members of the groups with several ``lots``, with their cores marked. One lot decides on the centre."""
+
+    def find_centre(lot: pa.Table) -> pa.Table:
+        centre = metric.centre(lot["payload"].combine_chunks())
+        return lot.select([*group, "lots"]).slice(0, 1).append_column("centre", pa.array([centre]))
+
+    def mark_core(lot: pa.Table, centre: pa.Table) -> pa.Table:
+        lot, roles = lot.drop(["lots", "lot"]), lot["role"].to_numpy().copy()
+        if len(lot) and len(centre):
+            is_near = metric.in_core(lot["payload"].combine_chunks(), centre["centre"][0].as_py())
+            roles[is_near & (roles == RESIDENT)] = CORE
+        return lot.set_column(lot.schema.get_field_index("role"), "role", pa.array(roles))
+
+    dealt = lookup(members, sizes, group, "inner", "id").withColumn("lot", F.pmod(F.xxhash64("id"), "lots"))
+    schema = sizes.withColumn("centre", F.lit(b"")).schema
+    centres = save(dealt.where("lot = 0").groupBy(*group).applyInArrow(find_centre, schema), "centres")
+    centres = centres.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+    together = dealt.groupBy(*group, "lot").cogroup(centres.groupBy(*group, "lot"))
+    return save(together.applyInArrow(mark_core, members.schema), "cores")
+
+
+def _core_links(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    core = members.where(F.col("role") == CORE).select(*group, "id", "copies")
+    totals = core.groupBy(*group).agg(F.sum("copies").alias("total"), F.min("id").alias("peer"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return lookup(core, totals, group, "inner", "id").select("id", links, "peer")
+
+
+def _tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each member once for every tile ``(low, high)`` of its ``block``. Blocks are numbered role by role."""
+    role, one_block = F.col("role"), F.lit([0, 1, 0]).cast("array<long>")
+    counts = [F.ceil(F.sum(F.when(role == each, F.col("load")).otherwise(0))) for each in (CORE, RESIDENT, VISITOR)]
+    sizes = members.groupBy(*group).agg(F.array(*counts).alias("blocks")).where(F.col("blocks") != one_block)
+
+    blocks = F.coalesce("blocks", one_block)
+    ends = F.array(blocks[0], blocks[0] + blocks[1], blocks[0] + blocks[1] + blocks[2])
+    first = F.when(role == CORE, ends[CORE]).otherwise(0)
+    stop = F.when(role == VISITOR, ends[RESIDENT]).otherwise(ends[VISITOR])
+    return (
+        lookup(members, save(sizes, "blocks"), group, "left", "id")
+        .withColumn("block", ends[role] - 1 - F.pmod(F.xxhash64("id"), blocks[role]))
+        .withColumn("partner", F.explode(F.when(first < stop, F.sequence(first, stop - 1))))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*group, "low", "high", "block", "id", "copies", "payload")
     )
 
 
-def compare_tiles(members: DataFrame, group: Sequence[str], linked: Comparison) -> DataFrame:
-    """From members with blocks, ``copies`` and a ``payload``: ``(id, links, peer)`` for each tile that links them."""
+def link_groups(members: DataFrame, group: Sequence[str], metric: Metric) -> DataFrame:
+    """Rows ``(id, links, peer)`` whose links add up to each member's, and whose peers connect the same members.
+
+    Beside its group, a member has an ``id``, the ``copies`` that it stands for, a ``payload``, the share of a block
+    that is its ``load``, and the ``role`` of RESIDENT or VISITOR.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        matrix = linked(tile["payload"].combine_chunks(), left, right)
+        matrix = metric.linked(tile["payload"].combine_chunks(), left, right)
         rows, columns = np.nonzero(np.triu(matrix, 1) if low == high else matrix)
         left, right = left[rows], right[columns]
         links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
         peers = ids[smallest_reachable(len(ids), left, right)]
         return pa.table({"id": ids, "links": links.astype(np.int64), "peer": peers}).filter(links > 0)
 
-    tiles = (
-        members.where("partners > 0")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*group, "low", "high", "block", "id", "copies", "payload")
-    )
-    return save(tiles.groupBy(*group, "low", "high").applyInArrow(compare, "id long, links long, peer long"), "links")
+    def compared(rows: DataFrame) -> DataFrame:
+        tiles = _tiles(rows, group).groupBy(*group, "low", "high")
+        return tiles.applyInArrow(compare, "id long, links long, peer long")
+
+    def steps() -> DataFrame:
+        saved = save(members.select(*group, "id", "copies", "load", "role", "payload"), "members")
+        sizes = save(saved.groupBy(*group).agg(F.ceil(F.sum("load")).alias("lots")).where("lots > 2"), "large")
+        if sizes.isEmpty():
+            return compared(saved)
+        large = _large_groups(saved, sizes, group, metric)
+        small = lookup(saved, sizes, group, "left_anti", "id")
+        return compared(small.unionByName(large)).union(_core_links(large, group))
+
+    return save_outcome(members.sparkSession, "links", steps)
 
 
 def spread_to_copies(rows: DataFrame, key: str, originals: DataFrame, links: DataFrame) -> DataFrame:

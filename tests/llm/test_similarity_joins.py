@@ -12,9 +12,10 @@ import pytest
 from replygate.llm import queries
 from replygate.llm.components import connected_components
 from replygate.llm.embedding_dedup import cells_of, embedding_duplicates
-from replygate.llm.jaccard_join import jaccard_classes
+from replygate.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from replygate.llm.lsh_forest import Forest, candidate_links
 from replygate.llm.shingles import shingle_sets
+from replygate.llm.tiles import RESIDENT, link_groups
 from tests.compare import assert_rows
 from tests.helpers import frame, settings, stored_rows
 from tests.llm.corpora import documents_of, edited, prose, words
@@ -87,7 +88,30 @@ def test_jaccard_classes_with_a_large_family_a_chain_and_the_exact_threshold(spa
 
     expected = jaccard_by_all_pairs(texts)
     assert [links for _, _, links, _ in expected[-3:]] == [1, 1, 0]
-    assert_rows(jaccard_classes(documents_of(spark, texts).repartition(3), block_rows=16), expected)
+    documents = documents_of(spark, texts).repartition(3)
+    assert_rows(jaccard_classes(documents, block_rows=16), expected)
+    assert_rows(drop_near_duplicates(documents, block_rows=16), [(row[0], texts[row[0]]) for row in expected if row[3]])
+
+
+def test_the_core_of_a_large_group_is_linked_without_being_compared(spark):
+    class OnALine:
+        def linked(self, points, left, right):
+            first, second = points.to_numpy()[left], points.to_numpy()[right]
+            assert (np.abs(first) > 5).all() or (np.abs(second) > 5).all()
+            return np.abs(first[:, None] - second) <= 10
+
+        def centre(self, points):
+            return b"zero"
+
+        def in_core(self, points, centre):
+            return np.abs(points) <= 5
+
+    points = [number % 11 - 5 for number in range(110)] + [15, 25, 40]
+    rows = [(0, number, 1, 0.1, RESIDENT, point) for number, point in enumerate(points)]
+    members = frame(spark, "cell int, id long, copies long, load double, role int, payload long", rows)
+    links = link_groups(members, ["cell"], OnALine()).groupBy("id").sum("links")
+    expected = all_pairs(dict(enumerate(points)), lambda left, right: abs(left - right) <= 10)
+    assert_rows(links, [row[:2] for row in expected if row[1]])
 
 
 def test_a_crowded_node_of_the_forest_gives_links_in_proportion_to_its_size(spark):
