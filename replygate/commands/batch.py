@@ -1,13 +1,15 @@
 """Commands that bring questions in and have them answered, each in one run."""
 
 from argparse import Namespace
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replygate import schemas
 from replygate.commands import options
 from replygate.operators.questions import unanswered
-from replygate.plans import answering, dispatch, loading
+from replygate.plans import answering, daily, dispatch, loading, purging
 from replygate.sources.files import Location
 from replygate.streaming.worker import resend_failures
 
@@ -55,6 +57,21 @@ def answer_questions(spark: SparkSession, args: Namespace) -> DataFrame:
     return answering.final_outcomes(attempts).groupBy("outcome").count()
 
 
+def answer_by_day(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the pending topic's draws in batch, one run for each date that is still due."""
+    site = options.site(spark, args)
+    pending = site.topic(schemas.PENDING).read().where(F.col("sent_at").cast("date") < args.before)
+    outcomes = daily.run_due_dates(pending, site, options.model(spark, args), options.rules(args))
+    return outcomes.groupBy("run_date", "outcome").count()
+
+
+def purge_questions(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the answers, call metrics and scores of questions that are no longer in the corpus."""
+    site = options.site(spark, args)
+    for table in (site.answers, site.call_metrics, site.retry_scores):
+        purging.purge_orphans(table, site.corpus.read())
+
+
 def add_commands(commands: options.Commands) -> None:
     common = (options.add_site, options.add_output)
 
@@ -76,4 +93,9 @@ def add_commands(commands: options.Commands) -> None:
     parser = commands.add("redrive", redrive_questions, *common)
     parser.add_argument("--campaign", default="first", help="a name; a campaign draws each question at most once")
 
+    parser = commands.add("daily", answer_by_day, *common, options.add_model, options.add_rules)
+    today = datetime.now(timezone.utc).date()
+    parser.add_argument("--before", type=date.fromisoformat, default=today, help="the first date not to run yet")
+
+    commands.add("purge", purge_questions, options.add_site)
     commands.add("resend", resend_requests, options.add_site)

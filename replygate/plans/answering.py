@@ -65,13 +65,13 @@ def regenerate(draws: DataFrame, model: Model, folder: Location, rules: GateRule
         judged = {"outcome": outcome, "score": F.when(has_reply, F.col("score"))}
         return with_score(generated).withColumns(judged)
 
-    passes = []
+    passes, still_open = [], None
     requests = draws.withColumn("retry_count", retry_count())
     for attempt_no in count(1):
         requests = requests.select("trace_id", *_DRAW_COLUMNS, F.lit(attempt_no).alias("attempt_no"))
-        passes.append(model.generate_saved(requests, "trace_id", table, f"attempt-{attempt_no}", judge))
+        passes.append(model.generate_saved(requests, "trace_id", table, f"attempt-{attempt_no}", judge, still_open))
         requests = _requeued(passes[-1])
-        if requests.isEmpty():
+        if not (still_open := requests.count()):
             return reduce(DataFrame.unionByName, passes)
 
 

@@ -187,10 +187,14 @@ def stream_to_database(
 ) -> DataFrame:
     """The answers, score log and call metrics in a relational database, after the service has streamed into it.
 
-    Every batch is written in one transaction, and the service is stopped halfway and started anew. Without a
-    ``database``, a local session uses one in its own memory. Without a ``model``, the call log answers.
+    Every batch is written in one transaction, and the service is stopped halfway and started anew. The default
+    ``database`` is the one at the setting ``spark.replygate.jdbc.url``; without that, a local session uses one in its
+    own memory. Without a ``model``, the call log answers.
     """
-    site = new_site(spark, data_dir, *_SERVICE_TABLES, database=database or in_process_database(spark))
+    if database is None:
+        url = spark.conf.get("spark.replygate.jdbc.url", None)
+        database = Database(spark, url) if url else in_process_database(spark)
+    site = new_site(spark, data_dir, *_SERVICE_TABLES, database=database)
     _serve_with_a_restart(Dataset(spark, data_dir), site, model or logged_model(spark, data_dir))
     tables = [site.table(name).read().select(F.lit(name).alias("table_name"), "*") for name in _SERVICE_TABLES]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

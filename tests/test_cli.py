@@ -29,6 +29,17 @@ def test_the_streaming_commands_take_a_file_to_stored_answers(run, site, capsys)
     assert set(tuples(site.answers.keys())) == {("3",), ("4",), ("5",)}
 
 
+def test_finished_days_are_answered_in_batch_and_orphans_are_purged(spark, run, site):
+    run("load {tmp}/site {tmp}/in")
+    run("dispatch {tmp}/site --seed 1 --draws 40")
+    site.answers.upsert(frame(spark, schemas.ANSWERS, [("99", "deleted since", "old", 1.0)]), "earlier")
+    for before, stored in [("2000-01-01", ["99"]), ("9999-01-01", ["4", "5", "99"])]:
+        run(f"daily {{tmp}}/site --stand-in --retry-limit 0 --before {before}")
+        assert_rows(site.answers.read().select("question_id"), list(zip(stored)))
+    run("purge {tmp}/site")
+    assert_rows(site.answers.read().select("question_id"), [("4",), ("5",)])
+
+
 def test_a_filtered_loop_feeds_the_monitors_and_a_backfill(spark, run, site, tmp_path):
     run("load {tmp}/site {tmp}/in")
     run("dispatch {tmp}/site --seed 1 --draws 40")
