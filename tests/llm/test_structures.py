@@ -87,7 +87,13 @@ def test_the_cover_has_every_difference():
 
 @pytest.mark.parametrize(
     "text",
-    [b"x", bytes(300), b"ab" * 400, b"banana" * 70 + b"\xff\x00" * 50, bytes(random.Random(0).choices(b"ab", k=300)) * 4],
+    [
+        b"x",
+        bytes(300),
+        b"ab" * 400,
+        b"banana" * 70 + b"\xff\x00" * 50,
+        bytes(random.Random(0).choices(b"ab", k=300)) * 4,
+    ],
     ids=["one byte", "zeros", "periodic", "two periods", "long repeats"],
 )
 @pytest.mark.parametrize("stride", [1, 3])
