@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from replygate.llm.arrays import bounds_of, word_view
+from replygate.llm.arrays import bounds_of
 
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _TOP_OF_EACH_BYTE = np.uint64(0x8080808080808080)
@@ -13,7 +13,7 @@ _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), kind="
 
 
 def pack_integers(values: np.ndarray, width: int | None = None) -> bytes:
-    """The count, the width and then the low ``width`` bits of each value: at most 56, by default as many as needed."""
+    """The count, the width and then the low ``width`` bits of each value: at most 63, by default as many as needed."""
     width = int(values.max(initial=0)).bit_length() if width is None else width
     octets = values.astype("<u8" if width > 8 else "u1")[:, None].view(np.uint8)
     packed = np.packbits(np.unpackbits(octets, axis=1, count=width, bitorder="little"), bitorder="little").tobytes()
@@ -29,7 +29,9 @@ class PackedIntegers:
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bits = places * self.width
-        return word_view(self.words.view(np.uint8), "<i8")[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
+        at, shift = bits >> 6, (bits & 63).view(np.uint64)
+        joined = self.words.take(at) >> shift | self.words[1:].take(at) << 64 - shift
+        return joined.view(np.int64) & (1 << self.width) - 1
 
 
 def read_packed(words: np.ndarray) -> Iterator[PackedIntegers]:
@@ -72,11 +74,12 @@ class MonotoneSequence:
         """The place of the first value that is not below each target, and whether it equals the target."""
         last_zero, high = self.unary.count - self.low.count - 1, targets >> self.low.width
         begin, end = (self._select(0, zero) - zero for zero in np.minimum([high, high + 1], last_zero))
-        low, stop = targets & (1 << self.low.width) - 1, end.copy()
-        open_ = np.flatnonzero(begin < stop)
-        while len(open_):
-            middle = (begin[open_] + stop[open_]) >> 1
-            below = self.low[middle] < low[open_]
-            begin[open_[below]], stop[open_[~below]] = middle[below] + 1, middle[~below]
-            open_ = open_[begin[open_] < stop[open_]]
+        low = targets & (1 << self.low.width) - 1
+        # Bisect the values that share the high bits, by steps that halve. Most targets join in for the last few.
+        crowd = end - begin
+        for power in reversed(range(int(crowd.max(initial=0)).bit_length())):
+            open_ = np.flatnonzero(crowd >= 1 << power)
+            ahead = np.minimum(begin[open_] + (1 << power), end[open_])
+            below = np.flatnonzero(self.low[ahead - 1] < low[open_])
+            begin[open_[below]] = ahead[below]
         return begin, (begin < end) & (self.low[begin] == low)

@@ -13,7 +13,7 @@ is. So each token visits one shard, and nothing of the size of the model is broa
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 from replygate.functions.hashing import scramble
 from replygate.llm.arrays import bounds_of, opens_run, sort_order
 from replygate.llm.ngram_trie import MISSING, Level, encode_level, open_trie, write_trie
-from replygate.llm.parcels import PARCELS, by_shard, deal, each_shard, pack, parcel_rows, unpack, unpack_all
+from replygate.llm.parcels import PARCELS, by_shard, each_shard, pack, parcel_rows, unpack, unpack_all
 from replygate.llm.staging import save
 from replygate.llm.vocabulary import UNKNOWN, Vocabulary, WordCounts, word_blocks
 from replygate.sources.workspace import scratch
 
 # Pairs of two ids below this are dealt by their earlier word too. Any other pair holds under 1/256 of the tokens.
 _HOT_IDS = 256
+# Tokens are sorted this many at a time, so that equal n-grams are searched once, and then looked up in smaller parts.
+_SORTED_AT_ONCE = 2_000_000
+_COSTED_AT_ONCE = 1 << 17
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -54,28 +57,28 @@ class _Tokens(NamedTuple):
     document: np.ndarray
 
     @classmethod
-    def of(cls, parcel: bytes, end_id: int, training_only: bool = False) -> "_Tokens":
+    def of(cls, parcel: bytes, training_only: bool = False) -> "_Tokens":
         _, trains, sizes, word = unpack(parcel)
         if training_only:
             word, sizes = word[np.repeat(trains > 0, sizes)], sizes[trains > 0]
-        word, firsts = word.astype(np.min_scalar_type(word.max(initial=end_id))), bounds_of(sizes)[:-1]
+        word, firsts = _narrowed(word), bounds_of(sizes)[:-1]
         last = np.roll(word, 1)
-        last[firsts] = end_id
         earlier = np.roll(last, 1)
         earlier[firsts] = UNKNOWN
         return cls(earlier, last, word, np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes))
 
     def take(self, which: np.ndarray) -> "_Tokens":
-        return _Tokens(*[column[which] for column in self])
-
-    def in_trie_order(self) -> "_Tokens":
-        return self.take(sort_order(self.last, self.word, self.earlier))
+        return _Tokens(*[column.take(which) for column in self])
 
     def shards(self, count: int) -> np.ndarray:
         salt = self.earlier * _is_hot(self.last, self.word)
         return scramble(scramble(scramble(self.last.astype(np.uint64)) + self.word) + salt) % np.uint64(count)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def _is_hot(last: np.ndarray, word: np.ndarray) -> np.ndarray:
     return np.maximum(last, word) < _HOT_IDS
 
@@ -86,11 +89,11 @@ def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]
             yield block.as_py(), parcel.as_py()
 
 
-def _count_hot_pairs(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[pa.RecordBatch]:
+def _count_hot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_HOT_IDS**2, np.int64)
     for _, parcel in _blocks_in(batches):
-        tokens = _Tokens.of(parcel, end_id, training_only=True)
-        hot = tokens.take(_is_hot(tokens.last, tokens.word))
+        tokens = _Tokens.of(parcel, training_only=True)
+        hot = tokens.take(np.flatnonzero(_is_hot(tokens.last, tokens.word)))
         counts += np.bincount(hot.last.astype(np.int64) * _HOT_IDS + hot.word.astype(np.int64), minlength=len(counts))
     yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -110,10 +113,14 @@ class _Tries:
 
     def send_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parcel in _blocks_in(batches):
-            tokens = _Tokens.of(parcel, self.counts.end_id, training_only=True).in_trie_order()
-            first = np.flatnonzero(opens_run(tokens.last, tokens.word, tokens.earlier))
-            grams, counts = tokens.take(first), np.diff(first, append=len(tokens.word))
-            yield deal(block, grams.shards(self.shards), grams.last, grams.word, grams.earlier, counts)
+            tokens, parcels = _Tokens.of(parcel, training_only=True), []
+            key = tokens.last, tokens.word, tokens.earlier
+            for shard, at in by_shard(tokens.shards(self.shards), *key):
+                grams = [column[at] for column in key]
+                first = np.flatnonzero(opens_run(*grams))
+                counts = np.diff(first, append=len(at))
+                parcels.append((shard, block, pack(*[column[first] for column in grams], counts)))
+            yield parcel_rows(parcels)
 
     def build(self, parcels: pa.Table) -> pa.Table:
         """Write one shard. A pair holds its cost and its backoff as a context; a trigram what it saves on the pair."""
@@ -145,17 +152,17 @@ class _Tries:
         return pa.table({"bytes": [sum(map(len, levels))]})
 
     def send_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Any task can open any shard, so what one gets beyond twice its share goes in further ``part``s."""
+        """Any ``task`` can open any shard, so what a shard gets beyond twice its share goes to the next tasks."""
         for block, parcel in _blocks_in(batches):
-            tokens = _Tokens.of(parcel, self.counts.end_id).in_trie_order()
+            tokens = _Tokens.of(parcel)
             share = 2 * len(tokens.word) // self.shards + 16
             parts = [
                 (shard, part, at[start : start + share])
-                for shard, at in by_shard(tokens.shards(self.shards))
+                for shard, at in by_shard(tokens.shards(self.shards), tokens.last, tokens.word)
                 for part, start in enumerate(range(0, len(at), share))
             ]
             sent = parcel_rows((shard, block, pack(*tokens.take(at))) for shard, _, at in parts)
-            yield sent.append_column("part", pa.array([part for _, part, _ in parts]))
+            yield sent.append_column("task", pa.array([shard + part for shard, part, _ in parts], pa.int32()))
 
     def _costs(self, trie: list[Level], tokens: _Tokens) -> np.ndarray:
         contexts, pairs, trigrams = trie
@@ -169,14 +176,27 @@ class _Tries:
         costs[trigram != MISSING] -= trigrams.values[0][trigram[trigram != MISSING]]
         return costs
 
-    def look_up(self, key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = key[0].as_py()
-        trie, replies = open_trie(f"{self.folder}/{shard}.trie", depth=3), []
-        for block, parcel in _blocks_in(batches):
-            tokens = _Tokens(*unpack(parcel))
-            totals = np.bincount(tokens.document, self._costs(trie, tokens)).astype(np.int64)
-            replies.append((shard, block, pack(np.flatnonzero(totals), totals[totals != 0])))
-        yield parcel_rows(replies)
+    def _answer(self, trie: list[Level], asked: list[_Tokens]) -> Iterator[bytes]:
+        """For each parcel, the summed cost of its tokens in each of its documents."""
+        tokens = _Tokens(*map(np.concatenate, zip(*asked)))
+        order, costs = sort_order(tokens.last, tokens.word, tokens.earlier), np.empty(len(tokens.word), np.int64)
+        for part in np.array_split(order, len(order) // _COSTED_AT_ONCE + 1):
+            costs[part] = self._costs(trie, tokens.take(part))
+        for start, stop in pairwise(bounds_of([len(each.word) for each in asked])):
+            totals = np.bincount(tokens.document[start:stop], costs[start:stop]).astype(np.int64)
+            yield pack(np.flatnonzero(totals), totals[totals != 0])
+
+    def look_up(self, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, arriving = open_trie(f"{self.folder}/{shard}.trie", depth=3), _blocks_in(batches)
+        while True:
+            blocks, asked, held = [], [], 0
+            while held < _SORTED_AT_ONCE and (parcel := next(arriving, None)):
+                blocks.append(parcel[0])
+                asked.append(_Tokens(*map(_narrowed, unpack(parcel[1]))))
+                held += len(asked[-1].word)
+            if not blocks:
+                return
+            yield parcel_rows((shard, block, reply) for block, reply in zip(blocks, self._answer(trie, asked)))
 
     def sum_up(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         doc_ids, trains, sizes, words = unpack(block["parcel"][0].as_py())
@@ -225,7 +245,7 @@ class LanguageModel:
             corpus, counts = save(vocabulary.encode(blocks), "ids"), vocabulary.counts()
 
         hot_pairs = np.zeros(_HOT_IDS**2, np.int64)
-        seen = corpus.mapInArrow(partial(_count_hot_pairs, end_id=counts.end_id), "pair long, count long")
+        seen = corpus.mapInArrow(_count_hot_pairs, "pair long, count long")
         for pair, count in seen.groupBy("pair").sum("count").collect():
             hot_pairs[pair] = count
 
@@ -253,9 +273,9 @@ class LanguageModel:
                 blocks = save(self.vocabulary.encode(words), "ids")
 
         def look_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return tries.look_up(key, batches)
+            return tries.look_up(key[1].as_py(), batches)
 
-        sent = blocks.mapInArrow(tries.send_tokens, f"{PARCELS}, part long")
-        replies = save(sent.groupBy("shard", "part").applyInArrow(look_up, PARCELS), "costs")
+        sent = blocks.mapInArrow(tries.send_tokens, f"{PARCELS}, task int").repartitionById(tries.shards, "task")
+        replies = save(sent.groupBy("task", "shard").applyInArrow(look_up, PARCELS), "costs")
         together = blocks.groupBy("block").cogroup(replies.groupBy("block"))
         return together.applyInArrow(lambda block, parcels: tries.sum_up(block, parcels), _SCORES)

@@ -16,6 +16,8 @@ from replygate.llm.arrays import bounds_of, opens_run
 from replygate.llm.elias_fano import MonotoneSequence, PackedIntegers, encode_monotone, pack_integers, read_packed
 
 MISSING = -1
+# This many searches at a time fit in the processor's cache.
+_SEARCHED_AT_ONCE = 1 << 14
 
 
 def encode_level(parent_count: int, parents: np.ndarray, words: np.ndarray, *values: np.ndarray) -> bytes:
@@ -24,23 +26,28 @@ def encode_level(parent_count: int, parents: np.ndarray, words: np.ndarray, *val
     pointers = bounds_of(children)
     last_words = np.concatenate([[0], words])[pointers[1:]] * (children > 0)
     relative = np.concatenate([[0], bounds_of(last_words)[parents] + words])
-    columns = pack_integers(np.array([len(values)]))
+    columns = pack_integers(np.arange(len(values)))
     return b"".join([encode_monotone(pointers), encode_monotone(relative), columns, *map(pack_integers, values)])
 
 
 class Level:
     def __init__(self, arrays: Iterator[PackedIntegers]):
         self.pointers, self.words = MonotoneSequence(arrays), MonotoneSequence(arrays)
-        self.values = [next(arrays) for _ in range(next(arrays)[0])]
+        self.values = [next(arrays) for _ in range(next(arrays).count)]
+
+    def _search(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        opens = opens_run(parents)
+        first, stop, own = self.pointers[parents[opens]], self.pointers[parents[opens] + 1], opens.cumsum() - 1
+        places, equal = self.words.successor(self.words[first][own] + words)
+        return np.where(equal & (places > first[own]) & (places <= stop[own]), places - 1, MISSING)
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The node for each word below each parent, or MISSING. A run of equal questions is searched once."""
+        """The node for each word below each parent, or MISSING. Sorted questions share much of the work."""
         opens = opens_run(parents, words)
-        parents, words = parents[opens], words[opens]
+        parents, words = parents[opens].astype(np.int64), words[opens].astype(np.int64)
         nodes, asked = np.full(len(parents), MISSING), np.flatnonzero(parents != MISSING)
-        first, stop = self.pointers[parents[asked]], self.pointers[parents[asked] + 1]
-        places, equal = self.words.successor(self.words[first] + words[asked])
-        nodes[asked] = np.where(equal & (places > first) & (places <= stop), places - 1, MISSING)
+        for part in np.array_split(asked, len(asked) // _SEARCHED_AT_ONCE + 1):
+            nodes[part] = self._search(parents[part], words[part])
         return nodes[opens.cumsum() - 1]
 
 

@@ -6,14 +6,13 @@ its records for one shard as one compressed value, a parcel, and gets its answer
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from replygate.llm.arrays import opens_run, sort_order
+from replygate.llm.arrays import bounds_of, sort_order
 
 PARCELS = "shard int, block long, parcel binary"
 
@@ -37,7 +36,7 @@ def pack(*columns: np.ndarray) -> bytes:
             planes = values.view(np.uint8).reshape(-1, 8).T[:width]
         parts.append(stream.compress(struct.pack(_HEADER, len(column), width, kind)))
         for plane in planes:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [stream.compress(plane.ravel()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
@@ -65,11 +64,11 @@ def unpack_all(parcels: Iterable[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*opened)], np.array([len(parts[0]) for parts in opened])
 
 
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the places of its records in their order."""
-    order = sort_order(shards)
-    for start, stop in pairwise([*np.flatnonzero(opens_run(shards[order])), len(order)]):
-        yield int(shards[order[start]]), order[start:stop]
+def by_shard(shards: np.ndarray, *sort_by: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with the places of its records: in order of any further columns, and then their own."""
+    order, bounds = sort_order(shards, *sort_by), bounds_of(np.bincount(shards.astype(np.int64)))
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        yield shard, order[bounds[shard] : bounds[shard + 1]]
 
 
 def deal(block: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
