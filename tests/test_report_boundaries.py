@@ -142,7 +142,9 @@ def test_quality_drift(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("early, expected", [(timedelta(0), []), (TICK, [(2, 2, "too_early", 0), (12, 2, "too_early", 7)])])
+@pytest.mark.parametrize(
+    "early, expected", [(timedelta(0), []), (TICK, [(2, 2, "too_early", 0), (12, 2, "too_early", 7)])]
+)
 def test_call_policy_audit(spark, tmp_path, early, expected):
     used = '{"usage": {"prompt_tokens": 7}}'
     calls = [

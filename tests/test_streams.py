@@ -132,6 +132,14 @@ def test_gate(spark, odd_dir, site):
     assert gate.quarantine.read().count() == total - judged
 
 
+def test_a_missing_human_answer_is_requeued_as_missing(spark, site):
+    replies = [{"question_id": "1", "answer_llm": "no"}, {"question_id": "2", "answer_llm": "no", "answer_ref": ""}]
+    site.topic(schemas.GENERATED).publish(message_frame(spark, schemas.GENERATED, replies), "replies")
+    Gate(site).catch_up()
+    requeued = messages.decode(site.topic(schemas.PENDING).read())
+    assert_rows(requeued.select("question_id", "answer_ref"), [("1", None), ("2", "")])
+
+
 def test_gate_messages_have_the_keys_of_their_topic_and_follow_the_rules_given(spark, site):
     common = {"question_id": "7", "trace_id": "t"}
     texts = {"question_text": "why", "answer_ref": "a b"}
