@@ -60,7 +60,7 @@ def _placed(files: DataFrame) -> DataFrame:
     uris = [file for (file,) in files.select("file").collect()]
     # How files are split depends on the executors present, so the lines are saved before they are read twice.
     lines = materialize(csv_files.count_quotes(csv_files.lines_of_files(files.sparkSession, uris)), "csv-lines")
-    return csv_files.place_lines(lines)
+    return csv_files.place_lines(lines, whole_files=not lines.agg(F.max("split")).first()[0])
 
 
 def read_deliveries(folder: Location) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from replygate.session import lent_settings
 from replygate.sources.files import Location, as_reader_path
 from replygate.sources.workspace import materialize
 
@@ -57,7 +58,11 @@ def file_number(path: str = "file") -> Column:
 
 def lines_of_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """The lines of some files: file, split, line_no (the order within the split) and text."""
-    return spark.read.text(list(map(as_reader_path, uris)), lineSep="\n", recursiveFileLookup=True).select(
+    # Spark would start a task for each file just to learn its size.
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with lent_settings(spark, tasks):
+        lines = spark.read.text(list(map(as_reader_path, uris)), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),

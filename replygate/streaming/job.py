@@ -2,13 +2,12 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from replygate.session import lent_settings
 from replygate.sources.files import Location
 from replygate.sources.tables import KeyedTable
 from replygate.sources.workspace import scratch_scope
@@ -25,20 +24,6 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those STATE_SETTINGS that it has no value for. A stream copies them as it starts."""
-    with _starting:
-        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in lent:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in lent:
-                spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A stream with its own folder. Started again on the same folder, it goes on where it stopped."""
 
@@ -55,7 +40,8 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self.writer().option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _state_on_disk(self.spark):
+        # A stream copies the session's settings as it starts.
+        with _starting, lent_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
     def catch_up(self) -> None:
