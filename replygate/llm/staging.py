@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replygate.functions.text import or_empty
+from replygate.session import lent_settings
 from replygate.sources.files import Location
 from replygate.sources.workspace import scratch, scratch_scope
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
@@ -24,16 +25,10 @@ def identified_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def _write(folder: Location, steps: Callable[[], DataFrame]) -> DataFrame:
-    spark = folder.spark
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with scratch_scope():
-            rows = steps()
-            rows.write.parquet(folder.path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    with lent_settings(folder.spark, _FREE_SHUFFLES), scratch_scope():
+        rows = steps()
+        rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def save_outcome(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:
