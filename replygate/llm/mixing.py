@@ -128,7 +128,7 @@ def plan_mix(
     budget: float = 1.0,
     max_copies: int = 3,
     seed: int = 0,
-    lot_rows: int = 1 << 16,
+    lot_rows: int = 256,
 ) -> DataFrame:
     """How often to take each document so that the sources share ``budget`` times all words by their weights.
 
