@@ -163,7 +163,8 @@ def plan_mix(
         "size",
         "source_size",
         "target",
-        _rate(max_copies).alias("rate"),
+        # The last digits of a tilt depend on the order of its sums, and must not decide a tie.
+        F.round(_rate(max_copies), 9).alias("rate"),
         F.pmod(lot, "lots").alias("lot"),
         (F.shiftrightunsigned(F.xxhash64(lot), 11) / 2.0**53).alias("draw"),
     )

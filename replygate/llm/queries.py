@@ -126,7 +126,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     taken = (F.col("copies") * F.col("size")).alias("taken")
     plan = production_mix(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
