@@ -20,6 +20,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stop while the very first offset is being written leaves a draft behind, which Spark would take for foreign data.
+REQUIRE_EMPTY_CHECKPOINT = "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart"
 
 _starting = threading.Lock()
 
@@ -40,7 +42,8 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self.writer().option("checkpointLocation", (self.folder / "checkpoint").path)
-        # A stream copies the session's settings as it starts.
+        # A stream copies the session's settings as it starts, but reads this one later, so it cannot just be lent.
+        self.spark.conf.set(REQUIRE_EMPTY_CHECKPOINT, self.spark.conf.get(REQUIRE_EMPTY_CHECKPOINT, "false"))
         with _starting, lent_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 

@@ -29,7 +29,7 @@ from replygate.streaming.archive import Archive
 from replygate.streaming.call_monitors import ErrorRates, QuotaOutages
 from replygate.streaming.filters import DropRedelivered, SkipAnswered
 from replygate.streaming.gate import Gate
-from replygate.streaming.job import STATE_SETTINGS, StreamJob
+from replygate.streaming.job import REQUIRE_EMPTY_CHECKPOINT, STATE_SETTINGS, StreamJob
 from replygate.streaming.persisters import AnswerPersister, ScorePersister
 from replygate.streaming.rejections import RepeatRejections
 from replygate.streaming.reply_monitors import AcceptanceWindows, DrawTracker
@@ -37,7 +37,7 @@ from replygate.streaming.service import FeedbackLoop, Service
 from replygate.streaming.turnaround import Turnaround
 from replygate.streaming.worker import Worker, resend_failures
 from tests.compare import assert_matches_sql, assert_rows, records, run_sql, tuples
-from tests.helpers import CountedStandIn, frame, lose_last_commit, message_frame
+from tests.helpers import CountedStandIn, frame, lose_last_commit, message_frame, settings
 
 
 def thirds(rows: DataFrame, order: str) -> list[DataFrame]:
@@ -108,6 +108,19 @@ def test_a_stop_lets_the_batch_in_hand_finish(spark, site, tmp_path):
     assert (client.calls(), site.topic(schemas.GENERATED).read().count()) == (5, 5)
 
 
+def test_a_stream_that_was_stopped_while_writing_its_first_offset_starts_again(spark, site):
+    events = message_frame(spark, schemas.RETRIED, [{"question_id": "1", "retry_count": 1, "quality_score": 0.1}])
+    site.topic(schemas.RETRIED).publish(events, "events")
+    persister = ScorePersister(site)
+    offsets = Path(persister.folder.path, "checkpoint", "offsets")
+    offsets.mkdir(parents=True)
+    (offsets / ".0.draft.tmp").touch()
+    with settings(spark, {REQUIRE_EMPTY_CHECKPOINT: "true"}), pytest.raises(StreamingQueryException, match="NOT_EMPTY"):
+        persister.catch_up()
+    persister.catch_up()
+    assert site.retry_scores.read().count() == 1
+
+
 def test_failed_requests_are_resent_once(spark, site):
     pending = site.topic(schemas.PENDING)
     pending.publish(message_frame(spark, schemas.PENDING, [{"question_id": "5", "question_text": "why"}]), "request")
