@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 Documents with equal sets are folded into one. An LSH forest gathers the others into groups of candidates, and every
-link is then verified on the whole sets. Only the texts of candidates are compared, and no pair becomes a row.
+link is then verified on the whole sets. Large groups are first split wherever no link can reach across. Only the texts
+of candidates are compared, and no pair becomes a row.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from replygate.llm.arrays import text_chunks
 from replygate.llm.components import connected_components
 from replygate.llm.lsh_forest import Forest, candidate_links
+from replygate.llm.regrouping import split_groups
 from replygate.llm.shingles import overlaps, shingle_sets
 from replygate.llm.staging import identified_texts, keep_only, save, save_outcome
-from replygate.llm.tiles import RESIDENT, link_groups, spread_to_copies
+from replygate.llm.tiles import RESIDENT, VISITOR, link_groups, spread_to_copies
 from replygate.sources.sizing import spread
 
 _CHUNK_BYTES = 2 << 20
@@ -105,7 +107,9 @@ def _join(documents: DataFrame, metric: _Jaccard, forest: Forest, block_rows: in
             .dropDuplicates(["id", "version"])
             .withColumn("role", F.lit(RESIDENT))
         )
-        return spread_to_copies(signed, "doc_id", originals, link_groups(members, ["component"], metric))
+        split = partial(split_groups, threshold=metric.threshold, words=metric.words)
+        links = link_groups(members, ["component"], metric, split, core_roles=(RESIDENT, VISITOR))
+        return spread_to_copies(signed, "doc_id", originals, links)
 
     return save_outcome(documents.sparkSession, "jaccard-classes", steps).select(
         "doc_id", F.col("component").alias("class_id"), "n_links", (F.col("doc_id") == F.col("component")).alias("kept")

@@ -7,7 +7,7 @@ A large group is mostly a family of near copies. Its members within half the lin
 are all linked by the triangle inequality. They are counted instead of compared with each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -34,7 +34,9 @@ class Metric(Protocol):
         """Which payloads are so near the centre that they need not be compared with each other."""
 
 
-def _large_groups(members: DataFrame, sizes: DataFrame, group: Sequence[str], metric: Metric) -> DataFrame:
+def _large_groups(
+    members: DataFrame, sizes: DataFrame, group: Sequence[str], metric: Metric, core_roles: Sequence[int]
+) -> DataFrame:
     """The members of the groups with several ``lots``, with their cores marked. One lot decides on the centre."""
 
     def find_centre(lot: pa.Table) -> pa.Table:
@@ -45,7 +47,7 @@ def _large_groups(members: DataFrame, sizes: DataFrame, group: Sequence[str], me
         lot, roles = lot.drop(["lots", "lot"]), lot["role"].to_numpy().copy()
         if len(lot) and len(centre):
             is_near = metric.in_core(lot["payload"].combine_chunks(), centre["centre"][0].as_py())
-            roles[is_near & (roles == RESIDENT)] = CORE
+            roles[is_near & np.isin(roles, core_roles)] = CORE
         return lot.set_column(lot.schema.get_field_index("role"), "role", pa.array(roles))
 
     dealt = lookup(members, sizes, group, "inner", "id").withColumn("lot", F.pmod(F.xxhash64("id"), "lots"))
@@ -82,11 +84,19 @@ def _tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def link_groups(members: DataFrame, group: Sequence[str], metric: Metric) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    group: Sequence[str],
+    metric: Metric,
+    split: Callable[[DataFrame], DataFrame] | None = None,
+    core_roles: Sequence[int] = (RESIDENT,),
+) -> DataFrame:
     """Rows ``(id, links, peer)`` whose links add up to each member's, and whose peers connect the same members.
 
     Beside its group, a member has an ``id``, the ``copies`` that it stands for, a ``payload``, the share of a block
-    that is its ``load``, and the ``role`` of RESIDENT or VISITOR.
+    that is its ``load``, and the ``role`` of RESIDENT or VISITOR. The members of large groups first pass through
+    ``split``, which may give them other groups and roles. Visitors belong in ``core_roles`` only if no other group
+    counts their links.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -105,12 +115,19 @@ def link_groups(members: DataFrame, group: Sequence[str], metric: Metric) -> Dat
         tiles = _tiles(rows, group).groupBy(*group, "low", "high")
         return tiles.applyInArrow(compare, "id long, links long, peer long")
 
+    def large_sizes(rows: DataFrame) -> DataFrame:
+        return save(rows.groupBy(*group).agg(F.ceil(F.sum("load")).alias("lots")).where("lots > 2"), "large")
+
     def steps() -> DataFrame:
         saved = save(members.select(*group, "id", "copies", "load", "role", "payload"), "members")
-        sizes = save(saved.groupBy(*group).agg(F.ceil(F.sum("load")).alias("lots")).where("lots > 2"), "large")
+        sizes = large_sizes(saved)
+        if split and not sizes.isEmpty():
+            crowded = lookup(saved, sizes, group, "left_semi", "id")
+            finer = save_outcome(members.sparkSession, "split", lambda: split(crowded))
+            saved, sizes = lookup(saved, sizes, group, "left_anti", "id").unionByName(finer), large_sizes(finer)
         if sizes.isEmpty():
             return compared(saved)
-        large = _large_groups(saved, sizes, group, metric)
+        large = _large_groups(saved, sizes, group, metric, core_roles)
         small = lookup(saved, sizes, group, "left_anti", "id")
         return compared(small.unionByName(large)).union(_core_links(large, group))
 

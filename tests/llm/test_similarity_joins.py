@@ -14,11 +14,12 @@ from replygate.llm.components import connected_components
 from replygate.llm.embedding_dedup import cells_of, embedding_duplicates
 from replygate.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from replygate.llm.lsh_forest import Forest, candidate_links
+from replygate.llm.regrouping import split_groups
 from replygate.llm.shingles import shingle_sets
-from replygate.llm.tiles import RESIDENT, link_groups
+from replygate.llm.tiles import RESIDENT, VISITOR, link_groups
 from tests.compare import assert_rows
 from tests.helpers import frame, settings, stored_rows
-from tests.llm.corpora import documents_of, edited, prose, words
+from tests.llm.corpora import by_id, documents_of, edited, prose, words
 
 
 def smallest_of_component(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -93,6 +94,38 @@ def test_jaccard_classes_with_a_large_family_a_chain_and_the_exact_threshold(spa
     assert_rows(drop_near_duplicates(documents, block_rows=16), [(row[0], texts[row[0]]) for row in expected if row[3]])
 
 
+def split_of(spark, texts: list[str]) -> dict[int, dict]:
+    rows = [(number, 0, RESIDENT, text) for number, text in enumerate(texts)]
+    return by_id(split_groups(frame(spark, "id long, component long, role int, payload string", rows), 0.8, 5), "id")
+
+
+def test_a_group_that_only_a_passage_holds_together_falls_apart_into_its_near_copies(spark):
+    texts = [f"{prose(0, 170)} {prose(seed, 30)}" for seed in range(1, 61)]
+    placed = split_of(spark, texts + [f"{text} more" for text in texts[:20]])
+    assert {number: row["component"] for number, row in placed.items()} == {
+        number: number % 60 for number in [*range(20), *range(60, 80)]
+    }
+
+
+def test_a_loose_family_is_compared_only_with_the_members_that_can_link_it(spark):
+    base = prose(0, 170)
+    placed = split_of(spark, [base, *(f"{base} {prose(seed, 30)}" for seed in range(1, 40))])
+    assert [(placed[number]["component"], placed[number]["role"]) for number in range(40)] == [
+        (0, RESIDENT),
+        *[(0, VISITOR)] * 39,
+    ]
+
+
+def test_splitting_keeps_links_that_lie_exactly_on_its_bounds(spark):
+    passage = words(0, 84, 10**9)
+    # Of 80 shared runs, 20 more on one side or 10 more on both leave a similarity of just 0.8.
+    tails = [words(seed + 1, size, 10**9) for seed, size in enumerate([0, 20, 21, 10, 10, 11, 11, *range(1, 40, 2)])]
+    texts = {number: " ".join(passage + tail) for number, tail in enumerate(tails + tails[:5])}
+    expected, documents = jaccard_by_all_pairs(texts), documents_of(spark, texts)
+    assert_rows(jaccard_classes(documents, block_rows=4), expected)
+    assert_rows(drop_near_duplicates(documents, block_rows=4), [(row[0], texts[row[0]]) for row in expected if row[3]])
+
+
 def test_the_core_of_a_large_group_is_linked_without_being_compared(spark):
     class OnALine:
         def linked(self, points, left, right):
