@@ -3,7 +3,7 @@
 A passage that many documents share chains them into one group, although few of them are near copies. Rank each
 member's n shingles from the commonest in its group to the rarest. If two members have c in common, the rarest of these
 has a rank r of at least c in both. So their similarity is at most r / n for each, and at most r / (2n - r) for the
-shorter (Xiao, Wang, Lin and Yu, 2008). Only a shingle at which both bounds reach the threshold can tie members together.
+shorter (Xiao, Wang, Lin and Yu, 2008). Only a shingle at which both bounds reach the threshold ties members together.
 """
 
 from collections.abc import Iterator
