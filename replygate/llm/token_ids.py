@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 from replygate.llm.arrays import bounds_of, byte_strings, byte_view
 
 _WORDS_AT_ONCE = 256
+# Gathering ids takes several times their size, so it is done for this many texts at a time.
+_TEXTS_AT_ONCE = 128
 
 
 def _is_plain_byte_level(config: dict) -> bool:
@@ -65,9 +67,17 @@ class Encoder:
     def _can_cut(self, data: np.ndarray) -> np.ndarray:
         """Whether the bytes can be cut before each of them, and at their end."""
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = self.cut_table[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cuts[1:-1] = self.cut_table[np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=(1,))]
         return cuts
 
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, one after the other, and the bounds between the texts."""
+        data, bounds = byte_view(texts)
+        cuts = self._can_cut(data)
+        cuts[bounds] = True
+        cuts = np.flatnonzero(cuts)
+        return byte_strings(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
+
     def _ids(self, text: str | list[str]) -> np.ndarray:
         in_parts = isinstance(text, list)
         [encoded] = self.tokenizer.encode_batch_fast([text], is_pretokenized=in_parts, add_special_tokens=False)
@@ -90,10 +100,14 @@ class Encoder:
             encoded = pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.uint32()))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
 
-        data, bounds = byte_view(texts)
-        cuts = self._can_cut(data)
-        cuts[bounds] = True
-        cuts = np.flatnonzero(cuts)
-        words = byte_strings(data, cuts, pa.string()).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+        words, bounds = self._words(texts)
+        encoded = self._encode_words(words.dictionary)
+        ids = np.empty(encoded.value_lengths().take(words.indices).sum(min_count=0).as_py(), np.uint32)
+        id_bounds = np.zeros(len(bounds), np.int64)
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            last = min(first + _TEXTS_AT_ONCE, len(texts))
+            part = encoded.take(words.indices[bounds[first] : bounds[last]])
+            within = part.offsets.to_numpy()[bounds[first : last + 1] - bounds[first]]
+            id_bounds[first : last + 1] = id_bounds[first] + within
+            ids[id_bounds[first] : id_bounds[last]] = part.values
+        return ids, id_bounds

@@ -53,6 +53,10 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
     assert_same_ids(encoder, texts)
 
 
+def test_many_texts_keep_their_own_ids_also_across_a_long_run_of_empty_ones(encoder):
+    assert_same_ids(encoder, [prose(seed, 0 if 100 <= seed < 400 else seed % 7) for seed in range(600)])
+
+
 def test_other_tokenizers_encode_whole_texts():
     other = Encoder(tokenizer_file("word_bpe_49k.json").read_text())
     assert not other.by_word
