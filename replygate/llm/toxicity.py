@@ -24,6 +24,8 @@ from replygate.sources.sizing import spread
 from replygate.sources.workspace import scratch_scope
 
 _CHUNK_BYTES = 4 << 20
+# A batch of candidates ends early once it has this many pairs of a candidate and a toxic text that holds it.
+_BATCH_PAIRS = 2_000_000
 _STEM_LENGTHS = range(4, 9)
 # An insult must occur in this many different toxic texts.
 _MIN_TEXTS = 3
@@ -65,34 +67,71 @@ def _find_entries(batches: Iterator[pa.RecordBatch], candidates: pa.Array) -> It
             yield pa.record_batch(columns, ["example", "candidate", "hits"]).drop_null()
 
 
-def _cover(candidates: pa.Table, found: pa.Table) -> dict[str, float]:
-    """Choose entries greedily by how much they explain of the toxic texts. Each hit leaves a quarter of a text.
+def _sum_unexplained(
+    batches: Iterator[pa.RecordBatch], examples: np.ndarray, unexplained: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        left = unexplained[np.searchsorted(examples, chunk["example"])]
+        for entries, text, entry, _ in _entry_counts(Tokens.of(chunk["text"])):
+            sums = np.zeros(len(entries), np.int64)
+            np.add.at(sums, entry, left[text])
+            yield pa.record_batch([entries, sums], ["entry", "unexplained"]).filter(sums > 0)
+
+
+def _rank(entry: str, toxic: int, clean: int, gain: int) -> tuple:
+    """Best first: by gain, then by the lean to toxic texts, words before stems, and long entries before short ones."""
+    return -gain, clean - toxic, entry.endswith(STEM_MARK), -len(entry), entry
+
 
-    So a harmless word that merely shares its texts with real insults, as in a group of near copies, gains nothing. Of
-    equal gains the earlier candidate wins, and an entry that a chosen one already covers is passed over.
+def _by_rank(candidates: DataFrame) -> DataFrame:
+    """The order of ``_rank`` in Spark."""
+    entry, toxic, clean, gain = map(F.col, ["entry", "toxic", "clean", "gain"])
+    return candidates.orderBy(-gain, clean - toxic, entry.endswith(STEM_MARK), -F.length(entry), entry)
+
+
+class _Cover:
+    """Chooses entries greedily by how much they explain of the toxic texts. Each hit leaves a quarter of a text.
+
+    So a harmless word that merely shares its texts with real insults, as in a group of near copies, gains nothing. An
+    entry that a chosen one already covers is passed over.
     """
-    found = found.sort_by([("candidate", "ascending"), ("example", "ascending")])
-    texts, hits = np.unique(found["example"], return_inverse=True)[1], found["hits"].to_numpy()
-    bounds = bounds_of(np.bincount(found["candidate"], minlength=len(candidates)))
-    toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-
-    unexplained, lexicon, chosen = np.ones(len(texts)), {}, set()
-    waiting = sorted((-float(count), number) for number, count in enumerate(toxic))
-    while waiting:
-        _, number = heapq.heappop(waiting)
-        own = slice(bounds[number], bounds[number + 1])
-        gain = unexplained[texts[own]].sum() - clean[number]
-        entry, extent = candidates["entry"][number].as_py(), (texts[own].tobytes(), hits[own].tobytes())
-        covered = any(entry[:length] + STEM_MARK in lexicon for length in _STEM_LENGTHS)
-        if gain < _MIN_GAIN or covered or (entry[: _STEM_LENGTHS[0]], extent) in chosen:
-            continue
-        if waiting and gain < -waiting[0][0]:
-            heapq.heappush(waiting, (-gain, number))
-        else:
-            lexicon[entry] = float(toxic[number] / (toxic[number] + clean[number] + 2))
-            chosen.add((entry[: _STEM_LENGTHS[0]], extent))
-            unexplained[texts[own]] *= 0.25 ** hits[own]
-    return lexicon
+
+    def __init__(self, examples: np.ndarray):
+        self.examples = np.sort(examples)
+        # A text's worth, as an integer so that gains are the same in whatever order they are summed.
+        self.whole = 1 << (62 - len(examples).bit_length())
+        self.min_gain = int(_MIN_GAIN * self.whole)
+        self.unexplained = np.full(len(examples), self.whole, np.int64)
+        self.lexicon: dict[str, float] = {}
+        self._chosen: set[tuple] = set()
+
+    def choose(self, batch: list[dict], found: pa.Table, rival: dict | None) -> list[str]:
+        """Choose from the batch until ``rival``, the best candidate outside it, might be better.
+
+        Returns the entries that are settled: chosen, or ruled out for good, since a gain never rises.
+        """
+        found = found.sort_by([("candidate", "ascending"), ("example", "ascending")])
+        texts, hits = np.searchsorted(self.examples, found["example"]), found["hits"].to_numpy()
+        bounds = bounds_of(np.bincount(found["candidate"], minlength=len(batch)))
+
+        waiting, settled = sorted((_rank(**candidate), number) for number, candidate in enumerate(batch)), []
+        while waiting and (rival is None or waiting[0][0] < _rank(**rival)):
+            earlier_rank, number = heapq.heappop(waiting)
+            entry, toxic, clean = (batch[number][name] for name in ("entry", "toxic", "clean"))
+            own = slice(bounds[number], bounds[number + 1])
+            gain = int(self.unexplained[texts[own]].sum()) - clean * self.whole
+            extent = (entry[: _STEM_LENGTHS[0]], texts[own].tobytes(), hits[own].tobytes())
+            covered = any(entry[:length] + STEM_MARK in self.lexicon for length in _STEM_LENGTHS)
+            if gain < self.min_gain or covered or extent in self._chosen:
+                settled.append(entry)
+            elif (rank := _rank(entry, toxic, clean, gain)) > earlier_rank:
+                heapq.heappush(waiting, (rank, number))
+            else:
+                self.lexicon[entry] = toxic / (toxic + clean + 2)
+                self._chosen.add(extent)
+                self.unexplained[texts[own]] >>= np.minimum(2 * hits[own], 63)
+                settled.append(entry)
+        return settled
 
 
 def _features(evidence: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -154,29 +193,50 @@ def _assessment(model: ToxicityModel) -> Column:
     return assess_toxicity.asNondeterministic()(or_empty("text"))
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float, max_candidates: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, toxic_share: float, batch_size: int) -> dict[str, float]:
+    """The candidates stay in Spark. The best are taken a batch at a time, and the rest then get their gains anew."""
     toxic, clean = F.col("toxic"), F.col("clean")
+    toxic_texts = examples.where(toxic)
+    cover = _Cover(toxic_texts.select("example").toArrow()["example"].to_numpy())
     candidates = (
         examples.mapInArrow(_count_texts, "entry string, toxic long, clean long")
         .groupBy("entry")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= _MIN_TEXTS) & (toxic / (toxic + clean) >= (3 + toxic_share) / 4))
-        .orderBy(clean - toxic, F.col("entry").endswith(STEM_MARK), -F.length("entry"), "entry")
-        .limit(max_candidates)
-        .toArrow()
+        .withColumn("unexplained", toxic * cover.whole)
     )
-    find = partial(_find_entries, candidates=candidates["entry"].combine_chunks())
-    found = examples.where(toxic).mapInArrow(find, "example long, candidate int, hits long")
-    return _cover(candidates, found.toArrow())
+    gain = (F.col("unexplained") - clean * cover.whole).alias("gain")
+    while True:
+        gainful = save(candidates.select("entry", toxic, clean, gain).where(F.col("gain") >= cover.min_gain), "entries")
+        best = _by_rank(gainful).limit(batch_size + 1).toArrow().to_pylist()
+        if not best:
+            return cover.lexicon
+        size = min(batch_size, np.searchsorted(np.cumsum([each["toxic"] for each in best]), _BATCH_PAIRS) + 1)
+        batch, rival = best[:size], best[size] if size < len(best) else None
+        find = partial(_find_entries, candidates=pa.array([each["entry"] for each in batch]))
+        found = toxic_texts.mapInArrow(find, "example long, candidate int, hits long")
+        settled = pa.table({"entry": cover.choose(batch, found.toArrow(), rival)})
+        if rival is None:
+            return cover.lexicon
+
+        weigh = partial(_sum_unexplained, examples=cover.examples, unexplained=cover.unexplained)
+        still_open = gainful.join(F.broadcast(examples.sparkSession.createDataFrame(settled)), "entry", "left_anti")
+        candidates = (
+            toxic_texts.mapInArrow(weigh, "entry string, unexplained long")
+            .groupBy("entry")
+            .agg(F.sum("unexplained").alias("unexplained"))
+            .join(still_open, "entry")
+        )
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_candidates: int = 10_000
+    documents: DataFrame, labels: DataFrame, max_examples: int = 30_000, batch_size: int = 10_000
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the labels ``(doc_id, toxic)``, drawn by a hash of the id.
 
-    The lexicon is chosen from the ``max_candidates`` words and stems that lean most to toxic texts. Null labels are
-    ignored. Equal texts count once, as toxic if any label says so. Without both classes nothing is learned.
+    Every word and stem that leans to toxic texts is a candidate for the lexicon. They are collected ``batch_size`` at
+    a time, which does not change the result. Null labels are ignored. Equal texts count once, as toxic if any label
+    says so. Without both classes nothing is learned.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
@@ -186,7 +246,7 @@ def train_toxicity(
         toxic_share = examples.select(F.avg(F.col("toxic").cast("int"))).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel()
-        model = ToxicityModel(_learn_insults(examples, toxic_share, max_candidates))
+        model = ToxicityModel(_learn_insults(examples, toxic_share, batch_size))
         assessed = examples.select("toxic", _assessment(model).alias("found"))
         measured = assessed.select("found.evidence", "found.tokens", "toxic").toArrow()
     evidence, tokens, toxic = (column.to_numpy() for column in measured.columns)

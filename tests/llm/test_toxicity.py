@@ -1,5 +1,8 @@
 """The abusive sentences here are made up for the tests."""
 
+from random import Random
+from string import ascii_lowercase
+
 import pyarrow as pa
 import pytest
 
@@ -64,6 +67,32 @@ def test_training_learns_a_stem_but_not_the_words_of_near_copies(spark):
     assert "zorb*" in model.insults and all(entry.startswith("zorb") for entry in model.insults)
 
 
+def trained_on(spark, toxic: list[str], **options) -> ToxicityModel:
+    texts = toxic + [prose(seed, 50) for seed in range(100, 400)]
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n < len(toxic))) for n in range(len(texts))])
+    return train_toxicity(documents_of(spark, texts), labels, **options)
+
+
+def test_a_large_toxic_family_of_a_long_text_does_not_crowd_out_other_insults(spark):
+    random = Random(0)
+    long_text = " ".join("".join(random.choices(ascii_lowercase, k=9)) for _ in range(4_000))
+    toxic = [f"{long_text} {'zorb ' * 5}{copy}" for copy in range(40)]
+    toxic += [f"{prose(seed, 50)} {'zorb zorb' if seed < 5 else 'glip glip'}" for seed in range(20)]
+    model = trained_on(spark, toxic)
+    assert set(model.insults) == {"zorb", "glip"}
+    unseen = documents_of(spark, [f"{prose(500, 50)} glip glip", prose(501, 50)])
+    assert sorted(by_id(drop_toxic_documents(unseen, model))) == [1]
+
+
+def test_the_lexicon_does_not_depend_on_the_batch_size(spark):
+    random = Random(1)
+    insults = ["zorba", "zorbe", "glip", "frax", "vun"]
+    toxic = [" ".join([prose(seed, 50), *random.choices(insults, k=2)]) for seed in range(30)]
+    at_once = trained_on(spark, toxic).insults
+    assert len(at_once) > 3
+    assert list(trained_on(spark, toxic, batch_size=3).insults.items()) == list(at_once.items())
+
+
 def test_an_untrained_model_judges_clauses_once_and_without_a_shuffle(spark):
     documents = documents_of(spark, ["Fine. You moron! An idiot", "She said you are not an idiot", None, ""])
     scored = by_id(score_toxicity(documents, ToxicityModel()))
