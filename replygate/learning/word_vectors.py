@@ -2,7 +2,8 @@
 
 This is latent semantic analysis (Deerwester et al., 1990), which places words that occur in the same texts close
 together: MLlib's distributed SVD of a TF-IDF matrix. Words are hashed to the matrix's columns, so every word counts,
-and the learned vectors take the same room for a vocabulary of any size.
+and the learned vectors take the same room for a vocabulary of any size. Words that fall in one column share a vector,
+so the hash space is wide, and the SVD sees only the columns in use.
 """
 
 import zlib
@@ -22,9 +23,10 @@ from pyspark.sql.types import StructType
 
 from replygate.functions.text import tokenize_batch
 from replygate.learning.meaning import Encoder
+from replygate.sources.sizing import spread
 from replygate.sources.workspace import materialize
 
-# Every word also gets a random vector this faint, so that one which training never saw still equals only itself.
+# Every column also gets a random vector this faint, so that a word which training never saw still equals itself.
 _FAINT = 1e-5
 
 
@@ -36,13 +38,19 @@ def _occurrences(texts: pa.Array, columns: int) -> tuple[np.ndarray, np.ndarray]
     return np.divmod(cells[np.diff(cells, prepend=-1) > 0], columns)
 
 
-def _sparse_rows(columns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """That matrix's rows as MLlib vectors, for the texts that have words."""
+def _used_columns(columns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"column": np.unique(_occurrences(batch["text"], columns)[1])})
+
+
+def _sparse_rows(columns: int, used: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """That matrix's rows as MLlib vectors over the ``used`` columns, for the texts that have words."""
     for batch in batches:
         text_no, column = _occurrences(batch["text"], columns)
+        column = np.searchsorted(used, column)
         bounds = np.flatnonzero(np.diff(text_no, prepend=-1, append=len(batch))).astype(np.int32)
         sparse, rows = 0, len(bounds) - 1
-        parts = [np.full(rows, sparse, np.int8), np.full(rows, columns, np.int32)]
+        parts = [np.full(rows, sparse, np.int8), np.full(rows, len(used), np.int32)]
         parts += [pa.ListArray.from_arrays(bounds, each) for each in (column.astype(np.int32), np.ones(len(column)))]
         yield pa.record_batch({"words": pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)})
 
@@ -54,19 +62,21 @@ def _text_vectors(word_vectors: Broadcast, texts: pa.Array) -> np.ndarray:
 
 
 def learn_encoder(
-    texts: DataFrame, column: str, dimensions: int = 64, columns: int = 1 << 14, seed: int = 0
+    texts: DataFrame, column: str, dimensions: int = 64, columns: int = 1 << 18, seed: int = 0
 ) -> Encoder:
     """Learn word vectors from a column of texts. The encoder gives a text the sum of its different words' vectors."""
-    rows = texts.select(F.col(column).alias("text"))
-    rows = materialize(rows.mapInArrow(partial(_sparse_rows, columns), StructType().add("words", VectorUDT())), "words")
-    vectors = np.random.default_rng(seed).normal(0, _FAINT, (dimensions, columns))
-    if not rows.isEmpty():
+    texts = spread(materialize(texts.select(F.col(column).alias("text")), "texts"))
+    used = np.sort(texts.mapInArrow(partial(_used_columns, columns), "column long").distinct().toArrow()["column"])
+    vectors = np.random.default_rng(seed).standard_normal((dimensions, columns), np.float32) * _FAINT
+    if len(used):
+        rows = texts.mapInArrow(partial(_sparse_rows, columns, used), StructType().add("words", VectorUDT()))
+        rows = materialize(rows, "words")
         rarity = IDF(inputCol="words", outputCol="weighted").fit(rows)
         # Words that every text holds weigh nothing, so there must be another.
         if any(0 < texts_with < rarity.numDocs for texts_with in set(rarity.docFreq)):
             unit = Normalizer(inputCol="weighted", outputCol="unit").transform(rarity.transform(rows)).select("unit")
-            matrix = RowMatrix(materialize(MLUtils.convertVectorColumnsFromML(unit), "tf-idf"), numCols=columns)
+            matrix = RowMatrix(materialize(MLUtils.convertVectorColumnsFromML(unit), "tf-idf"), numCols=len(used))
             directions = matrix.computeSVD(dimensions, rCond=1e-6).V.toArray().T
-            vectors[: len(directions)] += directions * rarity.idf.toArray()
-    learned = texts.sparkSession.sparkContext.broadcast(vectors.astype(np.float32))
+            vectors[: len(directions), used] += directions * rarity.idf.toArray()
+    learned = texts.sparkSession.sparkContext.broadcast(vectors)
     return lambda: partial(_text_vectors, learned)

@@ -1,7 +1,9 @@
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +108,19 @@ def test_every_word_of_a_large_vocabulary_counts(spark):
     assert meaning.with_semantic_score(pairs, encoder).agg(F.min("semantic_score")).first()[0] == pytest.approx(1)
 
 
+def test_unrelated_words_of_a_large_vocabulary_stay_apart(spark):
+    random = Random(0)
+    words = ["suple", *("".join(random.choices(ascii_lowercase, k=8)) for _ in range(23_998)), "warai"]
+    texts = [(" ".join(words[start : start + 600]),) for start in range(0, len(words), 600)]
+    encoder = word_vectors.learn_encoder(frame(spark, "text string", texts).coalesce(1), "text", dimensions=16)
+    assert len(np.unique(encoder()(pa.array(words)), axis=0)) > 0.95 * len(words)
+
+    unrelated = frame(spark, "answer_ref string, answer_llm string", list(zip(words[:12_000], reversed(words))))
+    scores = dict(tuples(meaning.with_semantic_score(unrelated, encoder).select("answer_ref", "semantic_score")))
+    assert scores["suple"] < 0.9
+    assert np.mean([score >= 0.9 for score in scores.values()]) < 0.01
+
+
 def test_a_paraphrase_is_reworded_and_an_unrelated_reply_is_not(spark):
     random = Random(0)
     texts = [(" ".join(f"topic{n % 4}_{word}" for word in random.sample(range(8), 4)),) for n in range(400)]
