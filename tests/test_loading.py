@@ -1,9 +1,10 @@
 from random import Random
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from replygate import schemas
-from replygate.plans.loading import load_deliveries
+from replygate.plans.loading import load_deliveries, read_deliveries
 from replygate.queries import corpus as queries
 from replygate.sources import csv_files
 from replygate.sources.workspace import materialize
@@ -139,3 +140,33 @@ def test_a_loaded_file_is_not_opened_again_and_every_file_left_out_is_listed(sit
     problems = {"a.csv": "changed", "_b.csv": "hidden_name", "c.csv": "hidden_name", "d.csv": "empty"}
     assert {row["file"].rpartition("/")[2]: row["problem"] for row in listed} == problems
     assert opened == [] and site.corpus.read().count() == 2
+
+
+def deliver(inbox, count: int) -> None:
+    for number in range(count):
+        (inbox / f"file_no={number}").mkdir(parents=True)
+        (inbox / f"file_no={number}" / "a.csv").write_text("h\n1,question,,\n")
+
+
+def test_listing_makes_no_call_to_java_per_file(spark, folder, tmp_path, monkeypatch):
+    deliver(tmp_path / "in", 1_000)
+    (tmp_path / "in" / "empty" / "inside").mkdir(parents=True)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **how: calls.append(text) or send(text, **how))
+    files = list((folder / "in").walk())
+
+    assert 0 < sum(call.startswith(CALL_COMMAND_NAME) for call in calls) < len(files)
+    expected = [
+        (f"file:{path}", path.parts[-2:], path.stat().st_size, path.stat().st_mtime_ns // 1_000_000)
+        for path in tmp_path.rglob("*.csv")
+    ]
+    assert sorted(files) == sorted(expected)
+
+
+def test_many_small_files_share_a_task(spark, folder, tmp_path):
+    deliver(tmp_path / "in", 200)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        loaded = read_deliveries(folder / "in")
+    assert loaded.count() == 200
+    assert len([file for file in loaded.inputFiles() if "csv-lines" in file]) == 2
