@@ -1,5 +1,6 @@
 """Answering draws day by day, so that a question accepted on one day costs no call on the next."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,9 @@ def _run(draws: DataFrame, site: Deployment, model: Model, rules: GateRules, lab
     attempts = regenerate(draws.where(F.isnull("skipped")), model, site.job_folder(_JOB) / label, rules)
 
     accepted = attempts.where(F.col("outcome") == "accepted").join(draws.select("trace_id", "msg_offset"), "trace_id")
-    winners = accepted.groupBy("question_id").agg(F.max_by("trace_id", "msg_offset").alias("trace_id"))
+    last = F.max_by(F.struct("trace_id", "msg_offset", "question_text", "answer_llm", "score", "ts"), "msg_offset")
+    winners = accepted.groupBy("question_id").agg(last.alias("last")).select("question_id", "last.*")
+    winners = materialize(winners, "winners")
     outcomes = (
         draws.select("trace_id", "question_id", "run_date")
         .join(final_outcomes(attempts).drop("question_id"), "trace_id", "left")
@@ -57,8 +60,7 @@ def _run(draws: DataFrame, site: Deployment, model: Model, rules: GateRules, lab
         lambda: failed_draws(site).append(failed(attempts), label),
         lambda: daily_outcomes(site).append(outcomes, label),
     )
-    changes = answer_changes(accepted.join(winners, "trace_id", "left_semi"), "msg_offset", "ts")
-    site.answers.upsert(changes, label)
+    site.answers.upsert(answer_changes(winners, "msg_offset", "ts"), label)
 
 
 def run_due_dates(pending: DataFrame, site: Deployment, model: Model, rules: GateRules = GateRules()) -> DataFrame:
@@ -70,8 +72,11 @@ def run_due_dates(pending: DataFrame, site: Deployment, model: Model, rules: Gat
     draws = opening_requests(pending, "msg_offset", "sent_at").withColumn("run_date", F.col("sent_at").cast("date"))
     with scratch_scope():
         draws = LogTable(scratch(site.spark, "days"), draws.schema, partition_by=["run_date"]).save(draws, "draws")
-        for (day,) in sorted(draws.select("run_date").distinct().collect()):
-            if not site.answers.holds(_label(day)):
+        days = sorted(day for (day,) in draws.select("run_date").distinct().collect())
+        if due := [day for day in days if not site.answers.holds(_label(day))]:
+            client_of = model.client.for_groups(draws.where(F.col("run_date").isin(due)), "run_date")
+            for day in due:
                 with scratch_scope():
-                    _run(draws.where(F.col("run_date") == day), site, model, rules, _label(day))
+                    days_model = replace(model, client=client_of(day))
+                    _run(draws.where(F.col("run_date") == day), site, days_model, rules, _label(day))
     return daily_outcomes(site).read()

@@ -1,15 +1,17 @@
 import json
+import re
 from datetime import timedelta
 
 import pytest
 
 from replygate import schemas
 from replygate.inference.model import Model
+from replygate.inference.replay import ReplayClient
 from replygate.operators.gate import GateRules
 from replygate.plans import answering, daily, purging
 from replygate.queries.inference import daily_answer_runs
 from tests.compare import assert_rows
-from tests.helpers import NOON, CountedStandIn, frame, message_frame, write_tables
+from tests.helpers import NOON, CountedStandIn, frame, message_frame, plan_of, write_tables
 
 TOMORROW = NOON + timedelta(days=1)
 
@@ -53,6 +55,26 @@ def test_an_accepted_answer_stops_the_draws_of_later_days_only(spark, tmp_path):
     )
 
 
+def test_a_day_reads_only_its_own_share_of_the_call_log(spark, tmp_path, monkeypatch):
+    def noting(client, requests, row_id):
+        plans.append(plan_of(prepared := prepare(client, requests, row_id)))
+        return prepared
+
+    # The logged reply is made up for the test.
+    body = json.dumps({"choices": [{"message": {"content": "a b c"}}]})
+    pending = [(NOON, request("t0", "0")), (TOMORROW, request("t1", "1"))]
+    calls = [{"call_id": number, "trace_id": f"t{number}", "response_body": body} for number in range(2)]
+    plans, prepare = [], ReplayClient.prepare
+    monkeypatch.setattr(ReplayClient, "prepare", noting)
+    outcomes = daily_answer_runs(spark, write_tables(tmp_path, pending_messages=pending, model_calls=calls, answers=[]))
+
+    assert_rows(outcomes.select("trace_id", "outcome"), [("t0", "accepted"), ("t1", "accepted")])
+    assert len(plans) == 2
+    for plan in plans:
+        assert re.search(r"FileScan parquet \[[^]]*recorded.*PartitionFilters: \[[^]]*run_date", plan)
+        assert "Broadcast" not in plan
+
+
 def test_a_day_that_stops_before_storing_is_completed_without_a_second_call(spark, site, tmp_path, monkeypatch):
     requests = [request("good", "5", answer_ref="a"), request("bad", "6", answer_ref="")]
     pending = message_frame(spark, schemas.PENDING, requests)
