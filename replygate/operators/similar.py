@@ -71,7 +71,7 @@ def crowded_pairs(asked: DataFrame, stored: DataFrame, threshold: float) -> Data
     crowded = materialize(asked.where(has_run(threshold)).join(crowded, "asked_id"), "crowded")
     if crowded.isEmpty():
         return by_words.pairs()
-    by_order = order_candidates(crowded, stored, threshold)
+    by_order = order_candidates(crowded, stored.join(by_words.partners(crowded), "stored_id"), threshold)
     both = crowded.join(by_order.counts("by_order"), "asked_id", "left")
     order_wins = F.coalesce("by_order", F.lit(0)) < F.col("by_words")
     return by_words.pairs(without=both.where(order_wins)).union(by_order.pairs(without=both.where(~order_wins)))

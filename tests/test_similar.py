@@ -123,3 +123,25 @@ def test_the_order_filter_loses_no_match(spark):
     matches = similarities({key: asked[key] for key, _ in tuples(long_enough)}, stored)
     assert 0.8 in matches.values()
     assert set(matches) <= set(tuples(order_candidates(long_enough, as_wordings(spark, "stored", stored), 0.8).pairs()))
+
+
+def test_texts_that_share_rare_words_by_chance_leave_no_rows(spark):
+    random, words = Random(7), [f"w{number}" for number in range(60)]
+    stored, asked = ({f"{side}{n}": tuple(random.sample(words, 20)) for n in range(200)} for side in "sq")
+    asked["edited"] = (*stored["s0"][:16], "a", "b", "c", "d")
+    candidates = prefix_candidates(as_wordings(spark, "asked", asked), as_wordings(spark, "stored", stored), 0.8)
+    assert tuples(candidates.pairs()) == [("edited", "s0")]
+    assert candidates.meetings.count() < 20
+
+
+def test_only_the_partners_of_crowded_questions_are_indexed_by_word_order(spark, monkeypatch):
+    def noting(asked, stored, threshold):
+        indexed.extend(key for (key,) in tuples(stored.select("stored_id")))
+        return order_candidates(asked, stored, threshold)
+
+    random, words, indexed = Random(8), [f"w{number}" for number in range(15)], []
+    family = {f"s{n}": tuple(random.sample(words, 15)) for n in range(40)}
+    others = {f"other{n}": tuple(f"x{n}_{at}" for at in range(15)) for n in range(40)}
+    monkeypatch.setattr(similar, "order_candidates", noting)
+    similar.crowded_pairs(as_wordings(spark, "asked", {"q": words}), as_wordings(spark, "stored", family | others), 0.8)
+    assert sorted(indexed) == sorted(family)
